@@ -14,15 +14,19 @@ from pyspark.sql.types import StructType
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 # One CSV dialect for staging and reading back: RFC 4180 quoting (a quote inside a value is
-# doubled), an explicit NULL marker distinct from the empty string, multi-line values.
+# doubled), the conventional \N NULL marker distinct from the empty string, multi-line
+# values and no whitespace trimming. A text value that is exactly \N reads back as NULL.
 STAGED_CSV_OPTIONS = {
     "header": "false",
     "quote": '"',
     "escape": '"',
     "nullValue": "\\N",
-    "emptyValue": '""',
-    "quoteAll": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+# Writing additionally quotes every value, so empty strings are written as "" and never
+# confused with the NULL marker.
+STAGED_CSV_WRITE_OPTIONS = dict(STAGED_CSV_OPTIONS, quoteAll="true")
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
