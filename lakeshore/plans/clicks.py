@@ -174,15 +174,21 @@ def click_country_day_views(spark: SparkSession, base: str, tz: str = "UTC") ->
         F.count(F.when(F.col("device_id") != "", F.col("device_id"))).alias("devices"))
 
 
-def click_unique_devices_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """Views and HyperLogLog++ distinct devices per UTC day and country in one aggregation."""
+def click_unique_devices_approx(spark: SparkSession, base: str, lg_config_k: int = 14) -> DataFrame:
+    """Views and approximate distinct devices per UTC day and country in one aggregation.
+
+    Uses a mergeable HLL sketch (exact coupon lists while a group is small, about 0.8%
+    standard error at ``lg_config_k`` 14 once it is large); sketches of days or countries
+    can later be combined with ``hll_union_agg`` without rescanning clicks.
+    """
     events = clicks(spark, base, ["current_url", "device_id"])
+    device = F.when(F.col("device_id") != "", F.col("device_id"))
     return (events.select(local_day(F.col("time_stamp")).alias("day"),
-                          country_from_url(F.col("current_url")).alias("country"), "device_id")
+                          country_from_url(F.col("current_url")).alias("country"),
+                          device.alias("device"))
             .groupBy("day", "country")
             .agg(F.count(F.lit(1)).alias("views"),
-                 F.approx_count_distinct(F.when(F.col("device_id") != "", F.col("device_id")), rsd)
-                 .alias("devices_approx")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("device", lg_config_k)).alias("devices_approx")))
 
 
 # -- delivery quality ----------------------------------------------------------------------

@@ -105,12 +105,13 @@ def top_customers_year(spark: SparkSession, base: str, year: int = 2010, k: int
     return top_customers(invoices(spark, base), year, k)
 
 
-def invoice_distinct_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct invoices per country (HyperLogLog++, relative error ``rsd``)
-    with exact quantity and value; one pass, no distinct shuffle."""
+def invoice_distinct_approx(spark: SparkSession, base: str, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct invoices per country (mergeable HLL sketch, about 0.8% standard
+    error at ``lg_config_k`` 14, exact while a country has few invoices) with exact
+    quantity and value; one aggregation, no distinct shuffle."""
     lines = invoices(spark, base)
     return (lines.groupBy("Country").agg(
-        F.approx_count_distinct("InvoiceNo", rsd).alias("NumInvoicesApprox"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("InvoiceNo", lg_config_k)).alias("NumInvoicesApprox"),
         F.sum("Quantity").cast("bigint").alias("TotalQuantity"),
         money(F.sum(line_value(F.col("Quantity"), F.col("UnitPrice")))).alias("InvoiceValue"))
         .orderBy("Country"))
