@@ -50,8 +50,14 @@ def event_field(v: Column, name: str) -> Column:
 
 
 def parsed(messages: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
-    """Messages with their value parsed once into the VARIANT column ``_v``."""
-    return messages.select(*keep, "value", M.parse_value(F.col("value")).alias("_v"))
+    """Messages with their value parsed once into the VARIANT column ``_v``.
+
+    The parse is produced by a one-row generator so that later filters on fields of
+    ``_v`` stay above it; a plain projection would let the optimizer copy the parse into
+    every pushed-down predicate.
+    """
+    return messages.select(*keep, "value", F.inline(F.array(F.struct(
+        M.parse_value(F.col("value")).alias("_v")))))
 
 
 def decode_clicks(messages: DataFrame) -> DataFrame:

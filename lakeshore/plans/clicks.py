@@ -15,6 +15,7 @@ from lakeshore.functions.urls import country_from_url, url_host
 from lakeshore.functions.useragent import browser_family, os_family
 from lakeshore.operators.events import click_events, decode_clicks, quarantine
 from lakeshore.operators.joins import new_members
+from lakeshore.operators.layout import spread
 from lakeshore.operators.topk import count_by, top_k, top_k_per_group
 from lakeshore.session import work_dir
 from lakeshore.sources.files import read_table
@@ -25,7 +26,7 @@ DEFAULT_DAY = "2024-07-08"
 
 
 def messages(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, MESSAGES)
+    return spread(read_table(spark, base, MESSAGES))
 
 
 def clicks(spark: SparkSession, base: str, fields=()) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions import messages as M
+from lakeshore.operators.events import parsed
 from lakeshore.operators.dedupe import last_per_key
+from lakeshore.operators.layout import spread
 from lakeshore.sources.files import read_table
 
 DOC_MESSAGES = "doc_messages"
@@ -19,9 +21,8 @@ def validate_documents(messages: DataFrame, key: str = KEY,
                        keep=("partition", "offset")) -> DataFrame:
     """Each message with ``status`` ('ok' or the first rejection reason) and, for 'ok'
     rows, ``doc_key`` = the key as compact JSON text (1, "1" and null stay distinct)."""
-    v = M.parse_value(F.col("value"))
-    status = M.document_status(F.col("value"), v, key)
-    return (messages.select(*keep, "value", v.alias("_v"))
+    status = M.document_status(F.col("value"), F.col("_v"), key)
+    return (parsed(messages, keep)
             .select(*keep, "value", status.alias("status"),
                     F.when(status == "ok", M.json_text_field(F.col("_v"), key)).alias("doc_key")))
 
@@ -67,7 +68,7 @@ def change_counts(validated: DataFrame, batch: str = "batch_day") -> DataFrame:
 # -- jobs --------------------------------------------------------------------------------
 
 def doc_messages(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, DOC_MESSAGES)
+    return spread(read_table(spark, base, DOC_MESSAGES))
 
 
 def document_validation(spark: SparkSession, base: str) -> DataFrame:
