@@ -114,3 +114,39 @@ def cancelled_to_city_partitioned(spark: SparkSession, base: str, city: str = "A
     path = (out or work_dir(spark, "flights_json")) + "/json"
     write_partitioned(flights(spark, base), path, PARTITION_COLUMNS, "json", 10000)
     return cancelled_to(read_partitioned(spark, path, "json", FLIGHT_SCHEMA), city, year)
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) -----------------
+
+_FLIGHTS_DUCKDB = """
+SELECT d.id, d.FL_DATE, d.OP_CARRIER, d.OP_CARRIER_FL_NUM, d.ORIGIN, d.ORIGIN_CITY_NAME,
+       d.CRS_DEP_TIME, d.DEP_TIME, a.DEST, a.DEST_CITY_NAME, a.CRS_ARR_TIME, a.ARR_TIME,
+       a.CANCELLED, a.DISTANCE
+FROM flight_departures d JOIN flight_arrivals a ON d.id = a.id
+"""
+
+FLIGHT_HALVES_JOIN_DUCKDB = _FLIGHTS_DUCKDB
+
+JOINED_CANCELLED_TO_CITY_DUCKDB = f"""
+SELECT id, FL_DATE, OP_CARRIER, OP_CARRIER_FL_NUM, ORIGIN, ORIGIN_CITY_NAME, DEST, DEST_CITY_NAME
+FROM ({_FLIGHTS_DUCKDB})
+WHERE CANCELLED = 1 AND DEST_CITY_NAME = 'Atlanta, GA' AND year(FL_DATE) = 2000
+ORDER BY FL_DATE DESC
+"""
+
+CANCELLED_TO_CITY_PARTITIONED_DUCKDB = f"""
+SELECT FL_DATE, OP_CARRIER, OP_CARRIER_FL_NUM, ORIGIN, ORIGIN_CITY_NAME, DEST, DEST_CITY_NAME
+FROM ({_FLIGHTS_DUCKDB})
+WHERE CANCELLED = 1 AND DEST_CITY_NAME = 'Atlanta, GA' AND year(FL_DATE) = 2000
+ORDER BY FL_DATE DESC
+"""
+
+CANCELLATIONS_BY_DEST_YEAR_DUCKDB = f"""
+SELECT DEST, year(FL_DATE)::INTEGER AS FL_YEAR, count(*) AS NUM_CANCELLED_FLIGHT
+FROM ({_FLIGHTS_DUCKDB}) WHERE CANCELLED = 1 GROUP BY DEST, year(FL_DATE)
+"""
+
+CANCELLATIONS_BY_CARRIER_ORIGIN_DUCKDB = f"""
+SELECT OP_CARRIER, ORIGIN, count(*) AS NUM_CANCELLED_FLIGHT
+FROM ({_FLIGHTS_DUCKDB}) WHERE CANCELLED = 1 GROUP BY OP_CARRIER, ORIGIN
+"""

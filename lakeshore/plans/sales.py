@@ -133,3 +133,60 @@ def weekly_invoice_windows(spark: SparkSession, base: str, year: int = 2010,
                            out: str | None = None) -> DataFrame:
     """The window report over the stored weekly summary."""
     return weekly_windows(weekly_invoice_summary(spark, base, year, out))
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) -----------------
+
+_VALUE_DUCKDB = "round(sum(Quantity::DECIMAL(18,0) * UnitPrice::DECIMAL(18,4)), 2)::DOUBLE"
+
+INVOICE_TOTALS_DUCKDB = f"""
+SELECT count(*) AS num_records, sum(Quantity)::BIGINT AS total_quantity,
+       avg(UnitPrice) AS avg_price, count(DISTINCT InvoiceNo) AS num_invoices,
+       {_VALUE_DUCKDB} AS invoice_value
+FROM invoice_lines
+"""
+
+INVOICES_BY_COUNTRY_DUCKDB = f"""
+SELECT Country, count(DISTINCT InvoiceNo) AS NumInvoices, sum(Quantity)::BIGINT AS TotalQuantity,
+       {_VALUE_DUCKDB} AS InvoiceValue
+FROM invoice_lines GROUP BY Country
+"""
+
+INVOICES_BY_COUNTRY_YEAR_DUCKDB = f"""
+SELECT Country, year(InvoiceDate)::INTEGER AS Year, count(DISTINCT InvoiceNo) AS NumInvoices,
+       sum(Quantity)::BIGINT AS TotalQuantity, {_VALUE_DUCKDB} AS InvoiceValue
+FROM invoice_lines GROUP BY Country, year(InvoiceDate)
+"""
+
+TOP_CUSTOMERS_YEAR_DUCKDB = f"""
+SELECT CustomerID, {_VALUE_DUCKDB} AS InvoiceValue
+FROM invoice_lines
+WHERE year(InvoiceDate) = 2010 AND CustomerID IS NOT NULL
+GROUP BY CustomerID
+ORDER BY InvoiceValue DESC NULLS LAST, CustomerID
+LIMIT 10
+"""
+
+WEEKLY_INVOICE_SUMMARY_DUCKDB = f"""
+SELECT Country, week(InvoiceDate)::INTEGER AS WeekNumber, count(DISTINCT InvoiceNo) AS NumInvoices,
+       sum(Quantity)::BIGINT AS TotalQuantity, {_VALUE_DUCKDB} AS InvoiceValue
+FROM invoice_lines WHERE isoyear(InvoiceDate) = 2010
+GROUP BY Country, week(InvoiceDate)
+"""
+
+WEEKLY_INVOICE_WINDOWS_DUCKDB = f"""
+WITH s AS ({WEEKLY_INVOICE_SUMMARY_DUCKDB}),
+w AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY Country ORDER BY WeekNumber)::INTEGER AS RowNum,
+         rank() OVER (PARTITION BY Country ORDER BY InvoiceValue DESC)::INTEGER AS rank,
+         round(sum(InvoiceValue::DECIMAL(38,2)) OVER (PARTITION BY Country ORDER BY WeekNumber
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 2)::DOUBLE AS AccumulateValue,
+         lag(InvoiceValue) OVER (PARTITION BY Country ORDER BY WeekNumber) AS prev
+  FROM s)
+SELECT Country, WeekNumber, NumInvoices, TotalQuantity, InvoiceValue, RowNum, rank, AccumulateValue,
+       CASE WHEN RowNum = 1 THEN 0.0
+            WHEN prev <> 0 THEN round(100 * (InvoiceValue::DECIMAL(38,2) - prev::DECIMAL(38,2))
+                                      / prev::DECIMAL(38,2), 2)::DOUBLE END AS PercentGrowth
+FROM w
+"""

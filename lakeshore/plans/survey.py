@@ -128,3 +128,59 @@ def survey_normalize_gender(spark: SparkSession, base: str,
     name = register_sql_functions(spark, function_name)
     return survey(spark, base).selectExpr(
         "Age", f"{name}(Gender) AS Gender", "Country", "state", "no_employees")
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) -----------------
+# Independent statements of what the jobs above return; the tests compare the two.
+
+_NORMALIZED_GENDER_DUCKDB = (
+    "CASE WHEN regexp_full_match(Gender, '(?i)(m|male|man)\\n?') THEN 'Male' "
+    "WHEN regexp_full_match(Gender, '(?i)(f|female|woman)\\n?') THEN 'Female' ELSE 'Unknown' END")
+
+SURVEY_YOUNG_BY_COUNTRY_DUCKDB = """
+SELECT Country, count(*) AS count FROM survey_responses WHERE Age < 40 GROUP BY Country
+"""
+
+YOUNG_MEN_BY_COUNTRY_DUCKDB = """
+SELECT Country, count(*) AS Count FROM survey_responses
+WHERE lower(Gender) IN ('male', 'man', 'm') AND Age < 40 GROUP BY Country
+"""
+
+SURVEY_GENDER_BY_COUNTRY_DUCKDB = """
+SELECT Country,
+       count(*) FILTER (WHERE lower(Gender) IN ('male', 'm')) AS num_male,
+       count(*) FILTER (WHERE lower(Gender) IN ('female', 'f')) AS num_female
+FROM survey_responses GROUP BY Country
+"""
+
+GENDER_BY_COUNTRY_EXERCISE_DUCKDB = """
+SELECT Country,
+       count(*) FILTER (WHERE lower(Gender) IN ('male', 'man', 'm')) AS num_male,
+       count(*) FILTER (WHERE lower(Gender) IN ('female', 'woman', 'w')) AS num_female
+FROM survey_responses GROUP BY Country
+"""
+
+SURVEY_GENDER_NORMALIZED_BY_COUNTRY_DUCKDB = f"""
+WITH g AS (SELECT Country, {_NORMALIZED_GENDER_DUCKDB} AS g FROM survey_responses)
+SELECT Country,
+       count(*) FILTER (WHERE g = 'Male') AS num_male,
+       count(*) FILTER (WHERE g = 'Female') AS num_female,
+       count(*) FILTER (WHERE g = 'Unknown') AS num_unknown
+FROM g GROUP BY Country
+"""
+
+SURVEY_LARGE_EMPLOYERS_DUCKDB = f"""
+SELECT Age, {_NORMALIZED_GENDER_DUCKDB} AS Gender, Country, state, no_employees
+FROM survey_responses
+WHERE (CASE
+         WHEN regexp_full_match(no_employees, '[0-9]+-[0-9]+')
+           THEN TRY_CAST(regexp_extract(no_employees, '^([0-9]+)-', 1) AS HUGEINT)
+         WHEN regexp_full_match(no_employees, 'More than [0-9]+')
+           THEN TRY_CAST(regexp_extract(no_employees, '([0-9]+)$', 1) AS HUGEINT) + 1
+       END) >= 500
+"""
+
+SURVEY_NORMALIZE_GENDER_DUCKDB = f"""
+SELECT Age, {_NORMALIZED_GENDER_DUCKDB} AS Gender, Country, state, no_employees
+FROM survey_responses
+"""

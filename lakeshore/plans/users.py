@@ -249,3 +249,89 @@ def products_rest_load(spark: SparkSession, base: str, target: str | None = None
                          StructType([StructField(f.name, f.dataType) for f in PRODUCTS.fields]))
     load_replace(staged, target, PRODUCTS)
     return spark.read.parquet(target)
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) -----------------
+
+_USER_COLS_DUCKDB = ("u.id AS id, u.firstName AS firstname, u.lastName AS lastname, "
+                     "u.address.country AS country, u.username AS username, "
+                     "u.\"password\" AS password, u.email AS email, u.age AS age, u.gender AS gender")
+
+
+def _flat_users_duckdb(pages: str = "user_pages") -> str:
+    return f"""
+SELECT page_no, fetched_at, pos::INTEGER AS pos, {_USER_COLS_DUCKDB}
+FROM (SELECT page_no, fetched_at, unnest(users) AS u, generate_subscripts(users, 1) AS pos
+      FROM {pages})
+"""
+
+
+_LATEST_PAGES_DUCKDB = """
+(SELECT * FROM user_pages QUALIFY row_number() OVER (PARTITION BY page_no ORDER BY fetched_at DESC) = 1)
+"""
+
+_LATEST_USERS_DUCKDB = f"""
+SELECT * FROM ({_flat_users_duckdb()})
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, page_no DESC) = 1
+"""
+
+_NINE = "id, firstname, lastname, country, username, password, email, age, gender"
+_SEVEN = "id, firstname, lastname, country, username, password, email"
+
+USER_PAGES_FLATTEN_DUCKDB = f"SELECT page_no, pos, {_NINE} FROM ({_flat_users_duckdb()})"
+
+STAGED_USERS_ROUND_TRIP_DUCKDB = USER_PAGES_FLATTEN_DUCKDB
+
+USER_PAGES_FIXED_FETCH_DUCKDB = f"""
+SELECT page_no, pos, {_NINE}
+FROM ({_flat_users_duckdb(f"(SELECT * FROM {_LATEST_PAGES_DUCKDB} WHERE page_no IN (1, 2, 3))")})
+"""
+
+USERS_AGE_ROUTING_DUCKDB = f"""
+SELECT id, age, CASE WHEN age <= 30 THEN 'kept' ELSE 'skipped' END AS route
+FROM ({_flat_users_duckdb()})
+"""
+
+USERS_SCHEMA_CHECK_DUCKDB = "\nUNION ALL\n".join(
+    f"SELECT id, '{c}' AS column_name FROM ({_LATEST_USERS_DUCKDB}) WHERE {c} IS NULL"
+    for c in _NINE.split(", "))
+
+USER_GENDER_REPORT_DUCKDB = f"""
+SELECT gender, count(*) AS num_users FROM ({_LATEST_USERS_DUCKDB}) GROUP BY gender
+"""
+
+USERS_REST_LOAD_DUCKDB = f"""
+WITH pages AS (
+  SELECT * FROM {_LATEST_PAGES_DUCKDB}
+  WHERE page_no BETWEEN 1 AND (SELECT ceil(max(total) / 50) FROM user_pages))
+SELECT {_NINE} FROM ({_flat_users_duckdb("pages")})
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, page_no DESC) = 1
+"""
+
+USERS_LOAD_APPEND_DUCKDB = f"""
+WITH flat AS (SELECT {_SEVEN} FROM ({_flat_users_duckdb()}))
+SELECT flat.* FROM flat, range(2)
+WHERE NOT EXISTS (SELECT 1 FROM flat WHERE id IS NULL OR firstname IS NULL OR lastname IS NULL
+                  OR country IS NULL OR username IS NULL OR password IS NULL OR email IS NULL)
+"""
+
+USERS_BRANCH_LOAD_DUCKDB = f"""
+SELECT page_no, {_NINE} FROM (
+  SELECT * FROM ({_flat_users_duckdb()}) WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY page_no ORDER BY md5('0-' || id::VARCHAR)) = 1)
+WHERE age <= 30
+"""
+
+USERS_FIRST_RECORD_LOAD_DUCKDB = f"""
+SELECT page_no, {_SEVEN} FROM (SELECT page_no, users[1] AS u FROM user_pages WHERE len(users) > 0),
+  LATERAL (SELECT {_USER_COLS_DUCKDB})
+"""
+
+PRODUCTS_REST_LOAD_DUCKDB = """
+WITH pages AS (SELECT * FROM product_pages
+               QUALIFY row_number() OVER (PARTITION BY page_no ORDER BY fetched_at DESC) = 1),
+flat AS (SELECT page_no, fetched_at, unnest(products) AS p FROM pages)
+SELECT p.id AS id, p.title AS title, p.brand AS brand, p.category AS category, p.price AS price
+FROM flat
+QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY fetched_at DESC, page_no DESC) = 1
+"""

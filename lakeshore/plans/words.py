@@ -57,3 +57,37 @@ def running_even_word_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def running_odd_long_word_counts(spark: SparkSession, base: str) -> DataFrame:
     return _running(spark, base, odd_long_counts)
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) -----------------
+
+_TOKENS_DUCKDB = """
+SELECT to_timestamp(floor(epoch(arrived_at) / 20) * 20) AS batch_start,
+       unnest(string_split(value, ' ')) AS word
+FROM text_lines
+"""
+
+BATCH_WORD_COUNTS_DUCKDB = f"""
+SELECT batch_start, word, count(*) AS count FROM ({_TOKENS_DUCKDB}) GROUP BY batch_start, word
+"""
+
+BATCH_EVEN_WORD_COUNTS_DUCKDB = f"""
+SELECT * FROM ({BATCH_WORD_COUNTS_DUCKDB}) WHERE count % 2 = 0
+"""
+
+BATCH_ODD_LONG_WORD_COUNTS_DUCKDB = f"""
+SELECT * FROM ({BATCH_WORD_COUNTS_DUCKDB}) WHERE count % 2 = 1 AND length(word) > 1
+"""
+
+RUNNING_WORD_COUNTS_DUCKDB = """
+SELECT word, count(*) AS count
+FROM (SELECT unnest(string_split(value, ' ')) AS word FROM text_lines) GROUP BY word
+"""
+
+RUNNING_EVEN_WORD_COUNTS_DUCKDB = f"""
+SELECT * FROM ({RUNNING_WORD_COUNTS_DUCKDB}) WHERE count % 2 = 0
+"""
+
+RUNNING_ODD_LONG_WORD_COUNTS_DUCKDB = f"""
+SELECT * FROM ({RUNNING_WORD_COUNTS_DUCKDB}) WHERE count % 2 = 1 AND length(word) > 1
+"""
