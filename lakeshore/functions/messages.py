@@ -25,9 +25,25 @@ def is_utf8(value: Column) -> Column:
     return F.is_valid_utf8(value.cast("string"))
 
 
+# Characters JSON allows around a value.
+JSON_SPACE = " \t\n\r"
+
+
 def parse_value(value: Column) -> Column:
-    """VARIANT of the value when it is valid UTF-8 holding one complete JSON text, else NULL."""
-    return F.when(is_utf8(value), F.try_parse_json(value.cast("string")))
+    """VARIANT of the value when it is valid UTF-8 holding one complete JSON text, else NULL.
+
+    The parser stops after the first JSON value, so text trailing an object or array is
+    caught by checking that the value ends with the matching bracket. (Two containers
+    back to back, such as ``{..} {..}``, still pass as the first one.)
+    """
+    text = value.cast("string")
+    v = F.when(is_utf8(value), F.try_parse_json(text))
+    first = F.substring(F.ltrim(text, F.lit(JSON_SPACE)), 1, 1)
+    last = F.substring(F.rtrim(text, F.lit(JSON_SPACE)), -1, 1)
+    complete = (F.when(first == "{", last == "}")
+                .when(first == "[", last == "]")
+                .otherwise(F.lit(True)))
+    return F.when(complete, v)
 
 
 def json_kind(v: Column) -> Column:
