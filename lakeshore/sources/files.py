@@ -15,7 +15,8 @@ AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 # One CSV dialect for staging and reading back: RFC 4180 quoting (a quote inside a value is
 # doubled), the conventional \N NULL marker distinct from the empty string, multi-line
-# values and no whitespace trimming. A text value that is exactly \N reads back as NULL.
+# values, an explicit line separator (so a CR LF inside a value is kept) and no whitespace
+# trimming. A text value that is exactly \N reads back as NULL.
 STAGED_CSV_OPTIONS = {
     "header": "false",
     "quote": '"',
@@ -23,6 +24,7 @@ STAGED_CSV_OPTIONS = {
     "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\n",
 }
 # Writing additionally quotes every value, so empty strings are written as "" and never
 # confused with the NULL marker.
