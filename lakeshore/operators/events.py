@@ -72,20 +72,29 @@ def decode_clicks(messages: DataFrame) -> DataFrame:
                       for c in DECODED_COLUMNS])
 
 
-def click_rows(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Every click message (copies included) with ``fields`` and the message order columns."""
+def classify(messages: DataFrame, fields: Sequence[str] = (), with_value: bool = False) -> DataFrame:
+    """Every message once, parsed once: the order columns, ``reason`` (NULL for a click, else
+    why it is not one), ``id``, ``time_stamp`` and ``fields``; optionally the raw value.
+
+    Both the click rows and the quarantine derive from this, so a job that needs both can
+    persist it and parse each message a single time.
+    """
     p = parsed(messages, MESSAGE_ORDER)
     v = F.col("_v")
     wanted = ["id", "time_stamp"] + [f for f in fields if f not in ("id", "time_stamp")]
-    return (p.where(M.is_object(v))
-            .select(*MESSAGE_ORDER, *[event_field(v, f).alias(f) for f in wanted])
-            .where(F.col("time_stamp").isNotNull()))
+    reason = M.click_reject_reason(F.col("value"), v)
+    return p.select(*MESSAGE_ORDER, reason.alias("reason"),
+                    *[event_field(v, f).alias(f) for f in wanted],
+                    *(["value"] if with_value else []))
 
 
-def click_events(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-    """One row per click id: ``id``, ``time_stamp``, ``arrived_at`` (earliest copy's append
-    time) and ``fields``, taken from the earliest copy."""
-    rows = click_rows(messages, fields)
+def click_rows(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Every click message (copies included) with ``fields`` and the message order columns."""
+    return classify(messages, fields).where(F.col("reason").isNull()).drop("reason")
+
+
+def dedupe_clicks(rows: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """One row per click id from click rows, taken from the earliest copy."""
     # A click without an id cannot repeat an earlier one; key it by its own message.
     rows = rows.withColumn("_key", F.coalesce(
         F.col("id"), F.concat(F.lit("\u0000"), F.col("partition").cast("string"), F.lit(":"),
@@ -95,6 +104,18 @@ def click_events(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     return first.withColumnRenamed("timestamp", "arrived_at").drop("_key")
 
 
+def click_events(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """One row per click id: ``id``, ``time_stamp``, ``arrived_at`` (earliest copy's append
+    time) and ``fields``, taken from the earliest copy."""
+    return dedupe_clicks(click_rows(messages, fields), fields)
+
+
+def rejects(classified: DataFrame) -> DataFrame:
+    """The non-click rows of :func:`classify` output."""
+    cols = ["partition", "offset", "reason"] + (["value"] if "value" in classified.columns else [])
+    return classified.where(F.col("reason").isNotNull()).select(*cols)
+
+
 def quarantine(messages: DataFrame, with_value: bool = False) -> DataFrame:
     """Messages that cannot become clicks, with the first reason that applies."""
     p = parsed(messages, ["partition", "offset"])

@@ -24,7 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeshore.functions.eventtime import event_instant, local_day, local_hour
 from lakeshore.functions.urls import country_from_url
 from lakeshore.functions.useragent import browser_family, os_family
-from lakeshore.operators.events import click_events, click_rows, quarantine
+from lakeshore.operators.events import classify, click_rows, dedupe_clicks, rejects
+from lakeshore.operators.layout import spread
 from lakeshore.operators.joins import new_members
 from lakeshore.sinks.tables import table_exists
 from lakeshore.streaming.runner import snapshot_writer, with_trigger
@@ -75,12 +76,13 @@ def enrich(events: DataFrame) -> DataFrame:
 def load_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Apply one micro-batch of click messages to the warehouse under ``root``."""
     spark = batch.sparkSession
-    batch = batch.persist()
+    classified = classify(spread(batch), FACT_FIELDS, with_value=True).persist()
     try:
-        (quarantine(batch, with_value=True).withColumn("batch_id", F.lit(batch_id))
+        (rejects(classified).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").partitionBy("batch_id").parquet(f"{root}/quarantine"))
         staging = f"{root}/staging/batch_id={batch_id}"
-        enrich(click_events(batch, FACT_FIELDS)).write.mode("overwrite").parquet(f"{staging}/events")
+        clicks = classified.where(F.col("reason").isNull()).drop("reason", "value")
+        enrich(dedupe_clicks(clicks, FACT_FIELDS)).write.mode("overwrite").parquet(f"{staging}/events")
         facts = spark.read.parquet(f"{staging}/events")
         days = [r[0] for r in facts.select("day").distinct().collect()]
         if days and table_exists(spark, f"{root}/facts"):
@@ -96,7 +98,7 @@ def load_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         for name, col in DIMENSIONS.items():
             _append_members(spark, facts, col, f"{root}/dims/{name}")
     finally:
-        batch.unpersist()
+        classified.unpersist()
 
 
 def _append_members(spark: SparkSession, facts: DataFrame, col: str, path: str) -> None:

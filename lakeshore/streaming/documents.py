@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeshore.functions import messages as M
 from lakeshore.operators.dedupe import last_per_key
+from lakeshore.operators.layout import spread
 from lakeshore.plans.documents import ARRIVAL_ORDER, validate_documents
 from lakeshore.sinks.tables import table_exists
 from lakeshore.streaming.runner import with_trigger
@@ -27,12 +28,12 @@ def bucket_of(key_col: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key_col)), F.lit(buckets)).cast("int")
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, root: str, buckets: int = 64,
+def upsert_batch(batch: DataFrame, batch_id: int, root: str, buckets: int = 32,
                  key: str = "_id") -> None:
     """Apply one batch of messages to the collection stored under ``root``."""
     spark = batch.sparkSession
     target, staging = f"{root}/target", f"{root}/staging/batch_id={batch_id}"
-    validated = validate_documents(batch, key, keep=ARRIVAL_ORDER).persist()
+    validated = validate_documents(spread(batch), key, keep=ARRIVAL_ORDER).persist()
     try:
         (validated.where(F.col("status") != "ok")
          .select("partition", "offset", "status", "value").withColumn("batch_id", F.lit(batch_id))
@@ -41,8 +42,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, root: str, buckets: int = 64,
               .select("doc_key", M.value_text(F.col("value")).alias("document"), *ARRIVAL_ORDER))
         incoming = (last_per_key(ok, ["doc_key"], list(ARRIVAL_ORDER))
                     .withColumn("bucket", bucket_of("doc_key", buckets)))
-        incoming.write.mode("overwrite").parquet(f"{staging}/incoming")
-        incoming = spark.read.parquet(f"{staging}/incoming")
+        incoming = incoming.persist()
         touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
         if table_exists(spark, target) and touched:
             old = spark.read.parquet(target).where(F.col("bucket").isin(touched))
@@ -56,6 +56,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, root: str, buckets: int = 64,
         merged.write.mode("overwrite").parquet(f"{staging}/merged")
         (spark.read.parquet(f"{staging}/merged").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target))
+        incoming.unpersist()
     finally:
         validated.unpersist()
 
@@ -71,7 +72,7 @@ def _changes(old: DataFrame, incoming: DataFrame, merged: DataFrame, batch_id: i
         F.count_if(F.col("before").isNotNull() & (F.col("before") != F.col("after"))).alias("modified"))
 
 
-def start_document_sync(messages: DataFrame, root: str, buckets: int = 64, key: str = "_id",
+def start_document_sync(messages: DataFrame, root: str, buckets: int = 32, key: str = "_id",
                         every: str | None = None, available_now: bool = False) -> StreamingQuery:
     """Run :func:`upsert_batch` on every micro-batch, checkpointed under ``root``."""
     writer = (messages.writeStream
