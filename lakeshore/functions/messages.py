@@ -29,6 +29,12 @@ def is_utf8(value: Column) -> Column:
 JSON_SPACE = " \t\n\r"
 
 
+def _ends(text: Column):
+    first = F.substring(F.ltrim(text, F.lit(JSON_SPACE)), 1, 1)
+    last = F.substring(F.rtrim(text, F.lit(JSON_SPACE)), -1, 1)
+    return first, last
+
+
 def parse_value(value: Column) -> Column:
     """VARIANT of the value when it is valid UTF-8 holding one complete JSON text, else NULL.
 
@@ -38,14 +44,19 @@ def parse_value(value: Column) -> Column:
     """
     text = value.cast("string")
     v = F.when(is_utf8(value), F.try_parse_json(text))
-    first = F.substring(F.ltrim(text, F.lit(JSON_SPACE)), 1, 1)
-    last = F.substring(F.rtrim(text, F.lit(JSON_SPACE)), -1, 1)
+    first, last = _ends(text)
     complete = (F.when(first == "{", last == "}")
                 .when(first == "[", last == "]")
                 .otherwise(F.lit(True)))
     return F.when(complete, v)
 
 
+def starts_object(value: Column) -> Column:
+    """True when the value text starts with '{' - together with a successful parse, a
+    cheap test that the JSON is an object (no walk over the parsed document)."""
+    return _ends(value.cast("string"))[0] == "{"
+
+
 def json_kind(v: Column) -> Column:
     """JSON type name of a VARIANT: 'OBJECT<...>', 'ARRAY<...>', 'STRING', 'BIGINT', ..."""
     return F.schema_of_variant(v)
@@ -108,20 +119,23 @@ def option_maps(v: Column, name: str = "option") -> Column:
                   F.transform(elements, lambda e: F.try_variant_get(e, "$", "map<string,string>")))
 
 
-def click_reject_reason(value: Column, v: Column) -> Column:
-    """First reason a click-topic message is not a click, or NULL for a click."""
+def click_reject_reason(value: Column, v: Column, obj: Column | None = None) -> Column:
+    """First reason a click-topic message is not a click, or NULL for a click. ``obj`` may
+    supply an already computed object test for ``v``."""
     text_ok = is_utf8(value)
+    obj = is_object(v) if obj is None else obj
     return (F.when(value.isNull() | (F.length(value) == 0), F.lit(NO_VALUE))
             .when(~text_ok, F.lit(BAD_UTF8))
             .when(v.isNull(), F.lit(BAD_JSON))
-            .when(~is_object(v), F.lit(NOT_OBJECT))
+            .when(~obj, F.lit(NOT_OBJECT))
             .when(integer_field(v, "time_stamp").isNull(), F.lit(NO_TIME)))
 
 
-def document_status(value: Column, v: Column, key: str = "_id") -> Column:
+def document_status(value: Column, v: Column, key: str = "_id", obj: Column | None = None) -> Column:
     """'ok', or the first of 'bad_utf8', 'bad_json', 'not_object', 'no_id' that applies."""
+    obj = is_object(v) if obj is None else obj
     return (F.when(value.isNotNull() & ~F.coalesce(is_utf8(value), F.lit(True)), F.lit("bad_utf8"))
             .when(v.isNull(), F.lit("bad_json"))
-            .when(~is_object(v), F.lit("not_object"))
+            .when(~obj, F.lit("not_object"))
             .when(~has_field(v, key), F.lit("no_id"))
             .otherwise(F.lit("ok")))

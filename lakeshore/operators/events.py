@@ -50,14 +50,16 @@ def event_field(v: Column, name: str) -> Column:
 
 
 def parsed(messages: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
-    """Messages with their value parsed once into the VARIANT column ``_v``.
+    """Messages with their value parsed once into the VARIANT column ``_v``, and ``_obj``
+    telling whether it is a JSON object.
 
     The parse is produced by a one-row generator so that later filters on fields of
     ``_v`` stay above it; a plain projection would let the optimizer copy the parse into
     every pushed-down predicate.
     """
-    return messages.select(*keep, "value", F.inline(F.array(F.struct(
+    p = messages.select(*keep, "value", F.inline(F.array(F.struct(
         M.parse_value(F.col("value")).alias("_v")))))
+    return p.withColumn("_obj", F.col("_v").isNotNull() & M.starts_object(F.col("value")))
 
 
 def decode_clicks(messages: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ def decode_clicks(messages: DataFrame) -> DataFrame:
     All event columns are NULL when the value is not valid UTF-8 or not one JSON object.
     """
     p = parsed(messages)
-    obj = M.is_object(F.col("_v"))
+    obj = F.col("_obj")
     return p.select("partition", "offset",
                     *[F.when(obj, event_field(F.col("_v"), c)).cast(DECODED_TYPES[c]).alias(c)
                       for c in DECODED_COLUMNS])
@@ -82,7 +84,7 @@ def classify(messages: DataFrame, fields: Sequence[str] = (), with_value: bool =
     p = parsed(messages, MESSAGE_ORDER)
     v = F.col("_v")
     wanted = ["id", "time_stamp"] + [f for f in fields if f not in ("id", "time_stamp")]
-    reason = M.click_reject_reason(F.col("value"), v)
+    reason = M.click_reject_reason(F.col("value"), v, F.col("_obj"))
     return p.select(*MESSAGE_ORDER, reason.alias("reason"),
                     *[event_field(v, f).alias(f) for f in wanted],
                     *(["value"] if with_value else []))
@@ -119,6 +121,6 @@ def rejects(classified: DataFrame) -> DataFrame:
 def quarantine(messages: DataFrame, with_value: bool = False) -> DataFrame:
     """Messages that cannot become clicks, with the first reason that applies."""
     p = parsed(messages, ["partition", "offset"])
-    reason = M.click_reject_reason(F.col("value"), F.col("_v"))
+    reason = M.click_reject_reason(F.col("value"), F.col("_v"), F.col("_obj"))
     cols = ["partition", "offset", reason.alias("reason")] + (["value"] if with_value else [])
     return p.select(*cols).where(F.col("reason").isNotNull())

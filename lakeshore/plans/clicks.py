@@ -217,7 +217,7 @@ def duplicate_messages(msgs: DataFrame) -> DataFrame:
     from lakeshore.operators.events import parsed
 
     p = parsed(msgs, ["offset"])
-    ids = (p.where(M.is_object(F.col("_v")))
+    ids = (p.where(F.col("_obj"))
            .select("offset", M.string_field(F.col("_v"), "id").alias("id"),
                    F.xxhash64("value").alias("h1"), F.hash("value").alias("h2"),
                    F.length("value").alias("n"))

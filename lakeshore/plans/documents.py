@@ -21,7 +21,7 @@ def validate_documents(messages: DataFrame, key: str = KEY,
                        keep=("partition", "offset")) -> DataFrame:
     """Each message with ``status`` ('ok' or the first rejection reason) and, for 'ok'
     rows, ``doc_key`` = the key as compact JSON text (1, "1" and null stay distinct)."""
-    status = M.document_status(F.col("value"), F.col("_v"), key)
+    status = M.document_status(F.col("value"), F.col("_v"), key, F.col("_obj"))
     return (parsed(messages, keep)
             .select(*keep, "value", status.alias("status"),
                     F.when(status == "ok", M.json_text_field(F.col("_v"), key)).alias("doc_key")))
