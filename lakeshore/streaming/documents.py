@@ -49,27 +49,39 @@ def upsert_batch(batch: DataFrame, batch_id: int, root: str, buckets: int = 32,
         else:
             old = spark.createDataFrame([], incoming.schema)
         old = old.select(*TARGET_COLUMNS, "bucket")
-        merged = last_per_key(old.unionByName(incoming), ["doc_key"], list(ARRIVAL_ORDER),
-                              ["document", *ARRIVAL_ORDER, "bucket"])
-        _changes(old, incoming, merged, batch_id).write.mode("overwrite") \
+        merge(old, incoming).write.mode("overwrite").parquet(f"{staging}/merged")
+        merged = spark.read.parquet(f"{staging}/merged")
+        change_counts(merged, batch_id).write.mode("overwrite") \
             .parquet(f"{root}/changes/batch_id={batch_id}")
-        merged.write.mode("overwrite").parquet(f"{staging}/merged")
-        (spark.read.parquet(f"{staging}/merged").write.mode("overwrite")
+        (merged.select(*TARGET_COLUMNS, "bucket").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target))
         incoming.unpersist()
     finally:
         validated.unpersist()
 
 
-def _changes(old: DataFrame, incoming: DataFrame, merged: DataFrame, batch_id: int) -> DataFrame:
-    """Messages, inserted keys and keys whose stored text changed in this batch."""
-    before = old.select("doc_key", F.col("document").alias("before"))
-    after = merged.select("doc_key", F.col("document").alias("after"))
-    joined = after.join(incoming.select("doc_key"), "doc_key").join(before, "doc_key", "left")
-    return joined.agg(
+def merge(old: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Per key, the document with the greatest (timestamp, partition, offset) among the stored
+    and incoming ones, plus the stored text before the batch (``before``) and whether the
+    batch carried the key (``touched``), all in one aggregation."""
+    rows = (old.withColumn("_old", F.lit(True))
+            .unionByName(incoming.select(*TARGET_COLUMNS, "bucket").withColumn("_old", F.lit(False))))
+    order = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
+    won = rows.groupBy("doc_key").agg(
+        F.max_by(F.struct("document", *ARRIVAL_ORDER, "bucket"), order).alias("_w"),
+        F.max(F.when(F.col("_old"), F.col("document"))).alias("before"),
+        F.max(~F.col("_old")).alias("touched"))
+    return won.select("doc_key", *[F.col(f"_w.{c}").alias(c) for c in ("document", *ARRIVAL_ORDER, "bucket")],
+                      "before", "touched")
+
+
+def change_counts(merged: DataFrame, batch_id: int) -> DataFrame:
+    """Keys the batch inserted, and keys whose stored text it changed (net per batch)."""
+    touched = merged.where(F.col("touched"))
+    return touched.agg(
         F.lit(batch_id).cast("long").alias("batch_id"),
         F.count_if(F.col("before").isNull()).alias("inserted"),
-        F.count_if(F.col("before").isNotNull() & (F.col("before") != F.col("after"))).alias("modified"))
+        F.count_if(F.col("before").isNotNull() & (F.col("before") != F.col("document"))).alias("modified"))
 
 
 def start_document_sync(messages: DataFrame, root: str, buckets: int = 32, key: str = "_id",
