@@ -13,6 +13,7 @@ from pyspark.sql.types import (
 )
 
 from lakeshore.operators.dedupe import first_per_key, last_per_key
+from lakeshore.operators.records import flatten_records, pick
 from lakeshore.operators.routing import route, split_routes
 from lakeshore.session import work_dir
 from lakeshore.sinks.files import write_staged
@@ -48,6 +49,14 @@ PRODUCTS = StructType([
 ])
 PRODUCT_COLUMNS = PRODUCTS.fieldNames()
 
+# Element types of the services' record arrays.
+USER_RECORD = ("struct<id bigint, firstName string, lastName string, age int, gender string, "
+               "email string, username string, password string, address struct<address string, "
+               "city string, postalCode string, country string>>")
+PRODUCT_RECORD = ("struct<id bigint, title string, description string, category string, "
+                  "price double, discountPercentage double, rating double, stock int, "
+                  "brand string, tags array<string>>")
+
 # Staged user rows carry their 1-based position in the page.
 STAGED_USERS = StructType([StructField("pos", IntegerType())]
                           + [StructField(f.name, f.dataType) for f in USERS_9.fields])
@@ -59,20 +68,33 @@ def with_page(schema: StructType) -> StructType:
                       + [StructField("page_no", IntegerType())])
 
 
+# Flat user columns and where each sits in a nested user record.
+USER_MAPPING = {
+    "id": "id",
+    "firstname": "firstName",
+    "lastname": "lastName",
+    "country": "address.country",
+    "username": "username",
+    "password": "password",
+    "email": "email",
+    "age": "age",
+    "gender": "gender",
+}
+
+# Product columns kept from a nested product record.
+PRODUCT_MAPPING = {"id": "id", "title": "title", "brand": "brand", "category": "category",
+                   "price": "price"}
+
+
 def user_fields(u) -> list:
     """The nine flat user columns from one nested user record."""
-    return [u["id"].alias("id"), u["firstName"].alias("firstname"),
-            u["lastName"].alias("lastname"), u["address"]["country"].alias("country"),
-            u["username"].alias("username"), u["password"].alias("password"),
-            u["email"].alias("email"), u["age"].alias("age"), u["gender"].alias("gender")]
+    return [pick(u, path).alias(name) for name, path in USER_MAPPING.items()]
 
 
 def flatten_users(pages: DataFrame, keep: Sequence[str] = ("page_no",)) -> DataFrame:
     """One row per user of every page row (repeats kept): ``keep`` columns, ``pos``
     (1-based) and the nine user columns."""
-    exploded = pages.select(*keep, F.posexplode("users").alias("_pos", "_u"))
-    return exploded.select(*keep, (F.col("_pos") + 1).cast("int").alias("pos"),
-                           *user_fields(F.col("_u")))
+    return flatten_records(pages, "users", USER_MAPPING, keep)
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -154,18 +176,14 @@ def staged_users_round_trip(spark: SparkSession, base: str, out: str | None = No
     return back.select("page_no", *STAGED_USERS.fieldNames())
 
 
-def users_rest_load(spark: SparkSession, base: str, target: str | None = None,
-                    report: str = "user_reports") -> DataFrame:
-    """Read pages 1..ceil(total/50), keep the latest record per id, stage them per page,
-    read the staged files back, and replace the users table and its report when every
-    value is present and well typed (otherwise the table stays as it was).
-
-    Returns the staged rows.
-    """
-    work = work_dir(spark, "users_rest_load")
-    target = target or f"{work}/users"
-    pages = user_pages(spark, base)
-    n = pages_to_read(pages)
+def load_users(pages: DataFrame, work: str, target: str, report: str = "user_reports",
+               page_size: int = PAGE_SIZE) -> DataFrame:
+    """Pages 1..ceil(total/page_size) (latest fetch of each), latest record per id, staged as
+    text per page, read back by position, then the users table replaced and its report
+    refreshed when every value is present and well typed. A rejected load leaves both as
+    they were and records the reason. Returns the staged rows."""
+    spark = pages.sparkSession
+    n = pages_to_read(pages, page_size)
     chosen = distinct_pages(pages.where(F.col("page_no").between(1, n)))
     staged_path = f"{work}/staged"
     write_staged(latest_users(chosen).select("page_no", *USER_COLUMNS), staged_path, by=["page_no"])
@@ -179,6 +197,24 @@ def users_rest_load(spark: SparkSession, base: str, target: str | None = None,
     return staged.select(*USER_COLUMNS)
 
 
+def users_rest_load(spark: SparkSession, base: str, target: str | None = None,
+                    report: str = "user_reports") -> DataFrame:
+    """:func:`load_users` over the stored answers of the users service."""
+    work = work_dir(spark, "users_rest_load")
+    return load_users(user_pages(spark, base), work, target or f"{work}/users", report)
+
+
+def users_pipeline(spark: SparkSession, url: str, root: str, page_size: int = PAGE_SIZE,
+                   report: str = "user_reports") -> DataFrame:
+    """Extract every page of the live users service, then :func:`load_users` into
+    ``{root}/users``."""
+    from lakeshore.sources.rest import read_rest
+
+    pages = read_rest(spark, url, "users", USER_RECORD, page_size)
+    pages.write.mode("overwrite").parquet(f"{root}/pages")
+    return load_users(spark.read.parquet(f"{root}/pages"), root, f"{root}/users", report, page_size)
+
+
 def users_load_append(spark: SparkSession, base: str, target: str | None = None,
                       runs: int = 2) -> DataFrame:
     """Append the flattened users to a seven-column NOT NULL table ``runs`` times; a load
@@ -233,24 +269,38 @@ def users_first_record_load(spark: SparkSession, base: str, target: str | None =
 
 
 def latest_products(pages: DataFrame) -> DataFrame:
-    chosen = distinct_pages(pages)
-    flat = chosen.select("page_no", "fetched_at", F.explode("products").alias("p"))
-    flat = flat.select("page_no", "fetched_at", *[F.col("p")[c].alias(c) for c in PRODUCT_COLUMNS])
+    """One row per product id: the record from the latest fetch, then highest page_no."""
+    flat = flatten_records(distinct_pages(pages), "products", PRODUCT_MAPPING,
+                           ("page_no", "fetched_at"), position=None)
     return last_per_key(flat, ["id"], ["fetched_at", "page_no"], PRODUCT_COLUMNS[1:])
 
 
-def products_rest_load(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+def load_products(pages: DataFrame, work: str, target: str) -> DataFrame:
     """Latest record per product id, staged as headerless quoted text and loaded into the
     products table, replacing earlier contents. Returns the table's rows."""
-    work = work_dir(spark, "products_rest_load")
-    target = target or f"{work}/products"
-    write_staged(latest_products(read_table(spark, base, PRODUCT_PAGES)), f"{work}/staged")
+    spark = pages.sparkSession
+    write_staged(latest_products(pages), f"{work}/staged")
     staged = read_staged(spark, f"{work}/staged",
                          StructType([StructField(f.name, f.dataType) for f in PRODUCTS.fields]))
     load_replace(staged, target, PRODUCTS)
     return spark.read.parquet(target)
 
 
+def products_rest_load(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """:func:`load_products` over the stored answers of the products service."""
+    work = work_dir(spark, "products_rest_load")
+    return load_products(read_table(spark, base, PRODUCT_PAGES), work, target or f"{work}/products")
+
+
+def products_pipeline(spark: SparkSession, url: str, root: str, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Extract every page of the live products service, then :func:`load_products`."""
+    from lakeshore.sources.rest import read_rest
+
+    pages = read_rest(spark, url, "products", PRODUCT_RECORD, page_size)
+    pages.write.mode("overwrite").parquet(f"{root}/pages")
+    return load_products(spark.read.parquet(f"{root}/pages"), root, f"{root}/products")
+
+
 # -- reference SQL (DuckDB, tables registered as views under their names) -----------------
 
 _USER_COLS_DUCKDB = ("u.id AS id, u.firstName AS firstname, u.lastName AS lastname, "

@@ -10,6 +10,11 @@ from lakeshore.operators.events import decode_clicks
 from lakeshore.streaming.runner import with_trigger
 
 
+def decode_value(messages: DataFrame) -> DataFrame:
+    """Message values as text (``value string``), as the plain decoding stream prints them."""
+    return messages.select(F.col("value").cast("string").alias("value"))
+
+
 def start_decode_stream(messages: DataFrame, every: str = "30 seconds",
                         sink_format: str = "console", checkpoint: str | None = None,
                         available_now: bool = False, **sink_options) -> StreamingQuery:

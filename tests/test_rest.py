@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from lakeshore.plans.users import flatten_users
+from lakeshore.plans.users import flatten_users, users_pipeline
 from lakeshore.sources.rest import read_rest
 
 USER = ("struct<id bigint, firstName string, lastName string, age int, gender string, email string, "
@@ -13,13 +13,13 @@ USER = ("struct<id bigint, firstName string, lastName string, age int, gender st
         "postalCode string, country string>>")
 
 
-def record_answers(folder, total, page_size=50):
+def record_answers(folder, total, page_size=50, complete=False):
     os.makedirs(folder, exist_ok=True)
     for skip in range(0, max(total, 1) + page_size, page_size):
         # made-up users for the test, with awkward names
         users = [{"id": i, "firstName": f"A,\"{i}\"", "lastName": "O'Neil\nX", "age": 20 + i % 30,
                   "gender": "male", "email": f"u{i}@example.com", "username": f"u{i}", "password": "p,\"q",
-                  "address": {"country": "France"} if i % 3 else None}
+                  "address": {"country": "France"} if complete or i % 3 else None}
                  for i in range(skip, min(skip + page_size, total))]
         with open(f"{folder}/skip={skip}.json", "w") as f:
             json.dump({"users": users, "total": total, "skip": skip, "limit": page_size}, f)
@@ -43,3 +43,17 @@ def test_fixed_pages(spark, work):
     df = read_rest(spark, f"file://{work}", "users", USER, pages=[1, 3])
     assert sorted(r.page_no for r in df.collect()) == [1, 3]
     assert sorted(r.pos for r in flatten_users(df).where("page_no = 3").collect())[:2] == [1, 2]
+
+
+def test_users_pipeline_loads_table_and_report(spark, work):
+    record_answers(f"{work}/answers", 120, complete=True)
+    staged = users_pipeline(spark, f"file://{work}/answers", f"{work}/run", report="user_reports_rest")
+    assert staged.count() == 120
+    assert spark.read.parquet(f"{work}/run/users").count() == 120
+    assert [(r.gender, r.num_users) for r in spark.table("user_reports_rest").collect()] == [("male", 120)]
+
+
+def test_users_pipeline_rejects_nulls(spark, work):
+    record_answers(f"{work}/answers", 60)
+    users_pipeline(spark, f"file://{work}/answers", f"{work}/run", report="user_reports_rej")
+    assert "country__null" in spark.read.json(f"{work}/run/rejected").first().reason
