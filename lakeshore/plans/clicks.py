@@ -300,3 +300,37 @@ def click_report_refresh(spark: SparkSession, base: str, day=DEFAULT_DAY, tz: st
     stored = spark.read.parquet(table)
     return (stored.where(F.col("day") == F.lit(str(day)).cast("date"))
             .select("report", "day", "rank", "item", "views"))
+
+
+# -- further click reports -----------------------------------------------------------------
+
+def click_sessions(spark: SparkSession, base: str, gap: str = "30 minutes") -> DataFrame:
+    """Browsing sessions per device: clicks of one device_id separated by less than ``gap``
+    of inactivity form a session. One row per session with its first and last click time,
+    clicks and product clicks. Clicks without a device are left out.
+
+    Uses Spark's session windows, which merge sessions inside each task before the shuffle,
+    so a very busy device (a crawler) is pre-combined rather than sorted whole in one task.
+    """
+    events = clicks(spark, base, ["device_id", "product_id"]).where(_present("device_id"))
+    sessions = (events.select("device_id", event_instant(F.col("time_stamp")).alias("t"),
+                              _present("product_id").alias("is_product"))
+                .groupBy("device_id", F.session_window("t", gap).alias("s"))
+                .agg(F.min("t").alias("session_start"), F.max("t").alias("session_end"),
+                     F.count(F.lit(1)).alias("clicks"),
+                     F.count_if(F.col("is_product")).alias("product_clicks")))
+    return sessions.select("device_id", "session_start", "session_end", "clicks", "product_clicks")
+
+
+def product_catalog_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day, clicked product ids that the products service does not list, with their
+    views. The catalog is the latest record per product id over the fetched pages; the
+    anti-join lets the optimizer broadcast it only when its measured size is small."""
+    from lakeshore.plans.users import PRODUCT_PAGES, latest_products
+
+    catalog = latest_products(read_table(spark, base, PRODUCT_PAGES)).select(
+        F.col("id").cast("string").alias("product_id"))
+    events = clicks(spark, base, ["product_id"]).where(_present("product_id"))
+    per_day = count_by(events.select(local_day(F.col("time_stamp")).alias("day"), "product_id"),
+                       ["day", "product_id"])
+    return per_day.join(catalog, "product_id", "left_anti").select("day", "product_id", "views")

@@ -84,3 +84,12 @@ def document_change_counts(spark: SparkSession, base: str) -> DataFrame:
     msgs = doc_messages(spark, base).withColumn(
         "batch_day", F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int")))
     return change_counts(validate_documents(msgs, keep=ARRIVAL_ORDER + ("batch_day",)))
+
+
+def document_history(spark: SparkSession, base: str) -> DataFrame:
+    """Per document key: accepted versions, and the append times of the first and last
+    (map-side partial aggregation, so keys with thousands of updates stay cheap)."""
+    validated = validate_documents(doc_messages(spark, base), keep=ARRIVAL_ORDER)
+    return (validated.where(F.col("status") == "ok").groupBy("doc_key")
+            .agg(F.count(F.lit(1)).alias("versions"), F.min("timestamp").alias("first_update"),
+                 F.max("timestamp").alias("last_update")))

@@ -160,3 +160,46 @@ def test_documents(spark, odd):
                          inserted=sum(k not in before for k in state),
                          modified=sum(k in before and before[k] != state[k] for k in state)))
     assert bag(rows_of(D.document_change_counts(spark, odd))) == bag(rows)
+
+
+def test_click_sessions(spark, odd, model):
+    by_device = collections.defaultdict(list)
+    for c in model:
+        dev = M.text(c["doc"], "device_id")
+        if dev:
+            by_device[dev].append((c["ts"], bool(M.text(c["doc"], "product_id"))))
+    exp = []
+    for dev, items in by_device.items():
+        items.sort()
+        start = end = None
+        n = p = 0
+        for ts, is_product in items:
+            if start is not None and ts - end >= 1800:
+                exp.append((dev, start, end, n, p))
+                start, n, p = None, 0, 0
+            if start is None:
+                start = ts
+            end, n, p = ts, n + 1, p + is_product
+        exp.append((dev, start, end, n, p))
+    got = [(r.device_id, int(r.session_start.replace(tzinfo=dt.timezone.utc).timestamp()),
+            int(r.session_end.replace(tzinfo=dt.timezone.utc).timestamp()), r.clicks, r.product_clicks)
+           for r in C.click_sessions(spark, odd).collect()]
+    assert collections.Counter(got) == collections.Counter(exp)
+
+
+def test_product_catalog_coverage(spark, odd, model):
+    listed = {str(p["id"]) for page in M.load(odd, "product_pages") for p in (page["products"] or [])}
+    cnt = collections.Counter((M.local(c["ts"])[0], M.text(c["doc"], "product_id")) for c in model
+                              if M.text(c["doc"], "product_id") and M.text(c["doc"], "product_id") not in listed)
+    got = {(r.day, r.product_id): r.views for r in C.product_catalog_coverage(spark, odd).collect()}
+    assert got == dict(cnt)
+
+
+def test_document_history(spark, odd):
+    hist = collections.defaultdict(list)
+    for m in M.load(odd, "doc_messages"):
+        status, key = M.doc_status(m["value"])
+        if status == "ok":
+            hist[key].append(m["timestamp"].astimezone(dt.timezone.utc).replace(tzinfo=None))
+    got = {r.doc_key: (r.versions, r.first_update, r.last_update) for r in D.document_history(spark, odd).collect()}
+    assert got == {k: (len(v), min(v), max(v)) for k, v in hist.items()}
