@@ -1,7 +1,8 @@
 """Word counts over the typed text lines (``text_lines``).
 
 Per-batch counts group lines by the epoch-aligned 20-second interval of their arrival time,
-which is exactly how a 20-second processing-time trigger cuts a live stream into batches.
+which is exactly how a 20-second processing-time trigger cuts a live stream into batches;
+the table is read as a stream and each micro-batch's counts are stored under its batch id.
 Running counts replay the whole table through the streaming job (complete output mode,
 checkpointed state) and return its final snapshot.
 """
@@ -11,18 +12,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeshore.session import work_dir
-from lakeshore.sources.files import read_table
 from lakeshore.sources.topics import read_table_stream
 from lakeshore.streaming.runner import finish, latest_snapshot, snapshot_writer
+from lakeshore.sinks.tables import table_exists
 from lakeshore.streaming.words import (
-    even_counts, interval_word_counts, odd_long_counts, start_running_word_counts,
+    even_counts, odd_long_counts, start_batch_word_counts, start_running_word_counts,
 )
 
 LINES = "text_lines"
 
 
-def _interval_counts(spark, base):
-    return interval_word_counts(read_table(spark, base, LINES), "arrived_at", "value")
+def _interval_counts(spark, base, select=None):
+    work = work_dir(spark, "batch_word_counts")
+
+    def store(counts, batch_id):
+        counts.write.mode("overwrite").parquet(f"{work}/counts/batch_id={batch_id}")
+
+    lines = read_table_stream(spark, base, LINES)
+    finish(start_batch_word_counts(lines, store, f"{work}/checkpoint", time_col="arrived_at",
+                                   available_now=True, select=select))
+    if not table_exists(spark, f"{work}/counts"):
+        return spark.createDataFrame([], "batch_start timestamp, word string, count bigint")
+    return spark.read.parquet(f"{work}/counts").select("batch_start", "word", "count")
 
 
 def batch_word_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -30,11 +41,11 @@ def batch_word_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def batch_even_word_counts(spark: SparkSession, base: str) -> DataFrame:
-    return even_counts(_interval_counts(spark, base))
+    return _interval_counts(spark, base, even_counts)
 
 
 def batch_odd_long_word_counts(spark: SparkSession, base: str) -> DataFrame:
-    return odd_long_counts(_interval_counts(spark, base))
+    return _interval_counts(spark, base, odd_long_counts)
 
 
 def _running(spark: SparkSession, base: str, select=None) -> DataFrame:
