@@ -151,3 +151,23 @@ def test_mirror_copies_every_value(spark, odd, work):
     moved = sum(p["observedMetrics"]["mirrored"]["messages"] for p in query.recentProgress
                 if "mirrored" in p.get("observedMetrics", {}))
     assert moved == source.count()
+
+
+def test_six_reports_from_warehouse_match_topic_reports(spark, odd, work):
+    from lakeshore.plans import clicks as C
+
+    root = f"{work}/wh"
+    W.seed_dimension(spark.read.parquet(f"{odd}/browser_names.parquet"), root, "browser")
+    W.load_batch(spark.read.parquet(f"{odd}/view_messages.parquet"), 0, root)
+    facts = W.read_facts(spark, root)
+    day = "2024-07-08"
+    assert W.report_top_products(facts, day).collect() == C.top_products_day(spark, odd, day).collect()
+    assert W.report_top_countries(facts, day).collect() == C.top_countries_day(spark, odd, day).collect()
+    assert W.report_top_referrers(facts, day).collect() == C.top_referrers_day(spark, odd, day).collect()
+    assert W.report_store_views(facts, "FR").collect() == C.store_views_country(spark, odd, "FR").collect()
+    assert (W.report_product_hourly(facts, "10007", day).collect()
+            == C.product_hourly_views(spark, odd, day, product_id="10007").collect())
+    assert (sorted(W.report_browser_os_hourly(facts).collect())
+            == sorted(C.browser_os_hourly_views(spark, odd).collect()))
+    browsers = {r.name for r in spark.read.parquet(f"{root}/dims/browser").collect()}
+    assert browsers >= {r.browser for r in facts.select("browser").distinct().collect()}
