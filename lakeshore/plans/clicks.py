@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.eventtime import event_instant, local_day, local_hour, on_day
+from lakeshore.functions.messages import string_field
 from lakeshore.functions.urls import country_from_url, url_host
 from lakeshore.functions.useragent import browser_family, os_family
-from lakeshore.operators.events import click_events, decode_clicks, quarantine
+from lakeshore.operators.events import click_events, decode_clicks, parsed, quarantine
 from lakeshore.operators.joins import new_members
 from lakeshore.operators.layout import spread
 from lakeshore.operators.topk import count_by, top_k, top_k_per_group
+from lakeshore.plans.users import PRODUCT_PAGES, latest_products
 from lakeshore.session import work_dir
 from lakeshore.sources.files import read_table
 
@@ -213,12 +215,9 @@ def duplicate_messages(msgs: DataFrame) -> DataFrame:
     Byte equality is tested with two independent hashes plus the length, all fixed-width,
     so the aggregation stays a hash aggregate instead of buffering whole values.
     """
-    from lakeshore.functions import messages as M
-    from lakeshore.operators.events import parsed
-
     p = parsed(msgs, ["offset"])
     ids = (p.where(F.col("_obj"))
-           .select("offset", M.string_field(F.col("_v"), "id").alias("id"),
+           .select("offset", string_field(F.col("_v"), "id").alias("id"),
                    F.xxhash64("value").alias("h1"), F.hash("value").alias("h2"),
                    F.length("value").alias("n"))
            .where(F.col("id").isNotNull()))
@@ -326,8 +325,6 @@ def product_catalog_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC day, clicked product ids that the products service does not list, with their
     views. The catalog is the latest record per product id over the fetched pages; the
     anti-join lets the optimizer broadcast it only when its measured size is small."""
-    from lakeshore.plans.users import PRODUCT_PAGES, latest_products
-
     catalog = latest_products(read_table(spark, base, PRODUCT_PAGES)).select(
         F.col("id").cast("string").alias("product_id"))
     events = clicks(spark, base, ["product_id"]).where(_present("product_id"))

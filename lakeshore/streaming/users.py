@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeshore.plans.users import USER_COLUMNS, USERS_9, gender_report, latest_users, user_pages, with_page
 from lakeshore.sinks.files import write_staged
 from lakeshore.sinks.tables import LoadRejected, load_replace, refresh_report
 from lakeshore.sources.files import read_staged
@@ -28,8 +29,6 @@ def announce_snapshot(spark: SparkSession, arrivals: str, snapshot: str, seq: in
 def start_refresh_on_arrival(spark: SparkSession, arrivals: str, target: str, reports: str,
                              schema, report_name: str = "user_reports", every: str | None = None,
                              available_now: bool = False, checkpoint: str | None = None) -> StreamingQuery:
-    from lakeshore.plans.users import gender_report, with_page
-
     def per_batch(markers: DataFrame, batch_id: int) -> None:
         newest = markers.orderBy(F.col("seq").desc()).first()
         if newest is None:
@@ -52,8 +51,6 @@ def start_refresh_on_arrival(spark: SparkSession, arrivals: str, target: str, re
 def refresh_users_on_arrival(spark: SparkSession, base: str, root: str) -> DataFrame:
     """Stage the latest users as snapshot 1, announce it, run the arrival stream and return
     the refreshed report (the users table stays unchanged when the snapshot is rejected)."""
-    from lakeshore.plans.users import USER_COLUMNS, USERS_9, latest_users, user_pages
-
     snapshot = f"{root}/snapshots/1"
     write_staged(latest_users(user_pages(spark, base)).select("page_no", *USER_COLUMNS),
                  snapshot, by=["page_no"])

@@ -5,7 +5,6 @@ import os
 import time
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.operators.events import click_events
