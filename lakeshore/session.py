@@ -20,6 +20,11 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state (word counts, seen click ids) lives in RocksDB: off the JVM heap,
+    # spilling to local disk, with incremental changelog checkpoints.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -47,16 +52,14 @@ def build_session(master: str | None = None, app_name: str = "lakeshore",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at shared storage and is used as is. Only when it is
-    unset (local runs and tests) is a fresh local folder created and registered.
+    On a cluster this setting points at shared storage and is used as is. Only when no
+    checkpoint folder is known (local runs and tests) is a fresh local folder created and
+    registered as the context's checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lakeshore-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="lakeshore-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

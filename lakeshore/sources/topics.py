@@ -25,15 +25,21 @@ MESSAGE_SCHEMA = StructType([
 
 def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
                starting_offsets: str = "latest", max_offsets_per_trigger: int | None = None,
-               **options) -> DataFrame:
+               min_partitions: int | None = None, **options) -> DataFrame:
     """Subscribe to a Kafka topic. Extra options (``kafka.security.protocol``,
-    ``kafka.sasl.mechanism``, ``kafka.sasl.jaas.config``...) pass through unchanged."""
+    ``kafka.sasl.mechanism``, ``kafka.sasl.jaas.config``...) pass through unchanged.
+
+    ``min_partitions`` splits each topic partition's offset range over several tasks, so a
+    topic with few partitions is still decoded by many cores without a shuffle.
+    """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
               .option("startingOffsets", starting_offsets))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    if min_partitions:
+        reader = reader.option("minPartitions", min_partitions)
     return reader.options(**options).load()
 
 
