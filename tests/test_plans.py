@@ -49,3 +49,9 @@ def test_click_scan_is_pruned(spark, sf001):
 
 def test_daily_top_k_limits_before_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan(clicks.click_daily_top_products(spark, sf001))
+
+
+def test_click_dedupe_combines_before_the_shuffle(spark, sf001):
+    text = plan(clicks.top_products_day(spark, sf001))
+    # formatted plans list node details bottom-up: the partial pick precedes the key shuffle
+    assert text.index("partial_min_by") < text.index("hashpartitioning(_key")

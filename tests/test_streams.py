@@ -170,3 +170,17 @@ def test_six_reports_from_warehouse_match_topic_reports(spark, odd, work):
             == sorted(C.browser_os_hourly_views(spark, odd).collect()))
     browsers = {r.name for r in spark.read.parquet(f"{root}/dims/browser").collect()}
     assert browsers >= {r.browser for r in facts.select("browser").distinct().collect()}
+
+
+def test_decode_stream_matches_batch_decode(spark, odd, work):
+    from lakeshore.operators.events import decode_clicks
+    from lakeshore.streaming.topics import start_decode_stream
+
+    write_chunks(f"{odd}/view_messages.parquet", f"{work}/topic")
+    finish(start_decode_stream(read_topic_files(spark, f"{work}/topic", max_files_per_trigger=1),
+                               sink_format="parquet", checkpoint=f"{work}/cp", available_now=True,
+                               path=f"{work}/decoded"))
+    streamed = spark.read.parquet(f"{work}/decoded")
+    batch = decode_clicks(spark.read.parquet(f"{odd}/view_messages.parquet"))
+    assert (sorted(streamed.collect(), key=lambda r: (r.partition, r.offset))
+            == sorted(batch.collect(), key=lambda r: (r.partition, r.offset)))
