@@ -40,9 +40,14 @@ def survey(spark: SparkSession, base: str) -> DataFrame:
 
 # -- DataFrame-level operators -------------------------------------------------------------
 
+def younger_than(df: DataFrame, age: int = 40) -> DataFrame:
+    """Rows with Age strictly below ``age``; NULL ages drop out."""
+    return df.where(F.col("Age") < age)
+
+
 def count_by_country(df: DataFrame, age: int = 40) -> DataFrame:
     """Respondents with Age < age per Country, count descending then Country."""
-    return (df.where(F.col("Age") < age).groupBy("Country")
+    return (younger_than(df, age).groupBy("Country")
             .agg(F.count(F.lit(1)).alias("count"))
             .orderBy(F.col("count").desc(), F.col("Country").asc()))
 
