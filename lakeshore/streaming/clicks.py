@@ -10,9 +10,9 @@ Warehouse layout under ``root``:
 * ``dims/<name>/`` - browser, os, country, store, product and referrer members; each batch
   appends only members not stored yet (EXCEPT DISTINCT against the stored table).
 
-A click whose id was stored by an earlier batch is dropped (anti-join against the fact
-partitions of the batch's own event days only), so copies redelivered in later batches
-count once.
+A click whose id was stored by an earlier batch is dropped (the batch's ids probe the stored
+ids of the batch's own event days only), so copies redelivered in later batches count once.
+Bound the batch size on a live topic with ``max_offsets_per_trigger``.
 """
 
 from __future__ import annotations
@@ -89,7 +89,11 @@ def load_batch(batch: DataFrame, batch_id: int, root: str) -> None:
             stored = (spark.read.parquet(f"{root}/facts")
                       .where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
                       .select("event_id"))
-            facts = facts.join(stored, "event_id", "left_anti")
+            # Probe the stored ids with the batch's ids (the small side, bounded by the
+            # trigger's offset limit) so stored ids are scanned but never shuffled; only the
+            # few ids already stored travel back for the anti-join.
+            seen = stored.join(facts.select("event_id"), "event_id", "left_semi")
+            facts = facts.join(seen, "event_id", "left_anti")
         facts.write.mode("overwrite").parquet(f"{staging}/new")
         facts = spark.read.parquet(f"{staging}/new")
         (facts.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
