@@ -1,8 +1,10 @@
 """Click reports over the click topic (``view_messages``).
 
 Every report starts from :func:`lakeshore.operators.events.click_events`, asking only for the
-fields it needs, so the per-id dedupe shuffles narrow rows. Day filters on a fixed-offset
-zone become ranges on the raw epoch seconds and are applied before the dedupe.
+fields it needs, so the per-id dedupe shuffles narrow rows. A click's day is judged on its
+first copy, so day filters (ranges on the raw epoch seconds for fixed-offset zones) apply
+after the dedupe; at scale, day reports are best served from the click warehouse, whose
+facts are partitioned by day.
 """
 
 from __future__ import annotations
@@ -241,7 +243,7 @@ def click_message_quarantine(spark: SparkSession, base: str, out: str | None = N
     return spark.read.parquet(path).select("partition", "offset", "reason")
 
 
-def click_decode_stream(spark: SparkSession, base: str) -> DataFrame:
+def click_decode(spark: SparkSession, base: str) -> DataFrame:
     """The decoded columns of every message, as the streaming decoder emits them."""
     return decode_clicks(messages(spark, base))
 

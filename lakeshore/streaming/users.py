@@ -26,9 +26,18 @@ def announce_snapshot(spark: SparkSession, arrivals: str, snapshot: str, seq: in
     spark.createDataFrame([(snapshot, seq)], MARKER_SCHEMA).write.mode("append").json(arrivals)
 
 
+# One row per processed snapshot: what happened to it.
+STATUS_SCHEMA = "batch_id long, snapshot string, seq long, status string, users long, reason string"
+
+
 def start_refresh_on_arrival(spark: SparkSession, arrivals: str, target: str, reports: str,
                              schema, report_name: str = "user_reports", every: str | None = None,
                              available_now: bool = False, checkpoint: str | None = None) -> StreamingQuery:
+    """Watch ``arrivals``; for the newest announced snapshot of each micro-batch, replace the
+    users table at ``target`` and swap the report view ``report_name``, or leave both as they
+    were when the snapshot fails the checks. Every outcome is appended to
+    ``{reports}/status``."""
+
     def per_batch(markers: DataFrame, batch_id: int) -> None:
         newest = markers.orderBy(F.col("seq").desc()).first()
         if newest is None:
@@ -36,11 +45,12 @@ def start_refresh_on_arrival(spark: SparkSession, arrivals: str, target: str, re
         staged = read_staged(spark, newest["snapshot"], with_page(schema))
         try:
             load_replace(staged, target, schema)
-            refresh_report(gender_report(spark.read.parquet(target)), report_name, reports)
+            loaded = spark.read.parquet(target)
+            refresh_report(gender_report(loaded), report_name, reports)
+            row = (batch_id, newest["snapshot"], newest["seq"], "refreshed", loaded.count(), None)
         except LoadRejected as exc:
-            spark.createDataFrame([(batch_id, newest["snapshot"], str(exc))],
-                                  "batch_id long, snapshot string, reason string") \
-                .write.mode("append").json(f"{reports}/rejected")
+            row = (batch_id, newest["snapshot"], newest["seq"], "rejected", None, str(exc))
+        spark.createDataFrame([row], STATUS_SCHEMA).write.mode("append").json(f"{reports}/status")
 
     stream = spark.readStream.schema(MARKER_SCHEMA).json(arrivals)
     writer = stream.writeStream.foreachBatch(per_batch).option(
@@ -49,14 +59,13 @@ def start_refresh_on_arrival(spark: SparkSession, arrivals: str, target: str, re
 
 
 def refresh_users_on_arrival(spark: SparkSession, base: str, root: str) -> DataFrame:
-    """Stage the latest users as snapshot 1, announce it, run the arrival stream and return
-    the refreshed report (the users table stays unchanged when the snapshot is rejected)."""
+    """Stage the latest users as snapshot 1, announce it, run the arrival stream, and return
+    the status of each processed snapshot (refreshed with the number of users loaded, or
+    rejected with the reason, in which case table and report are unchanged)."""
     snapshot = f"{root}/snapshots/1"
     write_staged(latest_users(user_pages(spark, base)).select("page_no", *USER_COLUMNS),
                  snapshot, by=["page_no"])
     announce_snapshot(spark, f"{root}/arrivals", snapshot, 1)
     finish(start_refresh_on_arrival(spark, f"{root}/arrivals", f"{root}/users", f"{root}/reports",
                                     USERS_9, available_now=True))
-    if spark.catalog.tableExists("user_reports"):
-        return spark.table("user_reports")
-    return spark.read.json(f"{root}/reports/rejected")
+    return spark.read.schema(STATUS_SCHEMA).json(f"{root}/reports/status")

@@ -125,7 +125,7 @@ def test_quarantine_duplicates_and_decode(spark, odd):
                 same_content=len({bytes(m["value"]) for m in v}) == 1)
            for k, v in by_id.items() if len(v) > 1]
     assert bag(rows_of(C.click_duplicate_messages(spark, odd))) == bag(exp)
-    decoded = rows_of(C.click_decode_stream(spark, odd))
+    decoded = rows_of(C.click_decode(spark, odd))
     assert len(decoded) == len(msgs)
     assert len({(r["partition"], r["offset"]) for r in decoded}) == len(msgs)
 

@@ -16,7 +16,7 @@ def plan(df):
 JOBS = [survey.survey_normalize_gender, survey.survey_large_employers, sales.invoices_by_country,
         sales.top_customers_year, flights.joined_cancelled_to_city, clicks.click_browser_family,
         clicks.click_os_family, clicks.click_country, clicks.top_products_day,
-        clicks.browser_os_hourly_views, clicks.click_daily_top_products, clicks.click_decode_stream,
+        clicks.browser_os_hourly_views, clicks.click_daily_top_products, clicks.click_decode,
         users.user_pages_flatten, words.batch_word_counts]
 
 

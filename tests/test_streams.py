@@ -184,3 +184,32 @@ def test_decode_stream_matches_batch_decode(spark, odd, work):
     batch = decode_clicks(spark.read.parquet(f"{odd}/view_messages.parquet"))
     assert (sorted(streamed.collect(), key=lambda r: (r.partition, r.offset))
             == sorted(batch.collect(), key=lambda r: (r.partition, r.offset)))
+
+
+def test_refresh_on_arrival_only_takes_complete_snapshots(spark, work):
+    from lakeshore.plans.users import USER_COLUMNS, USERS_9
+    from lakeshore.sinks.files import write_staged
+    from lakeshore.streaming.users import announce_snapshot, start_refresh_on_arrival
+
+    # made-up users for the test
+    good = spark.createDataFrame(
+        [(1, i, "A", "B", "FR", "u", "p", "e", 20 + i, "male") for i in range(3)],
+        "page_no int, id bigint, firstname string, lastname string, country string, username string, "
+        "password string, email string, age int, gender string")
+    bad = good.withColumn("gender", F.lit(None).cast("string"))
+
+    def run():
+        finish(start_refresh_on_arrival(spark, f"{work}/arrivals", f"{work}/users", f"{work}/reports",
+                                        USERS_9, report_name="report_arrival", available_now=True))
+
+    write_staged(good.select("page_no", *USER_COLUMNS), f"{work}/s1", by=["page_no"])
+    announce_snapshot(spark, f"{work}/arrivals", f"{work}/s1", 1)
+    write_staged(bad.select("page_no", *USER_COLUMNS), f"{work}/s2", by=["page_no"])
+    run()
+    assert spark.read.parquet(f"{work}/users").count() == 3
+    announce_snapshot(spark, f"{work}/arrivals", f"{work}/s2", 2)
+    run()
+    assert spark.read.parquet(f"{work}/users").count() == 3
+    statuses = [r.status for r in spark.read.json(f"{work}/reports/status").orderBy("seq").collect()]
+    assert statuses == ["refreshed", "rejected"]
+    assert [(r.gender, r.num_users) for r in spark.table("report_arrival").collect()] == [("male", 3)]
