@@ -9,15 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Lab vocabulary: (male words, female words).
-LAB = (("male", "m"), ("female", "f"))
-# Exercise vocabulary: 'w' is female and 'f' is not.
-EXERCISE = (("male", "man", "m"), ("female", "woman", "w"))
+# Basic vocabulary: (male words, female words).
+BASIC = (("male", "m"), ("female", "f"))
+# Extended vocabulary: adds 'man' and 'woman'; 'w' is female and 'f' is not.
+EXTENDED = (("male", "man", "m"), ("female", "woman", "w"))
 # Normalizer vocabulary, used by normalize_gender.
 NORMALIZED = (("m", "male", "man"), ("f", "female", "woman"))
 
 
-def gender_flags(gender: Column, vocab=LAB) -> tuple[Column, Column]:
+def gender_flags(gender: Column, vocab=BASIC) -> tuple[Column, Column]:
     """(is_male, is_female) boolean columns; NULL gender gives false for both."""
     lowered = F.lower(gender)
     male_words, female_words = vocab

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.bands import employee_floor
 from lakeshore.functions.gender import (
-    EXERCISE, LAB, gender_flags, normalize_gender, register_sql_functions,
+    EXTENDED, BASIC, gender_flags, normalize_gender, register_sql_functions,
 )
 from lakeshore.sources.files import read_table
 
@@ -59,8 +59,8 @@ def count_by_country_sql(df: DataFrame, age: int = 40, view: str = "survey") ->
 
 
 def young_men(df: DataFrame, age: int = 40, descending: bool = False) -> DataFrame:
-    """Men (exercise vocabulary) under ``age`` per Country, count ascending by default."""
-    male, _ = gender_flags(F.col("Gender"), EXERCISE)
+    """Men (extended vocabulary) under ``age`` per Country, count ascending by default."""
+    male, _ = gender_flags(F.col("Gender"), EXTENDED)
     counted = (df.where(male & (F.col("Age") < age)).groupBy("Country")
                .agg(F.count(F.lit(1)).alias("Count")))
     order = F.col("Count").desc() if descending else F.col("Count").asc()
@@ -72,7 +72,7 @@ def young_men_sql(df: DataFrame, age: int = 40, view: str = "survey") -> DataFra
     return df.sparkSession.sql(YOUNG_MEN_BY_COUNTRY_SQL.format(view=view), args={"age": age})
 
 
-def gender_counts(df: DataFrame, vocab=LAB) -> DataFrame:
+def gender_counts(df: DataFrame, vocab=BASIC) -> DataFrame:
     """num_male and num_female per Country (countries without matches keep 0/0)."""
     male, female = gender_flags(F.col("Gender"), vocab)
     return (df.groupBy("Country")
@@ -112,11 +112,11 @@ def young_men_by_country(spark: SparkSession, base: str, age: int = 40,
 
 
 def survey_gender_by_country(spark: SparkSession, base: str) -> DataFrame:
-    return gender_counts(survey(spark, base).select("Country", "Gender"), LAB)
+    return gender_counts(survey(spark, base).select("Country", "Gender"), BASIC)
 
 
-def gender_by_country_exercise(spark: SparkSession, base: str) -> DataFrame:
-    return gender_counts(survey(spark, base).select("Country", "Gender"), EXERCISE)
+def gender_by_country_extended(spark: SparkSession, base: str) -> DataFrame:
+    return gender_counts(survey(spark, base).select("Country", "Gender"), EXTENDED)
 
 
 def survey_gender_normalized_by_country(spark: SparkSession, base: str) -> DataFrame:
@@ -158,7 +158,7 @@ SELECT Country,
 FROM survey_responses GROUP BY Country
 """
 
-GENDER_BY_COUNTRY_EXERCISE_DUCKDB = """
+GENDER_BY_COUNTRY_EXTENDED_DUCKDB = """
 SELECT Country,
        count(*) FILTER (WHERE lower(Gender) IN ('male', 'man', 'm')) AS num_male,
        count(*) FILTER (WHERE lower(Gender) IN ('female', 'woman', 'w')) AS num_female

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.bands import employee_floor
 from lakeshore.functions.eventtime import local_day, local_hour, on_day
-from lakeshore.functions.gender import EXERCISE, LAB, gender_flags, normalize_gender, register_sql_functions
+from lakeshore.functions.gender import EXTENDED, BASIC, gender_flags, normalize_gender, register_sql_functions
 from lakeshore.functions.messages import click_reject_reason, document_status, parse_value
 from lakeshore.functions.text import tokenize
 from lakeshore.functions.urls import country_from_url, url_host
@@ -20,8 +20,8 @@ def one_col(spark, values, typ="string"):
 
 def test_gender_vocabularies(spark):
     df = one_col(spark, ["M", "man", "f", "w", "male ", None])
-    lab_m, lab_f = gender_flags(F.col("c"), LAB)
-    ex_m, ex_f = gender_flags(F.col("c"), EXERCISE)
+    lab_m, lab_f = gender_flags(F.col("c"), BASIC)
+    ex_m, ex_f = gender_flags(F.col("c"), EXTENDED)
     rows = df.select(lab_m.alias("lm"), lab_f.alias("lf"), ex_m.alias("em"), ex_f.alias("ef"),
                      normalize_gender(F.col("c")).alias("n")).collect()
     assert [r.lm or r.lf for r in rows] == [True, False, True, False, False, False]

@@ -14,7 +14,7 @@ CASES = [
     (survey.survey_young_by_country, survey.SURVEY_YOUNG_BY_COUNTRY_DUCKDB),
     (survey.young_men_by_country, survey.YOUNG_MEN_BY_COUNTRY_DUCKDB),
     (survey.survey_gender_by_country, survey.SURVEY_GENDER_BY_COUNTRY_DUCKDB),
-    (survey.gender_by_country_exercise, survey.GENDER_BY_COUNTRY_EXERCISE_DUCKDB),
+    (survey.gender_by_country_extended, survey.GENDER_BY_COUNTRY_EXTENDED_DUCKDB),
     (survey.survey_gender_normalized_by_country, survey.SURVEY_GENDER_NORMALIZED_BY_COUNTRY_DUCKDB),
     (survey.survey_large_employers, survey.SURVEY_LARGE_EMPLOYERS_DUCKDB),
     (survey.survey_normalize_gender, survey.SURVEY_NORMALIZE_GENDER_DUCKDB),
