@@ -35,12 +35,20 @@ def _ends(text: Column):
     return first, last
 
 
+# A closing bracket followed (after optional whitespace) by an opening one: never valid JSON
+# outside string literals, so it marks a second container after the first.
+BACK_TO_BACK = r"[}\]]\s*[{\[]"
+# A JSON string literal, escapes included.
+STRING_LITERAL = r'"(?:[^"\\]|\\.)*"'
+
+
 def parse_value(value: Column) -> Column:
     """VARIANT of the value when it is valid UTF-8 holding one complete JSON text, else NULL.
 
-    The parser stops after the first JSON value, so text trailing an object or array is
-    caught by checking that the value ends with the matching bracket. (Two containers
-    back to back, such as ``{..} {..}``, still pass as the first one.)
+    The parser stops after the first JSON value, so text after it is checked separately:
+    the value must end with the bracket matching its first one, and must not hold two
+    containers back to back outside string literals (the costlier literal-stripping test
+    only runs on the rare values whose raw text shows that pattern).
     """
     text = value.cast("string")
     v = F.when(is_utf8(value), F.try_parse_json(text))
@@ -48,7 +56,9 @@ def parse_value(value: Column) -> Column:
     complete = (F.when(first == "{", last == "}")
                 .when(first == "[", last == "]")
                 .otherwise(F.lit(True)))
-    return F.when(complete, v)
+    second = (text.rlike(BACK_TO_BACK)
+              & F.regexp_replace(text, STRING_LITERAL, '""').rlike(BACK_TO_BACK))
+    return F.when(complete & ~second, v)
 
 
 def starts_object(value: Column) -> Column:

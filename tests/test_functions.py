@@ -116,12 +116,13 @@ def _messages(spark, values):
 def test_click_reject_reasons(spark):
     # made-up message values covering each rejection reason
     values = [None, b"", b"\xff\xfe{}", b"{bad", b"[1]", b'{"time_stamp": "17"}', b'{"time_stamp": 1.5}',
-              b'{"time_stamp": 17}', b' {"time_stamp": 17}\n', b'{"time_stamp": 17} 5', b'{"time_stamp": 17} x']
+              b'{"time_stamp": 17}', b' {"time_stamp": 17}\n', b'{"time_stamp": 17} 5', b'{"time_stamp": 17} x',
+              b'{"time_stamp": 17} {"a": 1}', b'{"time_stamp": 17, "s": "} {"}', b'{"time_stamp": 17, "o": [{"a": 1}, {"b": "\\"} ["}]}']
     df = _messages(spark, values)
     v = parse_value(F.col("value"))
     got = [r[0] for r in df.select(click_reject_reason(F.col("value"), v)).collect()]
     assert got == ["no_value", "no_value", "bad_utf8", "bad_json", "not_object", "no_time", "no_time",
-                   None, None, "bad_json", "bad_json"]
+                   None, None, "bad_json", "bad_json", "bad_json", None, None]
 
 
 def test_document_status_and_key(spark):
