@@ -22,18 +22,22 @@ def invoices(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, INVOICES)
 
 
+def _wall_clock(day: dt.date):
+    """Midnight of ``day`` as a TIMESTAMP_NTZ literal (text cast, so no time zone applies)."""
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+
+
 def year_range(col: str, year: int):
     """Calendar-year filter as a range, so Parquet min/max statistics can skip row groups."""
-    return ((F.col(col) >= F.lit(dt.datetime(year, 1, 1)).cast("timestamp_ntz"))
-            & (F.col(col) < F.lit(dt.datetime(year + 1, 1, 1)).cast("timestamp_ntz")))
+    return ((F.col(col) >= _wall_clock(dt.date(year, 1, 1)))
+            & (F.col(col) < _wall_clock(dt.date(year + 1, 1, 1))))
 
 
 def iso_year_range(col: str, year: int):
     """Range of an ISO week-year: Monday of week 1 up to Monday of the next year's week 1."""
     start = dt.date.fromisocalendar(year, 1, 1)
     end = dt.date.fromisocalendar(year + 1, 1, 1)
-    return ((F.col(col) >= F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"))
-            & (F.col(col) < F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz")))
+    return (F.col(col) >= _wall_clock(start)) & (F.col(col) < _wall_clock(end))
 
 
 # -- DataFrame-level operators -------------------------------------------------------------

@@ -95,3 +95,15 @@ def test_orderings(spark, sf001):
     assert [r.InvoiceValue for r in rows] == sorted((r.InvoiceValue for r in rows), reverse=True)
     dates = [r.FL_DATE for r in flights.joined_cancelled_to_city(spark, sf001).collect()]
     assert dates == sorted(dates, reverse=True)
+
+
+def test_year_filters_ignore_session_zone(spark, sf001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    expected = sales.top_customers_year(spark, sf001).collect()
+    weekly = sorted(sales.weekly_invoice_windows(spark, sf001).collect())
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        assert sales.top_customers_year(spark, sf001).collect() == expected
+        assert sorted(sales.weekly_invoice_windows(spark, sf001).collect()) == weekly
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
