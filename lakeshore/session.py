@@ -19,7 +19,6 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Streaming state (word counts, seen click ids) lives in RocksDB: off the JVM heap,
     # spilling to local disk, with incremental changelog checkpoints.
     "spark.sql.streaming.stateStore.providerClass":

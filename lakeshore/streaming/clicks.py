@@ -79,7 +79,8 @@ def load_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     classified = classify(spread(batch), FACT_FIELDS, with_value=True).persist()
     try:
         (rejects(classified).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").partitionBy("batch_id").parquet(f"{root}/quarantine"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(f"{root}/quarantine"))
         staging = f"{root}/staging/batch_id={batch_id}"
         clicks = classified.where(F.col("reason").isNull()).drop("reason", "value")
         enrich(dedupe_clicks(clicks, FACT_FIELDS)).write.mode("overwrite").parquet(f"{staging}/events")

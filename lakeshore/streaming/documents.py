@@ -37,7 +37,8 @@ def upsert_batch(batch: DataFrame, batch_id: int, root: str, buckets: int = 32,
     try:
         (validated.where(F.col("status") != "ok")
          .select("partition", "offset", "status", "value").withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").partitionBy("batch_id").parquet(f"{root}/rejects"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(f"{root}/rejects"))
         ok = (validated.where(F.col("status") == "ok")
               .select("doc_key", M.value_text(F.col("value")).alias("document"), *ARRIVAL_ORDER))
         incoming = (last_per_key(ok, ["doc_key"], list(ARRIVAL_ORDER))

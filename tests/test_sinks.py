@@ -101,3 +101,11 @@ def test_stage_schema_types(spark, work):
     df = spark.createDataFrame([(1, 5)], StructType([StructField("id", LongType()), StructField("n", IntegerType())]))
     write_staged(df, f"{work}/s")
     assert read_staged(spark, f"{work}/s", df.schema).collect() == df.collect()
+
+
+def test_partitioned_overwrite_replaces_the_whole_folder(spark, work):
+    old = spark.createDataFrame([(1, "a", "x")], "id bigint, OP_CARRIER string, ORIGIN string")
+    new = spark.createDataFrame([(2, "b", "y")], "id bigint, OP_CARRIER string, ORIGIN string")
+    write_partitioned(old, f"{work}/p", PARTITION_COLUMNS)
+    write_partitioned(new, f"{work}/p", PARTITION_COLUMNS)
+    assert [r.id for r in spark.read.json(f"{work}/p").collect()] == [2]

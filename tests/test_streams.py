@@ -122,6 +122,9 @@ def test_warehouse_batches_restart_and_replay(spark, odd, work):
         assert dim.count() == dim.distinct().count()
     quarantined = spark.read.parquet(f"{root}/quarantine")
     assert quarantined.select("partition", "offset").distinct().count() == quarantined.count()
+    from lakeshore.operators.events import quarantine
+    assert quarantined.count() == quarantine(spark.read.parquet(f"{odd}/view_messages.parquet")).count()
+    assert quarantined.select("batch_id").distinct().count() > 1
 
 
 def test_product_views_count_each_click_once(spark, odd, work):
