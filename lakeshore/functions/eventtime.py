@@ -61,6 +61,7 @@ def _fixed_offset_seconds(tz: str) -> int:
 
 
 def is_fixed_offset(tz: str) -> bool:
+    """True for 'UTC' or a '+HH:MM'/'-HH:MM' offset."""
     if tz.upper() in ("UTC", "Z", "GMT"):
         return True
     body = tz.lstrip("+-")

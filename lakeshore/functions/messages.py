@@ -73,6 +73,7 @@ def json_kind(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
+    """True when a VARIANT holds a JSON object."""
     return F.coalesce(json_kind(v).startswith("OBJECT"), F.lit(False))
 
 

@@ -33,4 +33,5 @@ def host_country(host: Column) -> Column:
 
 
 def country_from_url(url: Column) -> Column:
+    """Country code of a page address (see :func:`host_country`)."""
     return host_country(url_host(url))

@@ -30,10 +30,12 @@ DEFAULT_DAY = "2024-07-08"
 
 
 def messages(spark: SparkSession, base: str) -> DataFrame:
+    """The click topic table, spread over all cores when its scan is narrow."""
     return spread(read_table(spark, base, MESSAGES))
 
 
 def clicks(spark: SparkSession, base: str, fields=()) -> DataFrame:
+    """One row per click id (earliest copy) with ``fields``; see :func:`click_events`."""
     return click_events(messages(spark, base), fields)
 
 
@@ -48,21 +50,25 @@ def _present(col: str):
 # -- per-click columns ---------------------------------------------------------------------
 
 def click_browser_family(spark: SparkSession, base: str) -> DataFrame:
+    """Browser family of every click id (``id``, ``browser``)."""
     return clicks(spark, base, ["user_agent"]).select(
         "id", browser_family(F.col("user_agent")).alias("browser"))
 
 
 def click_os_family(spark: SparkSession, base: str) -> DataFrame:
+    """Operating-system family of every click id (``id``, ``os``)."""
     return clicks(spark, base, ["user_agent"]).select("id", os_family(F.col("user_agent")).alias("os"))
 
 
 def click_country(spark: SparkSession, base: str) -> DataFrame:
+    """Lower-cased host of the visited page and its country code, per click id."""
     return clicks(spark, base, ["current_url"]).select(
         "id", url_host(F.col("current_url")).alias("host"),
         country_from_url(F.col("current_url")).alias("country"))
 
 
 def click_event_time(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
+    """Event instant (UTC), and its day and hour at ``tz``, per click id."""
     ts = F.col("time_stamp")
     return clicks(spark, base).select(
         "id", event_instant(ts).alias("event_time"),
@@ -70,23 +76,27 @@ def click_event_time(spark: SparkSession, base: str, tz: str = "UTC") -> DataFra
 
 
 def click_option_maps(spark: SparkSession, base: str) -> DataFrame:
+    """Product options of every click as a list of string maps (``id``, ``options``)."""
     return clicks(spark, base, ["option"]).select("id", F.col("option").alias("options"))
 
 
 # -- day rankings --------------------------------------------------------------------------
 
 def top_products(events: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most clicked non-empty product ids, ties by product id."""
     counted = count_by(events.where(_present("product_id")), ["product_id"])
     return top_k(counted, [F.col("views").desc(), F.col("product_id").asc()], k)
 
 
 def top_countries(events: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` countries with most clicks ('Unknown' competes), ties by country."""
     counted = count_by(events.select(country_from_url(F.col("current_url")).alias("country")),
                        ["country"])
     return top_k(counted, [F.col("views").desc(), F.col("country").asc()], k)
 
 
 def top_referrers(events: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` most frequent non-empty referrer URLs (exact text), ties by URL."""
     counted = count_by(events.where(_present("referrer_url")), ["referrer_url"])
     return top_k(counted, [F.col("views").desc(), F.col("referrer_url").asc()], k)
 
@@ -98,20 +108,24 @@ def _day_clicks(spark, base, fields, day, tz):
 
 def top_products_day(spark: SparkSession, base: str, day=DEFAULT_DAY, tz: str = "UTC",
                      k: int = 10) -> DataFrame:
+    """The ``k`` most viewed products of ``day`` (event time read at ``tz``)."""
     return top_products(_day_clicks(spark, base, ["product_id"], day, tz), k)
 
 
 def top_countries_day(spark: SparkSession, base: str, day=DEFAULT_DAY, tz: str = "UTC",
                       k: int = 10) -> DataFrame:
+    """The ``k`` countries, from the page domain, with most views on ``day``."""
     return top_countries(_day_clicks(spark, base, ["current_url"], day, tz), k)
 
 
 def top_referrers_day(spark: SparkSession, base: str, day=DEFAULT_DAY, tz: str = "UTC",
                       k: int = 5) -> DataFrame:
+    """The ``k`` most frequent full referrer URLs on ``day``."""
     return top_referrers(_day_clicks(spark, base, ["referrer_url"], day, tz), k)
 
 
 def store_views(events: DataFrame, country: str) -> DataFrame:
+    """Clicks per non-empty store id within ``country``, most viewed first."""
     kept = events.where((country_from_url(F.col("current_url")) == F.lit(country))
                         & _present("store_id"))
     return (count_by(kept, ["store_id"])
@@ -120,11 +134,13 @@ def store_views(events: DataFrame, country: str) -> DataFrame:
 
 def store_views_country(spark: SparkSession, base: str, country: str = "FR", day=None,
                         tz: str = "UTC") -> DataFrame:
+    """Views per store for one country (optionally one day), most viewed first."""
     return store_views(_day_clicks(spark, base, ["current_url", "store_id"], day, tz), country)
 
 
 def product_hourly_views(spark: SparkSession, base: str, day=DEFAULT_DAY, tz: str = "UTC",
                          product_id: str = "10007") -> DataFrame:
+    """Views of one product per hour of ``day`` (hours without views omitted)."""
     events = _day_clicks(spark, base, ["product_id"], day, tz)
     return (count_by(events.where(F.col("product_id") == F.lit(product_id))
                      .select(local_hour(F.col("time_stamp"), tz).alias("hour")), ["hour"])
@@ -134,6 +150,7 @@ def product_hourly_views(spark: SparkSession, base: str, day=DEFAULT_DAY, tz: st
 # -- all-days rollups ----------------------------------------------------------------------
 
 def browser_os_hourly_views(spark: SparkSession, base: str, tz: str = "UTC", day=None) -> DataFrame:
+    """Views per day, hour, browser family and OS family (optionally one day)."""
     events = _day_clicks(spark, base, ["user_agent"], day, tz)
     ts = F.col("time_stamp")
     return count_by(events.select(local_day(ts, tz).alias("day"), local_hour(ts, tz).alias("hour"),
@@ -143,6 +160,7 @@ def browser_os_hourly_views(spark: SparkSession, base: str, tz: str = "UTC", day
 
 
 def click_product_hour_views(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
+    """Views per day, hour and non-empty product id: the hourly product rollup."""
     events = clicks(spark, base, ["product_id"]).where(_present("product_id"))
     ts = F.col("time_stamp")
     return count_by(events.select(local_day(ts, tz).alias("day"), local_hour(ts, tz).alias("hour"),
@@ -150,6 +168,7 @@ def click_product_hour_views(spark: SparkSession, base: str, tz: str = "UTC") ->
 
 
 def click_daily_top_products(spark: SparkSession, base: str, tz: str = "UTC", k: int = 10) -> DataFrame:
+    """The ``k`` most viewed products of every day, with their 1-based rank."""
     events = clicks(spark, base, ["product_id"]).where(_present("product_id"))
     per_day = count_by(events.select(local_day(F.col("time_stamp"), tz).alias("day"), "product_id"),
                        ["day", "product_id"])
@@ -159,6 +178,7 @@ def click_daily_top_products(spark: SparkSession, base: str, tz: str = "UTC", k:
 
 def click_store_views_all_countries(spark: SparkSession, base: str, day=None,
                                     tz: str = "UTC") -> DataFrame:
+    """Views per country and non-empty store id, for all countries at once."""
     events = _day_clicks(spark, base, ["current_url", "store_id"], day, tz).where(_present("store_id"))
     return count_by(events.select(country_from_url(F.col("current_url")).alias("country"), "store_id"),
                     ["country", "store_id"])
@@ -232,6 +252,7 @@ def duplicate_messages(msgs: DataFrame) -> DataFrame:
 
 
 def click_duplicate_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Click ids carried by more than one message, with copies, offsets and byte equality."""
     return duplicate_messages(messages(spark, base))
 
 
@@ -251,6 +272,7 @@ def click_decode(spark: SparkSession, base: str) -> DataFrame:
 # -- dimensions and report tables ----------------------------------------------------------
 
 def new_browser_names_of(events: DataFrame, names: DataFrame) -> DataFrame:
+    """Browser families seen in ``events`` that ``names`` lacks (exact text, EXCEPT DISTINCT)."""
     seen = events.select(browser_family(F.col("user_agent")).alias("name")).distinct()
     return new_members(seen, names.select("name").where(F.col("name").isNotNull()))
 
@@ -295,6 +317,8 @@ def refresh_day_reports(rankings: DataFrame, table: str) -> None:
 
 def click_report_refresh(spark: SparkSession, base: str, day=DEFAULT_DAY, tz: str = "UTC",
                          table: str | None = None) -> DataFrame:
+    """Recompute ``day``'s product, country and referrer rankings, replace that day's partition
+    of the report table, and return the stored rows of that day."""
     table = table or work_dir(spark, "click_reports") + "/reports"
     events = _day_clicks(spark, base, ["product_id", "current_url", "referrer_url"], day, tz)
     refresh_day_reports(day_rankings(events, day), table)

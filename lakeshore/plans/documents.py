@@ -68,14 +68,18 @@ def change_counts(validated: DataFrame, batch: str = "batch_day") -> DataFrame:
 # -- jobs --------------------------------------------------------------------------------
 
 def doc_messages(spark: SparkSession, base: str) -> DataFrame:
+    """The document topic table, spread over all cores when its scan is narrow."""
     return spread(read_table(spark, base, DOC_MESSAGES))
 
 
 def document_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Every document message with its status ('ok' or the rejection reason) and key."""
     return validate_documents(doc_messages(spark, base)).select("partition", "offset", "status", "doc_key")
 
 
 def document_sync_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """The keyed collection after applying every accepted message in arrival order (batch
+    form)."""
     return latest_documents(validate_documents(doc_messages(spark, base), keep=ARRIVAL_ORDER))
 
 

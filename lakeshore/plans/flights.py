@@ -62,6 +62,7 @@ def cancelled_to(df: DataFrame, city: str = "Atlanta, GA", year: int = 2000,
 
 
 def cancellations_by(df: DataFrame, keys) -> DataFrame:
+    """Cancelled flights (CANCELLED = 1) counted per ``keys``; no zero rows."""
     return (df.where(F.col("CANCELLED") == 1).groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("NUM_CANCELLED_FLIGHT")).orderBy(*keys))
 
@@ -69,15 +70,18 @@ def cancellations_by(df: DataFrame, keys) -> DataFrame:
 # -- jobs --------------------------------------------------------------------------------
 
 def flight_halves_join(spark: SparkSession, base: str) -> DataFrame:
+    """Whole flight rows: departures joined with arrivals on id."""
     return flights(spark, base)
 
 
 def joined_cancelled_to_city(spark: SparkSession, base: str, city: str = "Atlanta, GA",
                              year: int = 2000) -> DataFrame:
+    """Cancelled flights to ``city`` in ``year`` from the joined halves, newest first, with id."""
     return cancelled_to(flights(spark, base), city, year, ("id",) + CANCELLED_COLUMNS)
 
 
 def cancellations_by_dest_year(spark: SparkSession, base: str) -> DataFrame:
+    """Cancelled flights per destination and year of FL_DATE."""
     df = flights(spark, base).withColumn("FL_YEAR", F.year("FL_DATE"))
     return cancellations_by(df, ["DEST", "FL_YEAR"])
 
@@ -96,6 +100,8 @@ def convert_flights(df: DataFrame, avro_path: str, json_path: str, partitions: i
 
 
 def flight_format_conversion(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Spread the flights over five partitions, write Avro and partitioned JSON copies under
+    ``out``, and return rows per partition."""
     out = out or work_dir(spark, "flight_format_conversion")
     return convert_flights(flights(spark, base), f"{out}/avro", f"{out}/json")
 

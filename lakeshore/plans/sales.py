@@ -19,6 +19,7 @@ MEASURES = ("NumInvoices", "TotalQuantity", "InvoiceValue")
 
 
 def invoices(spark: SparkSession, base: str) -> DataFrame:
+    """The invoice lines table."""
     return read_table(spark, base, INVOICES)
 
 
@@ -58,16 +59,20 @@ def invoice_totals_of(lines: DataFrame) -> DataFrame:
 
 
 def by_country(lines: DataFrame) -> DataFrame:
+    """Invoice measures per Country, highest value first."""
     return (invoice_measures(lines, ["Country"], names=MEASURES)
             .orderBy(F.col("InvoiceValue").desc(), F.col("Country").asc()))
 
 
 def by_country_year(lines: DataFrame) -> DataFrame:
+    """Invoice measures per Country and calendar year of InvoiceDate."""
     with_year = lines.withColumn("Year", F.year("InvoiceDate"))
     return invoice_measures(with_year, ["Country", "Year"], names=MEASURES).orderBy("Country", "Year")
 
 
 def top_customers(lines: DataFrame, year: int = 2010, k: int = 10) -> DataFrame:
+    """The ``k`` customers with the highest invoice value in ``year`` (NULL customers left
+    out)."""
     per_customer = (lines.where(year_range("InvoiceDate", year) & F.col("CustomerID").isNotNull())
                     .groupBy("CustomerID")
                     .agg(money(F.sum(line_value(F.col("Quantity"), F.col("UnitPrice"))))
@@ -94,18 +99,22 @@ def weekly_windows(summary: DataFrame) -> DataFrame:
 # -- jobs --------------------------------------------------------------------------------
 
 def invoice_totals(spark: SparkSession, base: str) -> DataFrame:
+    """One-row summary of every invoice line."""
     return invoice_totals_of(invoices(spark, base))
 
 
 def invoices_by_country(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct invoices, total quantity and invoice value per country, highest value first."""
     return by_country(invoices(spark, base))
 
 
 def invoices_by_country_year(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct invoices, total quantity and invoice value per country and year."""
     return by_country_year(invoices(spark, base))
 
 
 def top_customers_year(spark: SparkSession, base: str, year: int = 2010, k: int = 10) -> DataFrame:
+    """The ``k`` customers with the highest invoice value in one calendar year."""
     return top_customers(invoices(spark, base), year, k)
 
 
@@ -122,6 +131,7 @@ def invoice_distinct_approx(spark: SparkSession, base: str, lg_config_k: int = 1
 
 
 def write_weekly_summary(summary: DataFrame, path: str) -> None:
+    """Store the weekly summary as a Parquet table at ``path``."""
     summary.write.mode("overwrite").parquet(path)
 
 

@@ -35,6 +35,7 @@ ORDER BY Count ASC, Country ASC
 
 
 def survey(spark: SparkSession, base: str) -> DataFrame:
+    """The survey answers table."""
     return read_table(spark, base, SURVEY)
 
 
@@ -68,6 +69,7 @@ def young_men(df: DataFrame, age: int = 40, descending: bool = False) -> DataFra
 
 
 def young_men_sql(df: DataFrame, age: int = 40, view: str = "survey") -> DataFrame:
+    """The young-men count through SQL over a temporary view."""
     df.createOrReplaceTempView(view)
     return df.sparkSession.sql(YOUNG_MEN_BY_COUNTRY_SQL.format(view=view), args={"age": age})
 
@@ -81,6 +83,7 @@ def gender_counts(df: DataFrame, vocab=BASIC) -> DataFrame:
 
 
 def normalized_gender_counts(df: DataFrame) -> DataFrame:
+    """Male, Female and Unknown respondents per Country after normalizing gender."""
     g = normalize_gender(F.col("Gender"))
     return (df.groupBy("Country")
             .agg(F.count_if(g == "Male").alias("num_male"),
@@ -107,23 +110,28 @@ def survey_young_by_country(spark: SparkSession, base: str, age: int = 40,
 
 def young_men_by_country(spark: SparkSession, base: str, age: int = 40,
                          form: str = "dataframe") -> DataFrame:
+    """Men (extended vocabulary) under ``age`` per country, smallest count first."""
     df = survey(spark, base).select("Country", "Age", "Gender")
     return young_men_sql(df, age) if form == "sql" else young_men(df, age)
 
 
 def survey_gender_by_country(spark: SparkSession, base: str) -> DataFrame:
+    """Male and female respondents per country by the basic vocabulary."""
     return gender_counts(survey(spark, base).select("Country", "Gender"), BASIC)
 
 
 def gender_by_country_extended(spark: SparkSession, base: str) -> DataFrame:
+    """Male and female respondents per country by the extended vocabulary."""
     return gender_counts(survey(spark, base).select("Country", "Gender"), EXTENDED)
 
 
 def survey_gender_normalized_by_country(spark: SparkSession, base: str) -> DataFrame:
+    """Male, Female and Unknown respondents per country."""
     return normalized_gender_counts(survey(spark, base).select("Country", "Gender"))
 
 
 def survey_large_employers(spark: SparkSession, base: str, minimum: int = 500) -> DataFrame:
+    """Survey rows from companies with at least ``minimum`` employees, gender normalized."""
     return large_employers(survey(spark, base), minimum)
 
 

@@ -124,6 +124,7 @@ def null_cells(users: DataFrame, columns: Sequence[str] = USER_COLUMNS) -> DataF
 
 
 def gender_report(users: DataFrame) -> DataFrame:
+    """Users per gender value exactly as given (NULL is its own row)."""
     return users.groupBy("gender").agg(F.count(F.lit(1)).alias("num_users"))
 
 
@@ -138,24 +139,30 @@ def seeded_pick(flat: DataFrame, seed: str = "0") -> DataFrame:
 # -- jobs --------------------------------------------------------------------------------
 
 def user_pages(spark: SparkSession, base: str) -> DataFrame:
+    """The fetched pages of the users service."""
     return read_table(spark, base, USER_PAGES)
 
 
 def user_pages_flatten(spark: SparkSession, base: str) -> DataFrame:
+    """Every user of every fetched page as a flat row (repeats kept)."""
     return flatten_users(user_pages(spark, base))
 
 
 def user_pages_fixed_fetch(spark: SparkSession, base: str, pages: Sequence[int] = (1, 2, 3)) -> DataFrame:
+    """Users of the listed pages (latest fetch of each page)."""
     chosen = distinct_pages(user_pages(spark, base).where(F.col("page_no").isin(*pages)))
     return flatten_users(chosen)
 
 
 def users_age_routing(spark: SparkSession, base: str, max_age: int = 30) -> DataFrame:
+    """Every flattened user routed 'kept' (age at most ``max_age``) or 'skipped'."""
     flat = flatten_users(user_pages(spark, base))
     return route(flat, F.col("age") <= max_age).select("id", "age", "route")
 
 
 def users_schema_check(spark: SparkSession, base: str) -> DataFrame:
+    """Every (id, column) whose value is NULL among the latest users; an empty result allows
+    the load."""
     return null_cells(latest_users(user_pages(spark, base)))
 
 

@@ -37,14 +37,17 @@ def _interval_counts(spark, base, select=None):
 
 
 def batch_word_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Word counts per 20-second batch of arrival time, nothing carried over."""
     return _interval_counts(spark, base)
 
 
 def batch_even_word_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per 20-second batch, the words whose count in that batch is even."""
     return _interval_counts(spark, base, even_counts)
 
 
 def batch_odd_long_word_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per 20-second batch, the words longer than one character with an odd count."""
     return _interval_counts(spark, base, odd_long_counts)
 
 
@@ -59,14 +62,17 @@ def _running(spark: SparkSession, base: str, select=None) -> DataFrame:
 
 
 def running_word_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Cumulative word counts over the whole stream (complete output mode)."""
     return _running(spark, base)
 
 
 def running_even_word_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Words whose cumulative count is even."""
     return _running(spark, base, even_counts)
 
 
 def running_odd_long_word_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Words longer than one character whose cumulative count is odd."""
     return _running(spark, base, odd_long_counts)
 
 

@@ -46,6 +46,7 @@ def enforce_schema(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a readable Parquet table."""
     try:
         spark.read.parquet(path).schema
         return True
@@ -54,6 +55,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def create_if_absent(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Create an empty Parquet table with ``schema`` at ``path`` unless one exists."""
     if not table_exists(spark, path):
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
 

@@ -42,6 +42,7 @@ def from_rows(spark: SparkSession, rows, schema) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet file or folder."""
     return spark.read.parquet(path)
 
 
@@ -64,6 +65,7 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
 
 
 def read_avro(spark: SparkSession, path: str) -> DataFrame:
+    """An Avro folder."""
     return spark.read.format(AVRO_FORMAT).load(path)
 
 

@@ -49,12 +49,14 @@ def fetch_page(url: str, page_size: int, skip: int, timeout: float = 30.0, retri
 
 
 class PageRange(InputPartition):
+    """The page numbers one task fetches."""
     def __init__(self, pages: list[int]):
         super().__init__(pages)
         self.pages = pages
 
 
 class PagedRestReader(DataSourceReader):
+    """Plans page ranges and fetches them on executors."""
     def __init__(self, options: dict):
         self.url = options["url"]
         self.field = options["field"]
@@ -83,6 +85,8 @@ class PagedRestReader(DataSourceReader):
 
 
 class PagedRestSource(DataSource):
+    """The ``paged_rest`` data source (options: url, field, page_size, pages, max_partitions)."""
+
     @classmethod
     def name(cls) -> str:
         return "paged_rest"

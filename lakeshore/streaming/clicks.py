@@ -120,6 +120,7 @@ def seed_dimension(df: DataFrame, root: str, name: str) -> None:
 
 def start_warehouse_load(messages: DataFrame, root: str, every: str | None = None,
                          available_now: bool = False) -> StreamingQuery:
+    """Run :func:`load_batch` on every micro-batch, checkpointed under ``root``."""
     writer = (messages.writeStream
               .foreachBatch(lambda df, batch_id: load_batch(df, batch_id, root))
               .option("checkpointLocation", f"{root}/checkpoint"))
@@ -127,6 +128,7 @@ def start_warehouse_load(messages: DataFrame, root: str, every: str | None = Non
 
 
 def read_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The stored click facts."""
     return spark.read.parquet(f"{root}/facts").select(*FACT_COLUMNS)
 
 
@@ -142,30 +144,36 @@ def _present(col: str):
 
 
 def report_top_products(facts: DataFrame, day, k: int = 10) -> DataFrame:
+    """Top products of ``day`` from the facts (reads one day partition)."""
     return _rank(facts.where((F.col("day") == F.lit(str(day)).cast("date")) & _present("product_id")),
                  "product_id", k)
 
 
 def report_top_countries(facts: DataFrame, day, k: int = 10) -> DataFrame:
+    """Top countries of ``day`` from the facts."""
     return _rank(facts.where(F.col("day") == F.lit(str(day)).cast("date")), "country", k)
 
 
 def report_top_referrers(facts: DataFrame, day, k: int = 5) -> DataFrame:
+    """Top referrers of ``day`` from the facts."""
     return _rank(facts.where((F.col("day") == F.lit(str(day)).cast("date")) & _present("referrer_url")),
                  "referrer_url", k)
 
 
 def report_store_views(facts: DataFrame, country: str) -> DataFrame:
+    """Views per store in ``country`` from the facts, most viewed first."""
     kept = facts.where((F.col("country") == country) & _present("store_id"))
     return (kept.groupBy("store_id").agg(F.count(F.lit(1)).alias("views"))
             .orderBy(F.col("views").desc(), F.col("store_id").asc()))
 
 
 def report_product_hourly(facts: DataFrame, product_id: str, day) -> DataFrame:
+    """One product's views per hour of ``day`` from the facts."""
     kept = facts.where((F.col("day") == F.lit(str(day)).cast("date"))
                        & (F.col("product_id") == product_id))
     return kept.groupBy("hour").agg(F.count(F.lit(1)).alias("views")).orderBy("hour")
 
 
 def report_browser_os_hourly(facts: DataFrame) -> DataFrame:
+    """Views per day, hour, browser and OS from the facts."""
     return facts.groupBy("day", "hour", "browser", "os").agg(F.count(F.lit(1)).alias("views"))

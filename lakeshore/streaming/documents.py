@@ -25,6 +25,7 @@ TARGET_COLUMNS = ("doc_key", "document", "timestamp", "partition", "offset")
 
 
 def bucket_of(key_col: str, buckets: int):
+    """Hash bucket (0..buckets-1) of a key column."""
     return F.pmod(F.xxhash64(F.col(key_col)), F.lit(buckets)).cast("int")
 
 
