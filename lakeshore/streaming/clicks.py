@@ -7,8 +7,9 @@ Warehouse layout under ``root``:
   arrives. Each batch overwrites only its own ``batch_id`` partitions, so a replayed batch
   replaces its earlier output instead of adding to it.
 * ``quarantine/batch_id=N/`` - messages that are not clicks, with the reason and raw value.
-* ``dims/<name>/`` - browser, os, country, store, product and referrer members; each batch
-  appends only members not stored yet (EXCEPT DISTINCT against the stored table).
+* ``dims/dimension=<name>/`` - browser, os, country, store, product and referrer members;
+  each batch appends only members not stored yet (one EXCEPT DISTINCT against the stored
+  pairs for all six).
 
 A click whose id was stored by an earlier batch is dropped (the batch's ids probe the stored
 ids of the batch's own event days only), so copies redelivered in later batches count once.
@@ -100,22 +101,39 @@ def load_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         (facts.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id")
          .parquet(f"{root}/facts"))
-        for name, col in DIMENSIONS.items():
-            _append_members(spark, facts, col, f"{root}/dims/{name}")
+        append_members(facts, f"{root}/dims")
     finally:
         classified.unpersist()
 
 
-def _append_members(spark: SparkSession, facts: DataFrame, col: str, path: str) -> None:
-    members = facts.select(F.col(col).alias("name")).where(F.col("name").isNotNull()).distinct()
-    if table_exists(spark, path):
-        members = new_members(members, spark.read.parquet(path).select("name"))
-    members.write.mode("append").parquet(path)
+def append_members(facts: DataFrame, dims: str) -> None:
+    """Append to every dimension the members this batch brings that it does not hold yet.
+
+    All six dimensions live in one table partitioned by ``dimension``, so the new members of
+    all of them are found with one EXCEPT DISTINCT against the stored (dimension, name)
+    pairs and appended in one write.
+    """
+    spark = facts.sparkSession
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("dimension"), F.col(col).cast("string").alias("name"))
+        for name, col in DIMENSIONS.items()]))
+    members = (facts.select(pairs.alias("m")).select("m.dimension", "m.name")
+               .where(F.col("name").isNotNull()).distinct())
+    if table_exists(spark, dims):
+        members = new_members(members, spark.read.parquet(dims).select("dimension", "name"))
+    members.write.mode("append").partitionBy("dimension").parquet(dims)
+
+
+def read_dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Members of one dimension (``browser``, ``os``, ``country``, ``store``, ``product``,
+    ``referrer``)."""
+    return spark.read.parquet(f"{root}/dims").where(F.col("dimension") == name).select("name")
 
 
 def seed_dimension(df: DataFrame, root: str, name: str) -> None:
-    """Start a dimension table from an existing member list (column ``name``)."""
-    df.select("name").write.mode("overwrite").parquet(f"{root}/dims/{name}")
+    """Start a dimension from an existing member list (column ``name``)."""
+    (df.select(F.lit(name).alias("dimension"), F.col("name")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("dimension").parquet(f"{root}/dims"))
 
 
 def start_warehouse_load(messages: DataFrame, root: str, every: str | None = None,

@@ -55,3 +55,10 @@ def test_click_dedupe_combines_before_the_shuffle(spark, sf001):
     text = plan(clicks.top_products_day(spark, sf001))
     # formatted plans list node details bottom-up: the partial pick precedes the key shuffle
     assert text.index("partial_min_by") < text.index("hashpartitioning(_key")
+
+
+def test_report_counts_combine_before_the_shuffle(spark, sf001):
+    text = plan(clicks.top_products_day(spark, sf001))
+    assert text.index("partial_count") < text.index("hashpartitioning(product_id")
+    text = plan(sales.invoices_by_country(spark, sf001))
+    assert text.index("partial_sum") < text.index("hashpartitioning(Country")

@@ -118,8 +118,8 @@ def test_warehouse_batches_restart_and_replay(spark, odd, work):
     assert again.count() == expected.count()
     assert again.select("event_id").distinct().count() == expected.count()
     for name in W.DIMENSIONS:
-        dim = spark.read.parquet(f"{root}/dims/{name}")
-        assert dim.count() == dim.distinct().count()
+        dim = W.read_dimension(spark, root, name)
+        assert dim.count() == dim.distinct().count() > 0
     quarantined = spark.read.parquet(f"{root}/quarantine")
     assert quarantined.select("partition", "offset").distinct().count() == quarantined.count()
     from lakeshore.operators.events import quarantine
@@ -171,7 +171,7 @@ def test_six_reports_from_warehouse_match_topic_reports(spark, odd, work):
             == C.product_hourly_views(spark, odd, day, product_id="10007").collect())
     assert (sorted(W.report_browser_os_hourly(facts).collect())
             == sorted(C.browser_os_hourly_views(spark, odd).collect()))
-    browsers = {r.name for r in spark.read.parquet(f"{root}/dims/browser").collect()}
+    browsers = {r.name for r in W.read_dimension(spark, root, "browser").collect()}
     assert browsers >= {r.browser for r in facts.select("browser").distinct().collect()}
 
 
