@@ -43,16 +43,21 @@ def iso_year_range(col: str, year: int):
 
 # -- DataFrame-level operators -------------------------------------------------------------
 
+# Prices are summed exactly for the mean price; only the final sum and division are DOUBLE.
+PRICE_SUM = "decimal(30,10)"
+
+
 def invoice_totals_of(lines: DataFrame) -> DataFrame:
     """One row: num_records, total_quantity, avg_price, num_invoices, invoice_value."""
     per_invoice = (lines.groupBy("InvoiceNo")
                    .agg(F.count(F.lit(1)).alias("n"), F.sum("Quantity").alias("q"),
-                        F.sum("UnitPrice").alias("ps"), F.count("UnitPrice").alias("pn"),
+                        F.sum(F.col("UnitPrice").cast(PRICE_SUM)).alias("ps"),
+                        F.count("UnitPrice").alias("pn"),
                         F.sum(line_value(F.col("Quantity"), F.col("UnitPrice"))).alias("v")))
     return per_invoice.agg(
         F.sum("n").cast("bigint").alias("num_records"),
         F.sum("q").cast("bigint").alias("total_quantity"),
-        F.try_divide(F.sum("ps"), F.sum("pn")).alias("avg_price"),
+        F.try_divide(F.sum("ps").cast("double"), F.sum("pn").cast("double")).alias("avg_price"),
         F.count("InvoiceNo").alias("num_invoices"),
         money(F.sum("v")).alias("invoice_value"),
     )
