@@ -52,8 +52,12 @@ def product_view_counts(messages: DataFrame) -> DataFrame:
 
 
 def start_product_views(messages: DataFrame, checkpoint: str, snapshots: str,
-                        every: str | None = None, available_now: bool = False) -> StreamingQuery:
-    """Emit the full product view table each trigger as a committed snapshot."""
+                        every: str | None = None, available_now: bool = False,
+                        partitions: int | None = None) -> StreamingQuery:
+    """Emit the full product view table each trigger as a committed snapshot. ``partitions``
+    spreads each micro-batch over that many tasks before parsing."""
+    if partitions:
+        messages = messages.repartition(partitions)
     writer = (product_view_counts(messages).writeStream.outputMode("complete")
               .foreachBatch(snapshot_writer(snapshots))
               .option("checkpointLocation", checkpoint))
