@@ -74,13 +74,14 @@ def load_replace(df: DataFrame, path: str, schema: StructType) -> None:
     checked.write.mode("overwrite").parquet(path)
 
 
-def refresh_report(df: DataFrame, name: str, root: str) -> DataFrame:
+def refresh_report(df: DataFrame, name: str, root: str, temporary: bool = True) -> DataFrame:
     """Replace the rows of report ``name`` in one step.
 
     The new rows are written to a fresh version folder under ``root``; then the view
     ``name`` is re-pointed at it with one catalog statement, so readers see either the old
     or the new rows, never a mix. A change of columns or types is refused, keeping the
-    report's definition.
+    report's definition. ``temporary=False`` keeps the view in the session catalog (a
+    metastore-backed catalog shares it with other sessions).
     """
     spark = df.sparkSession
     if spark.catalog.tableExists(name):
@@ -89,5 +90,6 @@ def refresh_report(df: DataFrame, name: str, root: str) -> DataFrame:
             raise LoadRejected(f"report {name} would change definition: {old} -> {df.schema}")
     version = f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
     df.write.mode("overwrite").parquet(version)
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM parquet.`{version}`")
+    kind = "TEMPORARY VIEW" if temporary else "VIEW"
+    spark.sql(f"CREATE OR REPLACE {kind} {name} AS SELECT * FROM parquet.`{version}`")
     return spark.table(name)

@@ -109,3 +109,11 @@ def test_partitioned_overwrite_replaces_the_whole_folder(spark, work):
     write_partitioned(old, f"{work}/p", PARTITION_COLUMNS)
     write_partitioned(new, f"{work}/p", PARTITION_COLUMNS)
     assert [r.id for r in spark.read.json(f"{work}/p").collect()] == [2]
+
+
+def test_refresh_report_as_catalog_view(spark, work):
+    first = spark.createDataFrame([("male", 2)], "gender string, num_users bigint")
+    refresh_report(first, "report_catalog_t", work, temporary=False)
+    second = spark.createDataFrame([("female", 1)], "gender string, num_users bigint")
+    refresh_report(second, "report_catalog_t", work, temporary=False)
+    assert spark.table("report_catalog_t").collect() == second.collect()
