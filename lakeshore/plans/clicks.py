@@ -357,3 +357,171 @@ def product_catalog_coverage(spark: SparkSession, base: str) -> DataFrame:
     per_day = count_by(events.select(local_day(F.col("time_stamp")).alias("day"), "product_id"),
                        ["day", "product_id"])
     return per_day.join(catalog, "product_id", "left_anti").select("day", "product_id", "views")
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) -----------------
+# The click rules restated in SQL: a click is a valid UTF-8 JSON object with an integer
+# time_stamp; text fields must be JSON strings; the earliest copy of an id counts.
+
+_TEXT_DUCKDB = "CASE WHEN json_type(txt, '$.{f}') = 'VARCHAR' THEN json_extract_string(txt, '$.{f}') END"
+
+_CLICK_FIELDS_DUCKDB = ", ".join(
+    f"{_TEXT_DUCKDB.format(f=f)} AS {f}"
+    for f in ("id", "user_agent", "device_id", "store_id", "current_url", "referrer_url",
+              "collection", "product_id"))
+
+_CLICKS_DUCKDB = f"""
+WITH decoded AS (
+  SELECT "partition", "offset", "timestamp", TRY(decode(value)) AS txt FROM view_messages),
+rows AS (
+  SELECT "partition", "offset", "timestamp", json_extract(txt, '$.time_stamp')::BIGINT AS ts,
+         {_CLICK_FIELDS_DUCKDB}
+  FROM decoded
+  WHERE json_valid(txt) AND json_type(txt) = 'OBJECT'
+    AND json_type(txt, '$.time_stamp') IN ('UBIGINT', 'BIGINT'))
+SELECT *, to_timestamp(ts)::DATE AS day, hour(to_timestamp(ts))::INTEGER AS hour,
+       CASE WHEN strpos(current_url, '//') > 0
+            THEN lower(regexp_extract(current_url, '//([^/:?#]*)', 1)) END AS host
+FROM rows
+QUALIFY row_number() OVER (PARTITION BY coalesce(id, "partition" || ':' || "offset")
+                           ORDER BY "timestamp", "partition", "offset") = 1
+"""
+
+_COUNTRY_DUCKDB = """CASE WHEN regexp_extract(host, '([^.]*)$', 1) = 'uk' THEN 'GB'
+     WHEN regexp_full_match(regexp_extract(host, '([^.]*)$', 1), '[a-z]{2}')
+       THEN upper(regexp_extract(host, '([^.]*)$', 1))
+     ELSE 'Unknown' END"""
+
+_BROWSER_DUCKDB = """CASE WHEN contains(user_agent, 'Edg/') THEN 'Edge'
+     WHEN contains(user_agent, 'OPR/') THEN 'Opera'
+     WHEN contains(user_agent, 'SamsungBrowser/') THEN 'Samsung Internet'
+     WHEN contains(user_agent, 'CriOS/') THEN 'Chrome Mobile iOS'
+     WHEN contains(user_agent, 'GSA/') THEN 'Google'
+     WHEN contains(user_agent, 'FBAN') THEN 'Facebook'
+     WHEN contains(user_agent, 'Firefox/') THEN 'Firefox'
+     WHEN contains(user_agent, 'Trident/') THEN 'IE'
+     WHEN contains(user_agent, 'Chrome/') THEN 'Chrome'
+     WHEN contains(user_agent, 'Version/') AND contains(user_agent, 'Safari/') THEN 'Safari'
+     ELSE 'Other' END"""
+
+_OS_DUCKDB = """CASE WHEN contains(user_agent, 'iPhone') OR contains(user_agent, 'iPad')
+          OR contains(user_agent, 'iPod') THEN 'iOS'
+     WHEN contains(user_agent, 'Android') THEN 'Android'
+     WHEN contains(user_agent, 'Windows') THEN 'Windows'
+     WHEN contains(user_agent, 'Mac OS X') THEN 'Mac OS X'
+     WHEN contains(user_agent, 'Linux') OR contains(user_agent, 'X11') THEN 'Linux'
+     ELSE 'Other' END"""
+
+CLICK_BROWSER_FAMILY_DUCKDB = f"SELECT id, {_BROWSER_DUCKDB} AS browser FROM ({_CLICKS_DUCKDB})"
+
+CLICK_OS_FAMILY_DUCKDB = f"SELECT id, {_OS_DUCKDB} AS os FROM ({_CLICKS_DUCKDB})"
+
+CLICK_COUNTRY_DUCKDB = f"SELECT id, host, {_COUNTRY_DUCKDB} AS country FROM ({_CLICKS_DUCKDB})"
+
+CLICK_EVENT_TIME_DUCKDB = f"""
+SELECT id, make_timestamp(ts * 1000000) AS event_time, day, hour FROM ({_CLICKS_DUCKDB})
+"""
+
+TOP_PRODUCTS_DAY_DUCKDB = f"""
+SELECT product_id, count(*) AS views FROM ({_CLICKS_DUCKDB})
+WHERE day = DATE '{DEFAULT_DAY}' AND product_id <> ''
+GROUP BY product_id ORDER BY views DESC, product_id LIMIT 10
+"""
+
+TOP_COUNTRIES_DAY_DUCKDB = f"""
+SELECT {_COUNTRY_DUCKDB} AS country, count(*) AS views FROM ({_CLICKS_DUCKDB})
+WHERE day = DATE '{DEFAULT_DAY}'
+GROUP BY country ORDER BY views DESC, country LIMIT 10
+"""
+
+TOP_REFERRERS_DAY_DUCKDB = f"""
+SELECT referrer_url, count(*) AS views FROM ({_CLICKS_DUCKDB})
+WHERE day = DATE '{DEFAULT_DAY}' AND referrer_url <> ''
+GROUP BY referrer_url ORDER BY views DESC, referrer_url LIMIT 5
+"""
+
+STORE_VIEWS_COUNTRY_DUCKDB = f"""
+SELECT store_id, count(*) AS views FROM ({_CLICKS_DUCKDB})
+WHERE {_COUNTRY_DUCKDB} = 'FR' AND store_id <> ''
+GROUP BY store_id
+"""
+
+PRODUCT_HOURLY_VIEWS_DUCKDB = f"""
+SELECT hour, count(*) AS views FROM ({_CLICKS_DUCKDB})
+WHERE day = DATE '{DEFAULT_DAY}' AND product_id = '10007'
+GROUP BY hour
+"""
+
+BROWSER_OS_HOURLY_VIEWS_DUCKDB = f"""
+SELECT day, hour, {_BROWSER_DUCKDB} AS browser, {_OS_DUCKDB} AS os, count(*) AS views
+FROM ({_CLICKS_DUCKDB}) GROUP BY ALL
+"""
+
+CLICK_PRODUCT_HOUR_VIEWS_DUCKDB = f"""
+SELECT day, hour, product_id, count(*) AS views FROM ({_CLICKS_DUCKDB})
+WHERE product_id <> '' GROUP BY ALL
+"""
+
+CLICK_DAILY_TOP_PRODUCTS_DUCKDB = f"""
+SELECT day, rank::INTEGER AS rank, product_id, views FROM (
+  SELECT day, product_id, count(*) AS views,
+         row_number() OVER (PARTITION BY day ORDER BY count(*) DESC, product_id) AS rank
+  FROM ({_CLICKS_DUCKDB}) WHERE product_id <> '' GROUP BY day, product_id)
+WHERE rank <= 10
+"""
+
+CLICK_STORE_VIEWS_ALL_COUNTRIES_DUCKDB = f"""
+SELECT {_COUNTRY_DUCKDB} AS country, store_id, count(*) AS views FROM ({_CLICKS_DUCKDB})
+WHERE store_id <> '' GROUP BY ALL
+"""
+
+CLICK_COUNTRY_DAY_VIEWS_DUCKDB = f"""
+SELECT day, {_COUNTRY_DUCKDB} AS country, count(*) AS views,
+       count(DISTINCT CASE WHEN device_id <> '' THEN device_id END) AS devices
+FROM ({_CLICKS_DUCKDB}) GROUP BY ALL
+"""
+
+CLICK_LATE_EVENTS_DUCKDB = f"""
+SELECT day, count(*) AS clicks,
+       count(*) FILTER (WHERE floor(epoch_us("timestamp") / 1000000 - ts) > 3600) AS late_clicks,
+       max(floor(epoch_us("timestamp") / 1000000 - ts))::BIGINT AS max_delay_seconds
+FROM ({_CLICKS_DUCKDB}) GROUP BY day
+"""
+
+CLICK_PRODUCT_VIEW_STREAM_DUCKDB = f"""
+SELECT product_id, count(*) AS views FROM ({_CLICKS_DUCKDB}) WHERE product_id <> '' GROUP BY ALL
+"""
+
+NEW_BROWSER_NAMES_DUCKDB = f"""
+SELECT DISTINCT {_BROWSER_DUCKDB} AS name FROM ({_CLICKS_DUCKDB})
+EXCEPT SELECT name FROM browser_names WHERE name IS NOT NULL
+"""
+
+CLICK_WAREHOUSE_LOAD_DUCKDB = f"""
+SELECT id AS event_id, make_timestamp(ts * 1000000) AS event_time, day, hour, collection,
+       product_id, store_id, {_COUNTRY_DUCKDB} AS country, referrer_url,
+       {_BROWSER_DUCKDB} AS browser, {_OS_DUCKDB} AS os
+FROM ({_CLICKS_DUCKDB})
+"""
+
+CLICK_MESSAGE_QUARANTINE_DUCKDB = """
+WITH d AS (SELECT "partition", "offset", value, TRY(decode(value)) AS txt FROM view_messages)
+SELECT "partition", "offset",
+       CASE WHEN value IS NULL OR octet_length(value) = 0 THEN 'no_value'
+            WHEN txt IS NULL THEN 'bad_utf8'
+            WHEN NOT json_valid(txt) THEN 'bad_json'
+            WHEN json_type(txt) <> 'OBJECT' THEN 'not_object'
+            WHEN json_type(txt, '$.time_stamp') IS NULL
+              OR json_type(txt, '$.time_stamp') NOT IN ('UBIGINT', 'BIGINT') THEN 'no_time'
+       END AS reason
+FROM d WHERE reason IS NOT NULL
+"""
+
+CLICK_DUPLICATE_MESSAGES_DUCKDB = """
+WITH d AS (SELECT "offset", value, TRY(decode(value)) AS txt FROM view_messages),
+o AS (SELECT "offset", value, json_extract_string(txt, '$.id') AS id FROM d
+      WHERE json_valid(txt) AND json_type(txt) = 'OBJECT' AND json_type(txt, '$.id') = 'VARCHAR')
+SELECT id, count(*) AS copies, min("offset") AS first_offset, max("offset") AS last_offset,
+       count(DISTINCT value) = 1 AS same_content
+FROM o GROUP BY id HAVING count(*) > 1
+"""

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from lakeshore.plans import flights, sales, survey, users, words
+from lakeshore.plans import clicks, flights, sales, streams, survey, users, words
 
 CASES = [
     (survey.survey_young_by_country, survey.SURVEY_YOUNG_BY_COUNTRY_DUCKDB),
@@ -46,6 +46,26 @@ CASES = [
     (users.users_branch_load, users.USERS_BRANCH_LOAD_DUCKDB),
     (users.users_first_record_load, users.USERS_FIRST_RECORD_LOAD_DUCKDB),
     (users.products_rest_load, users.PRODUCTS_REST_LOAD_DUCKDB),
+    (clicks.click_browser_family, clicks.CLICK_BROWSER_FAMILY_DUCKDB),
+    (clicks.click_os_family, clicks.CLICK_OS_FAMILY_DUCKDB),
+    (clicks.click_country, clicks.CLICK_COUNTRY_DUCKDB),
+    (clicks.click_event_time, clicks.CLICK_EVENT_TIME_DUCKDB),
+    (clicks.top_products_day, clicks.TOP_PRODUCTS_DAY_DUCKDB),
+    (clicks.top_countries_day, clicks.TOP_COUNTRIES_DAY_DUCKDB),
+    (clicks.top_referrers_day, clicks.TOP_REFERRERS_DAY_DUCKDB),
+    (clicks.store_views_country, clicks.STORE_VIEWS_COUNTRY_DUCKDB),
+    (clicks.product_hourly_views, clicks.PRODUCT_HOURLY_VIEWS_DUCKDB),
+    (clicks.browser_os_hourly_views, clicks.BROWSER_OS_HOURLY_VIEWS_DUCKDB),
+    (clicks.click_product_hour_views, clicks.CLICK_PRODUCT_HOUR_VIEWS_DUCKDB),
+    (clicks.click_daily_top_products, clicks.CLICK_DAILY_TOP_PRODUCTS_DUCKDB),
+    (clicks.click_store_views_all_countries, clicks.CLICK_STORE_VIEWS_ALL_COUNTRIES_DUCKDB),
+    (clicks.click_country_day_views, clicks.CLICK_COUNTRY_DAY_VIEWS_DUCKDB),
+    (clicks.click_late_events, clicks.CLICK_LATE_EVENTS_DUCKDB),
+    (clicks.click_message_quarantine, clicks.CLICK_MESSAGE_QUARANTINE_DUCKDB),
+    (clicks.click_duplicate_messages, clicks.CLICK_DUPLICATE_MESSAGES_DUCKDB),
+    (clicks.new_browser_names, clicks.NEW_BROWSER_NAMES_DUCKDB),
+    (streams.click_product_view_stream, clicks.CLICK_PRODUCT_VIEW_STREAM_DUCKDB),
+    (streams.click_warehouse_load, clicks.CLICK_WAREHOUSE_LOAD_DUCKDB),
 ]
 
 
