@@ -97,3 +97,36 @@ def document_history(spark: SparkSession, base: str) -> DataFrame:
     return (validated.where(F.col("status") == "ok").groupBy("doc_key")
             .agg(F.count(F.lit(1)).alias("versions"), F.min("timestamp").alias("first_update"),
                  F.max("timestamp").alias("last_update")))
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) -----------------
+
+_VALIDATED_DUCKDB = """
+WITH d AS (SELECT "partition", "offset", "timestamp", value, TRY(decode(value)) AS txt
+           FROM doc_messages)
+SELECT "partition", "offset", "timestamp", txt,
+       CASE WHEN value IS NOT NULL AND txt IS NULL THEN 'bad_utf8'
+            WHEN txt IS NULL OR NOT json_valid(txt) THEN 'bad_json'
+            WHEN json_type(txt) <> 'OBJECT' THEN 'not_object'
+            WHEN NOT json_exists(txt, '$._id') THEN 'no_id'
+            ELSE 'ok' END AS status,
+       CASE WHEN status = 'ok' THEN json_extract(txt, '$._id')::VARCHAR END AS doc_key
+FROM d
+"""
+
+DOCUMENT_VALIDATION_DUCKDB = f"""
+SELECT "partition", "offset", status, doc_key FROM ({_VALIDATED_DUCKDB})
+"""
+
+DOCUMENT_SYNC_UPSERT_DUCKDB = f"""
+SELECT doc_key, txt AS document, "partition" AS last_partition, "offset" AS last_offset
+FROM ({_VALIDATED_DUCKDB}) WHERE status = 'ok'
+QUALIFY row_number() OVER (PARTITION BY doc_key
+                           ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+"""
+
+DOCUMENT_HISTORY_DUCKDB = f"""
+SELECT doc_key, count(*) AS versions, min("timestamp") AS first_update,
+       max("timestamp") AS last_update
+FROM ({_VALIDATED_DUCKDB}) WHERE status = 'ok' GROUP BY doc_key
+"""

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from lakeshore.plans import clicks, flights, sales, streams, survey, users, words
+from lakeshore.plans import clicks, documents, flights, sales, streams, survey, users, words
 
 CASES = [
     (survey.survey_young_by_country, survey.SURVEY_YOUNG_BY_COUNTRY_DUCKDB),
@@ -66,6 +66,9 @@ CASES = [
     (clicks.new_browser_names, clicks.NEW_BROWSER_NAMES_DUCKDB),
     (streams.click_product_view_stream, clicks.CLICK_PRODUCT_VIEW_STREAM_DUCKDB),
     (streams.click_warehouse_load, clicks.CLICK_WAREHOUSE_LOAD_DUCKDB),
+    (documents.document_validation, documents.DOCUMENT_VALIDATION_DUCKDB),
+    (streams.document_sync_upsert, documents.DOCUMENT_SYNC_UPSERT_DUCKDB),
+    (documents.document_history, documents.DOCUMENT_HISTORY_DUCKDB),
 ]
 
 
