@@ -330,9 +330,10 @@ def click_report_refresh(spark: SparkSession, base: str, day=DEFAULT_DAY, tz: st
 # -- further click reports -----------------------------------------------------------------
 
 def click_sessions(spark: SparkSession, base: str, gap: str = "30 minutes") -> DataFrame:
-    """Browsing sessions per device: clicks of one device_id separated by less than ``gap``
-    of inactivity form a session. One row per session with its first and last click time,
-    clicks and product clicks. Clicks without a device are left out.
+    """Browsing sessions per device: consecutive clicks of one device_id at most ``gap``
+    apart belong to one session; a longer pause starts a new one. One row per session with
+    its first and last click time, clicks and product clicks. Clicks without a device are
+    left out.
 
     Uses Spark's session windows, which merge sessions inside each task before the shuffle,
     so a very busy device (a crawler) is pre-combined rather than sorted whole in one task.
@@ -525,3 +526,25 @@ SELECT id, count(*) AS copies, min("offset") AS first_offset, max("offset") AS l
        count(DISTINCT value) = 1 AS same_content
 FROM o GROUP BY id HAVING count(*) > 1
 """
+
+CLICK_SESSIONS_DUCKDB = f"""
+WITH c AS (SELECT device_id, ts, product_id FROM ({_CLICKS_DUCKDB}) WHERE device_id <> ''),
+g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > 1800 THEN 1 ELSE 0 END AS starts
+      FROM c WINDOW w AS (PARTITION BY device_id ORDER BY ts)),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY device_id ORDER BY ts
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+      FROM g)
+SELECT device_id, make_timestamp(min(ts) * 1000000) AS session_start,
+       make_timestamp(max(ts) * 1000000) AS session_end, count(*) AS clicks,
+       count(*) FILTER (WHERE product_id <> '') AS product_clicks
+FROM s GROUP BY device_id, session
+"""
+
+PRODUCT_CATALOG_COVERAGE_DUCKDB = f"""
+WITH catalog AS (SELECT DISTINCT p.id::VARCHAR AS id
+                 FROM (SELECT unnest(products) AS p FROM product_pages)),
+per_day AS (SELECT day, product_id, count(*) AS views FROM ({_CLICKS_DUCKDB})
+            WHERE product_id <> '' GROUP BY ALL)
+SELECT day, product_id, views FROM per_day
+WHERE NOT EXISTS (SELECT 1 FROM catalog WHERE catalog.id = per_day.product_id)
+"""

@@ -174,7 +174,7 @@ def test_click_sessions(spark, odd, model):
         start = end = None
         n = p = 0
         for ts, is_product in items:
-            if start is not None and ts - end >= 1800:
+            if start is not None and ts - end > 1800:
                 exp.append((dev, start, end, n, p))
                 start, n, p = None, 0, 0
             if start is None:

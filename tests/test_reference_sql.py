@@ -69,6 +69,8 @@ CASES = [
     (documents.document_validation, documents.DOCUMENT_VALIDATION_DUCKDB),
     (streams.document_sync_upsert, documents.DOCUMENT_SYNC_UPSERT_DUCKDB),
     (documents.document_history, documents.DOCUMENT_HISTORY_DUCKDB),
+    (clicks.click_sessions, clicks.CLICK_SESSIONS_DUCKDB),
+    (clicks.product_catalog_coverage, clicks.PRODUCT_CATALOG_COVERAGE_DUCKDB),
 ]
 
 
