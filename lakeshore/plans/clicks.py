@@ -380,7 +380,7 @@ rows AS (
   FROM decoded
   WHERE json_valid(txt) AND json_type(txt) = 'OBJECT'
     AND json_type(txt, '$.time_stamp') IN ('UBIGINT', 'BIGINT'))
-SELECT *, to_timestamp(ts)::DATE AS day, hour(to_timestamp(ts))::INTEGER AS hour,
+SELECT *, make_timestamp(ts * 1000000)::DATE AS day, hour(make_timestamp(ts * 1000000))::INTEGER AS hour,
        CASE WHEN strpos(current_url, '//') > 0
             THEN lower(regexp_extract(current_url, '//([^/:?#]*)', 1)) END AS host
 FROM rows
@@ -548,3 +548,25 @@ per_day AS (SELECT day, product_id, count(*) AS views FROM ({_CLICKS_DUCKDB})
 SELECT day, product_id, views FROM per_day
 WHERE NOT EXISTS (SELECT 1 FROM catalog WHERE catalog.id = per_day.product_id)
 """
+
+TOPIC_MIRROR_DUCKDB = """
+SELECT topic, value FROM view_messages
+"""
+
+CLICK_REPORT_REFRESH_DUCKDB = f"""
+WITH c AS (SELECT * FROM ({_CLICKS_DUCKDB}) WHERE day = DATE '{DEFAULT_DAY}'),
+p AS (SELECT product_id AS item, count(*) AS views FROM c WHERE product_id <> '' GROUP BY 1
+      ORDER BY views DESC, item LIMIT 10),
+k AS (SELECT {_COUNTRY_DUCKDB} AS item, count(*) AS views FROM c GROUP BY 1
+      ORDER BY views DESC, item LIMIT 10),
+r AS (SELECT referrer_url AS item, count(*) AS views FROM c WHERE referrer_url <> '' GROUP BY 1
+      ORDER BY views DESC, item LIMIT 5)
+SELECT 'top_products' AS report, DATE '{DEFAULT_DAY}' AS day,
+       (row_number() OVER (ORDER BY views DESC, item))::INTEGER AS rank, item, views FROM p
+UNION ALL
+SELECT 'top_countries', DATE '{DEFAULT_DAY}',
+       (row_number() OVER (ORDER BY views DESC, item))::INTEGER, item, views FROM k
+UNION ALL
+SELECT 'top_referrers', DATE '{DEFAULT_DAY}',
+       (row_number() OVER (ORDER BY views DESC, item))::INTEGER, item, views FROM r
+"""

@@ -130,3 +130,19 @@ SELECT doc_key, count(*) AS versions, min("timestamp") AS first_update,
        max("timestamp") AS last_update
 FROM ({_VALIDATED_DUCKDB}) WHERE status = 'ok' GROUP BY doc_key
 """
+
+DOCUMENT_CHANGE_COUNTS_DUCKDB = f"""
+WITH v AS (SELECT *, ("timestamp" AT TIME ZONE 'UTC')::DATE AS batch_day FROM ({_VALIDATED_DUCKDB})),
+per AS (SELECT batch_day, count(*) AS messages, count(*) FILTER (WHERE status <> 'ok') AS rejected
+        FROM v GROUP BY batch_day),
+last AS (SELECT batch_day, doc_key, txt FROM v WHERE status = 'ok'
+         QUALIFY row_number() OVER (PARTITION BY batch_day, doc_key
+                                    ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1),
+ch AS (SELECT batch_day, txt, lag(txt) OVER w AS prev, row_number() OVER w AS n
+       FROM last WINDOW w AS (PARTITION BY doc_key ORDER BY batch_day))
+SELECT per.batch_day, messages, rejected,
+       count(ch.n) FILTER (WHERE ch.n = 1) AS inserted,
+       count(ch.n) FILTER (WHERE ch.n > 1 AND ch.txt IS DISTINCT FROM ch.prev) AS modified
+FROM per LEFT JOIN ch USING (batch_day)
+GROUP BY per.batch_day, messages, rejected
+"""

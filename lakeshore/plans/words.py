@@ -79,7 +79,7 @@ def running_odd_long_word_counts(spark: SparkSession, base: str) -> DataFrame:
 # -- reference SQL (DuckDB, tables registered as views under their names) -----------------
 
 _TOKENS_DUCKDB = """
-SELECT to_timestamp(floor(epoch(arrived_at) / 20) * 20) AS batch_start,
+SELECT make_timestamp((floor(epoch_us(arrived_at) / 20000000) * 20000000)::BIGINT) AS batch_start,
        unnest(string_split(value, ' ')) AS word
 FROM text_lines
 """

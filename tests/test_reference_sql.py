@@ -71,6 +71,9 @@ CASES = [
     (documents.document_history, documents.DOCUMENT_HISTORY_DUCKDB),
     (clicks.click_sessions, clicks.CLICK_SESSIONS_DUCKDB),
     (clicks.product_catalog_coverage, clicks.PRODUCT_CATALOG_COVERAGE_DUCKDB),
+    (clicks.click_report_refresh, clicks.CLICK_REPORT_REFRESH_DUCKDB),
+    (streams.topic_mirror, clicks.TOPIC_MIRROR_DUCKDB),
+    (documents.document_change_counts, documents.DOCUMENT_CHANGE_COUNTS_DUCKDB),
 ]
 
 
