@@ -375,7 +375,7 @@ _CLICKS_DUCKDB = f"""
 WITH decoded AS (
   SELECT "partition", "offset", "timestamp", TRY(decode(value)) AS txt FROM view_messages),
 rows AS (
-  SELECT "partition", "offset", "timestamp", json_extract(txt, '$.time_stamp')::BIGINT AS ts,
+  SELECT "partition", "offset", "timestamp", txt, json_extract(txt, '$.time_stamp')::BIGINT AS ts,
          {_CLICK_FIELDS_DUCKDB}
   FROM decoded
   WHERE json_valid(txt) AND json_type(txt) = 'OBJECT'
@@ -570,3 +570,17 @@ UNION ALL
 SELECT 'top_referrers', DATE '{DEFAULT_DAY}',
        (row_number() OVER (ORDER BY views DESC, item))::INTEGER, item, views FROM r
 """
+
+CLICK_OPTION_MAPS_DUCKDB = f"""
+SELECT id, CASE WHEN json_type(txt, '$.option') = 'ARRAY' THEN
+  list_transform(json_extract(txt, '$.option[*]'), lambda e:
+    CASE WHEN json_type(e) = 'OBJECT' THEN
+      map_from_entries(list_transform(json_keys(e), lambda k: {{'key': k, 'value':
+        CASE json_type(json_extract(e, '$."' || k || '"'))
+          WHEN 'VARCHAR' THEN json_extract_string(e, '$."' || k || '"')
+          WHEN 'NULL' THEN NULL
+          ELSE json_extract(e, '$."' || k || '"')::VARCHAR END}}))
+    END)
+END AS options
+FROM ({_CLICKS_DUCKDB})
+"""

@@ -3,6 +3,7 @@
 import collections
 import datetime as dt
 import decimal
+import json
 import os
 
 import duckdb
@@ -74,10 +75,13 @@ CASES = [
     (clicks.click_report_refresh, clicks.CLICK_REPORT_REFRESH_DUCKDB),
     (streams.topic_mirror, clicks.TOPIC_MIRROR_DUCKDB),
     (documents.document_change_counts, documents.DOCUMENT_CHANGE_COUNTS_DUCKDB),
+    (clicks.click_option_maps, clicks.CLICK_OPTION_MAPS_DUCKDB),
 ]
 
 
 def norm(v):
+    if isinstance(v, (list, dict)):
+        return json.dumps(v, sort_keys=True, default=str)
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
