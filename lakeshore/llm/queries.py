@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm import (
-    imatch, packing, perplexity, quality, sharding, simhash, tokens, toxicity,
+    imatch, packing, passages, perplexity, quality, segmentation, sharding, simhash, tokens,
+    toxicity,
 )
 from lakeshore.llm.labelled import fold, labelled_sample
 from lakeshore.sources.files import read_table
@@ -84,3 +85,18 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     return imatch.with_next_text(docs).select(
         "doc_id", imatch.compared(F.col("text"), F.col("next_text"), known).alias("p")
     ).select("doc_id", "p.*")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that a document shares with another one."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return (passages.repeated_passages(docs).select("doc_id", F.explode("passages").alias("p"))
+            .select("doc_id", F.col("p.other").alias("other_doc_id"), "p.first_word", "p.end_word"))
+
+
+def sampled_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Two distinct random segmentations of every document, with their inclusion scores."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    drawn = segmentation.sampled_segmentations(
+        F.col("text").cast("string"), F.col("doc_id"), vocabulary("piece_bpe_32k.model"))
+    return docs.select("doc_id", F.explode(drawn).alias("s")).select("doc_id", "s.*")
