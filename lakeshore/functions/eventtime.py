@@ -6,11 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
+# Timestamps count microseconds in 64 bits; seconds beyond this (and a day's zone shift) don't fit.
+LAST_SECOND = 9_223_372_036_854 - SECONDS_PER_DAY
+
+
+def representable(epoch_seconds: Column) -> Column:
+    """Epoch seconds that a timestamp can hold, else NULL."""
+    return F.when(epoch_seconds.between(-LAST_SECOND, LAST_SECOND), epoch_seconds)
 
 
 def event_instant(epoch_seconds: Column) -> Column:
-    """Epoch seconds as a UTC instant (TIMESTAMP)."""
-    return F.timestamp_seconds(epoch_seconds)
+    """Epoch seconds as a UTC instant (TIMESTAMP); NULL when out of its range."""
+    return F.timestamp_seconds(representable(epoch_seconds))
 
 
 def local_seconds(epoch_seconds: Column, tz: str = "UTC") -> Column:
@@ -20,8 +27,8 @@ def local_seconds(epoch_seconds: Column, tz: str = "UTC") -> Column:
     included) and does not consult the session time zone.
     """
     if tz.upper() in ("UTC", "Z", "+00:00", "GMT"):
-        return epoch_seconds
-    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(epoch_seconds), F.lit(tz)))
+        return representable(epoch_seconds)
+    return F.unix_seconds(F.from_utc_timestamp(event_instant(epoch_seconds), F.lit(tz)))
 
 
 def local_day(epoch_seconds: Column, tz: str = "UTC") -> Column:

@@ -27,44 +27,27 @@ def is_utf8(value: Column) -> Column:
 
 # Characters JSON allows around a value.
 JSON_SPACE = " \t\n\r"
-
-
-def _ends(text: Column):
-    first = F.substring(F.ltrim(text, F.lit(JSON_SPACE)), 1, 1)
-    last = F.substring(F.rtrim(text, F.lit(JSON_SPACE)), -1, 1)
-    return first, last
-
-
-# A closing bracket followed (after optional whitespace) by an opening one: never valid JSON
-# outside string literals, so it marks a second container after the first.
-BACK_TO_BACK = r"[}\]]\s*[{\[]"
-# A JSON string literal, escapes included.
-STRING_LITERAL = r'"(?:[^"\\]|\\.)*"'
+# Stands after a value that is parsed as the first element of an array.
+END_MARK = "end of value"
 
 
 def parse_value(value: Column) -> Column:
     """VARIANT of the value when it is valid UTF-8 holding one complete JSON text, else NULL.
 
-    The parser stops after the first JSON value, so text after it is checked separately:
-    the value must end with the bracket matching its first one, and must not hold two
-    containers back to back outside string literals (the costlier literal-stripping test
-    only runs on the rare values whose raw text shows that pattern).
+    The parser stops after the first JSON value, so the text is parsed as the first element of
+    an array whose second one is a fixed mark. Anything else after the value moves the mark
+    or breaks the array.
     """
-    text = value.cast("string")
+    text = F.concat(F.lit("["), value.cast("string"), F.lit(f',"{END_MARK}"]'))
     v = F.when(is_utf8(value), F.try_parse_json(text))
-    first, last = _ends(text)
-    complete = (F.when(first == "{", last == "}")
-                .when(first == "[", last == "]")
-                .otherwise(F.lit(True)))
-    second = (text.rlike(BACK_TO_BACK)
-              & F.regexp_replace(text, STRING_LITERAL, '""').rlike(BACK_TO_BACK))
-    return F.when(complete & ~second, v)
+    return F.when(F.try_variant_get(v, "$[1]", "string") == END_MARK,
+                  F.try_variant_get(v, "$[0]", "variant"))
 
 
 def starts_object(value: Column) -> Column:
     """True when the value text starts with '{' - together with a successful parse, a
     cheap test that the JSON is an object (no walk over the parsed document)."""
-    return _ends(value.cast("string"))[0] == "{"
+    return F.substring(F.ltrim(value.cast("string"), F.lit(JSON_SPACE)), 1, 1) == "{"
 
 
 def json_kind(v: Column) -> Column:

@@ -45,7 +45,9 @@ def event_field(v: Column, name: str) -> Column:
         return F.when(M.has_field(v, "email_address"), M.string_field(v, "email_address")) \
             .otherwise(M.string_field(v, "email"))
     if name == "option":
-        return M.option_maps(v, "option")
+        # A list of objects only; one element of another kind makes the whole field NULL.
+        maps = M.option_maps(v, "option")
+        return F.when(F.forall(maps, lambda element: element.isNotNull()), maps)
     return M.string_field(v, name)
 
 

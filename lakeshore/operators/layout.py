@@ -15,16 +15,3 @@ def partition_profile(df: DataFrame) -> DataFrame:
     """Rows per non-empty partition: ``partition_id``, ``num_rows``."""
     return (df.select(F.spark_partition_id().alias("partition_id"))
             .groupBy("partition_id").agg(F.count(F.lit(1)).alias("num_rows")))
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
-
-    CPU-heavy row work (JSON parsing) on a few large, unsplittable files would otherwise
-    run in a handful of tasks. A large input already has at least that many splits, so it
-    is returned unchanged and no shuffle is added.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -18,7 +18,6 @@ from lakeshore.functions.urls import country_from_url, url_host
 from lakeshore.functions.useragent import browser_family, os_family
 from lakeshore.operators.events import click_events, decode_clicks, parsed, quarantine
 from lakeshore.operators.joins import new_members
-from lakeshore.operators.layout import spread
 from lakeshore.operators.topk import count_by, top_k, top_k_per_group
 from lakeshore.plans.users import PRODUCT_PAGES, latest_products
 from lakeshore.session import work_dir
@@ -30,8 +29,8 @@ DEFAULT_DAY = "2024-07-08"
 
 
 def messages(spark: SparkSession, base: str) -> DataFrame:
-    """The click topic table, spread over all cores when its scan is narrow."""
-    return spread(read_table(spark, base, MESSAGES))
+    """The click topic table."""
+    return read_table(spark, base, MESSAGES)
 
 
 def clicks(spark: SparkSession, base: str, fields=()) -> DataFrame:

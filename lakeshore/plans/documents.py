@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from lakeshore.functions import messages as M
 from lakeshore.operators.events import parsed
 from lakeshore.operators.dedupe import last_per_key
-from lakeshore.operators.layout import spread
 from lakeshore.sources.files import read_table
 
 DOC_MESSAGES = "doc_messages"
@@ -68,8 +67,8 @@ def change_counts(validated: DataFrame, batch: str = "batch_day") -> DataFrame:
 # -- jobs --------------------------------------------------------------------------------
 
 def doc_messages(spark: SparkSession, base: str) -> DataFrame:
-    """The document topic table, spread over all cores when its scan is narrow."""
-    return spread(read_table(spark, base, DOC_MESSAGES))
+    """The document topic table."""
+    return read_table(spark, base, DOC_MESSAGES)
 
 
 def document_validation(spark: SparkSession, base: str) -> DataFrame:

@@ -88,12 +88,12 @@ def cancellations_by_dest_year(spark: SparkSession, base: str) -> DataFrame:
 
 def convert_flights(df: DataFrame, avro_path: str, json_path: str, partitions: int = 5,
                     max_records: int = 10000) -> DataFrame:
-    """Spread flights over ``partitions``, write them as Avro, rewrite the Avro copy as
-    carrier/origin-partitioned JSON, and return rows per partition of the spread.
+    """Write flights as Avro, rewrite the Avro copy as carrier/origin-partitioned JSON, and
+    return rows per partition of the copy spread over ``partitions``.
 
     The join runs once; the JSON copy and the profile read the stored Avro rows.
     """
-    write_avro(rebalance(df, partitions), avro_path)
+    write_avro(df, avro_path)
     stored = read_avro(df.sparkSession, avro_path)
     write_partitioned(stored, json_path, PARTITION_COLUMNS, "json", max_records)
     return partition_profile(rebalance(stored, partitions))

@@ -10,6 +10,7 @@ checkpointed state) and return its final snapshot.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeshore.session import work_dir
 from lakeshore.sources.topics import read_table_stream
@@ -22,7 +23,8 @@ from lakeshore.streaming.words import (
 LINES = "text_lines"
 
 
-def _interval_counts(spark, base, select=None):
+def _interval_counts(spark, base):
+    """Each trigger stores what it counted; an interval split over triggers is summed on reading."""
     work = work_dir(spark, "batch_word_counts")
 
     def store(counts, batch_id):
@@ -30,10 +32,16 @@ def _interval_counts(spark, base, select=None):
 
     lines = read_table_stream(spark, base, LINES)
     finish(start_batch_word_counts(lines, store, f"{work}/checkpoint", time_col="arrived_at",
-                                   available_now=True, select=select))
+                                   available_now=True))
     if not table_exists(spark, f"{work}/counts"):
         return spark.createDataFrame([], "batch_start timestamp, word string, count bigint")
-    return spark.read.parquet(f"{work}/counts").select("batch_start", "word", "count")
+    return stored_interval_counts(spark, f"{work}/counts")
+
+
+def stored_interval_counts(spark: SparkSession, path: str) -> DataFrame:
+    """One row per interval and word from the partial counts of all triggers at ``path``."""
+    return (spark.read.parquet(path).groupBy("batch_start", "word")
+            .agg(F.sum("count").alias("count")))
 
 
 def batch_word_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -43,12 +51,12 @@ def batch_word_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def batch_even_word_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per 20-second batch, the words whose count in that batch is even."""
-    return _interval_counts(spark, base, even_counts)
+    return even_counts(_interval_counts(spark, base))
 
 
 def batch_odd_long_word_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per 20-second batch, the words longer than one character with an odd count."""
-    return _interval_counts(spark, base, odd_long_counts)
+    return odd_long_counts(_interval_counts(spark, base))
 
 
 def _running(spark: SparkSession, base: str, select=None) -> DataFrame:

@@ -46,17 +46,29 @@ def enforce_schema(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    """True when ``path`` is there and holds anything.
+
+    Only the path is looked at: a table that is there but can't be read must fail its reader,
+    never pass for a missing one and be written over.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(folder) and any(
+        not entry.getPath().getName().startswith(("_", ".")) for entry in files.listStatus(folder))
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job has written itself and needs no more."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def create_if_absent(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Create an empty Parquet table with ``schema`` at ``path`` unless one exists."""
-    if not table_exists(spark, path):
+    """Create an empty Parquet table with ``schema`` at ``path`` unless one exists; one that
+    can't be read is an error."""
+    if table_exists(spark, path):
+        spark.read.parquet(path)
+    else:
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
 
 

@@ -57,12 +57,14 @@ def read_topic_files(spark: SparkSession, folder: str, name_glob: str | None = N
 
 def read_table_stream(spark: SparkSession, base: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table ``{base}/{name}.parquet`` read as a stream with its stored schema."""
-    schema = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """The table ``{base}/{name}.parquet``, one file or a folder of files, read as a stream
+    with its stored schema."""
+    path = f"{base.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base)
+    # The streaming file source takes a single file only as the match of a pattern.
+    return reader.parquet(f"{path[:-1]}[t]")
 
 
 def read_lines(spark: SparkSession, fmt: str = "socket", **options) -> DataFrame:

@@ -26,9 +26,8 @@ from lakeshore.functions.eventtime import event_instant, local_day, local_hour
 from lakeshore.functions.urls import country_from_url
 from lakeshore.functions.useragent import browser_family, os_family
 from lakeshore.operators.events import classify, click_rows, dedupe_clicks, rejects
-from lakeshore.operators.layout import spread
 from lakeshore.operators.joins import new_members
-from lakeshore.sinks.tables import table_exists
+from lakeshore.sinks.tables import remove_own, table_exists
 from lakeshore.streaming.runner import snapshot_writer, with_trigger
 
 FACT_FIELDS = ("collection", "product_id", "store_id", "referrer_url", "current_url", "user_agent")
@@ -52,12 +51,8 @@ def product_view_counts(messages: DataFrame) -> DataFrame:
 
 
 def start_product_views(messages: DataFrame, checkpoint: str, snapshots: str,
-                        every: str | None = None, available_now: bool = False,
-                        partitions: int | None = None) -> StreamingQuery:
-    """Emit the full product view table each trigger as a committed snapshot. ``partitions``
-    spreads each micro-batch over that many tasks before parsing."""
-    if partitions:
-        messages = messages.repartition(partitions)
+                        every: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Emit the full product view table each trigger as a committed snapshot."""
     writer = (product_view_counts(messages).writeStream.outputMode("complete")
               .foreachBatch(snapshot_writer(snapshots))
               .option("checkpointLocation", checkpoint))
@@ -81,7 +76,7 @@ def enrich(events: DataFrame) -> DataFrame:
 def load_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Apply one micro-batch of click messages to the warehouse under ``root``."""
     spark = batch.sparkSession
-    classified = classify(spread(batch), FACT_FIELDS, with_value=True).persist()
+    classified = classify(batch, FACT_FIELDS, with_value=True).persist()
     try:
         (rejects(classified).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -106,6 +101,7 @@ def load_batch(batch: DataFrame, batch_id: int, root: str) -> None:
          .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id")
          .parquet(f"{root}/facts"))
         append_members(facts, f"{root}/dims")
+        remove_own(spark, staging)
     finally:
         classified.unpersist()
 

@@ -10,15 +10,14 @@ left some buckets rewritten, gives the same target.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeshore.functions import messages as M
 from lakeshore.operators.dedupe import last_per_key
-from lakeshore.operators.layout import spread
 from lakeshore.plans.documents import ARRIVAL_ORDER, validate_documents
-from lakeshore.sinks.tables import table_exists
+from lakeshore.sinks.tables import LoadRejected, remove_own, table_exists
 from lakeshore.streaming.runner import with_trigger
 
 TARGET_COLUMNS = ("doc_key", "document", "timestamp", "partition", "offset")
@@ -29,12 +28,24 @@ def bucket_of(key_col: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key_col)), F.lit(buckets)).cast("int")
 
 
+def hold_buckets(spark: SparkSession, root: str, buckets: int) -> None:
+    """Keep the number of buckets with the collection and refuse another one: its keys would
+    be looked for in the wrong buckets and stored twice."""
+    path = f"{root}/buckets"
+    if not table_exists(spark, path):
+        spark.range(1).select(F.lit(buckets).alias("buckets")).write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path).first()["buckets"]
+    if stored != buckets:
+        raise LoadRejected(f"the collection has {stored} buckets, not {buckets}")
+
+
 def upsert_batch(batch: DataFrame, batch_id: int, root: str, buckets: int = 32,
                  key: str = "_id") -> None:
     """Apply one batch of messages to the collection stored under ``root``."""
     spark = batch.sparkSession
+    hold_buckets(spark, root, buckets)
     target, staging = f"{root}/target", f"{root}/staging/batch_id={batch_id}"
-    validated = validate_documents(spread(batch), key, keep=ARRIVAL_ORDER).persist()
+    validated = validate_documents(batch, key, keep=ARRIVAL_ORDER).persist()
     try:
         (validated.where(F.col("status") != "ok")
          .select("partition", "offset", "status", "value").withColumn("batch_id", F.lit(batch_id))
@@ -53,11 +64,15 @@ def upsert_batch(batch: DataFrame, batch_id: int, root: str, buckets: int = 32,
         old = old.select(*TARGET_COLUMNS, "bucket")
         merge(old, incoming).write.mode("overwrite").parquet(f"{staging}/merged")
         merged = spark.read.parquet(f"{staging}/merged")
-        change_counts(merged, batch_id).write.mode("overwrite") \
-            .parquet(f"{root}/changes/batch_id={batch_id}")
+        # Written before the target, so they tell what the batch first found there; a replay
+        # finds its own documents and must leave the counts alone.
+        counts = f"{root}/changes/batch_id={batch_id}"
+        if not table_exists(spark, counts):
+            change_counts(merged, batch_id).write.mode("overwrite").parquet(counts)
         (merged.select(*TARGET_COLUMNS, "bucket").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target))
         incoming.unpersist()
+        remove_own(spark, staging)
     finally:
         validated.unpersist()
 

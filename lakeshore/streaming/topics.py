@@ -17,14 +17,10 @@ def decode_value(messages: DataFrame) -> DataFrame:
 
 def start_decode_stream(messages: DataFrame, every: str = "30 seconds",
                         sink_format: str = "console", checkpoint: str | None = None,
-                        available_now: bool = False, partitions: int | None = None,
-                        **sink_options) -> StreamingQuery:
+                        available_now: bool = False, **sink_options) -> StreamingQuery:
     """Decode each message into typed click columns and emit them untruncated in append
-    mode on a processing-time trigger (console by default). ``partitions`` spreads each
-    micro-batch over that many tasks before parsing, for sources with few input splits
-    (a Kafka source can split offset ranges itself with ``min_partitions``)."""
-    if partitions:
-        messages = messages.repartition(partitions)
+    mode on a processing-time trigger (console by default). Sources decide how many tasks
+    decode a micro-batch: Kafka by ``min_partitions``, files by their split size."""
     decoded = decode_clicks(messages)
     writer = decoded.writeStream.outputMode("append").format(sink_format)
     if sink_format == "console":

@@ -141,16 +141,37 @@ def test_decode_typed_fields(spark):
     # made-up click values: wrong types must give NULL without hiding other fields
     values = [
         b'{"id": "a", "time_stamp": 5, "store_id": 7, "show_recommendation": "TRUE", "email": "x", '
-        b'"option": [{"option_id": "1", "n": 2, "z": null, "o": {"k": true}}, 5]}',
+        b'"option": [{"option_id": "1", "n": 2, "z": null, "o": {"k": true}}]}',
         b'{"id": "b", "time_stamp": "5", "email_address": null, "email": "old", "show_recommendation": false, '
         b'"option": {"option_label": "alloy"}}',
         b'{"id": "c", "time_stamp": 6, "option": []}',
         b"[1]",
+        b'{"id": "e", "time_stamp": 7, "option": [{"option_id": "1"}, 5]}',
     ]
     rows = decode_clicks(_messages(spark, values)).orderBy("offset").collect()
-    a, b, c, d = rows
+    a, b, c, d, e = rows
     assert (a.id, a.time_stamp, a.store_id, a.show_recommendation, a.email) == ("a", 5, None, True, "x")
-    assert a.option == [{"option_id": "1", "n": "2", "z": None, "o": '{"k":true}'}, None]
+    assert a.option == [{"option_id": "1", "n": "2", "z": None, "o": '{"k":true}'}]
     assert (b.time_stamp, b.email, b.show_recommendation, b.option) == (None, None, False, None)
     assert c.option == []
     assert d.id is None and d.option is None
+    assert e.id == "e" and e.option is None
+
+
+def test_text_after_a_value_is_not_json(spark):
+    # made-up values: one complete JSON text, then texts with something after it
+    good = [b'{"a":1}', b' [1] ', b'"x"', b'{"note":"' + b"} {" + b"x" * 50_000 + b'"}']
+    bad = [b'{"a":1}}', b'{"a":1} x}', b"1 2", b"1,2", b"[1],[2]", b'{"a":1}{"b":2}', b"1]", b""]
+    rows = (_messages(spark, good + bad).orderBy("offset")
+            .select(parse_value(F.col("value")).isNotNull().alias("ok")).collect())
+    assert [r.ok for r in rows] == [True] * len(good) + [False] * len(bad)
+
+
+def test_times_out_of_range_are_null(spark):
+    from lakeshore.functions.eventtime import event_instant, local_day, local_hour
+
+    rows = spark.createDataFrame([(5,), (10**17,), (-10**17,), (9_223_372_036_854,)], "t bigint").select(
+        event_instant(F.col("t")).isNotNull().alias("a"), local_day(F.col("t")).alias("b"),
+        local_hour(F.col("t"), "Asia/Bangkok").alias("c")).collect()
+    assert rows[0].a and rows[0].c == 7
+    assert all((r.a, r.b, r.c) == (False, None, None) for r in rows[1:])

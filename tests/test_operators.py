@@ -91,13 +91,3 @@ def test_partition_profile_laws(spark):
 def test_pages_to_read(spark, total, pages):
     df = spark.createDataFrame([(1, total)], "page_no int, total bigint")
     assert pages_to_read(df) == pages
-
-
-def test_spread_only_widens_narrow_inputs(spark):
-    from lakeshore.operators.layout import spread
-
-    wide = spark.range(0, 100, 1, 16)
-    assert spread(wide, 8) is wide
-    narrow = spark.range(0, 100, 1, 1)
-    widened = spread(narrow, 8)
-    assert widened.rdd.getNumPartitions() == 8 and widened.count() == 100

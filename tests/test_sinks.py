@@ -117,3 +117,19 @@ def test_refresh_report_as_catalog_view(spark, work):
     second = spark.createDataFrame([("female", 1)], "gender string, num_users bigint")
     refresh_report(second, "report_catalog_t", work, temporary=False)
     assert spark.table("report_catalog_t").collect() == second.collect()
+
+
+def test_damaged_table_stops_a_load(spark, work):
+    import os
+
+    schema = StructType([StructField("id", LongType())])
+    path = f"{work}/t"
+    load_append(spark.range(5), path, schema)
+    parts = [f"{path}/{n}" for n in os.listdir(path) if n.startswith("part-")]
+    for part in parts:
+        with open(part, "r+b") as file:
+            file.truncate(20)
+    before = sorted(os.listdir(path))
+    with pytest.raises(Exception):
+        load_append(spark.range(5), path, schema)
+    assert sorted(os.listdir(path)) == before

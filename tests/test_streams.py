@@ -216,3 +216,39 @@ def test_refresh_on_arrival_only_takes_complete_snapshots(spark, work):
     statuses = [r.status for r in spark.read.json(f"{work}/reports/status").orderBy("seq").collect()]
     assert statuses == ["refreshed", "rejected"]
     assert [(r.gender, r.num_users) for r in spark.table("report_arrival").collect()] == [("male", 3)]
+
+
+def test_table_streams_read_files_and_folders(spark, odd, work):
+    from lakeshore.plans.words import batch_word_counts, running_word_counts
+    from lakeshore.plans.streams import topic_mirror
+
+    for name in ("text_lines", "view_messages"):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(3).write.parquet(f"{work}/{name}.parquet")
+    for job in (batch_word_counts, running_word_counts, topic_mirror):
+        one, three = (sorted(map(repr, job(spark, base).collect())) for base in (odd, work))
+        assert one == three and one
+
+
+def test_interval_split_over_two_triggers_is_one_count(spark, work):
+    from lakeshore.plans.words import stored_interval_counts
+
+    # made-up partial counts of one interval from two triggers
+    for batch in (0, 1):
+        spark.sql("SELECT TIMESTAMP '2024-07-01 00:00:00' AS batch_start, 'a' AS word, 1L AS count") \
+            .write.parquet(f"{work}/counts/batch_id={batch}")
+    assert [(r.word, r["count"]) for r in stored_interval_counts(spark, f"{work}/counts").collect()] == [("a", 2)]
+
+
+def test_replay_keeps_change_counts_and_buckets(spark, odd, work):
+    import pytest
+
+    from lakeshore.sinks.tables import LoadRejected
+
+    batch = spark.read.parquet(f"{odd}/doc_messages.parquet")
+    upsert_batch(batch, 0, work, buckets=4)
+    first = spark.read.parquet(f"{work}/changes").collect()
+    upsert_batch(batch, 0, work, buckets=4)
+    assert spark.read.parquet(f"{work}/changes").collect() == first and first[0].inserted > 0
+    assert not os.path.exists(f"{work}/staging/batch_id=0")
+    with pytest.raises(LoadRejected):
+        upsert_batch(batch, 1, work, buckets=8)
