@@ -122,7 +122,7 @@ class KneserNey:
     """Interpolated modified Kneser-Ney over packed character n-grams, longest order first."""
 
     levels: list[Level] = field(default_factory=list)
-    floor: float = -float(np.log(2 << BITS))
+    floor: float = -float(np.log(1 << BITS))
 
     def score(self, packed: np.ndarray) -> np.ndarray:
         """The natural log-probability of each 5-gram's last character after its first four."""

@@ -181,7 +181,7 @@ def truncated(mass: np.ndarray, limit: np.ndarray, drawn: np.ndarray) -> np.ndar
 def leaving(found: Lattice, steps: Steps, which: np.ndarray) -> np.ndarray:
     """Log-probability of the segmentations that leave a sample at each step by an open length."""
     open_ = (steps.closed[which][:, None] >> np.arange(LONGEST)) & 1 == 0
-    rest = (found.chance[steps.at[which]] * open_).sum(1)
+    rest = (found.chance[steps.at[which]] * open_).sum(1, dtype=np.float64)
     return np.where(rest > 1e-12, steps.before[which] + np.log(np.maximum(rest, 1e-300)), -np.inf)
 
 

@@ -22,7 +22,7 @@ LOWER[ord("A"):ord("Z") + 1] += 32
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 # Bytes of text worked on at a time; a longer single text is one chunk of its own.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 
 _powers: dict[int, np.ndarray] = {}
 
