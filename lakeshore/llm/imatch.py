@@ -18,7 +18,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeshore.llm.text import LOWER, chunks, mix, words
+from lakeshore.llm.text import LOWER, chunks, in_small_batches, mix, words
 from lakeshore.llm.toxicity import BREAK
 
 # Shares of all documents that a term of the lexicon is found in. The lower one also bounds the
@@ -172,7 +172,7 @@ def with_next_text(docs: DataFrame, rows_in_run: int = 5_000) -> DataFrame:
     Ids are cut into runs of even size. Each run also gets the first document of the next run,
     so one shuffle by run serves every document.
     """
-    own = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    own = in_small_batches(docs).select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     key = F.coalesce(F.col("doc_id"), F.lit(-(1 << 63)))
     runs = max(1, -(-docs.count() // rows_in_run))
     steps = [i / runs for i in range(1, runs)]

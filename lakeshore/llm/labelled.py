@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.llm.text import in_small_batches
+
 
 def fold(doc_id: Column, folds: int) -> Column:
     """The fold of a document by its id; null without one."""
@@ -27,9 +31,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, trained: Col
     picked = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     chosen = known.where(
         picked < F.when(F.col("label") == 1, share.get(1, 1.0)).otherwise(share.get(0, 1.0)))
-    shift = 0.0
-    if len(share) == 2:
-        import math
-        shift = math.log(share[0] / share[1])
+    shift = math.log(share[0] / share[1]) if len(share) == 2 else 0.0
     # At most ``most`` ids and labels, give or take chance: small enough for every executor.
-    return docs.join(F.broadcast(chosen), "doc_id").select("text", "label"), shift
+    return in_small_batches(docs).join(F.broadcast(chosen), "doc_id").select("text", "label"), shift

@@ -16,6 +16,8 @@ import zlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.llm.text import in_small_batches
+
 from lakeshore.llm.tokens import encoder, share_vocabulary, token_ids
 from lakeshore.session import work_dir
 
@@ -158,7 +160,7 @@ def pack(pieces: DataFrame, capacity: int = LENGTH) -> DataFrame:
 def packed_documents(docs: DataFrame, vocabulary_file: str, length: int = LENGTH) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32, sequence_id, offset) for every piece of text."""
     path = f"{work_dir(docs.sparkSession, 'token-pieces')}/pieces"
-    (docs.select("doc_id", F.explode(token_pieces(F.col("text").cast("string"), vocabulary_file,
+    (in_small_batches(docs).select("doc_id", F.explode(token_pieces(F.col("text").cast("string"), vocabulary_file,
                                                   length)).alias("p"))
      .select("doc_id", "p.*").write.parquet(path))
     return pack(docs.sparkSession.read.parquet(path), length)

@@ -18,7 +18,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.llm.text import LOWER, chunks, mix, shingles, sums, words
+from lakeshore.llm.text import LOWER, chunks, in_small_batches, mix, shingles, sums, words
 from lakeshore.session import work_dir
 
 WORDS, SHINGLE = 50, 5
@@ -212,7 +212,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     count as one document. Null, empty and short texts have no passages. A column named
     ``passages`` is replaced.
     """
-    spark = docs.sparkSession
+    spark = in_small_batches(docs).sparkSession
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     key = F.xxhash64("doc_id", text)
     texts = docs.select(key.alias("doc"), text.alias("text"), F.col("doc_id").alias("doc_id"))

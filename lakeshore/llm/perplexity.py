@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.llm.text import (
-    SPACE, HashArray, by_row, chunks, repeated, shingles, sums, words,
+    SPACE, HashArray, by_row, chunks, in_small_batches, repeated, shingles, sums, words,
 )
 from lakeshore.session import work_dir
 
@@ -261,6 +261,7 @@ def quality_rules(docs: DataFrame, columns: list[str] | None = None) -> DataFram
     windows. Documents without a language form a language of their own. Rows are judged one by
     one, so repeated rows get the same verdict.
     """
+    docs = in_small_batches(docs)
     columns = [c for c in columns or docs.columns if c != "rules"]
     if not docs.schema["text"].dataType.simpleString().startswith("string"):
         docs = docs.withColumn("text", F.col("text").cast("string"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.llm.components import components
-from lakeshore.llm.text import LOWER, chunks, words
+from lakeshore.llm.text import LOWER, chunks, in_small_batches, words
 from lakeshore.session import work_dir
 
 SHINGLE = 4
@@ -196,7 +196,7 @@ def near_duplicates(docs: DataFrame, columns: list[str] | None = None, size: int
     own = ("fingerprint", "component_id", "first_row", "row_id")
     columns = [c for c in columns or docs.columns if c not in own]
     path = f"{work_dir(docs.sparkSession, 'simhash')}/fingerprints"
-    (docs.withColumn("fingerprint", fingerprint(F.col("text").cast("string"), size))
+    (in_small_batches(docs).withColumn("fingerprint", fingerprint(F.col("text").cast("string"), size))
      .select(*columns, F.col("doc_id").alias("row_doc"), "fingerprint")
      .withColumn("row_id", F.monotonically_increasing_id())
      .write.option("compression", "zstd").parquet(path))

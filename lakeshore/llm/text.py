@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -24,6 +25,11 @@ BASE_INVERSE = pow(BASE, -1, 1 << 64)
 # Bytes of text worked on at a time; a longer single text is one chunk of its own.
 CHUNK_BYTES = 500_000
 
+# Rows that Spark hands to an Arrow function at once. Its default of 10,000 suits narrow rows;
+# as many texts would fill an executor's memory outside the heap.
+BATCH_ROWS = 500
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -46,6 +52,14 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, with its session set to pass texts to Arrow functions in small batches."""
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+        conf.set(BATCH_SETTING, str(BATCH_ROWS))
+    return docs
+
+
 def utf8(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and the offsets of its rows (one more than rows).
 
@@ -53,11 +67,13 @@ def utf8(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    if texts.null_count:
+        texts = pc.fill_null(texts, "")
     if not len(texts):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = texts.buffers()
-    rows = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    rows = np.frombuffer(offsets, width)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     every = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
     return every[rows[0]:rows[-1]], rows - rows[0]
 

@@ -17,7 +17,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.llm.text import LOWER, SPACE, Words, chunks, sums
+from lakeshore.llm.text import LOWER, SPACE, Words, chunks, in_small_batches, sums
 
 BATCH_BYTES = 200_000
 # Distinct units remembered by a worker (about 40 bytes each); then it starts over.
@@ -191,6 +191,6 @@ def token_counts(docs: DataFrame, vocabulary_file: str, limit: int) -> DataFrame
     Columns of those names are replaced. A null text counts as empty.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return (docs.withColumns({"n_bytes": F.octet_length(text).cast("long"),
+    return (in_small_batches(docs).withColumns({"n_bytes": F.octet_length(text).cast("long"),
                               "n_tokens": count_tokens(text, vocabulary_file)})
             .withColumn("over_limit", F.col("n_tokens") > limit))

@@ -93,17 +93,13 @@ def evidence(row: np.ndarray, bucket: np.ndarray, labels: np.ndarray) -> np.ndar
     return np.maximum(np.abs(np.log(share[1] / share[0])) - 2 * error, 0).astype(np.float32)
 
 
-def train(texts: pa.Array, labels: np.ndarray, shift: float = 0.0, steps: int = STEPS,
+def train(row: np.ndarray, bucket: np.ndarray, labels: np.ndarray, shift: float = 0.0, steps: int = STEPS,
           rate: float = 0.1, decay: float = 1e-4, seed: int = 1) -> FactorizationMachine:
-    """Fit the machine by AdaGrad on small batches; ``shift`` corrects the final bias."""
+    """Fit the machine by AdaGrad on small batches; ``shift`` corrects the final bias.
+
+    ``row`` (ascending) and ``bucket`` list the distinct terms of each labelled document.
+    """
     random = np.random.default_rng(seed)
-    rows, buckets = [], []
-    for first, data, offsets in chunks(texts):
-        part = distinct(*term_buckets(data, offsets))
-        rows.append(part[0] + first)
-        buckets.append(part[1])
-    row = np.concatenate([np.zeros(0, np.int64), *rows])
-    bucket = np.concatenate([np.zeros(0, np.int64), *buckets])
     active = np.bincount(bucket, minlength=BUCKETS) >= max(3, LEAST_SHARE * len(labels))
     row, bucket = row[active[bucket]], bucket[active[bucket]]
     value = evidence(row, bucket, labels) * active
@@ -142,8 +138,21 @@ def train(texts: pa.Array, labels: np.ndarray, shift: float = 0.0, steps: int =
 
 def fit(sample: DataFrame, shift: float = 0.0) -> FactorizationMachine:
     """A machine from a bounded sample of ``text`` and ``label``."""
-    found = sample.select("text", "label").toArrow()
-    return train(found["text"], found["label"].to_numpy().astype(float), shift)
+
+    def terms(texts: pa.Array) -> pa.Array:
+        lists = [pa.array([], pa.list_(pa.int32()))]
+        for _, data, offsets in chunks(texts):
+            rows, buckets = distinct(*term_buckets(data, offsets))
+            lists.append(pa.ListArray.from_arrays(
+                pa.array(np.searchsorted(rows, np.arange(len(offsets))).astype(np.int32)),
+                pa.array(buckets.astype(np.int32))))
+        return pa.concat_arrays(lists)
+
+    found = sample.select(F.arrow_udf(terms, "array<int>")("text").alias("terms"), "label").toArrow()
+    lists = found["terms"].combine_chunks()
+    row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+    return train(row, lists.flatten().to_numpy().astype(np.int64),
+                 found["label"].to_numpy().astype(float), shift)
 
 
 def toxicity(text: Column, machine: FactorizationMachine) -> Column:
