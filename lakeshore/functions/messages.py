@@ -40,8 +40,10 @@ def parse_value(value: Column) -> Column:
     """
     text = F.concat(F.lit("["), value.cast("string"), F.lit(f',"{END_MARK}"]'))
     v = F.when(is_utf8(value), F.try_parse_json(text))
-    return F.when(F.try_variant_get(v, "$[1]", "string") == END_MARK,
-                  F.try_variant_get(v, "$[0]", "variant"))
+    # Bound by a one-element transform, so that the text is parsed once for both elements.
+    return F.transform(F.array(v), lambda parsed: F.when(
+        F.try_variant_get(parsed, "$[1]", "string") == END_MARK,
+        F.try_variant_get(parsed, "$[0]", "variant")))[0]
 
 
 def starts_object(value: Column) -> Column:
