@@ -29,6 +29,8 @@ SAMPLES, SHARPNESS = 2, 1.0
 LONGEST = 16
 # Words longer than this are followed in parts of this length.
 PART = 24
+# For each set of closed piece lengths, as bits, 1 for every length that is open.
+OPEN = (np.arange(1 << LONGEST)[:, None] >> np.arange(LONGEST) & 1 == 0).astype(np.float32)
 
 
 def processor(model: bytes):
@@ -58,6 +60,17 @@ def decode(ids: Column, model_file: str) -> Column:
     return F.arrow_udf(text, "string")(ids)
 
 
+@dataclass
+class Lattice:
+    """For each character of the distinct words: how many follow, the chance of each piece
+    length there, and the piece; 0 stands for a character without a piece."""
+
+    left: np.ndarray
+    chance: np.ndarray
+    piece: np.ndarray
+    code: np.ndarray
+
+
 @dataclass
 class Pieces:
     """The vocabulary as a table of piece prefixes, with the weight of each whole piece."""
@@ -89,17 +102,6 @@ class Pieces:
                    weight / weight.sum(), byte_ids)
 
 
-@dataclass
-class Lattice:
-    """For each character of the distinct words: how many follow, the chance of each piece
-    length there, and the piece; 0 stands for a character without a piece."""
-
-    left: np.ndarray
-    chance: np.ndarray
-    piece: np.ndarray
-    code: np.ndarray
-
-
 def lattice(pieces: Pieces, code: np.ndarray, left: np.ndarray) -> Lattice:
     """The lattice of concatenated words; ``left`` counts characters to each word's end."""
     weight = np.zeros((len(code), LONGEST))
@@ -115,17 +117,23 @@ def lattice(pieces: Pieces, code: np.ndarray, left: np.ndarray) -> Lattice:
         piece[at[whole], m] = found[whole]
         weight[at[whole], m] = pieces.weight[found[whole]]
     weight[weight[:, 0] == 0, 0] = pieces.weight.min()
-    total = np.ones(len(code) + LONGEST)
+    # From the last character of every word to the first: rows of equal distance are neighbours.
+    total = np.ones(len(code) + LONGEST + 1)
     order = np.argsort(left, kind="stable")
     ends = np.searchsorted(left[order], np.arange(1, PART + 2))
+    ordered = weight[order]
     for r in range(1, PART + 1):
-        at = order[ends[r - 1]:ends[r]]
-        for m in range(1, min(r, LONGEST) + 1):
-            if m < r:
-                weight[at, m - 1] *= total[at + m]
-        total[at] = weight[at].sum(1)
-        weight[at] /= total[at, None]
-    return Lattice(left, weight.astype(np.float32), piece, code)
+        at, own = order[ends[r - 1]:ends[r]], ordered[ends[r - 1]:ends[r], :r]
+        if r > 1:
+            follow = total[at[:, None] + np.arange(1, own.shape[1] + 1)]
+            if r <= LONGEST:
+                follow[:, r - 1] = 1
+            own *= follow
+        total[at] = own.sum(1)
+        own /= total[at, None]
+    chance = np.empty((len(code), LONGEST), np.float32)
+    chance[order] = ordered
+    return Lattice(left, chance, piece, code)
 
 
 @dataclass
@@ -152,16 +160,19 @@ def uniform(seed: np.ndarray, *counters: np.ndarray | int) -> np.ndarray:
     return ((x >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)
 
 
-def walk(found: Lattice, seed: np.ndarray, row: np.ndarray, word: np.ndarray, step: np.ndarray,
-         at: np.ndarray, closed: np.ndarray, turn: int) -> list[np.ndarray]:
-    """Random pieces from each start to the end of its word, as (row, word, step, at, size)."""
+def walk(found: Lattice, seed: np.ndarray, first: np.ndarray, row: np.ndarray, word: np.ndarray,
+         step: np.ndarray, at: np.ndarray, closed: np.ndarray, turn: int) -> list[np.ndarray]:
+    """Random pieces from each start to the end of its word, as (row, word, step, at, size).
+
+    ``first`` is each text's first word: what is drawn depends on a word's place in its text.
+    """
     taken: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] * 5]
     while len(at):
         chance = found.chance[at]
-        if closed.any():
-            chance = chance * ((closed[:, None] >> np.arange(LONGEST)) & 1 == 0)
+        partly = np.flatnonzero(closed)
+        chance[partly] *= OPEN[closed[partly]]
         chance = np.cumsum(chance, axis=1)
-        drawn = uniform(seed[row], word, step, turn) * chance[:, -1]
+        drawn = uniform(seed[row], word - first[row], step, turn) * chance[:, -1]
         size = np.minimum((chance <= drawn[:, None]).sum(1), LONGEST - 1) + 1
         taken.append([row, word, step, at, size])
         on = found.left[at] > size
@@ -180,8 +191,8 @@ def truncated(mass: np.ndarray, limit: np.ndarray, drawn: np.ndarray) -> np.ndar
 
 def leaving(found: Lattice, steps: Steps, which: np.ndarray) -> np.ndarray:
     """Log-probability of the segmentations that leave a sample at each step by an open length."""
-    open_ = (steps.closed[which][:, None] >> np.arange(LONGEST)) & 1 == 0
-    rest = (found.chance[steps.at[which]] * open_).sum(1, dtype=np.float64)
+    rest = np.einsum("ij,ij->i", found.chance[steps.at[which]],
+                     OPEN[steps.closed[which]]).astype(np.float64)
     return np.where(rest > 1e-12, steps.before[which] + np.log(np.maximum(rest, 1e-300)), -np.inf)
 
 
@@ -193,6 +204,7 @@ def sample(found: Lattice, seed: np.ndarray, row: np.ndarray, start: np.ndarray,
     without further segmentations has the value minus infinity and no steps there.
     """
     texts, words = len(seed), np.arange(len(row))
+    origin = np.searchsorted(row, np.arange(texts))
     values = np.full((count + 1, texts), -np.inf)
     values[0] = -np.log(-np.log(uniform(seed, 1)))
     # Where the next sample of each text leaves which earlier one.
@@ -214,8 +226,9 @@ def sample(found: Lattice, seed: np.ndarray, row: np.ndarray, start: np.ndarray,
             same = np.flatnonzero(np.arange(len(old.row)) < ahead[old.row])
             kept.append([x[same] for x in (old.row, old.word, old.step, old.at, old.size)])
         new = live[row] & (words >= from_word[row])
-        first = np.where(words == from_word[row], from_step[row], 0)
-        fresh = walk(found, seed, row[new], words[new], first[new], begin[new], closed[new], turn)
+        onset = np.where(words == from_word[row], from_step[row], 0)
+        fresh = walk(found, seed, origin, row[new], words[new], onset[new], begin[new], closed[new],
+                     turn)
         columns = [np.concatenate(x) for x in zip(fresh, *kept)]
         order = np.argsort(columns[1] * (PART + 1) + columns[2])
         columns = [x[order] for x in columns]
@@ -231,14 +244,14 @@ def sample(found: Lattice, seed: np.ndarray, row: np.ndarray, start: np.ndarray,
                                | (word == from_word[own_row]) & (step > from_step[own_row]))
         branch = np.flatnonzero((word == from_word[own_row]) & (step == from_step[own_row]))
         steps.best[after] = truncated(leaving(found, steps, after), values[turn][own_row[after]],
-                                      uniform(seed[own_row[after]], word[after], step[after],
-                                              turn + 1000))
+                                      uniform(seed[own_row[after]], word[after] - origin[own_row[after]],
+                                              step[after], turn + 1000))
         for i, old in enumerate(samples):
             mine = branch[parent[own_row[branch]] == i]
             at = leave[own_row[mine]]
             old.closed[at] |= steps.closed[mine]
             old.best[at] = truncated(leaving(found, old, at), values[turn][own_row[mine]], uniform(
-                seed[own_row[mine]], old.word[at], old.step[at], turn + 2000))
+                seed[own_row[mine]], old.word[at] - origin[own_row[mine]], old.step[at], turn + 2000))
         samples.append(steps)
         for i, old in enumerate(samples):
             if not len(old.row):

@@ -239,6 +239,21 @@ def test_samples_follow_the_distribution(vocabularies):
         assert count / n == pytest.approx(chance[ids], abs=0.03)
 
 
+def test_samples_depend_on_key_and_text_alone(vocabularies):
+    with open(vocabularies("piece_bpe_32k.model"), "rb") as file:
+        pieces = segmentation.Pieces.of(file.read())
+
+    def drawn(texts, keys):
+        data = np.frombuffer("".join(texts).encode(), np.uint8)
+        offsets = np.cumsum([0, *(len(t.encode()) for t in texts)])
+        return [[x["ids"].tolist() for x in s] for s in segmentation.sample_texts(
+            pieces, data, offsets, np.array(keys, np.uint64), 3)]
+
+    texts = ["the quick brown fox", "some other words here", "the quick brown fox"]
+    together = drawn(texts, [7, 8, 9])
+    assert together == [drawn([t], [k])[0] for t, k in zip(texts, [7, 8, 9])]
+
+
 @pytest.mark.parametrize("job", [
     lambda d, v: perplexity.kept_documents(d), lambda d, v: simhash.without_near_duplicates(d),
     lambda d, v: passages.without_repeated_passages(d), lambda d, v: sharding.shard_documents(d),
