@@ -57,8 +57,9 @@ def parsed(messages: DataFrame, keep: Sequence[str] = ("partition", "offset")) -
 
     The parse is produced by a one-row generator so that later filters on fields of
     ``_v`` stay above it; a plain projection would let the optimizer copy the parse into
-    every pushed-down predicate.
+    every pushed-down predicate. Of a name that an object repeats, the last value counts.
     """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     p = messages.select(*keep, "value", F.inline(F.array(F.struct(
         M.parse_value(F.col("value")).alias("_v")))))
     return p.withColumn("_obj", F.col("_v").isNotNull() & M.starts_object(F.col("value")))

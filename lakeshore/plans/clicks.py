@@ -9,6 +9,8 @@ facts are partitioned by day.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,10 +18,12 @@ from lakeshore.functions.eventtime import event_instant, local_day, local_hour,
 from lakeshore.functions.messages import string_field
 from lakeshore.functions.urls import country_from_url, url_host
 from lakeshore.functions.useragent import browser_family, os_family
+from lakeshore.operators.dedupe import last_per_key
 from lakeshore.operators.events import click_events, decode_clicks, parsed, quarantine
 from lakeshore.operators.joins import new_members
+from lakeshore.operators.records import flatten_records
 from lakeshore.operators.topk import count_by, top_k, top_k_per_group
-from lakeshore.plans.users import PRODUCT_PAGES, latest_products
+from lakeshore.plans.users import PRODUCT_MAPPING, PRODUCT_PAGES, latest_products
 from lakeshore.session import work_dir
 from lakeshore.sources.files import read_table
 
@@ -307,22 +311,32 @@ def day_rankings(events: DataFrame, day) -> DataFrame:
             .unionByName(ranked(top_referrers(events, 5), "top_referrers", "referrer_url")))
 
 
-def refresh_day_reports(rankings: DataFrame, table: str) -> None:
-    """Replace only the given day's rows of the report table (partitioned by report and
-    day) with dynamic partition overwrite; other days are untouched."""
-    (rankings.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("report", "day").parquet(table))
+def refresh_day_reports(rankings: DataFrame, day, table: str) -> None:
+    """Replace all of ``day``'s rows in the report table, which is partitioned by day, in one
+    step; other days are untouched.
+
+    A row without a report marks the day as refreshed. It makes a day that has lost all its
+    clicks replace its old rows too.
+    """
+    mark = rankings.sparkSession.range(1).select(
+        *(F.lit(None).cast(f.dataType).alias(f.name) for f in rankings.schema if f.name != "day"),
+        F.lit(str(day)).cast("date").alias("day"))
+    (rankings.unionByName(mark).coalesce(1).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
 
 
 def click_report_refresh(spark: SparkSession, base: str, day=DEFAULT_DAY, tz: str = "UTC",
                          table: str | None = None) -> DataFrame:
     """Recompute ``day``'s product, country and referrer rankings, replace that day's partition
-    of the report table, and return the stored rows of that day."""
-    table = table or work_dir(spark, "click_reports") + "/reports"
-    events = _day_clicks(spark, base, ["product_id", "current_url", "referrer_url"], day, tz)
-    refresh_day_reports(day_rankings(events, day), table)
+    of the report table, and return the stored rows of that day. The day's clicks are stored
+    once for the three rankings."""
+    work = work_dir(spark, "click_reports")
+    table = table or f"{work}/reports"
+    _day_clicks(spark, base, ["product_id", "current_url", "referrer_url"], day, tz) \
+        .write.parquet(f"{work}/clicks")
+    refresh_day_reports(day_rankings(spark.read.parquet(f"{work}/clicks"), day), day, table)
     stored = spark.read.parquet(table)
-    return (stored.where(F.col("day") == F.lit(str(day)).cast("date"))
+    return (stored.where((F.col("day") == F.lit(str(day)).cast("date")) & F.col("report").isNotNull())
             .select("report", "day", "rank", "item", "views"))
 
 
@@ -359,6 +373,61 @@ def product_catalog_coverage(spark: SparkSession, base: str) -> DataFrame:
     return per_day.join(catalog, "product_id", "left_anti").select("day", "product_id", "views")
 
 
+def category_daily_views(spark: SparkSession, base: str) -> DataFrame:
+    """Views and distinct devices per UTC day and product category; products the service does
+    not list come under no category.
+
+    Clicks are counted per day, product and device before they meet the catalog, so a hot
+    product sends one row per device and day.
+    """
+    catalog = last_per_key(
+        flatten_records(read_table(spark, base, PRODUCT_PAGES), "products", PRODUCT_MAPPING,
+                        ("page_no", "fetched_at"), position=None).where(F.col("id").isNotNull()),
+        ["id"], ["fetched_at", "page_no"], ["category"]).select(
+        F.col("id").cast("string").alias("product_id"), "category")
+    events = clicks(spark, base, ["product_id", "device_id"]).where(_present("product_id"))
+    per_device = count_by(events.select(local_day(F.col("time_stamp")).alias("day"), "product_id",
+                                        "device_id"), ["day", "product_id", "device_id"])
+    return (per_device.join(catalog, "product_id", "left")
+            .groupBy("day", "category", "device_id").agg(F.sum("views").alias("n"))
+            .groupBy("day", "category").agg(
+                F.sum("n").alias("views"),
+                F.count(F.when(F.col("device_id") != "", F.lit(1))).alias("devices")))
+
+
+FUNNEL = ("view_product_detail", "select_product_option", "select_product_option_quality")
+
+
+def funnel(events: DataFrame, keys: list[str], steps: Sequence[str]) -> DataFrame:
+    """Per ``keys`` that reach the first step, when each of ``steps`` was first taken at or after
+    the one before (columns ``step_1``, ``step_2``, ...; NULL where it never was).
+
+    ``events`` has ``keys``, ``step`` and ``time``. Every step is a minimum per key joined to the
+    next step's events, so no key's events are gathered in one task.
+    """
+    reached = (events.where(F.col("step") == steps[0]).groupBy(*keys)
+               .agg(F.min("time").alias("step_1")))
+    for number, step in enumerate(steps[1:], 2):
+        later = (events.where(F.col("step") == step).join(reached, keys)
+                 .where(F.col("time") >= F.col(f"step_{number - 1}"))
+                 .groupBy(*keys).agg(F.min("time").alias(f"step_{number}")))
+        reached = reached.join(later, keys, "left")
+    return reached
+
+
+def product_option_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Per product, how many devices viewed it, then chose an option, then the option's quality."""
+    path = f"{work_dir(spark, 'option_funnel')}/steps"
+    (clicks(spark, base, ["device_id", "product_id", "collection"])
+     .where(_present("device_id") & _present("product_id") & F.col("collection").isin(*FUNNEL))
+     .select("device_id", "product_id", F.col("collection").alias("step"),
+             F.col("time_stamp").alias("time")).distinct().write.parquet(path))
+    reached = funnel(spark.read.parquet(path), ["device_id", "product_id"], FUNNEL)
+    return reached.groupBy("product_id").agg(
+        F.count("step_1").alias("viewers"), F.count("step_2").alias("choosers"),
+        F.count("step_3").alias("quality_choosers"))
+
+
 # -- reference SQL (DuckDB, tables registered as views under their names) -----------------
 # The click rules restated in SQL: a click is a valid UTF-8 JSON object with an integer
 # time_stamp; text fields must be JSON strings; the earliest copy of an id counts.
@@ -583,3 +652,42 @@ SELECT id, CASE WHEN json_type(txt, '$.option') = 'ARRAY' THEN
 END AS options
 FROM ({_CLICKS_DUCKDB})
 """
+
+CATEGORY_DAILY_VIEWS_DUCKDB = f"""
+WITH catalog AS (
+  SELECT p.id::VARCHAR AS product_id, p.category AS category
+  FROM (SELECT page_no, fetched_at, unnest(products) AS p FROM product_pages) WHERE p.id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY fetched_at DESC, page_no DESC) = 1)
+SELECT day, category, count(*) AS views, count(DISTINCT nullif(device_id, '')) AS devices
+FROM ({_CLICKS_DUCKDB}) LEFT JOIN catalog USING (product_id)
+WHERE product_id <> '' GROUP BY day, category
+"""
+
+PRODUCT_OPTION_FUNNEL_DUCKDB = f"""
+WITH c AS (SELECT * FROM ({_CLICKS_DUCKDB}) WHERE device_id <> '' AND product_id <> ''),
+a AS (SELECT device_id, product_id, min(ts) AS t FROM c WHERE collection = 'view_product_detail'
+      GROUP BY ALL),
+b AS (SELECT device_id, product_id, min(ts) AS t FROM c JOIN a USING (device_id, product_id)
+      WHERE collection = 'select_product_option' AND ts >= t GROUP BY ALL),
+q AS (SELECT DISTINCT device_id, product_id FROM c JOIN b USING (device_id, product_id)
+      WHERE collection = 'select_product_option_quality' AND ts >= t)
+SELECT product_id, count(*) AS viewers, count(b.device_id) AS choosers,
+       count(q.device_id) AS quality_choosers
+FROM a LEFT JOIN b USING (device_id, product_id) LEFT JOIN q USING (device_id, product_id)
+GROUP BY product_id
+"""
+
+WAREHOUSE_REPORTS_DUCKDB = f"""
+SELECT 'top_products_day' AS report, DATE '2024-07-08' AS day, NULL::INTEGER AS hour,
+       product_id AS item, NULL AS os, views FROM ({TOP_PRODUCTS_DAY_DUCKDB})
+UNION ALL SELECT 'top_countries_day', DATE '2024-07-08', NULL, country, NULL, views
+FROM ({TOP_COUNTRIES_DAY_DUCKDB})
+UNION ALL SELECT 'top_referrers_day', DATE '2024-07-08', NULL, referrer_url, NULL, views
+FROM ({TOP_REFERRERS_DAY_DUCKDB})
+UNION ALL SELECT 'store_views_country', NULL, NULL, store_id, NULL, views
+FROM ({STORE_VIEWS_COUNTRY_DUCKDB})
+UNION ALL SELECT 'product_hourly_views', DATE '2024-07-08', hour, '10007', NULL, views
+FROM ({PRODUCT_HOURLY_VIEWS_DUCKDB})
+UNION ALL SELECT 'browser_os_hourly_views', day, hour, browser, os, views
+FROM ({BROWSER_OS_HOURLY_VIEWS_DUCKDB})
+"""

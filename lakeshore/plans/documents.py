@@ -3,10 +3,13 @@ collection after whole-document upserts, and per-batch change counts."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions import messages as M
+from lakeshore.functions.eventtime import local_day
 from lakeshore.operators.events import parsed
 from lakeshore.operators.dedupe import last_per_key
 from lakeshore.sources.files import read_table
@@ -98,6 +101,54 @@ def document_history(spark: SparkSession, base: str) -> DataFrame:
                  F.max("timestamp").alias("last_update")))
 
 
+def value_periods(versions: DataFrame, key: str, value: str, order: Sequence[str]) -> DataFrame:
+    """Per ``key``, the periods in which ``value`` stayed the same: ``period`` (from 1), the
+    value, ``valid_from`` and ``valid_to`` (NULL for the last). ``order`` begins with the time.
+
+    Changes are looked for within each day first. What goes on is a row per change and day, so
+    a key with very many versions is split over tasks.
+    """
+    same = F.lag(value).over(Window.partitionBy(key, "_day").orderBy(*order)).eqNullSafe(F.col(value))
+    first = F.row_number().over(Window.partitionBy(key, "_day").orderBy(*order)) == 1
+    turns = (versions.withColumn("_day", F.floor(F.unix_seconds(order[0]) / 86400))
+             .withColumn("_kept", first | ~same).where("_kept"))
+    of_key = Window.partitionBy(key).orderBy(*order)
+    changes = turns.withColumn("_kept", (F.row_number().over(of_key) == 1)
+                               | ~F.lag(value).over(of_key).eqNullSafe(F.col(value))).where("_kept")
+    return changes.select(key, F.row_number().over(of_key).alias("period"), value,
+                          F.col(order[0]).alias("valid_from"),
+                          F.lead(order[0]).over(of_key).alias("valid_to"))
+
+
+def profile_tier_history(spark: SparkSession, base: str) -> DataFrame:
+    """The periods during which each profile document held each tier."""
+    p = parsed(doc_messages(spark, base), ARRIVAL_ORDER)
+    ok = M.document_status(F.col("value"), F.col("_v"), KEY, F.col("_obj")) == "ok"
+    versions = p.where(ok).select(M.json_text_field(F.col("_v"), KEY).alias("doc_key"),
+                                  M.string_field(F.col("_v"), "tier").alias("tier"), *ARRIVAL_ORDER)
+    return value_periods(versions, "doc_key", "tier", ARRIVAL_ORDER)
+
+
+def schema_profile(messages: DataFrame) -> DataFrame:
+    """Per topic, UTC day of append time, top-level field and JSON type: messages that have it."""
+    p = parsed(messages, ["topic", "timestamp"]).where("_obj").select("topic", "timestamp", "_v")
+    fields = p.lateralJoin(messages.sparkSession.tvf.variant_explode(F.col("_v").outer()))
+    kind = M.json_kind(F.col("value"))
+    name = (F.when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array")
+            .when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
+            .when(kind == "VOID", "null").otherwise("number"))
+    return fields.groupBy("topic", local_day(F.unix_seconds("timestamp")).alias("day"),
+                          F.col("key").alias("field"), name.alias("type")).agg(
+        F.count(F.lit(1)).alias("messages"))
+
+
+def topic_schema_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Fields and types of the click and document topics by day, to notice schema changes."""
+    columns = ["topic", "timestamp", "value"]
+    return schema_profile(read_table(spark, base, "view_messages").select(*columns).unionByName(
+        doc_messages(spark, base).select(*columns)))
+
+
 # -- reference SQL (DuckDB, tables registered as views under their names) -----------------
 
 _VALIDATED_DUCKDB = """
@@ -145,3 +196,28 @@ SELECT per.batch_day, messages, rejected,
 FROM per LEFT JOIN ch USING (batch_day)
 GROUP BY per.batch_day, messages, rejected
 """
+
+PROFILE_TIER_HISTORY_DUCKDB = f"""
+WITH v AS (SELECT *, CASE WHEN json_type(txt, '$.tier') = 'VARCHAR'
+                          THEN json_extract_string(txt, '$.tier') END AS tier
+           FROM ({_VALIDATED_DUCKDB}) WHERE status = 'ok'),
+c AS (SELECT * FROM v
+      WINDOW w AS (PARTITION BY doc_key ORDER BY "timestamp", "partition", "offset")
+      QUALIFY row_number() OVER w = 1 OR lag(tier) OVER w IS DISTINCT FROM tier)
+SELECT doc_key, row_number() OVER w AS period, tier, "timestamp" AS valid_from,
+       lead("timestamp") OVER w AS valid_to
+FROM c WINDOW w AS (PARTITION BY doc_key ORDER BY "timestamp", "partition", "offset")
+"""
+
+TOPIC_SCHEMA_PROFILE_DUCKDB = """
+WITH t AS (SELECT topic, "timestamp", TRY(decode(value)) AS txt FROM view_messages
+           UNION ALL SELECT topic, "timestamp", TRY(decode(value)) FROM doc_messages),
+o AS (SELECT * FROM t WHERE json_valid(txt) AND json_type(txt) = 'OBJECT'),
+f AS (SELECT topic, ("timestamp" AT TIME ZONE 'UTC')::DATE AS day, e.key AS field, e.type AS kind
+      FROM o, json_each(o.txt) AS e)
+SELECT topic, day, field,
+       CASE kind WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array'
+                 WHEN 'OBJECT' THEN 'object' WHEN 'NULL' THEN 'null' ELSE 'number' END AS type,
+       count(*) AS messages
+FROM f GROUP BY ALL
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators.aggregates import invoice_measures, line_value, money
@@ -154,6 +154,30 @@ def weekly_invoice_windows(spark: SparkSession, base: str, year: int = 2010,
     return weekly_windows(weekly_invoice_summary(spark, base, year, out))
 
 
+def retention_cohorts(lines: DataFrame) -> DataFrame:
+    """Per month of first purchase and months since, the customers who bought again.
+
+    A customer's purchases shrink to the set of their months in one aggregation; everything
+    after it is small.
+    """
+    bought = lines.where((F.col("Quantity") > 0) & F.col("CustomerID").isNotNull())
+    months = (bought.groupBy("CustomerID")
+              .agg(F.collect_set(F.trunc("InvoiceDate", "month")).alias("months"))
+              .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month")))
+    since = ((F.year("month") - F.year("cohort_month")) * 12
+             + F.month("month") - F.month("cohort_month")).cast("int")
+    counted = (months.groupBy("cohort_month", since.alias("months_since"))
+               .agg(F.count(F.lit(1)).alias("customers")))
+    size = F.max("customers").over(Window.partitionBy("cohort_month"))
+    return (counted.withColumn("cohort_size", size)
+            .withColumn("retention", F.col("customers") / F.col("cohort_size")))
+
+
+def customer_retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly retention of customers by the month of their first purchase."""
+    return retention_cohorts(invoices(spark, base))
+
+
 # -- reference SQL (DuckDB, tables registered as views under their names) -----------------
 
 _VALUE_DUCKDB = "round(sum(Quantity::DECIMAL(18,0) * UnitPrice::DECIMAL(18,4)), 2)::DOUBLE"
@@ -209,3 +233,14 @@ SELECT Country, WeekNumber, NumInvoices, TotalQuantity, InvoiceValue, RowNum, ra
                                       / prev::DECIMAL(38,2), 2)::DOUBLE END AS PercentGrowth
 FROM w
 """
+
+CUSTOMER_RETENTION_COHORTS_DUCKDB = """
+WITH m AS (SELECT DISTINCT CustomerID, date_trunc('month', InvoiceDate)::DATE AS month
+           FROM invoice_lines WHERE Quantity > 0 AND CustomerID IS NOT NULL),
+c AS (SELECT *, min(month) OVER (PARTITION BY CustomerID) AS cohort_month FROM m),
+s AS (SELECT cohort_month, count(DISTINCT CustomerID) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INTEGER AS months_since,
+       count(*) AS customers, any_value(cohort_size) AS cohort_size,
+       count(*) / any_value(cohort_size) AS retention
+FROM c JOIN s USING (cohort_month) GROUP BY cohort_month, months_since
+"""

@@ -17,7 +17,9 @@ from lakeshore.operators.records import flatten_records, pick
 from lakeshore.operators.routing import route, split_routes
 from lakeshore.session import work_dir
 from lakeshore.sinks.files import write_staged
-from lakeshore.sinks.tables import LoadRejected, load_append, load_replace, refresh_report
+from lakeshore.sinks.tables import (
+    LoadRejected, load_append, load_replace, read_report, refresh_report, store_report,
+)
 from lakeshore.sources.files import read_staged, read_table
 from lakeshore.sources.rest import read_rest
 
@@ -174,6 +176,22 @@ def user_gender_report(spark: SparkSession, base: str, name: str = "user_reports
     return refresh_report(report, name, root)
 
 
+def refresh_user_report(pages: DataFrame, path: str) -> DataFrame:
+    """Refresh the stored users-by-gender report at ``path`` from ``pages`` and show what changed:
+    each gender's users before and after, 0 where the report has no row for it."""
+    spark = pages.sparkSession
+    fresh = gender_report(latest_users(pages).where(F.col("id").isNotNull()))
+    before = read_report(spark, path)
+    after = store_report(fresh, path)
+    none = F.lit(0).cast("bigint")
+    both = after.select("gender", none.alias("previous_users"), "num_users")
+    if before is not None:
+        both = both.unionByName(before.select("gender", F.col("num_users").alias("previous_users"),
+                                              none.alias("num_users")))
+    return both.groupBy("gender").agg(F.sum("previous_users").alias("previous_users"),
+                                      F.sum("num_users").alias("num_users"))
+
+
 def staged_users_round_trip(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Stage every flattened user as headerless text, one folder per page, and read it back
     by position with the declared schema."""

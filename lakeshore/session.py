@@ -51,11 +51,13 @@ def build_session(master: str | None = None, app_name: str = "lakeshore",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at shared storage and is used as is. Only when no
-    checkpoint folder is known (local runs and tests) is a fresh local folder created and
-    registered as the context's checkpoint folder.
+    On a cluster this setting points at shared storage and is used as is; without it a job
+    stops, as executors would not find each other's files. A local session gets a fresh local
+    folder, registered as the context's checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lakeshore-"))
         root = spark.sparkContext.getCheckpointDir()

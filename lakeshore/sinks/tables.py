@@ -45,6 +45,12 @@ def enforce_schema(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*out)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when there is a file or folder at ``path``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is there and holds anything.
 
@@ -86,22 +92,56 @@ def load_replace(df: DataFrame, path: str, schema: StructType) -> None:
     checked.write.mode("overwrite").parquet(path)
 
 
+def _commits(spark: SparkSession, path: str) -> list[str]:
+    """Names of a stored report's versions, in the order they were committed."""
+    folder = f"{path}/_commits"
+    if not path_exists(spark, folder):
+        return []
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    listed = files.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(files)
+    return sorted(entry.getPath().getName() for entry in listed)
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of the stored report at ``path`` as last committed, from any session; None where
+    there is no report yet."""
+    commits = _commits(spark, path)
+    return spark.read.parquet(f"{path}/{commits[-1]}") if commits else None
+
+
+def store_report(df: DataFrame, path: str) -> DataFrame:
+    """Replace all rows of the stored report at ``path`` in one step, creating it when absent.
+
+    The rows go to a folder of their own; the report changes when an empty file with that
+    folder's name appears among the commits. Readers see the old rows or the new ones, and keep
+    what they have begun to read. A change of columns or types is refused.
+    """
+    spark = df.sparkSession
+    old = read_report(spark, path)
+    if old is not None and [(f.name, f.dataType) for f in old.schema] != [
+            (f.name, f.dataType) for f in df.schema]:
+        raise LoadRejected(f"report {path} would change definition: {old.schema} -> {df.schema}")
+    version = f"v{len(_commits(spark, path)):09d}-{uuid.uuid4().hex}"
+    df.write.parquet(f"{path}/{version}")
+    commit = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_commits/{version}")
+    commit.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(commit, False).close()
+    return read_report(spark, path)
+
+
 def refresh_report(df: DataFrame, name: str, root: str, temporary: bool = True) -> DataFrame:
-    """Replace the rows of report ``name`` in one step.
+    """:func:`store_report` under ``{root}/{name}``, with a view ``name`` on its latest rows.
 
-    The new rows are written to a fresh version folder under ``root``; then the view
-    ``name`` is re-pointed at it with one catalog statement, so readers see either the old
-    or the new rows, never a mix. A change of columns or types is refused, keeping the
-    report's definition. ``temporary=False`` keeps the view in the session catalog (a
-    metastore-backed catalog shares it with other sessions).
+    A view of other columns or types is left as it is and the refresh refused.
+    ``temporary=False`` keeps the view in the session catalog (a metastore-backed catalog
+    shares it with other sessions).
     """
     spark = df.sparkSession
     if spark.catalog.tableExists(name):
         old = spark.table(name).schema
         if [(f.name, f.dataType) for f in old] != [(f.name, f.dataType) for f in df.schema]:
             raise LoadRejected(f"report {name} would change definition: {old} -> {df.schema}")
-    version = f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
-    df.write.mode("overwrite").parquet(version)
+    path = f"{root.rstrip('/')}/{name}"
+    store_report(df, path)
     kind = "TEMPORARY VIEW" if temporary else "VIEW"
-    spark.sql(f"CREATE OR REPLACE {kind} {name} AS SELECT * FROM parquet.`{version}`")
+    spark.sql(f"CREATE OR REPLACE {kind} {name} AS SELECT * FROM parquet.`{path}/{_commits(spark, path)[-1]}`")
     return spark.table(name)

@@ -195,3 +195,25 @@ def report_product_hourly(facts: DataFrame, product_id: str, day) -> DataFrame:
 def report_browser_os_hourly(facts: DataFrame) -> DataFrame:
     """Views per day, hour, browser and OS from the facts."""
     return facts.groupBy("day", "hour", "browser", "os").agg(F.count(F.lit(1)).alias("views"))
+
+
+def warehouse_reports(facts: DataFrame, day, country: str, product_id: str) -> DataFrame:
+    """The six reports in one table: (report, day, hour, item, os, views). A report of one day
+    reads that day's partition only."""
+    none = F.lit(None)
+
+    def rows(report: str, df: DataFrame, item, day=F.lit(str(day)), hour=none, os=none) -> DataFrame:
+        return df.select(F.lit(report).alias("report"), day.cast("date").alias("day"),
+                         hour.cast("int").alias("hour"), item.alias("item"),
+                         os.cast("string").alias("os"), "views")
+
+    return (rows("top_products_day", report_top_products(facts, day), F.col("product_id"))
+            .unionByName(rows("top_countries_day", report_top_countries(facts, day), F.col("country")))
+            .unionByName(rows("top_referrers_day", report_top_referrers(facts, day),
+                              F.col("referrer_url")))
+            .unionByName(rows("store_views_country", report_store_views(facts, country),
+                              F.col("store_id"), day=none))
+            .unionByName(rows("product_hourly_views", report_product_hourly(facts, product_id, day),
+                              F.lit(product_id), hour=F.col("hour")))
+            .unionByName(rows("browser_os_hourly_views", report_browser_os_hourly(facts),
+                              F.col("browser"), F.col("day"), F.col("hour"), F.col("os"))))

@@ -203,3 +203,28 @@ def test_document_history(spark, odd):
             hist[key].append(m["timestamp"].astimezone(dt.timezone.utc).replace(tzinfo=None))
     got = {r.doc_key: (r.versions, r.first_update, r.last_update) for r in D.document_history(spark, odd).collect()}
     assert got == {k: (len(v), min(v), max(v)) for k, v in hist.items()}
+
+
+def test_refreshing_a_day_drops_rankings_that_became_empty(spark, work):
+    schema = "time_stamp long, product_id string, current_url string, referrer_url string"
+
+    def refresh(day, rows):
+        C.refresh_day_reports(C.day_rankings(spark.createDataFrame(rows, schema), day), day, work)
+        stored = spark.read.parquet(work).where("report is not null")
+        return sorted((str(r.day)[-2:], r.report, r.item) for r in stored.collect())
+
+    other = [("07", "top_countries", "FR"), ("07", "top_products", "p")]
+    url = "https://shop.example.fr/x"
+    assert refresh("2024-07-07", [(1, "p", url, None)]) == other
+    assert refresh("2024-07-08", [(1, "q", url, "r")]) == other + [
+        ("08", "top_countries", "FR"), ("08", "top_products", "q"), ("08", "top_referrers", "r")]
+    assert refresh("2024-07-08", [(1, None, url, None)]) == other + [("08", "top_countries", "FR")]
+    assert refresh("2024-07-08", []) == other
+
+
+def test_last_value_of_a_repeated_field_counts(spark):
+    # Made-up messages.
+    rows = [(0, 0, dt.datetime(2024, 7, 8), bytearray(b'{"id": "a", "time_stamp": 1, "id": "b"}'))]
+    found = C.click_events(spark.createDataFrame(
+        rows, "partition int, offset long, timestamp timestamp, value binary")).collect()
+    assert [r.id for r in found] == ["b"]

@@ -76,6 +76,12 @@ CASES = [
     (streams.topic_mirror, clicks.TOPIC_MIRROR_DUCKDB),
     (documents.document_change_counts, documents.DOCUMENT_CHANGE_COUNTS_DUCKDB),
     (clicks.click_option_maps, clicks.CLICK_OPTION_MAPS_DUCKDB),
+    (clicks.category_daily_views, clicks.CATEGORY_DAILY_VIEWS_DUCKDB),
+    (clicks.product_option_funnel, clicks.PRODUCT_OPTION_FUNNEL_DUCKDB),
+    (streams.warehouse_reports_from_facts, clicks.WAREHOUSE_REPORTS_DUCKDB),
+    (sales.customer_retention_cohorts, sales.CUSTOMER_RETENTION_COHORTS_DUCKDB),
+    (documents.profile_tier_history, documents.PROFILE_TIER_HISTORY_DUCKDB),
+    (documents.topic_schema_profile, documents.TOPIC_SCHEMA_PROFILE_DUCKDB),
 ]
 
 

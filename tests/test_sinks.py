@@ -8,7 +8,9 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from lakeshore.plans.flights import FLIGHT_SCHEMA, PARTITION_COLUMNS, flights
 from lakeshore.sinks.files import write_avro, write_partitioned, write_staged
 from lakeshore.sinks.jdbc import write_jdbc
-from lakeshore.sinks.tables import LoadRejected, load_append, load_replace, refresh_report
+from lakeshore.sinks.tables import (
+    LoadRejected, load_append, load_replace, read_report, refresh_report, store_report,
+)
 from lakeshore.sources.files import read_avro, read_partitioned, read_staged
 from lakeshore.sources.jdbc import read_jdbc
 
@@ -133,3 +135,15 @@ def test_damaged_table_stops_a_load(spark, work):
     with pytest.raises(Exception):
         load_append(spark.range(5), path, schema)
     assert sorted(os.listdir(path)) == before
+
+
+def test_stored_report_is_seen_by_other_sessions(spark, work):
+    path = f"{work}/report"
+    assert read_report(spark, path) is None
+    first = store_report(spark.createDataFrame([("a", 1)], "k string, n long"), path)
+    store_report(spark.createDataFrame([("b", 2)], "k string, n long"), path)
+    assert [tuple(r) for r in first.collect()] == [("a", 1)]
+    assert [tuple(r) for r in read_report(spark.newSession(), path).collect()] == [("b", 2)]
+    with pytest.raises(LoadRejected):
+        store_report(spark.createDataFrame([("b",)], "k string"), path)
+    assert read_report(spark, path).count() == 1
