@@ -1,8 +1,9 @@
 """Quality rules for documents: fixed text rules, then a perplexity band per language.
 
 Perplexity comes from an interpolated modified Kneser-Ney model over character 5-grams.
-Spark counts the 5-grams of every text. The model is a few sorted arrays of n-gram hashes
-with their log-probabilities, looked up for whole batches at once. A document is rejected
+The model is a Spark table of every 5-gram that occurs, however rare. Texts are dealt to blocks
+of bounded size, and each block gets the probabilities of its own 5-grams as a sorted array of
+hashes, looked up for whole batches at once. A document is rejected
 when its perplexity lies outside the band of its language: text that the corpus makes
 unusually hard to predict (mark-up debris, random symbols, shouting) or unusually easy
 (boilerplate, one phrase over and over).
@@ -10,14 +11,15 @@ unusually hard to predict (mark-up debris, random symbols, shouting) or unusuall
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructType
 
 from lakeshore.llm.text import (
     SPACE, HashArray, by_row, chunks, in_small_batches, repeated, shingles, sums, words,
@@ -26,9 +28,8 @@ from lakeshore.session import work_dir
 
 ORDER = 5
 BITS = 12
-# n-grams rarer than one in this many are left to the lower orders, so no model of any
-# corpus has more entries than this.
-MAX_GRAMS = 10_000_000
+# Bytes of text, about, that share one array of probabilities.
+BLOCK_BYTES = 8_000_000
 MIN_WORDS = 50
 # A band reaches this many interquartile ranges of log-perplexity below the lower and above the
 # upper quartile. Honest texts with much repetition are common, so the lower reach is wider.
@@ -74,8 +75,8 @@ def inside(bounds: np.ndarray, size: int) -> np.ndarray:
     return ok
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the distinct 5-grams of one task's texts."""
+def count_texts(texts: Iterable[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 5-grams of texts, sorted, and how often each occurs."""
     keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     waiting: list[tuple[np.ndarray, np.ndarray]] = []
 
@@ -87,26 +88,40 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         begin = np.flatnonzero(np.r_[True, every[1:] != every[:-1]][:len(every)])
         return every[begin], np.add.reduceat(number, begin) if len(begin) else number
 
-    for batch in batches:
-        for _, data, offsets in chunks(batch.column(0)):
+    for part in texts:
+        for _, data, offsets in chunks(part):
             code, bounds = characters(data, offsets)
             found = grams(code)
             waiting.append(np.unique(found[inside(bounds, len(found))], return_counts=True))
             if sum(len(k) for k, _ in waiting) > max(1_000_000, len(keys)):
                 keys, counts = merged()
                 waiting = []
-    keys, counts = merged()
-    for i in range(0, len(keys), 100_000):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys[i:i + 100_000].astype(np.int64)), pa.array(counts[i:i + 100_000])],
-            ["gram", "n"])
+    return merged()
+
+
+def block_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of each block, from batches sorted by their first column, ``block``."""
+    for batch in batches:
+        block = batch.column(0).to_numpy()
+        edges = np.flatnonzero(np.r_[True, block[1:] != block[:-1], True][:len(block) + 1])
+        for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            yield int(block[a]), batch.slice(a, b - a)
 
 
-def count_grams(docs: DataFrame) -> DataFrame:
-    """(gram, n): how often each character 5-gram occurs in the texts of all ``docs``."""
-    return (docs.select(F.col("text").cast("string"))
-            .mapInArrow(_count_batches, "gram long, n long")
-            .groupBy("gram").agg(F.sum("n").alias("n")))
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block, runs in groupby(block_runs(batches), lambda run: run[0]):
+        keys, counts = count_texts(part.column(1) for _, part in runs)
+        for i in range(0, len(keys), 100_000):
+            key = keys[i:i + 100_000].astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(key), block)), pa.array(key),
+                 pa.array(counts[i:i + 100_000])], ["block", "gram", "n"])
+
+
+def count_grams(texts: DataFrame) -> DataFrame:
+    """(block, gram, n): how often each character 5-gram occurs in the ``text`` of each block."""
+    return (texts.select("block", "text").repartition("block").sortWithinPartitions("block")
+            .mapInArrow(_count_batches, "block long, gram long, n long"))
 
 
 @dataclass
@@ -180,28 +195,57 @@ def build_model(keys: np.ndarray, counts: np.ndarray, contexts: np.ndarray, tota
     return model
 
 
-def fit(docs: DataFrame, max_grams: int = MAX_GRAMS) -> KneserNey:
-    """A model of the texts of all ``docs``."""
-    path = f"{work_dir(docs.sparkSession, 'char-grams')}/counts"
-    count_grams(docs).write.parquet(path)
-    table = docs.sparkSession.read.parquet(path)
-    row = table.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"),
-                    *(F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2, 3, 4))).first()
-    least = max(1, -(-row["total"] // max_grams))
-    top = table.where(F.col("n") >= least).toArrow()
-    context = F.shiftrightunsigned("gram", BITS).alias("context")
-    above = (table.groupBy(context).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-             .toArrow())
+def probabilities(counts: DataFrame) -> DataFrame:
+    """(gram, logp): the log-probability of the last character of every counted 5-gram.
 
-    def arrays(found: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        keys = found.column(0).to_numpy().astype(np.uint64)
-        order = np.argsort(keys)
-        return keys[order], found.column(1).to_numpy()[order]
+    ``counts`` has ``gram`` and ``n``, in any number of rows per 5-gram. The same model as
+    ``build_model`` makes, for n-grams of any number.
+    """
+    spark = counts.sparkSession
+    root = work_dir(spark, "char-grams")
+    tables = {}
+    for order in range(ORDER, 0, -1):
+        if order == ORDER:
+            table = counts.groupBy("gram").agg(F.sum("n").alias("n"))
+        else:
+            last = F.col("gram").bitwiseAND(F.lit((1 << BITS * order) - 1))
+            table = tables[order + 1].groupBy(last.alias("gram")).agg(F.count("*").alias("n"))
+        table.write.parquet(f"{root}/{order}")
+        tables[order] = spark.read.parquet(f"{root}/{order}")
+    lower = None
+    for order in range(1, ORDER + 1):
+        table = tables[order]
+        row = table.agg(*(F.count_if(F.col("n") == i) for i in (1, 2, 3, 4))).first()
+        less = discounts(np.array(row)).tolist()
+        table = table.select(
+            "gram", "n", F.shiftrightunsigned("gram", BITS).alias("context"),
+            F.col("gram").bitwiseAND(F.lit((1 << BITS * (order - 1)) - 1)).alias("last"),
+            F.when(F.col("n") == 1, less[1]).when(F.col("n") == 2, less[2]).otherwise(less[3])
+            .alias("cut"))
+        above = table.groupBy("context").agg(F.sum("n").alias("total"), F.sum("cut").alias("mass"))
+        table = table.join(above, "context")
+        if lower is None:
+            table = table.withColumn("below", F.lit(1 / (1 << BITS)))
+        else:
+            table = table.join(lower.toDF("last", "below"), "last")
+        lower = table.select("gram", (
+            (F.col("n") - F.col("cut") + F.col("mass") * F.col("below")) / F.col("total")).alias("p"))
+    return lower.select("gram", F.log("p").cast("float").alias("logp"))
+
+
+@dataclass
+class BlockScores:
+    """The log-probabilities of all 5-grams of a block of texts."""
+
+    grams: HashArray
 
-    return build_model(*arrays(top), *arrays(above), [row[f"n{i}"] for i in (1, 2, 3, 4)])
+    def score(self, packed: np.ndarray) -> np.ndarray:
+        """The natural log-probability of each 5-gram's last character after its first four."""
+        return self.grams.get(packed)[0]
 
 
-def log_perplexity(model: KneserNey, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def log_perplexity(model: KneserNey | BlockScores, data: np.ndarray,
+                   offsets: np.ndarray) -> np.ndarray:
     """Mean negative log-probability of a character, by text; NaN below five characters."""
     code, bounds = characters(data, offsets)
     packed = grams(code)
@@ -233,22 +277,68 @@ def measures(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
             np.bincount(line_rows[again], minlength=len(offsets) - 1), sums(covered, found.first)]
 
 
-def measure(text: Column, model: KneserNey) -> Column:
+def measure(texts: pa.Array, model: BlockScores) -> pa.Array:
     """A struct of the measures of each text and its log-perplexity under ``model``."""
-    shared = SparkContext.getOrCreate().broadcast(model)
-
-    @F.arrow_udf(MEASURES)
-    def measured(texts: pa.Array) -> pa.Array:
-        parts = [[np.zeros(0)] * 6]
-        for _, data, offsets in chunks(texts):
-            parts.append([*measures(data, offsets), log_perplexity(shared.value, data, offsets)])
-        columns = [np.concatenate(column) for column in zip(*parts)]
-        names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-        arrays = [pa.array(column.astype(np.int64)) for column in columns[:5]]
-        return pa.StructArray.from_arrays(
-            [*arrays, pa.array(columns[5], mask=np.isnan(columns[5]))], [*names, "log_perplexity"])
-
-    return measured(text)
+    parts = [[np.zeros(0)] * 6]
+    for _, data, offsets in chunks(texts):
+        parts.append([*measures(data, offsets), log_perplexity(model, data, offsets)])
+    columns = [np.concatenate(column) for column in zip(*parts)]
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    arrays = [pa.array(column.astype(np.int64)) for column in columns[:5]]
+    return pa.StructArray.from_arrays(
+        [*arrays, pa.array(columns[5], mask=np.isnan(columns[5]))], [*names, "log_perplexity"])
+
+
+def _measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of (block, scores, text, others...), a block's scores first, to (others..., rules)."""
+    for _, runs in groupby(block_runs(batches), lambda run: run[0]):
+        keys, values, model = [np.zeros(0, np.int64)], [np.zeros(0, np.float32)], None
+        for _, part in runs:
+            scores = part.column(1)
+            if scores.null_count < len(scores):
+                found = scores.flatten()
+                keys.append(found.field("gram").to_numpy())
+                values.append(found.field("logp").to_numpy())
+            part = part.filter(scores.is_null())
+            if not part.num_rows:
+                continue
+            if model is None:
+                model = BlockScores(HashArray.of(np.concatenate(keys).astype(np.uint64),
+                                                 np.concatenate(values)))
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns[3:], measure(part.column(2), model)],
+                [*part.schema.names[3:], "rules"])
+
+
+def dealt(docs: DataFrame) -> Column:
+    """The block of each row of ``docs``, by a hash of its plain columns."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    plain = [f.name for f in docs.schema if isinstance(f.dataType, AtomicType)]
+    return F.pmod(F.xxhash64(*plain), F.lit(size // BLOCK_BYTES + 1))
+
+
+def measured_documents(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of ``docs``, ``rules_lang`` and the measures of each text as ``rules``."""
+    spark = docs.sparkSession
+    block = dealt(docs)
+    path = f"{work_dir(spark, 'block-grams')}/counts"
+    count_grams(docs.select(block.alias("block"), "text")).write.parquet(path)
+    counts = spark.read.parquet(path)
+    # Several lists for each block keep every list short.
+    scores = (counts.select("block", "gram").join(probabilities(counts), "gram")
+              .groupBy("block", F.pmod(F.xxhash64("gram"), F.lit(16)).alias("part"))
+              .agg(F.collect_list(F.struct("gram", "logp")).alias("scores")))
+    others = docs.select(*columns, F.col("lang").alias("rules_lang"))
+    # Numbered names, as ``columns`` may hold any name, ``text`` included.
+    names = [f"c{i}" for i in range(len(others.columns))]
+    texts = docs.select(block.alias("block"), F.lit(None).cast(scores.schema["scores"].dataType)
+                        .alias("scores"), F.col("text").alias("text"),
+                        *(F.col(c).alias(n) for c, n in zip([*columns, "lang"], names)))
+    schema = StructType([f for f in others.schema]).add("rules", StructType.fromDDL(
+        f"rules {MEASURES}")["rules"].dataType)
+    return (scores.select("block", "scores").unionByName(texts, allowMissingColumns=True)
+            .repartition("block").sortWithinPartitions("block", F.col("scores").isNull())
+            .mapInArrow(_measure_batches, schema).toDF(*others.columns, "rules"))
 
 
 def quality_rules(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -266,9 +356,7 @@ def quality_rules(docs: DataFrame, columns: list[str] | None = None) -> DataFram
     if not docs.schema["text"].dataType.simpleString().startswith("string"):
         docs = docs.withColumn("text", F.col("text").cast("string"))
     path = f"{work_dir(docs.sparkSession, 'quality-rules')}/measured"
-    (docs.withColumn("rules", measure(F.col("text"), fit(docs)))
-     .select(*columns, F.col("lang").alias("rules_lang"), "rules")
-     .write.option("compression", "zstd").parquet(path))
+    measured_documents(docs, columns).write.option("compression", "zstd").parquet(path)
     measured = docs.sparkSession.read.parquet(path)
     rules = F.col("rules")
     failed = (rules.n_words < MIN_WORDS) | (100 * rules.n_repeat_words > 50 * rules.n_words)

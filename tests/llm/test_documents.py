@@ -56,6 +56,26 @@ def test_kneser_ney_is_a_distribution():
         assert np.exp(model.score(context << np.uint64(12) | every)).sum() == pytest.approx(1, abs=0.03)
 
 
+def test_rare_languages_keep_all_their_grams(spark, monkeypatch):
+    # Made-up texts: one short text in letters of its own beside a much repeated one.
+    monkeypatch.setattr(perplexity, "BLOCK_BYTES", 5000)
+    texts = ["the cat sat on the mat and the cat ate the rat " * 20] * 30 + ["ψυχή και σώμα, ψυχή"]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string")
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    offsets = np.cumsum([0, *(len(t.encode()) for t in texts)])
+    keys, counts = perplexity.count_texts([pa.array(texts)])
+    above, at = np.unique(keys >> np.uint64(12), return_index=True)
+    model = perplexity.build_model(keys, counts, above, np.add.reduceat(counts, at),
+                                   [(counts == i).sum() for i in (1, 2, 3, 4)])
+    wanted = perplexity.log_perplexity(model, data, offsets)
+    found = {r.doc_id: r.rules.log_perplexity for r in perplexity.quality_rules(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == pytest.approx(wanted.tolist(), abs=1e-4)
+    table = perplexity.probabilities(spark.createDataFrame(
+        list(zip(keys.astype(int).tolist(), counts.tolist())), "gram long, n long"))
+    assert table.count() == len(keys)
+
+
 def held_out_accuracy(documents, labels, label, score):
     rows = documents.join(labels, "doc_id").where(F.col(label).isNotNull()).select(
         F.col(label).alias("truth"), score.alias("score")).collect()
