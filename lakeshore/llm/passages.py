@@ -48,8 +48,8 @@ def window_minima(values: np.ndarray, span: int) -> np.ndarray:
     return np.minimum(low[:len(low) - rest], low[rest:]) if rest else low
 
 
-def cells(hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(key, row, position) of every run of subsequences with the same two min-hashes.
+def cells(hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """(key, row, first and last position) of every run of subsequences with the same two min-hashes.
 
     A node of the Cartesian tree that spans a whole subsequence is the minimum of that
     subsequence, so the windows of the wide nodes tile the positions by their minima.
@@ -67,10 +67,11 @@ def cells(hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, n
         new = whole.copy()
         new[1:] &= (key[1:] != key[:-1]) | ~whole[:-1] | (rows[1:len(whole)] != rows[:len(whole) - 1])
         at = np.flatnonzero(new)
-        yield key[at], rows[at], at - first[rows[at]]
+        last = np.flatnonzero(whole & np.r_[new[1:] | ~whole[1:], True])
+        yield key[at], rows[at], at - first[rows[at]], last - first[rows[at]]
 
 
-LINKS = "deal long, key long, doc long, at int, to_doc long, to_at int"
+LINKS = "deal long, key long, doc long, at int, last int, to_doc long, to_at int, to_last int"
 
 
 def _first_of_key(key: np.ndarray, doc: np.ndarray,
@@ -88,17 +89,18 @@ def _cell_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         docs = batch.column(0).to_numpy()
         for start, data, offsets in chunks(batch.column(1)):
-            for key, row, at in cells(*text_shingles(data, offsets)):
-                parts.append((key.astype(np.int64), docs[start + row], at.astype(np.int32)))
+            for key, row, at, last in cells(*text_shingles(data, offsets)):
+                parts.append((key.astype(np.int64), docs[start + row], at.astype(np.int32),
+                              last.astype(np.int32)))
     if not parts:
         return
-    key, doc, at = (np.concatenate(x) for x in zip(*parts))
+    key, doc, at, last = (np.concatenate(x) for x in zip(*parts))
     order, lead = _first_of_key(key, doc, at)
-    key, doc, at = key[order], doc[order], at[order]
+    key, doc, at, last = key[order], doc[order], at[order], last[order]
     linked = lead != np.arange(len(key))
     keep = ~linked | (doc != doc[lead])
     spread = mix(doc.astype(np.uint64), 5).astype(np.int64)
-    columns = [np.where(linked, spread, key), key, doc, at, doc[lead], at[lead]]
+    columns = [np.where(linked, spread, key), key, doc, at, last, doc[lead], at[lead], last[lead]]
     for i in range(0, len(key), 200_000):
         part = slice(i, i + 200_000)
         yield pa.RecordBatch.from_arrays(
@@ -108,32 +110,32 @@ def _cell_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links of documents that share a key to the first of them; links made before pass."""
-    table = [[b.column(i).to_numpy() for i in range(1, 6)] for b in batches]
+    table = [[b.column(i).to_numpy() for i in range(1, 8)] for b in batches]
     if not table:
         return
-    key, doc, at, to_doc, to_at = (np.concatenate(x) for x in zip(*table))
-    done = (doc != to_doc)
-    links = [(doc[done], at[done], to_doc[done], to_at[done])]
-    key, doc, at = key[~done], doc[~done], at[~done]
+    key, doc, at, last, *to = (np.concatenate(x) for x in zip(*table))
+    done = (doc != to[0])
+    links = [[x[done] for x in (doc, at, last, *to)]]
+    key, doc, at, last = key[~done], doc[~done], at[~done], last[~done]
     order, lead = _first_of_key(key, doc, at)
-    doc, at = doc[order], at[order]
-    other = doc != doc[lead]
-    links.append((doc[other], at[other], doc[lead][other], at[lead][other]))
+    found = [x[order] for x in (doc, at, last)]
+    other = found[0] != found[0][lead]
+    links.append([*(x[other] for x in found), *(x[lead][other] for x in found)])
     columns = [np.concatenate(x) for x in zip(*links)]
     for i in range(0, len(columns[0]), 200_000):
         yield pa.RecordBatch.from_arrays([pa.array(c[i:i + 200_000]) for c in columns],
-                                         ["doc", "at", "to_doc", "to_at"])
+                                         ["doc", "at", "last", "to_doc", "to_at", "to_last"])
 
 
 def candidates(texts: DataFrame) -> DataFrame:
     """(doc, to_doc, low, high, to_low, to_high): pairs of documents and the shingles between
     which they may share passages. ``to_doc`` is always the smaller key."""
-    # A cell's subsequences begin up to a span after its position, and reach a span from there.
+    # A cell's last subsequence reaches a span from its position; a near copy may go on for another.
     links = (texts.mapInArrow(_cell_batches, LINKS).repartition("deal")
-             .mapInArrow(_link_batches, "doc long, at int, to_doc long, to_at int"))
+             .mapInArrow(_link_batches, LINKS.removeprefix("deal long, key long, ")))
     return links.groupBy("doc", "to_doc").agg(
-        F.min("at").alias("low"), (F.max("at") + 2 * SPAN).alias("high"),
-        F.min("to_at").alias("to_low"), (F.max("to_at") + 2 * SPAN).alias("to_high"))
+        F.min("at").alias("low"), (F.max("last") + 2 * SPAN).alias("high"),
+        F.min("to_at").alias("to_low"), (F.max("to_last") + 2 * SPAN).alias("to_high"))
 
 
 def shingle_codes(texts: pa.Array) -> pa.Array:

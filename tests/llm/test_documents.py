@@ -160,6 +160,15 @@ def test_repeated_passages_are_found_and_cut_once(spark):
     assert left[3] == " ".join(own[3]) and left[9] is None
 
 
+def test_periodic_passages_are_cut_whole(spark):
+    # Made-up texts: a line of ten words a hundred times over, in two documents.
+    line = " ".join(f"w{i}" for i in range(10))
+    docs = spark.createDataFrame([(i, " ".join([f"own{i}", *[line] * 100])) for i in range(2)],
+                                 "doc_id long, text string")
+    left = [r.text for r in passages.without_repeated_passages(docs).collect()]
+    assert sorted(t.count("w3") for t in left) == [0, 100]
+
+
 def test_packing_places_every_token_once(rows, documents, vocabularies):
     path = vocabularies("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
