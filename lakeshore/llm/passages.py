@@ -74,12 +74,18 @@ def cells(hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, .
 LINKS = "deal long, key long, doc long, at int, last int, to_doc long, to_at int, to_last int"
 
 
-def _first_of_key(key: np.ndarray, doc: np.ndarray,
-                  at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted order by key, document and position, and each item's first of the same key."""
-    order = np.lexsort((at, doc, key))
-    begin = np.flatnonzero(np.r_[True, key[order][1:] != key[order][:-1]][:len(key)])
-    return order, np.repeat(begin, np.diff(np.r_[begin, len(key)]))
+def _holders(key: np.ndarray, doc: np.ndarray, at: np.ndarray,
+             last: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """One (key, doc, at, last) for each key and document, from its first cell to its last, in
+    order; and where the first document of each one's key stands."""
+    order = np.lexsort((doc, key))
+    key, doc, at, last = key[order], doc[order], at[order], last[order]
+    begin = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])][:len(key)])
+    if len(begin):
+        at, last = np.minimum.reduceat(at, begin), np.maximum.reduceat(last, begin)
+    key, doc = key[begin], doc[begin]
+    lead = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][:len(key)])
+    return [key, doc, at, last], np.repeat(lead, np.diff(np.r_[lead, len(key)]))
 
 
 def _cell_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,17 +100,14 @@ def _cell_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                               last.astype(np.int32)))
     if not parts:
         return
-    key, doc, at, last = (np.concatenate(x) for x in zip(*parts))
-    order, lead = _first_of_key(key, doc, at)
-    key, doc, at, last = key[order], doc[order], at[order], last[order]
+    (key, doc, at, last), lead = _holders(*(np.concatenate(x) for x in zip(*parts)))
     linked = lead != np.arange(len(key))
-    keep = ~linked | (doc != doc[lead])
     spread = mix(doc.astype(np.uint64), 5).astype(np.int64)
     columns = [np.where(linked, spread, key), key, doc, at, last, doc[lead], at[lead], last[lead]]
     for i in range(0, len(key), 200_000):
         part = slice(i, i + 200_000)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c[part][keep[part]]) for c in columns], LINKS.replace(" long", "").replace(
+            [pa.array(c[part]) for c in columns], LINKS.replace(" long", "").replace(
                 " int", "").split(", "))
 
 
@@ -116,10 +119,8 @@ def _link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     key, doc, at, last, *to = (np.concatenate(x) for x in zip(*table))
     done = (doc != to[0])
     links = [[x[done] for x in (doc, at, last, *to)]]
-    key, doc, at, last = key[~done], doc[~done], at[~done], last[~done]
-    order, lead = _first_of_key(key, doc, at)
-    found = [x[order] for x in (doc, at, last)]
-    other = found[0] != found[0][lead]
+    (_, *found), lead = _holders(*(x[~done] for x in (key, doc, at, last)))
+    other = lead != np.arange(len(lead))
     links.append([*(x[other] for x in found), *(x[lead][other] for x in found)])
     columns = [np.concatenate(x) for x in zip(*links)]
     for i in range(0, len(columns[0]), 200_000):

@@ -169,6 +169,21 @@ def test_periodic_passages_are_cut_whole(spark):
     assert sorted(t.count("w3") for t in left) == [0, 100]
 
 
+def test_passages_that_stand_twice_in_a_text_are_cut_twice(spark):
+    # Made-up texts: passages of 60 words, each once in one document and twice in another.
+    texts = []
+    for i in range(8):
+        passage = [f"p{i}x{k}" for k in range(60)]
+        own = [f"own{i}x{k}" for k in range(300)]
+        texts += [passage, passage + own + passage]
+    # Each document is in a partition of its own.
+    rows = spark.sparkContext.parallelize([(i, " ".join(t)) for i, t in enumerate(texts)], len(texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {r.doc_id: r.text for r in passages.without_repeated_passages(docs).collect()}
+    found = [tuple(left[2 * i + k].count(f"p{i}x30 ") for k in (0, 1)) for i in range(8)]
+    assert set(found) == {(1, 0), (0, 2)}
+
+
 def test_packing_places_every_token_once(rows, documents, vocabularies):
     path = vocabularies("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
