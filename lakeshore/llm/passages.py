@@ -26,8 +26,9 @@ SPAN = WORDS - SHINGLE + 1
 SIMILARITY = 0.8
 # Of two passages of equal length, this share of shingles in common makes that similarity.
 SHARED = 2 * SIMILARITY / (1 + SIMILARITY)
-# Pairs of hash functions; one pair in agreement makes a candidate.
-PAIRS = 3
+# Pairs of hash functions; one pair in agreement makes a candidate. All of them miss a single
+# subsequence of just the least similarity in 3 of 10,000 cases.
+PAIRS = 8
 FILTER_SIZE = 1 << 22
 
 

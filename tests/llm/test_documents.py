@@ -184,6 +184,18 @@ def test_passages_that_stand_twice_in_a_text_are_cut_twice(spark):
     assert set(found) == {(1, 0), (0, 2)}
 
 
+def test_passages_with_a_changed_word_are_hardly_ever_missed(spark):
+    # Made-up texts: passages of 50 words in two documents, once with the middle word changed.
+    texts = []
+    for i in range(300):
+        passage = [f"p{i}x{k}" for k in range(50)]
+        texts += [passage, [*passage[:25], "changed", *passage[26:]]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string")
+    found = passages.repeated_passages(docs).where(F.size("passages") > 0).count()
+    assert 299 <= found <= 300
+
+
 def test_packing_places_every_token_once(rows, documents, vocabularies):
     path = vocabularies("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
