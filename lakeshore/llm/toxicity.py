@@ -23,6 +23,8 @@ FACTORS = 8
 MAX_TRAINING = 20_000
 # Batches of documents to learn from; small samples are gone through more often.
 STEPS, BATCH = 1200, 128
+# The value of a term in pairs, at least: neutral terms can tell much beside another one.
+LEAST_VALUE = 0.3
 # Terms in fewer of the training documents than this share tell nothing yet.
 LEAST_SHARE = 0.001
 
@@ -64,11 +66,11 @@ class FactorizationMachine:
               value: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Log-odds by row, and the sums of weights and factors behind them.
 
-        ``value`` scales each term while training; a finished table includes it.
+        ``value`` scales each term's row while training; a finished table includes it.
         """
         found = self.table[buckets]
         if value is not None:
-            found = found * value[buckets, None]
+            found = found * value[buckets]
         total = row_sums(rows, found, size)
         squares = row_sums(rows, (found[:, 1:] ** 2).sum(1, keepdims=True), size)[:, 0]
         return (self.bias + total[:, 0] + 0.5 * ((total[:, 1:] ** 2).sum(1) - squares)), total
@@ -84,7 +86,7 @@ class FactorizationMachine:
 def evidence(row: np.ndarray, bucket: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """How clearly each term's share differs between the classes; 0 where chance explains it.
 
-    The terms' values in the model: the log-ratio of the shares, less two standard errors.
+    The values of single terms in the model: the log-ratio of the shares, less two standard errors.
     """
     in_class = [np.bincount(bucket[labels[row] == k], minlength=BUCKETS) for k in (0, 1)]
     size = [max(1, int((labels == k).sum())) for k in (0, 1)]
@@ -102,9 +104,10 @@ def train(row: np.ndarray, bucket: np.ndarray, labels: np.ndarray, shift: float
     random = np.random.default_rng(seed)
     active = np.bincount(bucket, minlength=BUCKETS) >= max(3, LEAST_SHARE * len(labels))
     row, bucket = row[active[bucket]], bucket[active[bucket]]
-    value = evidence(row, bucket, labels) * active
-    active = value > 0
-    row, bucket = row[active[bucket]], bucket[active[bucket]]
+    # Single weights need evidence of their own; factors are learned for every frequent term.
+    value = np.repeat(evidence(row, bucket, labels)[:, None], 1 + FACTORS, axis=1)
+    value[:, 1:] = np.maximum(value[:, 1:], LEAST_VALUE)
+    value[~active] = 0
     table = np.zeros((BUCKETS, 1 + FACTORS), np.float32)
     table[:, 1:] = random.normal(0, 0.01, (BUCKETS, FACTORS))
     table[~active] = 0
@@ -121,10 +124,10 @@ def train(row: np.ndarray, bucket: np.ndarray, labels: np.ndarray, shift: float
                            + np.arange(size.sum())]
             odds, total = machine.parts(local, terms, len(batch), value)
             error = 1 / (1 + np.exp(-np.clip(odds, -30, 30))) - labels[batch]
-            x = value[terms, None]
+            x = value[terms]
             slope = np.empty((len(terms), 1 + FACTORS), np.float32)
-            slope[:, :1] = error[local, None] * x
-            slope[:, 1:] = slope[:, :1] * (total[local, 1:] - table[terms, 1:] * x)
+            slope[:] = error[local, None] * x
+            slope[:, 1:] *= total[local, 1:] - table[terms, 1:] * x[:, 1:]
             every, which = np.unique(terms, return_inverse=True)
             grouped = row_sums(which[np.argsort(which, kind="stable")],
                                slope[np.argsort(which, kind="stable")], len(every))
@@ -133,7 +136,7 @@ def train(row: np.ndarray, bucket: np.ndarray, labels: np.ndarray, shift: float
             table[every] -= (rate * grouped / np.sqrt(seen[every])).astype(np.float32)
             seen_bias += error.mean() ** 2
             machine.bias -= rate * error.mean() / np.sqrt(seen_bias)
-    return FactorizationMachine(machine.bias + shift, table * value[:, None], active)
+    return FactorizationMachine(machine.bias + shift, table * value, active)
 
 
 def fit(sample: DataFrame, shift: float = 0.0) -> FactorizationMachine:

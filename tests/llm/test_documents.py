@@ -96,6 +96,22 @@ def test_classifiers_on_held_out_documents(spark, data_root, labels, rows):
     assert all(0 <= r[0] <= 1 for r in rows.select(score).collect())
 
 
+def test_toxicity_learns_pairs_of_terms_that_are_neutral_alone():
+    # Made-up terms: each of 0 to 3 is as common in both classes; only which two meet tells.
+    random = np.random.default_rng(5)
+    n = 4000
+    left, right = random.integers(0, 2, (2, n))
+    other = 10 + random.integers(0, 200, (n, 30))
+    rows, buckets = toxicity.distinct(
+        np.repeat(np.arange(n), 32), np.c_[left, 2 + right, other].ravel())
+    labels = (left == right).astype(float)
+    learned = rows < n // 2
+    machine = toxicity.train(rows[learned], buckets[learned], labels[:n // 2])
+    known = ~learned & machine.active[buckets]
+    odds, _ = machine.parts(rows[known] - n // 2, buckets[known], n - n // 2)
+    assert ((odds > 0) == labels[n // 2:]).mean() > 0.9
+
+
 def test_token_counts_equal_the_library(rows, documents, vocabularies):
     path = vocabularies("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
