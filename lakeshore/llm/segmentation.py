@@ -27,8 +27,6 @@ SPACE_MARK = 0x2581
 SAMPLES, SHARPNESS = 2, 1.0
 # Longest piece followed through the lattice, in characters.
 LONGEST = 16
-# Words longer than this are followed in parts of this length.
-PART = 24
 # For each set of closed piece lengths, as bits, 1 for every length that is open.
 OPEN = (np.arange(1 << LONGEST)[:, None] >> np.arange(LONGEST) & 1 == 0).astype(np.float32)
 
@@ -73,11 +71,13 @@ class Lattice:
 
 @dataclass
 class Pieces:
-    """The vocabulary as a table of piece prefixes, with the weight of each whole piece."""
+    """The vocabulary as a table of piece prefixes, with the weight of each whole piece; and
+    whether line breaks are always pieces of their own."""
 
     prefixes: HashArray
     weight: np.ndarray
     byte_ids: np.ndarray
+    lines: bool
 
     @classmethod
     def of(cls, model: bytes, sharpness: float = SHARPNESS) -> Pieces:
@@ -88,18 +88,19 @@ class Pieces:
         rank = np.minimum(-np.array([source.get_score(i) for i in range(size)]), size)
         weight = (1 / (rank + 10)) ** sharpness
         known: dict[int, int] = {}
-        byte_ids = np.zeros(256, np.int64)
+        byte_ids, lines = np.zeros(256, np.int64), True
         for i in range(size):
             piece = source.id_to_piece(i)
             if source.is_byte(i):
                 byte_ids[int(piece[1:-1], 16)] = i
-            elif not (source.is_control(i) or source.is_unknown(i) or "\u2581" in piece[1:]):
-                key = 0
+            elif not (source.is_control(i) or source.is_unknown(i)
+                      or "\u2581" in piece.lstrip("\u2581")):
+                key, lines = 0, lines and ("\n" not in piece or len(piece) == 1)
                 for k, letter in enumerate(piece, 1):
                     key = (key * BASE + ord(letter) + 1) % (1 << 64)
                     known[key] = i if k == len(piece) else known.get(key, -1)
         return cls(HashArray.of(np.array(list(known), np.uint64), np.array(list(known.values()))),
-                   weight / weight.sum(), byte_ids)
+                   weight / weight.sum(), byte_ids, lines)
 
 
 def lattice(pieces: Pieces, code: np.ndarray, left: np.ndarray) -> Lattice:
@@ -120,9 +121,10 @@ def lattice(pieces: Pieces, code: np.ndarray, left: np.ndarray) -> Lattice:
     # From the last character of every word to the first: rows of equal distance are neighbours.
     total = np.ones(len(code) + LONGEST + 1)
     order = np.argsort(left, kind="stable")
-    ends = np.searchsorted(left[order], np.arange(1, PART + 2))
+    longest = int(left.max(initial=0))
+    ends = np.searchsorted(left[order], np.arange(1, longest + 2))
     ordered = weight[order]
-    for r in range(1, PART + 1):
+    for r in range(1, longest + 1):
         at, own = order[ends[r - 1]:ends[r]], ordered[ends[r - 1]:ends[r], :r]
         if r > 1:
             follow = total[at[:, None] + np.arange(1, own.shape[1] + 1)]
@@ -131,6 +133,10 @@ def lattice(pieces: Pieces, code: np.ndarray, left: np.ndarray) -> Lattice:
             own *= follow
         total[at] = own.sum(1)
         own /= total[at, None]
+        if r % LONGEST == 0:
+            # Only ratios of the totals that pieces can reach matter; long words would underflow.
+            near = at[:, None] + np.arange(LONGEST)
+            total[near] = total[near] / total[at, None]
     chance = np.empty((len(code), LONGEST), np.float32)
     chance[order] = ordered
     return Lattice(left, chance, piece, code)
@@ -230,7 +236,7 @@ def sample(found: Lattice, seed: np.ndarray, row: np.ndarray, start: np.ndarray,
         fresh = walk(found, seed, origin, row[new], words[new], onset[new], begin[new], closed[new],
                      turn)
         columns = [np.concatenate(x) for x in zip(fresh, *kept)]
-        order = np.argsort(columns[1] * (PART + 1) + columns[2])
+        order = np.argsort(columns[1] * (columns[2].max(initial=0) + 1) + columns[2])
         columns = [x[order] for x in columns]
         own_row, word, step, at, size = columns
         logp = np.log(np.maximum(found.chance[at, size - 1], 1e-300))
@@ -287,18 +293,22 @@ SAMPLED = ("array<struct<sample: int, ids: array<int>, log_probability: double,
            "inclusion: double>>")
 
 
-def sample_texts(pieces: Pieces, data: np.ndarray, offsets: np.ndarray, seed: np.ndarray,
-                 count: int) -> list[list[dict]]:
-    """Samples of each text, largest perturbed value first."""
+def text_lattice(pieces: Pieces, data: np.ndarray,
+                 offsets: np.ndarray) -> tuple[Lattice, np.ndarray, np.ndarray]:
+    """The lattice of the distinct words of texts; each word's text, and where it begins there."""
     code = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
     chars = np.r_[0, np.cumsum((data & 0xC0) != 0x80)][offsets]
     # The library reads every text with a space in front.
     code = np.insert(np.where(code == 0x20, SPACE_MARK, code), chars[:-1], SPACE_MARK)
     begin = chars + np.arange(len(chars))
+    # Words begin with all the spaces before them, as pieces may hold several.
     cut = code == SPACE_MARK
+    cut[1:] &= ~cut[:-1]
+    if pieces.lines:
+        cut |= code == 0x0A
+        cut[1:] |= code[:-1] == 0x0A
     cut[begin[:-1]] = True
-    since = np.arange(len(code)) - np.maximum.accumulate(np.where(cut, np.arange(len(code)), 0))
-    starts = np.flatnonzero(since % PART == 0)
+    starts = np.flatnonzero(cut)
     ends = np.append(starts[1:], len(code))
     first = np.searchsorted(starts, begin)
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
@@ -309,7 +319,14 @@ def sample_texts(pieces: Pieces, data: np.ndarray, offsets: np.ndarray, seed: np
     own = np.arange(size.sum()) - np.repeat(place, size)
     found = lattice(pieces, code[np.repeat(starts[one], size) + own].astype(np.uint64),
                     np.repeat(size, size) - own)
-    samples, values = sample(found, seed, row, place[which], count)
+    return found, row, place[which]
+
+
+def sample_texts(pieces: Pieces, data: np.ndarray, offsets: np.ndarray, seed: np.ndarray,
+                 count: int) -> list[list[dict]]:
+    """Samples of each text, largest perturbed value first."""
+    found, row, start = text_lattice(pieces, data, offsets)
+    samples, values = sample(found, seed, row, start, count)
     out: list[list[dict]] = [[] for _ in seed]
     for turn, steps in enumerate(samples):
         ids, owner = ids_of(pieces, found, steps)
@@ -330,8 +347,8 @@ def sampled_segmentations(text: Column, key: Column, model_file: str,
 
     Each has its ids, its log-probability, and the inclusion score by which to weigh it: the
     chance of being among the samples, given the value of the first one left out. Samples depend
-    on ``key`` and the text alone. Words over 24 characters are cut there. An empty or null text
-    is one space, as the library reads it, and has a single segmentation.
+    on ``key`` and the text alone. An empty or null text is one space, as the library reads it, and
+    has a single segmentation.
     """
     shared = SparkContext.getOrCreate().broadcast(Pieces.of(Path(model_file).read_bytes()))
 

@@ -311,6 +311,25 @@ def test_samples_follow_the_distribution(vocabularies):
         assert count / n == pytest.approx(chance[ids], abs=0.03)
 
 
+def test_the_own_encoding_always_has_a_chance(vocabularies):
+    with open(vocabularies("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    # Made-up text: indented code, a long address and a very long word.
+    text = ("def f():\n        return 1\n\nwrite to.some.department.of.information"
+            "@international-example-organisation.org  or" + "responsibilities" * 300)
+    pieces, data = segmentation.Pieces.of(model), np.frombuffer(text.encode(), np.uint8)
+    found, _, start = segmentation.text_lattice(pieces, data, np.array([0, len(data)]))
+    begins, at = iter(start.tolist()), None
+    library = segmentation.processor(model)
+    for i in library.encode(text):
+        at = next(begins) if at is None else at
+        size = 1 if i in pieces.byte_ids else len(library.id_to_piece(i))
+        assert found.chance[at, size - 1] > 0 and found.piece[at, size - 1] in (i, 0)
+        at = at + size if found.left[at] > size else None
+    assert at is None and next(begins, None) is None
+    assert np.allclose(found.chance.sum(1), 1, atol=1e-4)
+
+
 def test_samples_depend_on_key_and_text_alone(vocabularies):
     with open(vocabularies("piece_bpe_32k.model"), "rb") as file:
         pieces = segmentation.Pieces.of(file.read())
