@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm import (
-    imatch, packing, passages, perplexity, quality, segmentation, sharding, simhash, tokens,
-    toxicity,
+    imatch, packing, passages, perplexity, positions, quality, segmentation, sharding, simhash,
+    tokens, toxicity, whitening,
 )
 from lakeshore.llm.labelled import fold, labelled_sample
 from lakeshore.sources.files import read_table
@@ -100,3 +100,26 @@ def sampled_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
     drawn = segmentation.sampled_segmentations(
         F.col("text").cast("string"), F.col("doc_id"), vocabulary("piece_bpe_32k.model"))
     return docs.select("doc_id", F.explode(drawn).alias("s")).select("doc_id", "s.*")
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every sound embedding on the eight leading principal components, at unit variance."""
+    points = whitening.fixed_point(read_table(spark, sf_dir, "embeddings"))
+    model = whitening.fit(points, 8)
+    explained = F.array(*(F.lit(float(share)) for share in model.explained)).cast("array<double>")
+    return (whitening.whitened(points, ["vec_id"], model)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+                    "deviation", "whitened", F.get(explained, F.col("at")).alias("explained"),
+                    F.lit(model.identity_error).alias("identity_error")))
+
+
+def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What every document shares with the benchmark, found in an index of all its words."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    items = read_table(spark, sf_dir, "benchmark").select("item_id", "text")
+    found = positions.contamination(docs, items, ["doc_id"])
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"),
+                        F.size("near_items").cast("long").alias("n_near_items"))
