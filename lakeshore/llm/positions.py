@@ -22,8 +22,8 @@ SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum()
 # Words that a phrase must share with a document, in a row.
 WINDOW = 10
 # Terms of a window, and of a whole item, whose postings are intersected.
-RAREST = 3
-RAREST_NEAR = 5
+RAREST = 2
+RAREST_NEAR = 4
 DOC = ["doc_a", "doc_b"]
 
 
@@ -40,6 +40,13 @@ def document_key(text: Column, ids: Sequence[str]) -> list[Column]:
     return [F.xxhash64(*ids, text).alias(DOC[0]), F.xxhash64(text, F.lit(0), *ids).alias(DOC[1])]
 
 
+def stored(table: DataFrame, path: str) -> DataFrame:
+    """``table`` as written to ``path``. Dictionaries large enough for the terms of a whole file
+    keep postings short."""
+    table.write.option("compression", "zstd").option("parquet.dictionary.page.size", 32 << 20).parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def index_documents(docs: DataFrame, ids: Sequence[str], path: str | None = None) -> DataFrame:
     """The stored postings (document key, ``place``, ``term``) of every word of ``docs.text``.
 
@@ -49,9 +56,7 @@ def index_documents(docs: DataFrame, ids: Sequence[str], path: str | None = None
     # The hashes are taken before the words are dealt out to rows, which would carry the text.
     hashed = docs.select(*document_key(F.col("text"), ids),
                          F.transform(words(F.col("text")), lambda word: F.xxhash64(word)).alias("terms"))
-    (hashed.select(*DOC, F.posexplode("terms").alias("place", "term"))
-     .write.option("compression", "zstd").parquet(path))
-    return docs.sparkSession.read.parquet(path)
+    return stored(hashed.select(*DOC, F.posexplode("terms").alias("place", "term")), path)
 
 
 def phrases_of(items: DataFrame) -> DataFrame:
@@ -149,9 +154,10 @@ def contamination(docs: DataFrame, items: DataFrame, ids: Sequence[str], reach:
     rarest terms stand close together. Null and empty texts have no words and no hits. Repeated
     rows get the same result each. Items with a null id count for ``n_hit`` but aren't listed.
     """
-    postings = index_documents(docs, ids)
-    phrases = with_counts(phrases_of(items), postings)
-    matches = phrase_matches(docs, ids, postings, phrases)
+    root = work_dir(docs.sparkSession, "positions")
+    postings = index_documents(docs, ids, f"{root}/postings")
+    phrases = stored(with_counts(phrases_of(items), postings), f"{root}/phrases")
+    matches = stored(phrase_matches(docs, ids, postings, phrases), f"{root}/matches")
     named = items.select(F.xxhash64(words(F.col("text"))).alias("phrase"),
                          F.col("item_id").cast("string").alias("item_id"))
     hit = F.size(F.array_distinct(F.flatten(F.transform("matches", lambda m: F.sequence(
