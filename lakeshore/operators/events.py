@@ -98,12 +98,17 @@ def click_rows(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     return classify(messages, fields).where(F.col("reason").isNull()).drop("reason")
 
 
+def click_key() -> Column:
+    """What tells clicks apart: the id, or the message itself for a click without one, which
+    cannot repeat an earlier click."""
+    message = F.concat(F.lit("\u0000"), F.col("partition").cast("string"), F.lit(":"),
+                       F.col("offset").cast("string"))
+    return F.coalesce(F.col("id"), message)
+
+
 def dedupe_clicks(rows: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """One row per click id from click rows, taken from the earliest copy."""
-    # A click without an id cannot repeat an earlier one; key it by its own message.
-    rows = rows.withColumn("_key", F.coalesce(
-        F.col("id"), F.concat(F.lit("\u0000"), F.col("partition").cast("string"), F.lit(":"),
-                              F.col("offset").cast("string"))))
+    rows = rows.withColumn("_key", click_key())
     keep = ["timestamp", "id", "time_stamp"] + [f for f in fields if f not in ("id", "time_stamp")]
     first = first_per_key(rows, ["_key"], list(MESSAGE_ORDER), keep)
     return first.withColumnRenamed("timestamp", "arrived_at").drop("_key")

@@ -225,7 +225,8 @@ def click_late_events(spark: SparkSession, base: str, lateness: int = 3600) -> D
     """Per UTC event day: clicks, clicks whose first copy arrived more than ``lateness``
     seconds after the event, and the largest delay."""
     events = clicks(spark, base)
-    delay = F.floor((F.unix_micros(F.col("arrived_at")) - F.col("time_stamp") * 1000000) / 1000000)
+    # Event times are whole seconds, so no precision is lost, and odd ones can't overflow.
+    delay = F.try_subtract(F.unix_seconds("arrived_at"), F.col("time_stamp"))
     return (events.select(local_day(F.col("time_stamp")).alias("day"), delay.alias("delay"))
             .groupBy("day")
             .agg(F.count(F.lit(1)).alias("clicks"),
@@ -691,3 +692,13 @@ FROM ({PRODUCT_HOURLY_VIEWS_DUCKDB})
 UNION ALL SELECT 'browser_os_hourly_views', day, hour, browser, os, views
 FROM ({BROWSER_OS_HOURLY_VIEWS_DUCKDB})
 """
+
+CLICK_REPORT_MAINTENANCE_DUCKDB = f"""
+WITH c AS (SELECT make_date((epoch_us("timestamp") // 86400000000)::INT) AS batch_day, * FROM ({_CLICKS_DUCKDB})),
+items AS (SELECT batch_day, 'top_products' AS report, day, product_id AS item FROM c WHERE product_id <> ''
+          UNION ALL SELECT batch_day, 'top_countries', day, {_COUNTRY_DUCKDB} FROM c
+          UNION ALL SELECT batch_day, 'top_referrers', day, referrer_url FROM c WHERE referrer_url <> ''),
+n AS (SELECT batch_day, report, day, item, count(*) AS views FROM items GROUP BY ALL)
+SELECT *  EXCLUDE (views), (sum(views) OVER w - views)::BIGINT AS views_before, (sum(views) OVER w)::BIGINT AS views_after
+FROM n WINDOW w AS (PARTITION BY report, day, item ORDER BY batch_day)
+"""

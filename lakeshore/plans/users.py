@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from lakeshore.sinks.files import write_staged
 from lakeshore.sinks.tables import (
     LoadRejected, load_append, load_replace, read_report, refresh_report, store_report,
 )
+from lakeshore.sinks.versions import Part, VersionedTable
 from lakeshore.sources.files import read_staged, read_table
 from lakeshore.sources.rest import read_rest
 
@@ -85,6 +87,9 @@ USER_MAPPING = {
 }
 
 # Product columns kept from a nested product record.
+PRODUCTS = ("page_no int, id bigint, title string, description string, category string, price double, "
+            "brand string, stock int")
+PRODUCT_COLUMNS = [column.split()[0] for column in PRODUCTS.split(", ")]
 PRODUCT_MAPPING = {"id": "id", "title": "title", "brand": "brand", "category": "category",
                    "price": "price"}
 
@@ -316,6 +321,41 @@ def products_rest_load(spark: SparkSession, base: str, target: str | None = None
     return load_products(read_table(spark, base, PRODUCT_PAGES), work, target or f"{work}/products")
 
 
+def append_page(pages: DataFrame, table: VersionedTable) -> list[Part]:
+    """Store the products of some pages in ``table``, not yet visible to its readers."""
+    return table.write(flatten_records(pages, "products", dict(PRODUCT_MAPPING, description="description", stock="stock"),
+                                       ("page_no",), position=None).select(*PRODUCT_COLUMNS), "products")
+
+
+def products_parallel_load(spark: SparkSession, base: str, path: str | None = None, writers: int = 8) -> DataFrame:
+    """Append every fetched product page to one table, a load per page and ``writers`` at a time;
+    returns the table. The load of the first page is lost before it commits and is run again."""
+    work = work_dir(spark, "products_parallel")
+    path = path or f"{work}/products"
+    (read_table(spark, base, PRODUCT_PAGES).withColumn("load", F.monotonically_increasing_id())
+     .write.parquet(f"{work}/pages"))
+    pages = spark.read.parquet(f"{work}/pages")
+    loads = [row.load for row in pages.select("load").orderBy("page_no", "fetched_at", "load").collect()]
+
+    def load(number: int) -> None:
+        table = VersionedTable(spark, path)
+        table.commit(append_page(pages.where(F.col("load") == number), table))
+
+    if loads:
+        append_page(pages.where(F.col("load") == loads[0]), VersionedTable(spark, path))
+    with ThreadPoolExecutor(writers) as pool:
+        list(pool.map(load, loads))
+    table = VersionedTable(spark, path)
+    return table.read(table.parts(), PRODUCTS)
+
+
+def user_report_changes(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Refresh the stored users report, of which an earlier session has stored the first page."""
+    path = path or work_dir(spark, "user_report_changes") + "/user_reports"
+    refresh_user_report(user_pages(spark.newSession(), base).where(F.col("page_no") == 1), path)
+    return refresh_user_report(user_pages(spark, base), path)
+
+
 def products_pipeline(spark: SparkSession, url: str, root: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """Extract every page of the live products service, then :func:`load_products`."""
     pages = read_rest(spark, url, "products", PRODUCT_RECORD, page_size)
@@ -407,3 +447,18 @@ SELECT p.id AS id, p.title AS title, p.brand AS brand, p.category AS category, p
 FROM flat
 QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY fetched_at DESC, page_no DESC) = 1
 """
+
+PRODUCTS_PARALLEL_LOAD_DUCKDB = """
+SELECT page_no, p.id, p.title, p.description, p.category, p.price, p.brand, p.stock
+FROM (SELECT page_no, unnest(products) AS p FROM product_pages)
+"""
+
+USER_REPORT_CHANGES_DUCKDB = """
+WITH u AS (SELECT page_no, fetched_at, unnest(users) AS u FROM user_pages),
+a AS (SELECT u.gender AS gender FROM u WHERE page_no = 1 AND u.id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY u.id ORDER BY fetched_at DESC, page_no DESC) = 1),
+b AS (SELECT u.gender AS gender FROM u WHERE u.id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY u.id ORDER BY fetched_at DESC, page_no DESC) = 1)
+SELECT gender, sum(p)::BIGINT AS previous_users, sum(n)::BIGINT AS num_users
+FROM (SELECT gender, 1 AS p, 0 AS n FROM a UNION ALL SELECT gender, 0, 1 FROM b) GROUP BY gender
+"""

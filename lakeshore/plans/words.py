@@ -17,7 +17,8 @@ from lakeshore.sources.topics import read_table_stream
 from lakeshore.streaming.runner import finish, latest_snapshot, snapshot_writer
 from lakeshore.sinks.tables import table_exists
 from lakeshore.streaming.words import (
-    even_counts, odd_long_counts, start_batch_word_counts, start_running_word_counts,
+    even_counts, odd_long_counts, parity_changes, start_batch_word_counts, start_parity_changes,
+    start_running_word_counts,
 )
 
 LINES = "text_lines"
@@ -84,6 +85,13 @@ def running_odd_long_word_counts(spark: SparkSession, base: str) -> DataFrame:
     return _running(spark, base, odd_long_counts)
 
 
+def word_parity_changes(spark: SparkSession, base: str) -> DataFrame:
+    """What each 20-second batch changes in the running even and odd long word counts."""
+    root = work_dir(spark, "word_parity_changes")
+    finish(start_parity_changes(read_table_stream(spark, base, LINES), root, available_now=True))
+    return parity_changes(spark, root)
+
+
 # -- reference SQL (DuckDB, tables registered as views under their names) -----------------
 
 _TOKENS_DUCKDB = """
@@ -116,3 +124,13 @@ SELECT * FROM ({RUNNING_WORD_COUNTS_DUCKDB}) WHERE count % 2 = 0
 RUNNING_ODD_LONG_WORD_COUNTS_DUCKDB = f"""
 SELECT * FROM ({RUNNING_WORD_COUNTS_DUCKDB}) WHERE count % 2 = 1 AND length(word) > 1
 """
+
+WORD_PARITY_CHANGES_DUCKDB = f"""
+WITH totals AS (SELECT batch_start, word, sum(count) OVER w AS after, sum(count) OVER w - count AS before
+                FROM ({BATCH_WORD_COUNTS_DUCKDB}) WINDOW w AS (PARTITION BY word ORDER BY batch_start)),
+shown AS (SELECT batch_start, 'even' AS result, word, CASE WHEN before > 0 AND before % 2 = 0 THEN before END AS b,
+                 CASE WHEN after % 2 = 0 THEN after END AS a FROM totals
+          UNION ALL SELECT batch_start, 'odd_long', word, CASE WHEN before % 2 = 1 THEN before END,
+                 CASE WHEN after % 2 = 1 THEN after END FROM totals WHERE length(word) > 1)
+SELECT batch_start, result, word, b::BIGINT, a::BIGINT FROM shown WHERE a IS DISTINCT FROM b
+"""

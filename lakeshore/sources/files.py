@@ -7,7 +7,8 @@ keeps types stable (partition values such as ``007`` stay text, dates stay dates
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # The Avro source ships with Spark under this class name; the short name "avro" is only
 # registered when the external module is on the class path.
@@ -16,7 +17,7 @@ AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 # One CSV dialect for staging and reading back: RFC 4180 quoting (a quote inside a value is
 # doubled), the conventional \N NULL marker distinct from the empty string, multi-line
 # values, an explicit line separator (so a CR LF inside a value is kept) and no whitespace
-# trimming. A text value that is exactly \N reads back as NULL.
+# trimming. A text that reads like the marker is staged with one more backslash.
 STAGED_CSV_OPTIONS = {
     "header": "false",
     "quote": '"',
@@ -88,4 +89,7 @@ def read_staged(spark: SparkSession, path: str, schema: StructType | str,
     reader = (spark.read.options(**STAGED_CSV_OPTIONS).option("multiLine", "true")
               .option("mode", "FAILFAST" if fail_fast else "PERMISSIVE")
               .option("enforceSchema", "true"))
-    return reader.schema(schema).csv(path)
+    staged = reader.schema(schema).csv(path)
+    return staged.select(*(
+        F.when(F.col(f.name).rlike(r"^\\{2,}N$"), F.expr(f"substring(`{f.name}`, 2)")).otherwise(F.col(f.name))
+        .alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name) for f in staged.schema))

@@ -1,23 +1,28 @@
-"""Click streams: running product views, and the replay-safe click warehouse.
+"""The click warehouse: one fact per click, its dimensions, and counts kept up to date.
 
 Warehouse layout under ``root``:
 
-* ``facts/day=D/batch_id=N/`` - one row per click, enriched with event time, day, hour,
-  country, browser and operating system. A click belongs to its event day however late it
-  arrives. Each batch overwrites only its own ``batch_id`` partitions, so a replayed batch
-  replaces its earlier output instead of adding to it.
+* ``table/`` - a versioned table (:mod:`lakeshore.sinks.versions`) of five kinds of files:
+  ``facts`` by event day, one row per click with country, browser and operating system;
+  ``ids`` by hash bucket, which message each click id was taken from;
+  ``removed`` by event day, facts that an earlier copy of their click has replaced;
+  ``counts`` by event day, each change to the views of a product, country or referrer.
+  A batch adds to all of them in one commit.
 * ``quarantine/batch_id=N/`` - messages that are not clicks, with the reason and raw value.
 * ``dims/dimension=<name>/`` - browser, os, country, store, product and referrer members;
   each batch appends only members not stored yet (one EXCEPT DISTINCT against the stored
   pairs for all six).
 
-A click whose id was stored by an earlier batch is dropped (the batch's ids probe the stored
-ids of the batch's own event days only), so copies redelivered in later batches count once.
+Of the copies of a click, the first by (append time, partition, offset) counts, in whatever
+batches they come: a batch looks its ids up in their buckets, drops copies of stored clicks, and
+replaces a stored fact when it brings an earlier copy. A replayed batch therefore changes nothing.
 Bound the batch size on a live topic with ``max_offsets_per_trigger``.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,10 +30,12 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeshore.functions.eventtime import event_instant, local_day, local_hour
 from lakeshore.functions.urls import country_from_url
 from lakeshore.functions.useragent import browser_family, os_family
-from lakeshore.operators.events import classify, click_rows, dedupe_clicks, rejects
+from lakeshore.operators.dedupe import first_per_key
+from lakeshore.operators.events import MESSAGE_ORDER, classify, click_key, rejects
 from lakeshore.operators.joins import new_members
-from lakeshore.sinks.tables import remove_own, table_exists
-from lakeshore.streaming.runner import snapshot_writer, with_trigger
+from lakeshore.sinks.tables import table_exists
+from lakeshore.sinks.versions import Conflict, Part, VersionedTable
+from lakeshore.streaming.runner import with_trigger
 
 FACT_FIELDS = ("collection", "product_id", "store_id", "referrer_url", "current_url", "user_agent")
 FACT_COLUMNS = ("event_id", "event_time", "day", "hour", "collection", "product_id", "store_id",
@@ -37,32 +44,20 @@ DIMENSIONS = {"browser": "browser", "os": "os", "country": "country", "store": "
               "product": "product_id", "referrer": "referrer_url"}
 
 
-# -- running product views -----------------------------------------------------------------
-
-def product_view_counts(messages: DataFrame) -> DataFrame:
-    """Streaming views per product: each click id once (state keeps every id seen, so a
-    copy arriving in a later batch or after a restart is not counted again)."""
-    rows = click_rows(messages, ["product_id"])
-    key = F.coalesce(F.col("id"), F.concat(F.lit("\u0000"), F.col("partition").cast("string"),
-                                           F.lit(":"), F.col("offset").cast("string")))
-    unique = rows.withColumn("_key", key).dropDuplicates(["_key"])
-    present = unique.where(F.col("product_id").isNotNull() & (F.col("product_id") != ""))
-    return present.groupBy("product_id").agg(F.count(F.lit(1)).alias("views"))
-
-
-def start_product_views(messages: DataFrame, checkpoint: str, snapshots: str,
-                        every: str | None = None, available_now: bool = False) -> StreamingQuery:
-    """Emit the full product view table each trigger as a committed snapshot."""
-    writer = (product_view_counts(messages).writeStream.outputMode("complete")
-              .foreachBatch(snapshot_writer(snapshots))
-              .option("checkpointLocation", checkpoint))
-    return with_trigger(writer, every, available_now).start()
+# Ids are looked up in the buckets that a batch touches.
+BUCKETS = 16
+FACTS = ("event_id string, event_time timestamp, day date, hour int, collection string, "
+         "product_id string, store_id string, country string, referrer_url string, browser string, "
+         "os string, click string, timestamp timestamp, partition int, offset bigint, "
+         "stale struct<timestamp: timestamp, partition: int, offset: bigint, day: date>")
+IDS = "click string, timestamp timestamp, partition int, offset bigint, day date"
+COUNTS = ("arrival_day date, change bigint, report string, day date, item string, "
+          "views_before bigint, views_after bigint")
+MESSAGE = ["click", *MESSAGE_ORDER]
 
 
-# -- warehouse -----------------------------------------------------------------------------
-
-def enrich(events: DataFrame) -> DataFrame:
-    """Fact columns of deduplicated click events (UTC day and hour)."""
+def enrich(events: DataFrame, *keep) -> DataFrame:
+    """Fact columns of deduplicated click events (UTC day and hour), and the columns ``keep``."""
     ts = F.col("time_stamp")
     return events.select(
         F.col("id").alias("event_id"), event_instant(ts).alias("event_time"),
@@ -70,38 +65,122 @@ def enrich(events: DataFrame) -> DataFrame:
         "collection", "product_id", "store_id",
         country_from_url(F.col("current_url")).alias("country"), "referrer_url",
         browser_family(F.col("user_agent")).alias("browser"),
-        os_family(F.col("user_agent")).alias("os"))
-
-
-def load_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Apply one micro-batch of click messages to the warehouse under ``root``."""
+        os_family(F.col("user_agent")).alias("os"), *keep)
+
+
+def warehouse(spark: SparkSession, root: str) -> VersionedTable:
+    """The facts, ids and counts under ``root``."""
+    return VersionedTable(spark, f"{root}/table")
+
+
+def bucket(click: str = "click"):
+    """The bucket of a click id."""
+    return F.pmod(F.xxhash64(click), F.lit(BUCKETS)).cast("int")
+
+
+def new_facts(clicks: DataFrame, table: VersionedTable, version: int) -> DataFrame:
+    """The facts that ``clicks`` add to the table: clicks not stored yet, and stored ones of
+    which they bring an earlier copy. Those tell in ``stale`` which message they replace."""
+    incoming = first_per_key(clicks.withColumn("click", click_key()), ["click"], MESSAGE_ORDER,
+                             [*MESSAGE_ORDER, "id", "time_stamp", *FACT_FIELDS])
+    stored = table.parts("ids", version=version)
+    if stored:
+        touched = {str(row[0]) for row in incoming.select(bucket()).distinct().collect()}
+        stored = [part for part in stored if part.key in touched]
+    # Only ids of the batch are grouped, so the stored ones aren't shuffled for that.
+    known = table.read(stored, IDS).join(incoming.select("click"), "click", "left_semi")
+    known = (first_per_key(known, ["click"], MESSAGE_ORDER)
+             .select("click", F.struct(*MESSAGE_ORDER, "day").alias("stale")))
+    order = F.struct(*MESSAGE_ORDER)
+    earlier = order < F.struct(*(F.col(f"stale.{name}").alias(name) for name in MESSAGE_ORDER))
+    found = incoming.join(known, "click", "left").where(F.col("stale").isNull() | earlier)
+    return enrich(found, *MESSAGE, "stale")
+
+
+def live(table: VersionedTable, facts: list[Part], removed: list[Part]) -> DataFrame:
+    """The rows of ``facts`` less those that ``removed`` names."""
+    rows = table.read(facts, FACTS)
+    return rows.join(table.read(removed, IDS), MESSAGE, "left_anti") if removed else rows
+
+
+def item_views(facts: DataFrame, sign: int) -> DataFrame:
+    """(report, day, item, views) that ``facts`` stand for, counted with ``sign``."""
+    items = F.array(*(F.struct(F.lit(report).alias("report"), F.when(shown, F.col(item)).alias("item"))
+                      for report, item, shown in (
+                          ("top_products", "product_id", F.col("product_id") != ""),
+                          ("top_countries", "country", F.lit(True)),
+                          ("top_referrers", "referrer_url", F.col("referrer_url") != ""))))
+    return (facts.select("day", F.inline(items)).where(F.col("item").isNotNull())
+            .groupBy("report", "day", "item").agg((F.lit(sign) * F.count("*")).alias("views")))
+
+
+def count_changes(added: DataFrame, gone: DataFrame | None, counts: DataFrame, arrival_day,
+                  change: int) -> DataFrame:
+    """What the facts ``added`` and ``gone`` change in the stored ``counts``."""
+    delta = item_views(added, 1)
+    if gone is not None:
+        delta = (delta.unionByName(item_views(gone, -1)).groupBy("report", "day", "item")
+                 .agg(F.sum("views").alias("views")).where(F.col("views") != 0))
+    # Counts of no day meet under a day of their own.
+    day = F.coalesce("day", F.lit("0001-01-01").cast("date")).alias("on")
+    now = current_counts(counts).select("report", day, "item", F.col("views").alias("views_before"))
+    before = F.coalesce("views_before", F.lit(0))
+    return (delta.withColumn("on", day).join(now, ["report", "on", "item"], "left")
+            .select(F.lit(arrival_day).cast("date").alias("arrival_day"),
+                    F.lit(change).cast("bigint").alias("change"), "report", "day", "item",
+                    before.alias("views_before"), (before + F.col("views")).alias("views_after")))
+
+
+def add_clicks(clicks: DataFrame, table: VersionedTable, arrival_day, dims: str) -> None:
+    """Bring facts, ids, counts and dimensions up to date with ``clicks``, in one commit. If
+    another loader was faster, what it stored is looked up and the work done again."""
+    while True:
+        version = table.version()
+        facts = table.write(new_facts(clicks, table, version), "facts", F.col("day"))
+        added = table.read(facts, FACTS)
+        # Members before the commit: they may wait for their facts, but no fact is without them.
+        with ThreadPoolExecutor(2) as pool:
+            ids = pool.submit(table.write, added.select(*MESSAGE, "day"), "ids", bucket())
+            members = pool.submit(append_members, added, dims)
+            removed = table.write(added.where(F.col("stale").isNotNull()).select("click", "stale.*"),
+                                  "removed", F.col("day")) if version else []
+            gone = None
+            if removed:
+                days = {part.key for part in removed}
+                gone = table.read(table.parts("facts", days, version), FACTS).join(
+                    table.read(removed, IDS), MESSAGE, "left_semi")
+            touched = {part.key for part in (*facts, *removed)}
+            counts = table.read(table.parts("counts", touched, version), COUNTS)
+            changes = table.write(count_changes(added, gone, counts, arrival_day, version + 1), "counts",
+                                  F.col("day"))
+            members.result()
+        try:
+            if facts:
+                table.commit([*facts, *ids.result(), *removed, *changes], read=("ids", version))
+            return
+        except Conflict:
+            continue
+
+
+def load_batch(batch: DataFrame, batch_id: int, root: str, daily: bool = False) -> None:
+    """Apply one micro-batch of click messages to the warehouse under ``root``.
+
+    ``daily`` applies it in one step for each UTC day on which its messages were appended, in
+    order, so that the log of counts shows each day's changes even when a stream catches up.
+    """
     spark = batch.sparkSession
     classified = classify(batch, FACT_FIELDS, with_value=True).persist()
     try:
         (rejects(classified).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(f"{root}/quarantine"))
-        staging = f"{root}/staging/batch_id={batch_id}"
-        clicks = classified.where(F.col("reason").isNull()).drop("reason", "value")
-        enrich(dedupe_clicks(clicks, FACT_FIELDS)).write.mode("overwrite").parquet(f"{staging}/events")
-        facts = spark.read.parquet(f"{staging}/events")
-        days = [r[0] for r in facts.select("day").distinct().collect()]
-        if days and table_exists(spark, f"{root}/facts"):
-            stored = (spark.read.parquet(f"{root}/facts")
-                      .where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
-                      .select("event_id"))
-            # Probe the stored ids with the batch's ids (the small side, bounded by the
-            # trigger's offset limit) so stored ids are scanned but never shuffled; only the
-            # few ids already stored travel back for the anti-join.
-            seen = stored.join(facts.select("event_id"), "event_id", "left_semi")
-            facts = facts.join(seen, "event_id", "left_anti")
-        facts.write.mode("overwrite").parquet(f"{staging}/new")
-        facts = spark.read.parquet(f"{staging}/new")
-        (facts.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id")
-         .parquet(f"{root}/facts"))
-        append_members(facts, f"{root}/dims")
-        remove_own(spark, staging)
+        arrived = local_day(F.unix_seconds("timestamp"))
+        clicks = classified.where(F.col("reason").isNull()).drop("reason", "value").withColumn("arrived", arrived)
+        days = sorted(row[0] for row in clicks.select("arrived").distinct().collect())
+        table = warehouse(spark, root)
+        for day in days if daily else days[-1:]:
+            add_clicks(clicks.where(F.col("arrived") == F.lit(day)) if daily else clicks, table, day,
+                       f"{root}/dims")
     finally:
         classified.unpersist()
 
@@ -137,17 +216,79 @@ def seed_dimension(df: DataFrame, root: str, name: str) -> None:
 
 
 def start_warehouse_load(messages: DataFrame, root: str, every: str | None = None,
-                         available_now: bool = False) -> StreamingQuery:
+                         available_now: bool = False, daily: bool = False) -> StreamingQuery:
     """Run :func:`load_batch` on every micro-batch, checkpointed under ``root``."""
     writer = (messages.writeStream
-              .foreachBatch(lambda df, batch_id: load_batch(df, batch_id, root))
+              .foreachBatch(lambda df, batch_id: load_batch(df, batch_id, root, daily))
               .option("checkpointLocation", f"{root}/checkpoint"))
     return with_trigger(writer, every, available_now).start()
 
 
-def read_facts(spark: SparkSession, root: str) -> DataFrame:
-    """The stored click facts."""
-    return spark.read.parquet(f"{root}/facts").select(*FACT_COLUMNS)
+def read_facts(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """The stored click facts, of one event day or all."""
+    table = warehouse(spark, root)
+    version, keys = table.version(), None if day is None else [str(day)]
+    return live(table, table.parts("facts", keys, version),
+                table.parts("removed", keys, version)).select(*FACT_COLUMNS)
+
+
+def pack_facts(table: VersionedTable, target_size: int = 128 << 20) -> int:
+    """Rewrite event days and id buckets of many small files into files of about ``target_size``
+    bytes; how many were rewritten. Readers go on with the files they began with, and clicks
+    loaded meanwhile stay."""
+    packed = 0
+    while True:
+        version = table.version()
+        days, buckets = table.crowded("facts", target_size), table.crowded("ids", target_size)
+        if not days and not buckets:
+            return packed
+        old, removed = table.parts("facts", days, version), table.parts("removed", days, version)
+        added = table.write(live(table, old, removed), "facts", F.col("day"), days, "click") if days else []
+        ids = table.parts("ids", buckets, version)
+        if buckets:
+            first = first_per_key(table.read(ids, IDS), ["click"], MESSAGE_ORDER)
+            added += table.write(first, "ids", bucket(), buckets, "offset")
+        try:
+            table.commit(added, [*old, *removed, *ids])
+        except Conflict:
+            continue
+        packed += len(days) + len(buckets)
+
+
+# -- counts kept with the facts ------------------------------------------------------------
+
+def current_counts(counts: DataFrame) -> DataFrame:
+    """(report, day, item, views): every count after its last change."""
+    return (counts.groupBy("report", "day", "item")
+            .agg(F.max_by("views_after", "change").alias("views")).where(F.col("views") > 0))
+
+
+def read_counts(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """The stored views per report, day and item, of one event day or all; reads no clicks."""
+    table = warehouse(spark, root)
+    return current_counts(table.read(table.parts("counts", None if day is None else [str(day)]), COUNTS))
+
+
+def count_log(spark: SparkSession, root: str) -> DataFrame:
+    """What the messages appended on each day changed in the stored counts."""
+    table = warehouse(spark, root)
+    return (table.read(table.parts("counts"), COUNTS)
+            .groupBy(F.col("arrival_day").alias("batch_day"), "report", "day", "item")
+            .agg(F.min_by("views_before", "change").alias("views_before"),
+                 F.max_by("views_after", "change").alias("views_after"))
+            .where(F.col("views_before") != F.col("views_after")))
+
+
+def stored_ranking(spark: SparkSession, root: str, report: str, day, k: int) -> DataFrame:
+    """The ``k`` items with most views on ``day``, from the day's stored counts."""
+    counts = read_counts(spark, root, day).where(F.col("report") == report)
+    return counts.select("item", "views").orderBy(F.col("views").desc(), "item").limit(k)
+
+
+def product_views(spark: SparkSession, root: str) -> DataFrame:
+    """Views of every product over all days, from the stored counts."""
+    counts = read_counts(spark, root).where(F.col("report") == "top_products")
+    return counts.groupBy(F.col("item").alias("product_id")).agg(F.sum("views").alias("views"))
 
 
 # -- the six click reports over stored facts -----------------------------------------------

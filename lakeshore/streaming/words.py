@@ -5,20 +5,25 @@
 * :func:`start_running_word_counts` keeps cumulative counts in the state store and
   re-emits the whole table each trigger (complete mode), so a word whose count changes
   parity leaves or re-enters a parity-filtered result.
+* :func:`start_parity_changes` sends on only what changes in the parity-filtered results,
+  removals included.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeshore.functions.text import tokenize
+from lakeshore.sinks.versions import VersionedTable
 from lakeshore.streaming.runner import with_trigger
 
 INTERVAL = "20 seconds"
+TOTALS = "word string, total bigint, batch_id bigint"
+CHANGES = "batch_start timestamp, result string, word string, count_before bigint, count_after bigint"
 
 
 def word_counts(lines: DataFrame, col: str = "value") -> DataFrame:
@@ -74,3 +79,49 @@ def start_running_word_counts(lines: DataFrame, checkpoint: str, sink_format: st
     else:
         writer = writer.format(sink_format).options(**sink_options)
     return with_trigger(writer, every, available_now).start()
+
+
+def apply_parity_changes(lines: DataFrame, batch_id: int, root: str, time_col: str = "arrived_at") -> None:
+    """Add one trigger's lines to the word totals under ``root``, and log what each interval
+    changes in the even and the odd long counts. A replayed trigger changes nothing."""
+    table = VersionedTable(lines.sparkSession, root)
+    if table.parts("changes", [str(batch_id)]):
+        return
+    stored = (table.read(table.parts("totals"), TOTALS).groupBy("word")
+              .agg(F.max("total").alias("stored")))
+    counts = interval_word_counts(lines, time_col)
+    so_far = Window.partitionBy("word").orderBy("batch_start")
+    after = F.coalesce("stored", F.lit(0)) + F.sum("count").over(so_far)
+    totals = (counts.join(stored, "word", "left")
+              .select("batch_start", "word", (after - F.col("count")).alias("before"), after.alias("after")))
+
+    def shown(count: str, even: bool):
+        number = F.col(count)
+        rule = (number > 0) & (number % 2 == 0) if even else (number % 2 == 1) & (F.char_length("word") > 1)
+        return F.when(rule, number)
+
+    # A word's count always changes, so it differs in a result unless it is in neither.
+    results = F.inline(F.array(*(
+        F.struct(F.lit(name).alias("result"), shown("before", even).alias("count_before"),
+                 shown("after", even).alias("count_after")) for name, even in (("even", True), ("odd_long", False)))))
+    changes = (totals.select("batch_start", "word", results)
+               .where(~F.col("count_before").eqNullSafe(F.col("count_after")))
+               .select("batch_start", "result", "word", "count_before", "count_after"))
+    new = totals.groupBy("word").agg(F.max("after").alias("total"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+    table.commit([*table.write(changes, "changes", F.lit(batch_id)), *table.write(new, "totals")])
+
+
+def start_parity_changes(lines: DataFrame, root: str, time_col: str = "arrived_at",
+                         every: str | None = INTERVAL, available_now: bool = False) -> StreamingQuery:
+    """Run :func:`apply_parity_changes` on every trigger, checkpointed under ``root``."""
+    writer = (lines.writeStream
+              .foreachBatch(lambda batch, batch_id: apply_parity_changes(batch, batch_id, root, time_col))
+              .option("checkpointLocation", f"{root}/checkpoint"))
+    return with_trigger(writer, every, available_now).start()
+
+
+def parity_changes(spark: SparkSession, root: str) -> DataFrame:
+    """All changes logged so far: per interval, result and word, its count before and after; NULL
+    where the word isn't in the result."""
+    table = VersionedTable(spark, root)
+    return table.read(table.parts("changes"), CHANGES)

@@ -73,6 +73,10 @@ CASES = [
     (clicks.click_sessions, clicks.CLICK_SESSIONS_DUCKDB),
     (clicks.product_catalog_coverage, clicks.PRODUCT_CATALOG_COVERAGE_DUCKDB),
     (clicks.click_report_refresh, clicks.CLICK_REPORT_REFRESH_DUCKDB),
+    (streams.click_report_maintenance, clicks.CLICK_REPORT_MAINTENANCE_DUCKDB),
+    (users.products_parallel_load, users.PRODUCTS_PARALLEL_LOAD_DUCKDB),
+    (users.user_report_changes, users.USER_REPORT_CHANGES_DUCKDB),
+    (words.word_parity_changes, words.WORD_PARITY_CHANGES_DUCKDB),
     (streams.topic_mirror, clicks.TOPIC_MIRROR_DUCKDB),
     (documents.document_change_counts, documents.DOCUMENT_CHANGE_COUNTS_DUCKDB),
     (clicks.click_option_maps, clicks.CLICK_OPTION_MAPS_DUCKDB),

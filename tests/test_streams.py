@@ -11,11 +11,12 @@ from lakeshore.operators.events import click_events
 from lakeshore.plans.documents import ARRIVAL_ORDER, latest_documents, validate_documents
 from lakeshore.sources.topics import read_lines, read_topic_files
 from lakeshore.streaming import clicks as W
-from lakeshore.streaming.documents import read_documents, start_document_sync, upsert_batch
+from lakeshore.streaming.documents import collection, read_documents, start_document_sync, upsert_batch
 from lakeshore.streaming.runner import finish, latest_snapshot, snapshot_writer
 from lakeshore.streaming.topics import start_mirror
+from lakeshore.plans.words import running_even_word_counts, running_odd_long_word_counts, word_parity_changes
 from lakeshore.streaming.words import (
-    even_counts, start_batch_word_counts, start_running_word_counts,
+    apply_parity_changes, even_counts, parity_changes, start_batch_word_counts, start_running_word_counts,
 )
 
 
@@ -83,7 +84,7 @@ def test_document_sync_matches_batch_and_replays(spark, odd, work):
     table = write_chunks(f"{odd}/doc_messages.parquet", f"{work}/topic", sort_by="timestamp")
     root = f"{work}/docs"
     finish(start_document_sync(read_topic_files(spark, f"{work}/topic", max_files_per_trigger=1),
-                               root, buckets=8, available_now=True))
+                               root, bucket_size=20_000, available_now=True))
     expected = latest_documents(validate_documents(
         spark.read.parquet(f"{odd}/doc_messages.parquet"), keep=ARRIVAL_ORDER))
     got = read_documents(spark, root)
@@ -94,7 +95,7 @@ def test_document_sync_matches_batch_and_replays(spark, odd, work):
     assert inserted == expected.count()
     # replaying the first batch leaves the collection unchanged
     first = spark.read.parquet(f"{work}/topic/chunk-0.parquet")
-    upsert_batch(first, 0, root, buckets=8)
+    upsert_batch(first, 0, root, bucket_size=20_000)
     assert sorted(read_documents(spark, root).collect()) == sorted(expected.collect())
     assert table.num_rows == spark.read.parquet(f"{work}/topic").count()
 
@@ -127,17 +128,6 @@ def test_warehouse_batches_restart_and_replay(spark, odd, work):
     assert quarantined.select("batch_id").distinct().count() > 1
 
 
-def test_product_views_count_each_click_once(spark, odd, work):
-    write_chunks(f"{odd}/view_messages.parquet", f"{work}/topic")
-    W_stream = W.start_product_views(read_topic_files(spark, f"{work}/topic", max_files_per_trigger=1),
-                                     f"{work}/cp", f"{work}/snap", available_now=True)
-    finish(W_stream)
-    got = {r.product_id: r.views for r in latest_snapshot(spark, f"{work}/snap").collect()}
-    events = click_events(spark.read.parquet(f"{odd}/view_messages.parquet"), ["product_id"])
-    exp = {r.product_id: r["count"] for r in events.where("product_id <> ''").groupBy("product_id").count().collect()}
-    assert got == exp
-
-
 def test_mirror_copies_every_value(spark, odd, work):
     write_chunks(f"{odd}/view_messages.parquet", f"{work}/topic")
     query = finish(start_mirror(read_topic_files(spark, f"{work}/topic", max_files_per_trigger=1),
@@ -239,16 +229,51 @@ def test_interval_split_over_two_triggers_is_one_count(spark, work):
     assert [(r.word, r["count"]) for r in stored_interval_counts(spark, f"{work}/counts").collect()] == [("a", 2)]
 
 
-def test_replay_keeps_change_counts_and_buckets(spark, odd, work):
-    import pytest
-
-    from lakeshore.sinks.tables import LoadRejected
-
+def test_replay_keeps_change_counts(spark, odd, work):
     batch = spark.read.parquet(f"{odd}/doc_messages.parquet")
-    upsert_batch(batch, 0, work, buckets=4)
+    upsert_batch(batch, 0, work)
     first = spark.read.parquet(f"{work}/changes").collect()
-    upsert_batch(batch, 0, work, buckets=4)
+    upsert_batch(batch, 0, work)
     assert spark.read.parquet(f"{work}/changes").collect() == first and first[0].inserted > 0
-    assert not os.path.exists(f"{work}/staging/batch_id=0")
-    with pytest.raises(LoadRejected):
-        upsert_batch(batch, 1, work, buckets=8)
+
+
+def test_buckets_split_as_the_collection_grows(spark, work):
+    def batch(first, last, text):
+        # made-up documents
+        value = F.concat(F.lit('{"_id": '), F.col("id").cast("string"), F.lit(', "t": "'),
+                         F.sha2(F.concat(F.col("id").cast("string"), F.lit(text)), 512), F.lit('"}'))
+        return spark.range(first, last).select(
+            value.cast("binary").alias("value"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+            F.timestamp_seconds(F.lit(len(text))).alias("timestamp"))
+
+    size = 20_000
+    upsert_batch(batch(0, 300, ""), 0, work, size)
+    few = {part.key for part in collection(spark, work).parts()}
+    upsert_batch(batch(300, 3000, ""), 1, work, size)
+    upsert_batch(batch(0, 3000, "x"), 2, work, size)
+    before = collection(spark, work).parts()
+    assert len({part.key for part in before}) >= 5 * len(few)
+    upsert_batch(batch(7, 8, "xx"), 3, work, size)
+    after = collection(spark, work).parts()
+    rewritten = set(before) - set(after)
+    assert len({part.key for part in rewritten}) == 1 and sum(part.size for part in rewritten) < 2 * size
+    documents = {r.doc_key: r.document for r in read_documents(spark, work).collect()}
+    assert documents == {str(i): bytes(r.value).decode() for i, r in enumerate(
+        batch(0, 7, "x").union(batch(7, 8, "xx")).union(batch(8, 3000, "x")).collect())}
+
+
+def test_parity_changes_in_one_trigger_or_several(spark, odd, work):
+    lines = spark.read.parquet(f"{odd}/text_lines.parquet")
+    whole = sorted(map(repr, word_parity_changes(spark, odd).collect()))
+    ends = sorted(r.s for r in lines.select(F.window("arrived_at", "20 seconds").end.alias("s")).distinct().collect())
+    cut = F.col("arrived_at") < F.lit(ends[len(ends) // 2])
+    for batch_id, part in enumerate((lines.where(cut), lines.where(~cut), lines.where(~cut))):
+        apply_parity_changes(part, min(batch_id, 1), work)  # the last batch is replayed
+    assert sorted(map(repr, parity_changes(spark, work).collect())) == whole
+    last = {}
+    for row in parity_changes(spark, work).orderBy("batch_start").collect():
+        assert last.get((row.result, row.word)) == row.count_before != row.count_after
+        last[row.result, row.word] = row.count_after
+    for name, job in (("even", running_even_word_counts), ("odd_long", running_odd_long_word_counts)):
+        assert {word: n for (result, word), n in last.items() if result == name and n is not None} == {
+            r.word: r["count"] for r in job(spark, odd).collect()}
