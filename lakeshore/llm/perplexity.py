@@ -1,9 +1,11 @@
 """Quality rules for documents: fixed text rules, then a perplexity band per language.
 
 Perplexity comes from an interpolated modified Kneser-Ney model over character 5-grams.
-The model is a Spark table of every 5-gram that occurs, however rare. Texts are dealt to blocks
-of bounded size, and each block gets the probabilities of its own 5-grams as a sorted array of
-hashes, looked up for whole batches at once. A document is rejected
+The model is a Spark table of every 5-gram that occurs, however rare. Texts stay where they are:
+each task counts the 5-grams of its own, and later scores its own texts with the whole model, a
+sorted array of hashes that is looked up for whole batches at once. Distinct character 5-grams
+grow far more slowly than the corpus. Should there be too many for one array, texts are dealt to
+blocks of bounded size instead, and each block gets its own 5-grams' part. A document is rejected
 when its perplexity lies outside the band of its language: text that the corpus makes
 unusually hard to predict (mark-up debris, random symbols, shouting) or unusually easy
 (boilerplate, one phrase over and over).
@@ -28,7 +30,11 @@ from lakeshore.session import work_dir
 
 ORDER = 5
 BITS = 12
-# Bytes of text, about, that share one array of probabilities.
+# Characters from this code point on are written as two codes.
+WIDE = 0x780
+# The most 5-grams that all tasks hold at once, at 12 bytes each.
+MAX_SHARED = 12_000_000
+# Beyond that: bytes of text, about, that share one array of probabilities.
 BLOCK_BYTES = 8_000_000
 MIN_WORDS = 50
 # A band reaches this many interquartile ranges of log-perplexity below the lower and above the
@@ -46,15 +52,23 @@ CHARS = (~SPACE & ((np.arange(256) & 0xC0) != 0x80)).astype(np.int64)
 
 
 def characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """12-bit character codes of UTF-8 text and the offsets of its rows in characters.
+    """12-bit codes of the characters of UTF-8 text and the offsets of its rows in codes.
 
-    Code points below 2048 stand for themselves; the rest share the upper half by hash.
+    Characters up to those of Arabic and Hebrew stand for themselves; each of the others has a pair
+    of codes of its own.
     """
-    code = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
-    code = np.where(code < 2048, code, 2048 + ((code * np.uint32(2654435761)) >> np.uint32(21)))
+    point = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
     begins = np.zeros(len(data) + 1, np.int64)
     np.cumsum((data & 0xC0) != 0x80, out=begins[1:])
-    return code.astype(np.uint64), begins[offsets]
+    wide = point >= WIDE
+    if wide.any():
+        at = np.zeros(len(point) + 1, np.int64)
+        np.cumsum(1 + wide, out=at[1:])
+        code = np.repeat(point, 1 + wide)
+        code[at[:-1][wide]] = WIDE + (point[wide] >> 10)
+        code[at[1:][wide] - 1] = WIDE + 0x440 + (point[wide] & 1023)
+        return code.astype(np.uint64), at[begins[offsets]]
+    return point.astype(np.uint64), begins[offsets]
 
 
 def grams(code: np.ndarray) -> np.ndarray:
@@ -118,6 +132,13 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                  pa.array(counts[i:i + 100_000])], ["block", "gram", "n"])
 
 
+def _count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    keys, counts = count_texts(batch.column(0) for batch in batches)
+    for i in range(0, len(keys), 100_000):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys[i:i + 100_000].astype(np.int64)), pa.array(counts[i:i + 100_000])], ["gram", "n"])
+
+
 def count_grams(texts: DataFrame) -> DataFrame:
     """(block, gram, n): how often each character 5-gram occurs in the ``text`` of each block."""
     return (texts.select("block", "text").repartition("block").sortWithinPartitions("block")
@@ -289,7 +310,13 @@ def measure(texts: pa.Array, model: BlockScores) -> pa.Array:
         [*arrays, pa.array(columns[5], mask=np.isnan(columns[5]))], [*names, "log_perplexity"])
 
 
-def _measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def measured_batch(part: pa.RecordBatch, model: BlockScores) -> pa.RecordBatch:
+    """(text, others...) as (others..., rules)."""
+    return pa.RecordBatch.from_arrays([*part.columns[1:], measure(part.column(0), model)],
+                                      [*part.schema.names[1:], "rules"])
+
+
+def _measure_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of (block, scores, text, others...), a block's scores first, to (others..., rules)."""
     for _, runs in groupby(block_runs(batches), lambda run: run[0]):
         keys, values, model = [np.zeros(0, np.int64)], [np.zeros(0, np.float32)], None
@@ -305,40 +332,72 @@ def _measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             if model is None:
                 model = BlockScores(HashArray.of(np.concatenate(keys).astype(np.uint64),
                                                  np.concatenate(values)))
-            yield pa.RecordBatch.from_arrays(
-                [*part.columns[3:], measure(part.column(2), model)],
-                [*part.schema.names[3:], "rules"])
+            yield measured_batch(part.select(part.schema.names[2:]), model)
 
 
-def dealt(docs: DataFrame) -> Column:
-    """The block of each row of ``docs``, by a hash of its plain columns."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    plain = [f.name for f in docs.schema if isinstance(f.dataType, AtomicType)]
-    return F.pmod(F.xxhash64(*plain), F.lit(size // BLOCK_BYTES + 1))
+def dealt(texts: DataFrame) -> Column:
+    """The block of each row, by a hash of its text and plain columns, so that copies part."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    plain = [F.col("own")[f.name] for f in texts.schema["own"].dataType if isinstance(f.dataType, AtomicType)]
+    return F.pmod(F.xxhash64("text", *plain), F.lit(size // BLOCK_BYTES + 1))
 
 
-def measured_documents(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """``columns`` of ``docs``, ``rules_lang`` and the measures of each text as ``rules``."""
-    spark = docs.sparkSession
-    block = dealt(docs)
-    path = f"{work_dir(spark, 'block-grams')}/counts"
-    count_grams(docs.select(block.alias("block"), "text")).write.parquet(path)
-    counts = spark.read.parquet(path)
+def measured_in_blocks(texts: DataFrame, model: DataFrame, schema: StructType) -> DataFrame:
+    """What :func:`measured` returns, for a ``model`` too large to share."""
+    texts = texts.withColumn("block", dealt(texts))
     # Several lists for each block keep every list short.
-    scores = (counts.select("block", "gram").join(probabilities(counts), "gram")
+    scores = (count_grams(texts).select("block", "gram").join(model, "gram")
               .groupBy("block", F.pmod(F.xxhash64("gram"), F.lit(16)).alias("part"))
-              .agg(F.collect_list(F.struct("gram", "logp")).alias("scores")))
-    others = docs.select(*columns, F.col("lang").alias("rules_lang"))
-    # Numbered names, as ``columns`` may hold any name, ``text`` included.
-    names = [f"c{i}" for i in range(len(others.columns))]
-    texts = docs.select(block.alias("block"), F.lit(None).cast(scores.schema["scores"].dataType)
-                        .alias("scores"), F.col("text").alias("text"),
-                        *(F.col(c).alias(n) for c, n in zip([*columns, "lang"], names)))
-    schema = StructType([f for f in others.schema]).add("rules", StructType.fromDDL(
-        f"rules {MEASURES}")["rules"].dataType)
-    return (scores.select("block", "scores").unionByName(texts, allowMissingColumns=True)
-            .repartition("block").sortWithinPartitions("block", F.col("scores").isNull())
-            .mapInArrow(_measure_batches, schema).toDF(*others.columns, "rules"))
+              .agg(F.collect_list(F.struct("gram", "logp")).alias("scores"))).select("block", "scores")
+    none = F.lit(None).cast(scores.schema["scores"].dataType).alias("scores")
+    rows = texts.select("block", none, *(c for c in texts.columns if c != "block"))
+    return (scores.unionByName(rows, allowMissingColumns=True).repartition("block")
+            .sortWithinPartitions("block", F.col("scores").isNull()).mapInArrow(_measure_blocks, schema))
+
+
+def measured(texts: DataFrame) -> DataFrame:
+    """The columns of ``texts`` after its first, ``text``, and the measures of each text as
+    ``rules``."""
+    spark = texts.sparkSession
+    root = work_dir(spark, "grams")
+    texts.select("text").mapInArrow(_count_task, "gram long, n long").write.parquet(f"{root}/counts")
+    probabilities(spark.read.parquet(f"{root}/counts")).write.parquet(f"{root}/model")
+    model = spark.read.parquet(f"{root}/model")
+    rules = StructType.fromDDL(f"rules {MEASURES}")["rules"].dataType
+    schema = StructType(texts.schema.fields[1:]).add("rules", rules)
+    if model.count() > MAX_SHARED:
+        return measured_in_blocks(texts, model, schema)
+    table = model.toArrow()
+    shared = spark.sparkContext.broadcast(HashArray.of(
+        table["gram"].to_numpy().astype(np.uint64), table["logp"].to_numpy()))
+
+    def measure_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            yield measured_batch(part, BlockScores(shared.value))
+
+    return texts.mapInArrow(measure_task, schema)
+
+
+def judged(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """``own``, a struct of ``columns`` of ``docs``, and the struct ``rules``, for every row."""
+    docs = in_small_batches(docs)
+    # The caller's columns travel in a struct, where their names can't clash with any here.
+    texts = docs.select(F.col("text").cast("string").alias("text"), F.col("lang").alias("lang"),
+                        F.struct(*columns).alias("own"))
+    path = f"{work_dir(docs.sparkSession, 'quality-rules')}/measured"
+    measured(texts).write.option("compression", "zstd").parquet(path)
+    found = docs.sparkSession.read.parquet(path)
+    rules = F.col("rules")
+    failed = (rules.n_words < MIN_WORDS) | (100 * rules.n_repeat_words > 50 * rules.n_words)
+    ends = F.percentile_approx("rules.log_perplexity", [0.25, 0.75], 10_000)
+    spread = F.greatest(F.col("ends")[1] - F.col("ends")[0], F.lit(LEAST_SPREAD))
+    bands = (found.where(~failed).groupBy("lang").agg(ends.alias("ends"))
+             .select(F.col("lang").alias("band_lang"),
+                     (F.col("ends")[0] - REACH_BELOW * spread).alias("low"),
+                     (F.col("ends")[1] + REACH_ABOVE * spread).alias("high")))
+    kept = ~failed & F.coalesce(rules.log_perplexity.between(F.col("low"), F.col("high")), F.lit(False))
+    return (found.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
+            .select("own", rules.withField("base_failed", failed).withField("kept", kept).alias("rules")))
 
 
 def quality_rules(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -351,28 +410,14 @@ def quality_rules(docs: DataFrame, columns: list[str] | None = None) -> DataFram
     windows. Documents without a language form a language of their own. Rows are judged one by
     one, so repeated rows get the same verdict.
     """
-    docs = in_small_batches(docs)
     columns = [c for c in columns or docs.columns if c != "rules"]
-    if not docs.schema["text"].dataType.simpleString().startswith("string"):
-        docs = docs.withColumn("text", F.col("text").cast("string"))
-    path = f"{work_dir(docs.sparkSession, 'quality-rules')}/measured"
-    measured_documents(docs, columns).write.option("compression", "zstd").parquet(path)
-    measured = docs.sparkSession.read.parquet(path)
-    rules = F.col("rules")
-    failed = (rules.n_words < MIN_WORDS) | (100 * rules.n_repeat_words > 50 * rules.n_words)
-    ends = F.percentile_approx("rules.log_perplexity", [0.25, 0.75], 10_000)
-    spread = F.greatest(F.col("ends")[1] - F.col("ends")[0], F.lit(LEAST_SPREAD))
-    bands = (measured.where(~failed).groupBy("rules_lang").agg(ends.alias("ends"))
-             .select(F.col("rules_lang").alias("band_lang"),
-                     (F.col("ends")[0] - REACH_BELOW * spread).alias("band_low"),
-                     (F.col("ends")[1] + REACH_ABOVE * spread).alias("band_high")))
-    kept = ~failed & F.coalesce(
-        rules.log_perplexity.between(F.col("band_low"), F.col("band_high")), F.lit(False))
-    return (measured.join(bands, F.col("rules_lang").eqNullSafe(F.col("band_lang")), "left")
-            .select(*columns, rules.withField("base_failed", failed).withField("kept", kept)
-                    .alias("rules")))
+    return judged(docs, columns).select(*(F.col("own")[c].alias(c) for c in columns), "rules")
 
 
 def kept_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass the quality rules, with their own columns."""
-    return quality_rules(docs).where("rules.kept").select(*docs.columns)
+    """The documents that pass the quality rules, with their own columns, whatever their names.
+
+    Null, empty and short texts don't pass; repeated rows pass or fail together.
+    """
+    return judged(docs, docs.columns).where("rules.kept").select(
+        *(F.col("own")[c].alias(c) for c in docs.columns))

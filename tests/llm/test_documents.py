@@ -56,9 +56,57 @@ def test_kneser_ney_is_a_distribution():
         assert np.exp(model.score(context << np.uint64(12) | every)).sum() == pytest.approx(1, abs=0.03)
 
 
+def plain_perplexity(texts):
+    """Interpolated modified Kneser-Ney over 5 codes, written out: mean negative log-probability."""
+    def codes(text):
+        pairs = ([ord(c)] if ord(c) < 0x780 else [("high", ord(c) >> 10), ("low", ord(c) & 1023)] for c in text)
+        return [code for pair in pairs for code in pair]
+
+    tables = {5: collections.Counter(tuple(codes(t)[i:i + 5]) for t in texts for i in range(len(codes(t)) - 4))}
+    for order in (4, 3, 2, 1):
+        tables[order] = collections.Counter(gram[1:] for gram in tables[order + 1])
+    cuts, following = {}, {}
+    for order, table in tables.items():
+        n = [max(1, sum(c == i for c in table.values())) for i in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1])
+        raw = [i + 1 - (i + 2) * y * n[i + 1] / n[i] for i in range(3)]
+        cuts[order] = [min(max(d, 0.1), i + 0.9) for i, d in enumerate(raw)]
+        for gram, count in table.items():
+            following.setdefault(gram[:-1], []).append((count, cuts[order][min(count, 3) - 1]))
+
+    def chance(gram):
+        if not gram:
+            return 1 / 4096
+        after, cut = following[gram[:-1]], cuts[len(gram)][min(tables[len(gram)][gram], 3) - 1]
+        return (tables[len(gram)][gram] - cut + sum(d for _, d in after) * chance(gram[1:])) / sum(c for c, _ in after)
+
+    return [-np.mean([np.log(chance(tuple(codes(t)[i:i + 5]))) for i in range(len(codes(t)) - 4)]) for t in texts]
+
+
+@pytest.mark.parametrize("shared", [0, 10_000_000])
+def test_perplexity_matches_a_plain_model(spark, monkeypatch, shared):
+    # Made-up texts; in small blocks, or with the model shared by all tasks.
+    monkeypatch.setattr(perplexity, "BLOCK_BYTES", 300)
+    monkeypatch.setattr(perplexity, "MAX_SHARED", shared)
+    texts = ["the cat sat on the mat", "the rat ate the cat", "ψυχή και σώμα, ψυχή", "日本語の本、日本の語", "مرحبا ܫܠܡܐ 🙂🙃🙂"]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    found = {r.doc_id: r.rules.log_perplexity for r in perplexity.quality_rules(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == pytest.approx(plain_perplexity(texts), abs=1e-4)
+
+
+def test_rules_keep_columns_of_any_name(spark, documents):
+    names = ["rules", "rules_lang", "band_low", "band_lang", "low", "own", "block", "scores", "gram"]
+    docs = documents.select("*", *(F.concat(F.lit(name), "doc_id").alias(name) for name in names))
+    kept = perplexity.kept_documents(docs)
+    assert kept.columns == docs.columns
+    for row in kept.collect():
+        assert [row[name] for name in names] == [f"{name}{row.doc_id}" for name in names]
+
+
 def test_rare_languages_keep_all_their_grams(spark, monkeypatch):
     # Made-up texts: one short text in letters of its own beside a much repeated one.
     monkeypatch.setattr(perplexity, "BLOCK_BYTES", 5000)
+    monkeypatch.setattr(perplexity, "MAX_SHARED", 0)
     texts = ["the cat sat on the mat and the cat ate the rat " * 20] * 30 + ["ψυχή και σώμα, ψυχή"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)],
                                  "doc_id long, text string, lang string")
