@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,7 +73,9 @@ def cells(hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, .
         yield key[at], rows[at], at - first[rows[at]], last - first[rows[at]]
 
 
-LINKS = "deal long, key long, doc long, at int, last int, to_doc long, to_at int, to_last int"
+# A cell's first and last position share a number. ``to`` is the cell that it is linked to, if any.
+CELLS = "deal long, doc long, place long, to struct<doc: long, place: long>"
+LINKS = "doc long, at int, last int, to_doc long, to_at int, to_last int"
 
 
 def _holders(key: np.ndarray, doc: np.ndarray, at: np.ndarray,
@@ -103,28 +106,39 @@ def _cell_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         return
     (key, doc, at, last), lead = _holders(*(np.concatenate(x) for x in zip(*parts)))
     linked = lead != np.arange(len(key))
+    place = at.astype(np.int64) << 32 | last
     spread = mix(doc.astype(np.uint64), 5).astype(np.int64)
-    columns = [np.where(linked, spread, key), key, doc, at, last, doc[lead], at[lead], last[lead]]
+    # Cells of one document next to each other take the least room on their way.
+    order = np.argsort(doc, kind="stable")
     for i in range(0, len(key), 200_000):
-        part = slice(i, i + 200_000)
+        now = order[i:i + 200_000]
+        to = pa.StructArray.from_arrays([pa.array(doc[lead[now]]), pa.array(place[lead[now]])],
+                                        ["doc", "place"], mask=pa.array(~linked[now]))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c[part]) for c in columns], LINKS.replace(" long", "").replace(
-                " int", "").split(", "))
+            [pa.array(np.where(linked[now], spread[now], key[now])), pa.array(doc[now]),
+             pa.array(place[now]), to], ["deal", "doc", "place", "to"])
 
 
 def _link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links of documents that share a key to the first of them; links made before pass."""
-    table = [[b.column(i).to_numpy() for i in range(1, 8)] for b in batches]
-    if not table:
+    free, links = [], []
+    for batch in batches:
+        done = batch.column(3).is_valid()
+        made, rest = batch.filter(done), batch.filter(pc.invert(done))
+        to = made.column(3).flatten()
+        links.append([x.to_numpy() for x in (made.column(1), made.column(2), *to)])
+        free.append([rest.column(i).to_numpy() for i in range(3)])
+    if not free:
         return
-    key, doc, at, last, *to = (np.concatenate(x) for x in zip(*table))
-    done = (doc != to[0])
-    links = [[x[done] for x in (doc, at, last, *to)]]
-    (_, *found), lead = _holders(*(x[~done] for x in (key, doc, at, last)))
+    key, doc, place = (np.concatenate(x) for x in zip(*free))
+    (_, doc, at, last), lead = _holders(key, doc, place >> 32, place & 0xFFFFFFFF)
     other = lead != np.arange(len(lead))
-    links.append([*(x[other] for x in found), *(x[lead][other] for x in found)])
-    columns = [np.concatenate(x) for x in zip(*links)]
-    for i in range(0, len(columns[0]), 200_000):
+    place = at << 32 | last
+    links.append([doc[other], place[other], doc[lead][other], place[lead][other]])
+    doc, place, to_doc, to_place = (np.concatenate(x) for x in zip(*links))
+    columns = [doc, (place >> 32).astype(np.int32), place.astype(np.int32),
+               to_doc, (to_place >> 32).astype(np.int32), to_place.astype(np.int32)]
+    for i in range(0, len(doc), 200_000):
         yield pa.RecordBatch.from_arrays([pa.array(c[i:i + 200_000]) for c in columns],
                                          ["doc", "at", "last", "to_doc", "to_at", "to_last"])
 
@@ -133,8 +147,7 @@ def candidates(texts: DataFrame) -> DataFrame:
     """(doc, to_doc, low, high, to_low, to_high): pairs of documents and the shingles between
     which they may share passages. ``to_doc`` is always the smaller key."""
     # A cell's last subsequence reaches a span from its position; a near copy may go on for another.
-    links = (texts.mapInArrow(_cell_batches, LINKS).repartition("deal")
-             .mapInArrow(_link_batches, LINKS.removeprefix("deal long, key long, ")))
+    links = texts.mapInArrow(_cell_batches, CELLS).repartition("deal").mapInArrow(_link_batches, LINKS)
     return links.groupBy("doc", "to_doc").agg(
         F.min("at").alias("low"), (F.max("last") + 2 * SPAN).alias("high"),
         F.min("to_at").alias("to_low"), (F.max("to_last") + 2 * SPAN).alias("to_high"))
@@ -208,14 +221,8 @@ def only_listed(texts: DataFrame, keys: DataFrame) -> DataFrame:
     return texts.where(listed(slot))
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
-    """``docs`` with a column ``passages``: word ranges also found in another document.
-
-    One holder of each passage is left without it, so that removing all ranges keeps a copy of
-    every passage. ``other`` is the ``doc_id`` of a document that has the passage. Equal rows
-    count as one document. Null, empty and short texts have no passages. A column named
-    ``passages`` is replaced.
-    """
+def with_passages(docs: DataFrame) -> DataFrame:
+    """``own``, a struct of all columns of ``docs``, and its ``passages``, NULL for none."""
     spark = in_small_batches(docs).sparkSession
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     key = F.xxhash64("doc_id", text)
@@ -229,14 +236,25 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     partner = F.struct("doc_id", "low", "high", F.expr(
         "slice(codes, to_low + 1, to_high - to_low)").alias("codes"))
     partners = (pairs.join(codes, "to_doc").groupBy("doc")
-                .agg(F.collect_list(partner).alias("passage_partners")))
-    own = [c for c in docs.columns if c not in ("passages", "passage_partners", "passage_doc")]
-    return (docs.select(*own).withColumn("passage_doc", key)
-            .join(partners.withColumnRenamed("doc", "passage_doc"), "passage_doc", "left")
-            .withColumn("passages", F.when(
-                F.col("passage_partners").isNotNull(),
-                F.arrow_udf(verified, PASSAGES)(text, F.col("passage_partners"))))
-            .select(*own, F.coalesce("passages", F.array().cast(PASSAGES)).alias("passages")))
+                .agg(F.collect_list(partner).alias("partners")))
+    # The caller's columns travel in a struct, where their names can't clash with any here.
+    return (docs.select(key.alias("doc"), text.alias("text"), F.struct(*docs.columns).alias("own"))
+            .join(partners, "doc", "left")
+            .select("own", F.when(F.col("partners").isNotNull(), F.arrow_udf(verified, PASSAGES)("text", "partners"))
+                    .alias("passages")))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``passages``: word ranges also found in another document.
+
+    One holder of each passage is left without it, so that removing all ranges keeps a copy of
+    every passage. ``other`` is the ``doc_id`` of a document that has the passage. Equal rows
+    count as one document. Null, empty and short texts have no passages. A column named
+    ``passages`` is replaced.
+    """
+    return with_passages(docs).select(
+        *(F.col("own")[c].alias(c) for c in docs.columns if c != "passages"),
+        F.coalesce("passages", F.array().cast(PASSAGES)).alias("passages"))
 
 
 def without_ranges(texts: pa.Array, passages: pa.Array) -> pa.Array:
@@ -256,7 +274,12 @@ def without_ranges(texts: pa.Array, passages: pa.Array) -> pa.Array:
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
-    """``docs`` with every repeated passage left in one document only."""
-    cut = F.when(F.size("passages") > 0, F.arrow_udf(without_ranges, "string")("text", "passages"))
-    return (repeated_passages(docs)
-            .withColumn("text", F.coalesce(cut, F.col("text"))).select(*docs.columns))
+    """``docs`` with every repeated passage left in one document only, and all columns as they were,
+    whatever their names.
+
+    Null, empty and short texts stay as they are. Of equal rows each keeps the same words.
+    """
+    cut = F.arrow_udf(without_ranges, "string")(F.col("own")["text"].cast("string"), F.col("passages"))
+    shorter = F.when(F.size("passages") > 0, cut).otherwise(F.col("own")["text"])
+    return with_passages(docs).select(
+        *((shorter if c == "text" else F.col("own")[c]).alias(c) for c in docs.columns))

@@ -183,22 +183,14 @@ def linked_fingerprints(distinct: DataFrame, most: int = MAX_DISTANCE) -> DataFr
     return components(links)
 
 
-def near_duplicates(docs: DataFrame, columns: list[str] | None = None, size: int = SHINGLE,
-                    most: int = MAX_DISTANCE) -> DataFrame:
-    """Every document with its ``fingerprint`` and ``component_id``.
-
-    The result carries ``columns`` of ``docs`` (all by default), with columns of those two names
-    and ``row_id`` replaced. ``component_id`` is the smallest ``doc_id`` that can be reached over
-    links, null where the reachable documents have none. ``first_row`` marks one document of each
-    component: the one of smallest id, any one of equal rows. Texts without words share
-    fingerprint 0 and are linked like others.
-    """
-    own = ("fingerprint", "component_id", "first_row", "row_id")
-    columns = [c for c in columns or docs.columns if c not in own]
+def grouped(docs: DataFrame, columns: list[str], size: int, most: int) -> DataFrame:
+    """``own``, a struct of ``columns``, with ``fingerprint``, ``component_id`` and ``first_row``."""
+    # The caller's columns travel in a struct, where their names can't clash with any here.
     path = f"{work_dir(docs.sparkSession, 'simhash')}/fingerprints"
-    (in_small_batches(docs).withColumn("fingerprint", fingerprint(F.col("text").cast("string"), size))
-     .select(*columns, F.col("doc_id").alias("row_doc"), "fingerprint")
-     .withColumn("row_id", F.monotonically_increasing_id())
+    (in_small_batches(docs)
+     .select(F.struct(*columns).alias("own"), F.col("doc_id").alias("row_doc"),
+             fingerprint(F.col("text").cast("string"), size).alias("fingerprint"),
+             F.monotonically_increasing_id().alias("row_id"))
      .write.option("compression", "zstd").parquet(path))
     marked = docs.sparkSession.read.parquet(path)
     first = marked.groupBy("fingerprint").agg(
@@ -210,10 +202,31 @@ def near_duplicates(docs: DataFrame, columns: list[str] | None = None, size: int
     least = known.groupBy("group").agg(F.min("first").alias("least"))
     of = known.join(least, "group").select("fingerprint", "least")
     return (marked.join(of, "fingerprint")
-            .select(*columns, "fingerprint", F.col("least.row_doc").alias("component_id"),
+            .select("own", "fingerprint", F.col("least.row_doc").alias("component_id"),
                     (F.col("row_id") == F.col("least.row_id")).alias("first_row")))
 
 
+def near_duplicates(docs: DataFrame, columns: list[str] | None = None, size: int = SHINGLE,
+                    most: int = MAX_DISTANCE) -> DataFrame:
+    """Every document with its ``fingerprint`` and ``component_id``.
+
+    The result carries ``columns`` of ``docs`` (all by default), with columns of the three new
+    names replaced. ``component_id`` is the smallest ``doc_id`` that can be reached over
+    links, null where the reachable documents have none. ``first_row`` marks one document of each
+    component: the one of smallest id, any one of equal rows. Texts without words share
+    fingerprint 0 and are linked like others.
+    """
+    new = ("fingerprint", "component_id", "first_row")
+    columns = [c for c in columns or docs.columns if c not in new]
+    return grouped(docs, columns, size, most).select(*(F.col("own")[c].alias(c) for c in columns), *new)
+
+
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, with the columns of ``docs``."""
-    return near_duplicates(docs).where("first_row").select(*docs.columns)
+    """One document of each group of near duplicates, with all columns of ``docs``, whatever their
+    names.
+
+    It is the one of smallest ``doc_id``. Of equal rows one stays, and of all texts without words,
+    null ones included.
+    """
+    return grouped(docs, docs.columns, SHINGLE, MAX_DISTANCE).where("first_row").select(
+        *(F.col("own")[c].alias(c) for c in docs.columns))

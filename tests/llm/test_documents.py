@@ -94,10 +94,13 @@ def test_perplexity_matches_a_plain_model(spark, monkeypatch, shared):
     assert [found[i] for i in range(len(texts))] == pytest.approx(plain_perplexity(texts), abs=1e-4)
 
 
-def test_rules_keep_columns_of_any_name(spark, documents):
-    names = ["rules", "rules_lang", "band_low", "band_lang", "low", "own", "block", "scores", "gram"]
+@pytest.mark.parametrize("stage", [perplexity.kept_documents, simhash.without_near_duplicates,
+                                   passages.without_repeated_passages])
+def test_stages_keep_columns_of_any_name(documents, stage):
+    names = ["rules", "rules_lang", "band_low", "band_lang", "low", "own", "block", "scores", "gram", "row_id",
+             "row_doc", "least", "fingerprint", "passage_doc", "passages", "doc", "partners"]
     docs = documents.select("*", *(F.concat(F.lit(name), "doc_id").alias(name) for name in names))
-    kept = perplexity.kept_documents(docs)
+    kept = stage(docs)
     assert kept.columns == docs.columns
     for row in kept.collect():
         assert [row[name] for name in names] == [f"{name}{row.doc_id}" for name in names]
