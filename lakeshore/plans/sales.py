@@ -12,6 +12,7 @@ from lakeshore.operators.aggregates import invoice_measures, line_value, money
 from lakeshore.operators.topk import top_k
 from lakeshore.operators.windows import number_rows, percent_growth, rank_by_value, running_total
 from lakeshore.session import work_dir
+from lakeshore.sinks.versions import VersionedTable
 from lakeshore.sources.files import read_table
 
 INVOICES = "invoice_lines"
@@ -178,6 +179,46 @@ def customer_retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
     return retention_cohorts(invoices(spark, base))
 
 
+# -- stored summary ------------------------------------------------------------------------
+
+# One row per load, country, month and invoice: enough for every total over them.
+INVOICE_SUMMARY = "Country string, Year int, Month int, InvoiceNo string, quantity bigint, value decimal(38,4)"
+
+
+def add_invoice_lines(lines: DataFrame, table: VersionedTable) -> None:
+    """Add lines to the stored summary, which is not read for it. Loads may run at once."""
+    per_invoice = (lines.groupBy("Country", F.year("InvoiceDate").alias("Year"),
+                                 F.month("InvoiceDate").alias("Month"), "InvoiceNo")
+                   .agg(F.sum("Quantity").cast("bigint").alias("quantity"),
+                        F.sum(line_value(F.col("Quantity"), F.col("UnitPrice"))).cast("decimal(38,4)").alias("value")))
+    table.commit(table.write(per_invoice, "invoices", F.col("Year")))
+
+
+def rollup_of(summary: DataFrame) -> DataFrame:
+    """Invoice measures per month, year and all time, for each country and all of them (NULL).
+
+    An invoice in several months or countries counts once in each and in every total.
+    """
+    none, lines = F.lit(None), summary
+    places = F.explode(F.array(F.struct(F.lit(False).alias("all"), "Country"),
+                               F.struct(F.lit(True).alias("all"), none.cast("string").alias("Country"))))
+    periods = F.explode(F.array(F.struct("Year", "Month"), F.struct("Year", none.cast("int").alias("Month")),
+                                F.struct(none.cast("int").alias("Year"), none.cast("int").alias("Month"))))
+    keys = ["place", "period"]
+    per_invoice = (lines.select("*", places.alias("place")).select("*", periods.alias("period"))
+                   .groupBy(*keys, "InvoiceNo").agg(F.sum("quantity").alias("q"), F.sum("value").alias("v")))
+    return per_invoice.groupBy(*keys).agg(
+        F.count("InvoiceNo").alias(MEASURES[0]), F.sum("q").cast("bigint").alias(MEASURES[1]),
+        money(F.sum("v")).alias(MEASURES[2])).select("place.Country", "period.Year", "period.Month", *MEASURES)
+
+
+def invoice_rollup(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Add all invoice lines to a stored summary and answer every month, year and total from it."""
+    table = VersionedTable(spark, path or work_dir(spark, "invoice_summary"))
+    add_invoice_lines(invoices(spark, base), table)
+    return rollup_of(table.read(table.parts(), INVOICE_SUMMARY))
+
+
 # -- reference SQL (DuckDB, tables registered as views under their names) -----------------
 
 _VALUE_DUCKDB = "round(sum(Quantity::DECIMAL(18,0) * UnitPrice::DECIMAL(18,4)), 2)::DOUBLE"
@@ -244,3 +285,10 @@ SELECT cohort_month, date_diff('month', cohort_month, month)::INTEGER AS months_
        count(*) / any_value(cohort_size) AS retention
 FROM c JOIN s USING (cohort_month) GROUP BY cohort_month, months_since
 """
+
+INVOICE_ROLLUP_DUCKDB = f"""
+SELECT Country, Year::INTEGER AS Year, Month::INTEGER AS Month, count(DISTINCT InvoiceNo) AS NumInvoices,
+       sum(Quantity)::BIGINT AS TotalQuantity, {_VALUE_DUCKDB} AS InvoiceValue
+FROM (SELECT *, year(InvoiceDate) AS Year, month(InvoiceDate) AS Month FROM invoice_lines)
+GROUP BY GROUPING SETS ((Country, Year, Month), (Country, Year), (Country), (Year, Month), (Year), ())
+"""

@@ -228,3 +228,11 @@ def test_last_value_of_a_repeated_field_counts(spark):
     found = C.click_events(spark.createDataFrame(
         rows, "partition int, offset long, timestamp timestamp, value binary")).collect()
     assert [r.id for r in found] == ["b"]
+
+
+def test_late_events_with_an_odd_time(spark, work):
+    # a made-up click in a year that no timestamp can hold
+    spark.sql("""SELECT CAST('{"id": "a", "time_stamp": 100000000000000000}' AS BINARY) AS value, 0 AS partition,
+              1L AS offset, TIMESTAMP '2024-07-01 00:00:00' AS timestamp""").write.parquet(f"{work}/view_messages.parquet")
+    row = C.click_late_events(spark, work).first()
+    assert (row.day, row.clicks, row.late_clicks) == (None, 1, 0)

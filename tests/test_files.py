@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from lakeshore.plans import flights, sales, survey
-from lakeshore.sources.files import from_rows, read_csv, read_json, read_table
+from lakeshore.sinks.files import write_staged
+from lakeshore.sources.files import from_rows, read_csv, read_json, read_staged, read_table
 
 
 def test_invoice_totals_from_csv_with_inferred_types(spark, odd, work):
@@ -39,3 +40,11 @@ def test_flight_halves_from_json_lines(spark, sf001, work):
 def test_literal_rows(spark):
     people = from_rows(spark, [("Ann", 31), ("Bo", None)], "Name string, Age bigint")
     assert people.where("Age < 40").count() == 1
+
+
+def test_staged_text_that_reads_like_the_null_marker(spark, work):
+    # made-up texts
+    texts = ["\\N", "\\\\N", "\\", "N", "", None, "a\\N", "\\N\n"]
+    write_staged(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, t string"), f"{work}/staged")
+    found = read_staged(spark, f"{work}/staged", "id int, t string").collect()
+    assert [r.t for r in sorted(found)] == texts

@@ -8,8 +8,10 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from lakeshore.plans import clicks, documents, flights, sales, streams, survey, users, words
+from lakeshore.sinks.versions import VersionedTable
 
 CASES = [
     (survey.survey_young_by_country, survey.SURVEY_YOUNG_BY_COUNTRY_DUCKDB),
@@ -77,6 +79,7 @@ CASES = [
     (users.products_parallel_load, users.PRODUCTS_PARALLEL_LOAD_DUCKDB),
     (users.user_report_changes, users.USER_REPORT_CHANGES_DUCKDB),
     (words.word_parity_changes, words.WORD_PARITY_CHANGES_DUCKDB),
+    (sales.invoice_rollup, sales.INVOICE_ROLLUP_DUCKDB),
     (streams.topic_mirror, clicks.TOPIC_MIRROR_DUCKDB),
     (documents.document_change_counts, documents.DOCUMENT_CHANGE_COUNTS_DUCKDB),
     (clicks.click_option_maps, clicks.CLICK_OPTION_MAPS_DUCKDB),
@@ -149,3 +152,12 @@ def test_year_filters_ignore_session_zone(spark, sf001):
         assert sorted(sales.weekly_invoice_windows(spark, sf001).collect()) == weekly
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_invoice_summary_grows_load_by_load(spark, odd, work):
+    table = VersionedTable(spark, work)
+    lines = sales.invoices(spark, odd)
+    for part in range(3):
+        sales.add_invoice_lines(lines.where(F.pmod(F.xxhash64("StockCode"), F.lit(3)) == 2 - part), table)
+    found = sales.rollup_of(table.read(table.parts(), sales.INVOICE_SUMMARY)).collect()
+    assert sorted(map(repr, found)) == sorted(map(repr, sales.invoice_rollup(spark, odd).collect()))
