@@ -96,8 +96,8 @@ def test_large_days_are_packed_into_several_files(spark, work):
         rows = spark.range(start, start + 1000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("t"))
         table.commit(table.write(rows.repartition(3), "rows", F.lit("one")))
     size = sum(part.size for part in table.parts())
-    files = table.crowded("rows", size // 4)
-    assert files["one"] in (4, 5)
+    files = table.crowded("rows", size // 2)
+    assert files["one"] in (2, 3)
     old = table.parts("rows")
     new = table.write(table.read(old, "id long, t string"), "rows", F.lit("one"), files, "id")
     table.commit(new, old)
