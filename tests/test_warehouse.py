@@ -96,10 +96,15 @@ def test_large_days_are_packed_into_several_files(spark, work):
         rows = spark.range(start, start + 1000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("t"))
         table.commit(table.write(rows.repartition(3), "rows", F.lit("one")))
     size = sum(part.size for part in table.parts())
-    files = table.crowded("rows", size // 2)
-    assert files["one"] in (2, 3)
+    files = table.crowded("rows", size * 2 // 5)
+    assert files == {"one": 3}
     old = table.parts("rows")
-    new = table.write(table.read(old, "id long, t string"), "rows", F.lit("one"), files, "id")
+    # Rows as few as these would otherwise be written by one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        new = table.write(table.read(old, "id long, t string"), "rows", F.lit("one"), files, "id")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     table.commit(new, old)
     assert 1 < len(new) <= files["one"] and table.read(table.parts(), "id long").distinct().count() == 6000
     assert table.remove_replaced(0) == len(old)
