@@ -27,8 +27,6 @@ SPACE_MARK = 0x2581
 SAMPLES, SHARPNESS = 2, 1.0
 # Longest piece followed through the lattice, in characters.
 LONGEST = 16
-# For each set of closed piece lengths, as bits, 1 for every length that is open.
-OPEN = (np.arange(1 << LONGEST)[:, None] >> np.arange(LONGEST) & 1 == 0).astype(np.float32)
 
 
 def processor(model: bytes):
@@ -60,13 +58,21 @@ def decode(ids: Column, model_file: str) -> Column:
 
 @dataclass
 class Lattice:
-    """For each character of the distinct words: how many follow, the chance of each piece
-    length there, and the piece; 0 stands for a character without a piece."""
+    """The pieces that can stand at each character of the distinct words, longest first.
+
+    ``begin`` tells where a character's pieces start among all of them. Each has the character it
+    starts at, its length, its chance there and that chance's logarithm; piece 0 stands for a
+    character without a piece. ``left`` counts the characters to the word's end.
+    """
 
     left: np.ndarray
-    chance: np.ndarray
-    piece: np.ndarray
     code: np.ndarray
+    begin: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
+    piece: np.ndarray
+    chance: np.ndarray
+    gain: np.ndarray
 
 
 @dataclass
@@ -105,85 +111,115 @@ class Pieces:
 
 def lattice(pieces: Pieces, code: np.ndarray, left: np.ndarray) -> Lattice:
     """The lattice of concatenated words; ``left`` counts characters to each word's end."""
-    weight = np.zeros((len(code), LONGEST))
-    piece = np.zeros((len(code), LONGEST), np.int32)
-    at, key = np.arange(len(code)), np.zeros(len(code), np.uint64)
+    count = len(code)
+    at, key = np.arange(count), np.zeros(count, np.uint64)
+    above = np.zeros(count, np.int64)
+    parts: list[tuple[np.ndarray, ...]] = []
     for m in range(LONGEST):
         inside = left[at] > m
         at, key = at[inside], key[inside]
         key = key * np.uint64(BASE) + code[at + m] + np.uint64(1)
         found, there = pieces.prefixes.get(key)
-        at, key, found = at[there], key[there], found[there].astype(np.int32)
-        whole = found >= 0
-        piece[at[whole], m] = found[whole]
-        weight[at[whole], m] = pieces.weight[found[whole]]
-    weight[weight[:, 0] == 0, 0] = pieces.weight.min()
-    # From the last character of every word to the first: rows of equal distance are neighbours.
-    total = np.ones(len(code) + LONGEST + 1)
-    order = np.argsort(left, kind="stable")
+        piece = np.where(there, found, -1).astype(np.int32)
+        # Every character can stand alone, if need be as its bytes.
+        whole = np.flatnonzero(piece >= 0) if m else at
+        weight = np.where(piece[whole] >= 0, pieces.weight[piece[whole]], pieces.weight.min())
+        parts.append((at[whole], np.full(len(whole), m + 1), np.maximum(piece[whole], 0), weight,
+                      above[at[whole]]))
+        above[at[whole]] += 1
+        at, key = at[there], key[there]
+    start, size, piece, weight, rank = (np.concatenate(x) for x in zip(*parts))
+    begin = np.r_[0, np.cumsum(above)]
+    place = begin[start + 1] - 1 - rank
+    # From the last character of every word to the first: pieces of equal distance are neighbours.
+    distance = np.empty(len(place), np.int64)
+    distance[place] = left[start]
     longest = int(left.max(initial=0))
-    ends = np.searchsorted(left[order], np.arange(1, longest + 2))
-    ordered = weight[order]
+    order = np.argsort(distance.astype(np.uint16) if longest < 1 << 16 else distance, kind="stable")
+    slot = np.empty(len(place), np.int64)
+    slot[order] = np.arange(len(place))
+    slot = slot[place]
+    origin, follow, share = np.empty_like(slot), np.empty_like(slot), np.empty(len(slot))
+    origin[slot], share[slot] = start, weight
+    follow[slot] = np.where(size == left[start], count, start + size)
+    heads = np.flatnonzero(np.r_[True, origin[1:] != origin[:-1]][:len(origin)])
+    node_ends = np.cumsum(np.bincount(left, minlength=longest + 1)).tolist()
+    ends = np.append(heads, len(origin))[node_ends].tolist()
+    total = np.ones(count + 1)
     for r in range(1, longest + 1):
-        at, own = order[ends[r - 1]:ends[r]], ordered[ends[r - 1]:ends[r], :r]
-        if r > 1:
-            follow = total[at[:, None] + np.arange(1, own.shape[1] + 1)]
-            if r <= LONGEST:
-                follow[:, r - 1] = 1
-            own *= follow
-        total[at] = own.sum(1)
-        own /= total[at, None]
+        a, b = ends[r - 1], ends[r]
+        if a == b:
+            continue
+        first = heads[node_ends[r - 1]:node_ends[r]]
+        own = share[a:b]
+        own *= total[follow[a:b]]
+        total[origin[first]] = np.add.reduceat(own, first - a)
+        own /= total[origin[a:b]]
         if r % LONGEST == 0:
             # Only ratios of the totals that pieces can reach matter; long words would underflow.
-            near = at[:, None] + np.arange(LONGEST)
-            total[near] = total[near] / total[at, None]
-    chance = np.empty((len(code), LONGEST), np.float32)
-    chance[order] = ordered
-    return Lattice(left, chance, piece, code)
+            near = origin[first][:, None] + np.arange(LONGEST)
+            total[near] = total[near] / total[origin[first], None]
+    columns = [np.empty(len(place), kind) for kind in (np.int64, np.int64, np.int32, np.float64)]
+    for column, values in zip(columns, (start, size, piece, share[slot])):
+        column[place] = values
+    return Lattice(left, code, begin, *columns, np.log(np.maximum(columns[3], 1e-300)))
 
 
 @dataclass
 class Steps:
-    """The pieces of one sample of every text: text, word and step within the word, character
-    and length in the lattice, log-probability of the pieces before, lengths closed at the step,
-    and the best perturbed value among segmentations that leave the sample there."""
+    """The pieces of one sample of every text: text, word and step within the word, piece in the
+    lattice, log-probability of the pieces before, lengths closed at the step, and the best
+    perturbed value among segmentations that leave the sample there."""
 
     row: np.ndarray
     word: np.ndarray
     step: np.ndarray
-    at: np.ndarray
-    size: np.ndarray
+    edge: np.ndarray
     before: np.ndarray
     closed: np.ndarray
     best: np.ndarray
 
 
-def uniform(seed: np.ndarray, *counters: np.ndarray | int) -> np.ndarray:
-    """Numbers between 0 and 1 that depend on the seed and counters alone."""
-    x = seed
-    for counter in counters:
-        x = mix(x + np.asarray(counter).astype(np.uint64) * np.uint64(0xA0761D6478BD642F))
+def uniform(seed: np.ndarray, counter: np.ndarray | int) -> np.ndarray:
+    """Numbers between 0 and 1 that depend on the seed and counter alone."""
+    x = mix(seed + np.asarray(counter).astype(np.uint64) * np.uint64(0xA0761D6478BD642F))
     return ((x >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)
 
 
-def walk(found: Lattice, seed: np.ndarray, first: np.ndarray, row: np.ndarray, word: np.ndarray,
-         step: np.ndarray, at: np.ndarray, closed: np.ndarray, turn: int) -> list[np.ndarray]:
-    """Random pieces from each start to the end of its word, as (row, word, step, at, size).
+def open_pieces(found: Lattice, at: np.ndarray, closed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces at each character, and their chances; 0 for the lengths that are closed."""
+    edge = found.begin[at][:, None] + np.arange(LONGEST)
+    there = edge < found.begin[at + 1][:, None]
+    edge = np.minimum(edge, len(found.size) - 1)
+    there &= closed[:, None] >> (found.size[edge] - 1) & 1 == 0
+    return edge, found.chance[edge] * there
 
-    ``first`` is each text's first word: what is drawn depends on a word's place in its text.
-    """
-    taken: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] * 5]
+
+def walk(found: Lattice, seed: np.ndarray, word: np.ndarray, step: np.ndarray, at: np.ndarray,
+         closed: np.ndarray, turn: int) -> list[np.ndarray]:
+    """Random pieces from each start to the end of its word, as (word, step, piece); every word
+    has a seed."""
+    taken: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] * 3]
+    partly = np.flatnonzero(closed)
     while len(at):
-        chance = found.chance[at]
-        partly = np.flatnonzero(closed)
-        chance[partly] *= OPEN[closed[partly]]
-        chance = np.cumsum(chance, axis=1)
-        drawn = uniform(seed[row], word - first[row], step, turn) * chance[:, -1]
-        size = np.minimum((chance <= drawn[:, None]).sum(1), LONGEST - 1) + 1
-        taken.append([row, word, step, at, size])
-        on = found.left[at] > size
-        row, word, step, at = row[on], word[on], step[on] + 1, at[on] + size[on]
-        closed = np.zeros(len(at), np.int64)
+        drawn = uniform(seed[word], step * 4096 + turn)
+        edge, last = found.begin[at], found.begin[at + 1] - 1
+        rest, late = drawn - found.chance[edge], np.flatnonzero(edge < last)
+        late = late[rest[late] >= 0]
+        while len(late):
+            edge[late] += 1
+            rest[late] -= found.chance[edge[late]]
+            late = late[(rest[late] >= 0) & (edge[late] < last[late])]
+        if len(partly):
+            choice, chance = open_pieces(found, at[partly], closed[partly])
+            chance = np.cumsum(chance, axis=1)
+            limit = drawn[partly] * chance[:, -1] * (1 - 1e-12)
+            edge[partly] = choice[np.arange(len(partly)), (chance > limit[:, None]).argmax(1)]
+            partly = partly[:0]
+        taken.append([word, step, edge])
+        size = found.size[edge]
+        on = np.flatnonzero(found.left[at] > size)
+        word, step, at = word[on], step[on] + 1, at[on] + size[on]
     return [np.concatenate(x) for x in zip(*taken)]
 
 
@@ -195,11 +231,10 @@ def truncated(mass: np.ndarray, limit: np.ndarray, drawn: np.ndarray) -> np.ndar
             -np.maximum(mass, -700))), -np.inf)
 
 
-def leaving(found: Lattice, steps: Steps, which: np.ndarray) -> np.ndarray:
-    """Log-probability of the segmentations that leave a sample at each step by an open length."""
-    rest = np.einsum("ij,ij->i", found.chance[steps.at[which]],
-                     OPEN[steps.closed[which]]).astype(np.float64)
-    return np.where(rest > 1e-12, steps.before[which] + np.log(np.maximum(rest, 1e-300)), -np.inf)
+def leaving(before: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """Log-probability of the segmentations that leave a sample at each step, where pieces of
+    chance ``rest`` are open."""
+    return np.where(rest > 1e-12, before + np.log(np.maximum(rest, 1e-300)), -np.inf)
 
 
 def sample(found: Lattice, seed: np.ndarray, row: np.ndarray, start: np.ndarray,
@@ -210,7 +245,8 @@ def sample(found: Lattice, seed: np.ndarray, row: np.ndarray, start: np.ndarray,
     without further segmentations has the value minus infinity and no steps there.
     """
     texts, words = len(seed), np.arange(len(row))
-    origin = np.searchsorted(row, np.arange(texts))
+    # What is drawn depends on a word's place in its text.
+    own_seed = mix(seed[row] + (words - np.searchsorted(row, np.arange(texts))[row]).astype(np.uint64))
     values = np.full((count + 1, texts), -np.inf)
     values[0] = -np.log(-np.log(uniform(seed, 1)))
     # Where the next sample of each text leaves which earlier one.
@@ -226,38 +262,43 @@ def sample(found: Lattice, seed: np.ndarray, row: np.ndarray, start: np.ndarray,
             own = np.flatnonzero(live & (parent == i))
             at = leave[own]
             from_word[own], from_step[own] = old.word[at], old.step[at]
-            begin[old.word[at]], closed[old.word[at]] = old.at[at], old.closed[at]
+            begin[old.word[at]], closed[old.word[at]] = found.start[old.edge[at]], old.closed[at]
             ahead = np.zeros(texts, np.int64)
             ahead[own] = at
             same = np.flatnonzero(np.arange(len(old.row)) < ahead[old.row])
-            kept.append([x[same] for x in (old.row, old.word, old.step, old.at, old.size)])
-        new = live[row] & (words >= from_word[row])
+            kept.append([x[same] for x in (old.word, old.step, old.edge)])
+        new = np.flatnonzero(live[row] & (words >= from_word[row]))
         onset = np.where(words == from_word[row], from_step[row], 0)
-        fresh = walk(found, seed, origin, row[new], words[new], onset[new], begin[new], closed[new],
-                     turn)
-        columns = [np.concatenate(x) for x in zip(fresh, *kept)]
-        order = np.argsort(columns[1] * (columns[2].max(initial=0) + 1) + columns[2])
-        columns = [x[order] for x in columns]
-        own_row, word, step, at, size = columns
-        logp = np.log(np.maximum(found.chance[at, size - 1], 1e-300))
-        total = np.cumsum(logp) - logp
-        edge = np.searchsorted(own_row, np.arange(texts))
-        before = total - (total[np.minimum(edge, max(0, len(total) - 1))][own_row]
+        fresh = walk(found, own_seed, new, onset[new], begin[new], closed[new], turn)
+        word, step, edge = (np.concatenate(x) for x in zip(fresh, *kept))
+        # Every word has its steps from 0 on, so each has a known place.
+        size = np.bincount(word, minlength=len(row))
+        place = (np.cumsum(size) - size)[word] + step
+        columns = [np.empty_like(x) for x in (word, step, edge)]
+        for column, own in zip(columns, (word, step, edge)):
+            column[place] = own
+        word, step, edge = columns
+        own_row, gain = row[word], found.gain[edge]
+        total = np.cumsum(gain) - gain
+        edges = np.searchsorted(own_row, np.arange(texts))
+        before = total - (total[np.minimum(edges, max(0, len(total) - 1))][own_row]
                           if len(total) else 0)
-        steps = Steps(own_row, word, step, at, size, before, 1 << (size - 1),
-                      np.full(len(at), -np.inf))
-        after = np.flatnonzero((word > from_word[own_row])
-                               | (word == from_word[own_row]) & (step > from_step[own_row]))
-        branch = np.flatnonzero((word == from_word[own_row]) & (step == from_step[own_row]))
-        steps.best[after] = truncated(leaving(found, steps, after), values[turn][own_row[after]],
-                                      uniform(seed[own_row[after]], word[after] - origin[own_row[after]],
-                                              step[after], turn + 1000))
+        steps = Steps(own_row, word, step, edge, before, 1 << (found.size[edge] - 1),
+                      np.full(len(edge), -np.inf))
+        from_here = from_word[own_row]
+        after = np.flatnonzero((word > from_here) | (word == from_here) & (step > from_step[own_row]))
+        steps.best[after] = truncated(
+            leaving(before[after], 1 - found.chance[edge[after]]), values[turn][own_row[after]],
+            uniform(own_seed[word[after]], step[after] * 4096 + turn + 1000))
+        branch = np.flatnonzero((word == from_here) & (step == from_step[own_row]))
         for i, old in enumerate(samples):
             mine = branch[parent[own_row[branch]] == i]
             at = leave[own_row[mine]]
             old.closed[at] |= steps.closed[mine]
-            old.best[at] = truncated(leaving(found, old, at), values[turn][own_row[mine]], uniform(
-                seed[own_row[mine]], old.word[at] - origin[own_row[mine]], old.step[at], turn + 2000))
+            rest = open_pieces(found, found.start[old.edge[at]], old.closed[at])[1].sum(1)
+            old.best[at] = truncated(
+                leaving(old.before[at], rest), values[turn][own_row[mine]],
+                uniform(own_seed[old.word[at]], old.step[at] * 4096 + turn + 2000))
         samples.append(steps)
         for i, old in enumerate(samples):
             if not len(old.row):
@@ -277,11 +318,11 @@ def sample(found: Lattice, seed: np.ndarray, row: np.ndarray, start: np.ndarray,
 
 def ids_of(pieces: Pieces, found: Lattice, steps: Steps) -> tuple[np.ndarray, np.ndarray]:
     """The ids of a sample's pieces and the text of each; lone characters become bytes."""
-    ids = found.piece[steps.at, steps.size - 1].astype(np.int64)
+    ids = found.piece[steps.edge]
     missing = np.flatnonzero(ids == 0)
     if not len(missing):
         return ids, steps.row
-    raw = [chr(c).encode() for c in found.code[steps.at[missing]].tolist()]
+    raw = [chr(c).encode() for c in found.code[found.start[steps.edge[missing]]].tolist()]
     repeat = np.ones(len(ids), np.int64)
     repeat[missing] = [len(b) for b in raw]
     out = np.repeat(ids, repeat)
@@ -289,6 +330,8 @@ def ids_of(pieces: Pieces, found: Lattice, steps: Steps) -> tuple[np.ndarray, np
     return out, np.repeat(steps.row, repeat)
 
 
+SAMPLE = pa.struct([("sample", pa.int32()), ("ids", pa.list_(pa.int32())),
+                    ("log_probability", pa.float64()), ("inclusion", pa.float64())])
 SAMPLED = ("array<struct<sample: int, ids: array<int>, log_probability: double, "
            "inclusion: double>>")
 
@@ -323,22 +366,30 @@ def text_lattice(pieces: Pieces, data: np.ndarray,
 
 
 def sample_texts(pieces: Pieces, data: np.ndarray, offsets: np.ndarray, seed: np.ndarray,
-                 count: int) -> list[list[dict]]:
+                 count: int) -> pa.Array:
     """Samples of each text, largest perturbed value first."""
     found, row, start = text_lattice(pieces, data, offsets)
     samples, values = sample(found, seed, row, start, count)
-    out: list[list[dict]] = [[] for _ in seed]
-    for turn, steps in enumerate(samples):
-        ids, owner = ids_of(pieces, found, steps)
-        logp = np.bincount(steps.row, np.log(np.maximum(found.chance[steps.at, steps.size - 1],
-                                                        1e-300)), len(seed))
-        with np.errstate(over="ignore"):
-            inclusion = -np.expm1(-np.exp(np.minimum(logp - values[count], 700)))
-        edge = np.searchsorted(owner, np.arange(len(seed) + 1))
-        for text in np.flatnonzero(values[turn] > -np.inf).tolist():
-            out[text].append({"sample": turn, "ids": ids[edge[text]:edge[text + 1]],
-                              "log_probability": logp[text], "inclusion": inclusion[text]})
-    return out
+    texts = len(seed)
+    drawn = [ids_of(pieces, found, steps) for steps in samples]
+    size = np.stack([np.bincount(owner, minlength=texts) for _, owner in drawn], axis=1)
+    ends = np.cumsum(size).reshape(size.shape)
+    ids = np.empty(size.sum(), np.int32)
+    logp = np.empty(size.shape)
+    for turn, (own, owner) in enumerate(drawn):
+        before = np.cumsum(size[:, turn]) - size[:, turn]
+        ids[np.arange(len(own)) + (ends[:, turn] - size[:, turn] - before)[owner]] = own
+        steps = samples[turn]
+        logp[:, turn] = np.bincount(steps.row, found.gain[steps.edge], texts)
+    with np.errstate(over="ignore", invalid="ignore"):
+        inclusion = -np.expm1(-np.exp(np.minimum(logp - values[count][:, None], 700)))
+    there = values[:count].T > -np.inf
+    lists = pa.ListArray.from_arrays(pa.array(np.r_[0, ends[there]], pa.int32()), pa.array(ids))
+    turns = np.broadcast_to(np.arange(count, dtype=np.int32), size.shape)
+    return pa.ListArray.from_arrays(
+        pa.array(np.r_[0, np.cumsum(there.sum(1))], pa.int32()), pa.StructArray.from_arrays(
+            [pa.array(turns[there]), lists, pa.array(logp[there]), pa.array(inclusion[there])],
+            fields=list(SAMPLE)))
 
 
 def sampled_segmentations(text: Column, key: Column, model_file: str,
@@ -354,12 +405,10 @@ def sampled_segmentations(text: Column, key: Column, model_file: str,
 
     def sampled(texts: pa.Array, keys: pa.Array) -> pa.Array:
         seeds = mix(keys.to_numpy(zero_copy_only=False).astype(np.int64).astype(np.uint64))
-        kind = pa.list_(pa.struct([("sample", pa.int32()), ("ids", pa.list_(pa.int32())),
-                                   ("log_probability", pa.float64()), ("inclusion", pa.float64())]))
-        parts = [pa.array([], kind)]
+        parts = [pa.array([], pa.list_(SAMPLE))]
         for start, data, offsets in chunks(texts):
-            parts.append(pa.array(sample_texts(
-                shared.value, data, offsets, seeds[start:start + len(offsets) - 1], count), kind))
+            parts.append(sample_texts(shared.value, data, offsets,
+                                      seeds[start:start + len(offsets) - 1], count))
         return pa.concat_arrays(parts)
 
     return F.arrow_udf(sampled, SAMPLED)(text, F.xxhash64(key))

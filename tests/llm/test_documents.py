@@ -1,6 +1,7 @@
 """Document operators against brute force on small rows, odd ones included."""
 
 import collections
+import itertools
 import re
 import zlib
 
@@ -354,7 +355,7 @@ def test_samples_follow_the_distribution(vocabularies):
     text, n = "of the", 4000
     data = np.frombuffer((text * n).encode(), np.uint8)
     samples = segmentation.sample_texts(pieces, data, np.arange(n + 1) * len(text),
-                                        segmentation.mix(np.arange(n, dtype=np.uint64)), 2)
+                                        segmentation.mix(np.arange(n, dtype=np.uint64)), 2).to_pylist()
     first = collections.Counter(tuple(s[0]["ids"]) for s in samples)
     chance = {tuple(x["ids"]): np.exp(x["log_probability"]) for s in samples for x in s}
     assert all(tuple(s[0]["ids"]) != tuple(s[1]["ids"]) for s in samples)
@@ -362,6 +363,37 @@ def test_samples_follow_the_distribution(vocabularies):
         assert count / n == pytest.approx(chance[ids], abs=0.03)
 
 
+def test_inclusion_scores_weigh_every_segmentation_alike(vocabularies):
+    with open(vocabularies("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    pieces, library = segmentation.Pieces.of(model), segmentation.processor(model)
+    text, n = "\u2581then", 20000
+    known = {library.id_to_piece(i): i for i in range(len(pieces.weight))}
+    # All ways to cut the word into pieces, written out.
+    ways: dict[tuple, float] = {}
+    for cuts in itertools.product([0, 1], repeat=len(text) - 1):
+        ends = [i + 1 for i, c in enumerate(cuts) if c] + [len(text)]
+        parts = [text[a:b] for a, b in zip([0, *ends], ends)]
+        if all(p in known for p in parts):
+            ids = tuple(known[p] for p in parts)
+            ways[ids] = float(np.prod(pieces.weight[list(ids)]))
+    total = sum(ways.values())
+    data = np.frombuffer(("then" * n).encode(), np.uint8)
+    samples = segmentation.sample_texts(pieces, data, np.arange(n + 1) * 4,
+                                        segmentation.mix(np.arange(n, dtype=np.uint64)), 3).to_pylist()
+    weight = collections.Counter()
+    for s in samples:
+        assert len({tuple(x["ids"]) for x in s}) == len(s) == min(3, len(ways))
+        for x in s:
+            chance = ways[tuple(x["ids"])] / total
+            assert x["log_probability"] == pytest.approx(np.log(chance), abs=1e-9)
+            weight[tuple(x["ids"])] += chance / x["inclusion"] / n
+    # Weighted by 1 / inclusion, samples without replacement estimate each chance without bias.
+    for ids, w in ways.items():
+        if w / total > 0.001:
+            assert weight[ids] == pytest.approx(w / total, rel=0.15)
+
+
 def test_the_own_encoding_always_has_a_chance(vocabularies):
     with open(vocabularies("piece_bpe_32k.model"), "rb") as file:
         model = file.read()
@@ -375,10 +407,12 @@ def test_the_own_encoding_always_has_a_chance(vocabularies):
     for i in library.encode(text):
         at = next(begins) if at is None else at
         size = 1 if i in pieces.byte_ids else len(library.id_to_piece(i))
-        assert found.chance[at, size - 1] > 0 and found.piece[at, size - 1] in (i, 0)
+        here = slice(found.begin[at], found.begin[at + 1])
+        edge, = np.flatnonzero(found.size[here] == size) + found.begin[at]
+        assert found.chance[edge] > 0 and found.piece[edge] in (i, 0)
         at = at + size if found.left[at] > size else None
     assert at is None and next(begins, None) is None
-    assert np.allclose(found.chance.sum(1), 1, atol=1e-4)
+    assert np.allclose(np.add.reduceat(found.chance, found.begin[:-1]), 1, atol=1e-4)
 
 
 def test_samples_depend_on_key_and_text_alone(vocabularies):
@@ -388,8 +422,8 @@ def test_samples_depend_on_key_and_text_alone(vocabularies):
     def drawn(texts, keys):
         data = np.frombuffer("".join(texts).encode(), np.uint8)
         offsets = np.cumsum([0, *(len(t.encode()) for t in texts)])
-        return [[x["ids"].tolist() for x in s] for s in segmentation.sample_texts(
-            pieces, data, offsets, np.array(keys, np.uint64), 3)]
+        return [[x["ids"] for x in s] for s in segmentation.sample_texts(
+            pieces, data, offsets, np.array(keys, np.uint64), 3).to_pylist()]
 
     texts = ["the quick brown fox", "some other words here", "the quick brown fox"]
     together = drawn(texts, [7, 8, 9])
