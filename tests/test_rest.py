@@ -6,7 +6,8 @@ import os
 import pytest
 
 from lakeshore.plans.users import flatten_users, users_pipeline
-from lakeshore.sources.rest import read_rest
+from lakeshore.sources.rest import read_rest, stream_rest
+from lakeshore.streaming.runner import finish
 
 USER = ("struct<id bigint, firstName string, lastName string, age int, gender string, email string, "
         "username string, password string, address struct<address string, city string, "
@@ -57,3 +58,30 @@ def test_users_pipeline_rejects_nulls(spark, work):
     record_answers(f"{work}/answers", 60)
     users_pipeline(spark, f"file://{work}/answers", f"{work}/run", report="user_reports_rej")
     assert "country__null" in spark.read.json(f"{work}/run/rejected").first().reason
+
+
+def test_a_stopped_stream_resumes_at_the_first_unread_record(spark, work):
+    def extract():
+        pages = stream_rest(spark, f"file://{work}/answers", "users", USER)
+        finish(pages.writeStream.option("checkpointLocation", f"{work}/checkpoint")
+               .trigger(availableNow=True).format("parquet").start(f"{work}/pages"))
+        stored = spark.read.parquet(f"{work}/pages")
+        return stored.count(), sorted(r.id for r in stored.selectExpr("explode(users.id) AS id").collect())
+
+    record_answers(f"{work}/answers", 70)
+    assert extract() == (2, list(range(70)))
+    assert extract() == (2, list(range(70)))
+    # The second page was half full; its new records come in a row of their own.
+    record_answers(f"{work}/answers", 160)
+    assert extract() == (5, list(range(160)))
+    # An answer that lacks announced records stops the stream; nothing is lost once it is whole.
+    record_answers(f"{work}/answers", 230)
+    with open(f"{work}/answers/skip=200.json") as f:
+        whole = f.read()
+    with open(f"{work}/answers/skip=200.json", "w") as f:
+        json.dump({"users": [], "total": 230}, f)
+    with pytest.raises(Exception, match="were announced"):
+        extract()
+    with open(f"{work}/answers/skip=200.json", "w") as f:
+        f.write(whole)
+    assert extract()[1] == list(range(230))
