@@ -15,6 +15,7 @@ from pyspark.sql.types import (
 from lakeshore.operators.joins import join_on_key
 from lakeshore.operators.layout import partition_profile, rebalance
 from lakeshore.session import work_dir
+from lakeshore.sinks.clustered import read_clustered, write_clustered
 from lakeshore.sinks.files import write_avro, write_partitioned
 from lakeshore.sources.files import read_avro, read_partitioned, read_table
 
@@ -122,6 +123,18 @@ def cancelled_to_city_partitioned(spark: SparkSession, base: str, city: str = "A
     return cancelled_to(read_partitioned(spark, path, "json", FLIGHT_SCHEMA), city, year)
 
 
+def cancelled_to_city_clustered(spark: SparkSession, base: str, city: str = "Atlanta, GA", year: int = 2000,
+                                files: int = 64, out: str | None = None) -> DataFrame:
+    """Cancelled flights to a city, from a copy clustered by city and date of which only the
+    files that can hold them are read."""
+    out = out or work_dir(spark, "flights_clustered")
+    flights(spark, base).write.parquet(f"{out}/joined")
+    write_clustered(spark.read.parquet(f"{out}/joined"), f"{out}/clustered", ["DEST_CITY_NAME", "FL_DATE"], files)
+    days = (dt.date(year, 1, 1), dt.date(year, 12, 31))
+    found = read_clustered(spark, f"{out}/clustered", {"DEST_CITY_NAME": (city, city), "FL_DATE": days})
+    return cancelled_to(found, city, year)
+
+
 # -- reference SQL (DuckDB, tables registered as views under their names) -----------------
 
 _FLIGHTS_DUCKDB = """

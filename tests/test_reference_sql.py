@@ -30,6 +30,7 @@ CASES = [
     (flights.flight_halves_join, flights.FLIGHT_HALVES_JOIN_DUCKDB),
     (flights.joined_cancelled_to_city, flights.JOINED_CANCELLED_TO_CITY_DUCKDB),
     (flights.cancelled_to_city_partitioned, flights.CANCELLED_TO_CITY_PARTITIONED_DUCKDB),
+    (flights.cancelled_to_city_clustered, flights.CANCELLED_TO_CITY_PARTITIONED_DUCKDB),
     (flights.cancellations_by_dest_year, flights.CANCELLATIONS_BY_DEST_YEAR_DUCKDB),
     (flights.cancellations_by_carrier_origin, flights.CANCELLATIONS_BY_CARRIER_ORIGIN_DUCKDB),
     (words.batch_word_counts, words.BATCH_WORD_COUNTS_DUCKDB),
