@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
@@ -68,6 +68,36 @@ def cancellations_by(df: DataFrame, keys) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("NUM_CANCELLED_FLIGHT")).orderBy(*keys))
 
 
+def clock_minutes(time: Column) -> Column:
+    """Minutes since midnight of a clock time hhmm; 2400 is midnight, and no clock time is NULL."""
+    minutes = F.floor(time / 100) * 60 + time % 100
+    return F.when(time.between(0, 2400) & (time % 100 < 60), minutes % 1440)
+
+
+def delay(actual: str, scheduled: str) -> Column:
+    """Minutes from the scheduled to the actual clock time, the shorter way round midnight."""
+    apart = clock_minutes(F.col(actual)) - clock_minutes(F.col(scheduled))
+    return F.pmod(apart + 720, F.lit(1440)) - 720
+
+
+def punctuality(df: DataFrame, late: int = 15) -> DataFrame:
+    """Flights, cancellations, late departures and arrivals (``late`` minutes or more) and the
+    median arrival delay per carrier and month. Cancelled flights have no delays.
+
+    There are 1,440 different delays at most, so the exact median needs one small histogram per
+    group, combined before the shuffle.
+    """
+    flown = ~F.col("CANCELLED").eqNullSafe(1)
+    arrival, departure = delay("ARR_TIME", "CRS_ARR_TIME"), delay("DEP_TIME", "CRS_DEP_TIME")
+    return (df.select("OP_CARRIER", F.trunc("FL_DATE", "month").alias("month"), flown.alias("flown"),
+                      F.when(flown, departure).alias("departure"), F.when(flown, arrival).alias("arrival"))
+            .groupBy("OP_CARRIER", "month")
+            .agg(F.count(F.lit(1)).alias("flights"), F.count_if(~F.col("flown")).alias("cancelled"),
+                 F.count_if(F.col("departure") >= late).alias("late_departures"),
+                 F.count_if(F.col("arrival") >= late).alias("late_arrivals"),
+                 F.percentile("arrival", F.lit(0.5)).alias("median_arrival_delay")))
+
+
 # -- jobs --------------------------------------------------------------------------------
 
 def flight_halves_join(spark: SparkSession, base: str) -> DataFrame:
@@ -135,6 +165,11 @@ def cancelled_to_city_clustered(spark: SparkSession, base: str, city: str = "Atl
     return cancelled_to(found, city, year)
 
 
+def flight_punctuality(spark: SparkSession, base: str, late: int = 15) -> DataFrame:
+    """Monthly punctuality of each carrier, from the joined halves."""
+    return punctuality(flights(spark, base), late)
+
+
 # -- reference SQL (DuckDB, tables registered as views under their names) -----------------
 
 _FLIGHTS_DUCKDB = """
@@ -169,3 +204,23 @@ CANCELLATIONS_BY_CARRIER_ORIGIN_DUCKDB = f"""
 SELECT OP_CARRIER, ORIGIN, count(*) AS NUM_CANCELLED_FLIGHT
 FROM ({_FLIGHTS_DUCKDB}) WHERE CANCELLED = 1 GROUP BY OP_CARRIER, ORIGIN
 """
+
+FLIGHT_PUNCTUALITY_DUCKDB = f"""
+WITH clocks AS (
+  SELECT OP_CARRIER, date_trunc('month', FL_DATE)::DATE AS month, coalesce(CANCELLED = 1, false) AS off,
+         list_transform([DEP_TIME, CRS_DEP_TIME, ARR_TIME, CRS_ARR_TIME], lambda t:
+           CASE WHEN t = 2400 THEN 0 WHEN t >= 0 AND t < 2400 AND t % 100 < 60
+                THEN t // 100 * 60 + t % 100 END) AS t
+  FROM ({_FLIGHTS_DUCKDB})
+), delays AS (
+  SELECT OP_CARRIER, month, off,
+         CASE WHEN NOT off THEN (t[1] - t[2] + 720 + 1440) % 1440 - 720 END AS departure,
+         CASE WHEN NOT off THEN (t[3] - t[4] + 720 + 1440) % 1440 - 720 END AS arrival
+  FROM clocks
+)
+SELECT OP_CARRIER, month, count(*) AS flights, count(*) FILTER (off) AS cancelled,
+       count(*) FILTER (departure >= 15) AS late_departures,
+       count(*) FILTER (arrival >= 15) AS late_arrivals,
+       median(arrival)::DOUBLE AS median_arrival_delay
+FROM delays GROUP BY OP_CARRIER, month
+"""

@@ -27,6 +27,7 @@ CASES = [
     (sales.top_customers_year, sales.TOP_CUSTOMERS_YEAR_DUCKDB),
     (sales.weekly_invoice_summary, sales.WEEKLY_INVOICE_SUMMARY_DUCKDB),
     (sales.weekly_invoice_windows, sales.WEEKLY_INVOICE_WINDOWS_DUCKDB),
+    (flights.flight_punctuality, flights.FLIGHT_PUNCTUALITY_DUCKDB),
     (flights.flight_halves_join, flights.FLIGHT_HALVES_JOIN_DUCKDB),
     (flights.joined_cancelled_to_city, flights.JOINED_CANCELLED_TO_CITY_DUCKDB),
     (flights.cancelled_to_city_partitioned, flights.CANCELLED_TO_CITY_PARTITIONED_DUCKDB),
