@@ -77,3 +77,16 @@ def test_seeded_pick_is_stable(spark):
     for page, chosen in a.items():
         ids = {r.id for r in flat.where(F.col("page_no") == page).collect()}
         assert chosen == min(ids, key=lambda i: hashlib.md5(f"0-{i}".encode()).hexdigest())
+
+
+def test_products_load_keeps_latest_record_and_declared_columns(spark, work):
+    def product(i, title, brand):
+        # made-up product record for the test
+        return {"id": i, "title": title, "description": "d", "category": "c", "price": 1.5, "brand": brand}
+
+    fetched = spark.createDataFrame(
+        [(1, t(0), [product(1, "old", "b"), product(2, 'x,"y"\nz', None)]), (2, t(5), [product(1, "new", "b")])],
+        f"page_no int, fetched_at timestamp, products array<{U.PRODUCT_RECORD}>")
+    loaded = U.load_products(fetched, work, f"{work}/products")
+    assert loaded.columns == ["id", "title", "brand", "category", "price"]
+    assert sorted(map(tuple, loaded.collect())) == [(1, "new", "b", "c", 1.5), (2, 'x,"y"\nz', None, "c", 1.5)]
