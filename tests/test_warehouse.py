@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakeshore.operators.events import click_events
 from lakeshore.plans import clicks as C
 from lakeshore.plans import streams
-from lakeshore.sinks.versions import Conflict, VersionedTable
+from lakeshore.sinks.versions import Conflict, Part, VersionedTable
 from lakeshore.streaming import clicks as W
 
 MESSAGES = "value binary, partition int, offset bigint, timestamp timestamp"
@@ -128,3 +128,17 @@ def test_two_writers_at_once(spark, work):
     table.commit(remove=parts[0])
     with pytest.raises(Conflict):
         table.commit(remove=parts[0])
+
+
+def test_appends_list_only_what_came_since(spark, work):
+    table = VersionedTable(spark, work)
+    parts = [Part("rows", "", f"data/{i}.parquet", 1) for i in range(250)]
+    for part in parts:
+        table.commit([part])
+    assert VersionedTable(spark, work).version() == 250 and table.parts() == parts
+    assert table.parts(version=120) == parts[:120]
+    lines = [len(open(f"{work}/_versions/{n:012d}").readlines()) for n in range(1, 251)]
+    assert sum(lines) < 250 * 60
+    table.commit(remove=parts[:1])
+    table.commit(parts[:1], read=("rows", 251))
+    assert table.parts() == [*parts[1:], parts[0]]
