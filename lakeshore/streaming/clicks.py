@@ -21,6 +21,7 @@ Bound the batch size on a live topic with ``max_offsets_per_trigger``.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ from lakeshore.functions.useragent import browser_family, os_family
 from lakeshore.operators.dedupe import first_per_key
 from lakeshore.operators.events import MESSAGE_ORDER, classify, click_key, rejects
 from lakeshore.operators.joins import new_members
-from lakeshore.sinks.tables import table_exists
+from lakeshore.sinks.tables import remove_own, table_exists
 from lakeshore.sinks.versions import Conflict, Part, VersionedTable
 from lakeshore.streaming.runner import with_trigger
 
@@ -169,20 +170,26 @@ def load_batch(batch: DataFrame, batch_id: int, root: str, daily: bool = False)
     order, so that the log of counts shows each day's changes even when a stream catches up.
     """
     spark = batch.sparkSession
-    classified = classify(batch, FACT_FIELDS, with_value=True).persist()
+    path = f"{root}/staged/{uuid.uuid4().hex}"
+    arrived = local_day(F.unix_seconds("timestamp"))
+    classified = classify(batch, FACT_FIELDS, with_value=True).withColumns({
+        "value": F.when(F.col("reason").isNotNull(), F.col("value")), "arrived": arrived})
     try:
+        # Every message is parsed once, and a day's step reads that day's files only.
+        staged = classified.write.option("compression", "zstd")
+        (staged.partitionBy("arrived") if daily else staged).parquet(path)
+        classified = spark.read.schema(classified.schema).parquet(path)
         (rejects(classified).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(f"{root}/quarantine"))
-        arrived = local_day(F.unix_seconds("timestamp"))
-        clicks = classified.where(F.col("reason").isNull()).drop("reason", "value").withColumn("arrived", arrived)
+        clicks = classified.where(F.col("reason").isNull()).drop("reason", "value")
         days = sorted(row[0] for row in clicks.select("arrived").distinct().collect())
         table = warehouse(spark, root)
         for day in days if daily else days[-1:]:
             add_clicks(clicks.where(F.col("arrived") == F.lit(day)) if daily else clicks, table, day,
                        f"{root}/dims")
     finally:
-        classified.unpersist()
+        remove_own(spark, path)
 
 
 def append_members(facts: DataFrame, dims: str) -> None:

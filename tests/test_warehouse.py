@@ -1,6 +1,7 @@
 """The click warehouse: one fact per click in whatever batches its copies come."""
 
 import json
+import os
 import threading
 
 import pytest
@@ -45,6 +46,20 @@ def test_batches_do_not_matter(spark, work, copies):
         assert views == {r.product_id: r["count"] for r in facts.groupBy("product_id").count().collect()}
 
 
+def test_each_day_reads_its_own_messages(spark, work, monkeypatch):
+    seen = []
+
+    def add(clicks, table, day, dims):
+        files = {r[0] for r in clicks.select(F.input_file_name()).distinct().collect()}
+        seen.append((str(day), clicks.count(), all(f"arrived={day}/" in file for file in files)))
+
+    monkeypatch.setattr(W, "add_clicks", add)
+    batch = message(spark, 0, "a", 1720000000, "A").unionByName(message(spark, 1440, "b", 1720000000, "B"))
+    W.load_batch(batch, 0, work, daily=True)
+    assert seen == [("2024-07-03", 1, True), ("2024-07-04", 1, True)]
+    assert not os.listdir(f"{work}/staged")
+
+
 def test_counts_follow_the_facts(spark, odd, work):
     log = streams.click_report_maintenance(spark, odd, work).collect()
     last = {}
