@@ -23,6 +23,8 @@ from lakeshore.session import work_dir
 SHINGLE = 4
 MAX_DISTANCE = 4
 SEED = 42
+# Node pairs that a join of tries follows at once.
+OPEN_PAIRS = 50_000
 
 
 def fingerprints(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE) -> np.ndarray:
@@ -120,8 +122,8 @@ def trie_join(keys: np.ndarray, group: np.ndarray, most: int) -> np.ndarray:
             a, a_end, b, b_end, apart = (v[open_] for v in (a, a_end, b, b_end, apart))
             if not len(a) or depth == 64:
                 continue
-            if len(a) > 500_000:
-                # Depth first over slices keeps the open node pairs few.
+            if len(a) > OPEN_PAIRS:
+                # Depth first over slices keeps the open node pairs, and so the memory, few.
                 half = len(a) // 2
                 stack.append((depth, *(v[:half] for v in (a, a_end, b, b_end, apart))))
                 stack.append((depth, *(v[half:] for v in (a, a_end, b, b_end, apart))))
