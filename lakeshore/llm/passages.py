@@ -73,11 +73,25 @@ def cells(hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, .
         yield key[at], rows[at], at - first[rows[at]], last - first[rows[at]]
 
 
-# A cell's first and last position share a number. ``to`` is the cell that it is linked to, if any.
-CELLS = "deal long, doc long, place long, to struct<doc: long, place: long>"
+# ``to`` is the cell that a cell is linked to, if any. In this order, what neighbouring cells of a
+# document have in common stands in one piece, and compression leaves little of it.
+CELLS = "doc long, place long, deal long, to struct<doc: long, place: long>"
 LINKS = "doc long, at int, last int, to_doc long, to_at int, to_last int"
 
 
+def places(at: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """First and last positions as one number each, of which all but the last few bytes are zero."""
+    at, more = at.astype(np.int64), last.astype(np.int64) - at
+    return (at & 0xFFFF | (more & 0xFFFF) << 16 | at >> 16 << 32 | more >> 16 << 48).byteswap()
+
+
+def positions(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last positions that :func:`places` made numbers of."""
+    place = place.byteswap()
+    at = place & 0xFFFF | (place >> 32 & 0xFFFF) << 16
+    return at, at + (place >> 16 & 0xFFFF | place >> 48 << 16)
+
+
 def _holders(key: np.ndarray, doc: np.ndarray, at: np.ndarray,
              last: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """One (key, doc, at, last) for each key and document, from its first cell to its last, in
@@ -106,7 +120,7 @@ def _cell_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         return
     (key, doc, at, last), lead = _holders(*(np.concatenate(x) for x in zip(*parts)))
     linked = lead != np.arange(len(key))
-    place = at.astype(np.int64) << 32 | last
+    place = places(at, last)
     spread = mix(doc.astype(np.uint64), 5).astype(np.int64)
     # Cells of one document next to each other take the least room on their way.
     order = np.argsort(doc, kind="stable")
@@ -115,8 +129,8 @@ def _cell_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         to = pa.StructArray.from_arrays([pa.array(doc[lead[now]]), pa.array(place[lead[now]])],
                                         ["doc", "place"], mask=pa.array(~linked[now]))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.where(linked[now], spread[now], key[now])), pa.array(doc[now]),
-             pa.array(place[now]), to], ["deal", "doc", "place", "to"])
+            [pa.array(doc[now]), pa.array(place[now]),
+             pa.array(np.where(linked[now], spread[now], key[now])), to], ["doc", "place", "deal", "to"])
 
 
 def _link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,18 +140,18 @@ def _link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         done = batch.column(3).is_valid()
         made, rest = batch.filter(done), batch.filter(pc.invert(done))
         to = made.column(3).flatten()
-        links.append([x.to_numpy() for x in (made.column(1), made.column(2), *to)])
+        links.append([x.to_numpy() for x in (made.column(0), made.column(1), *to)])
         free.append([rest.column(i).to_numpy() for i in range(3)])
     if not free:
         return
-    key, doc, place = (np.concatenate(x) for x in zip(*free))
-    (_, doc, at, last), lead = _holders(key, doc, place >> 32, place & 0xFFFFFFFF)
+    doc, place, key = (np.concatenate(x) for x in zip(*free))
+    (_, doc, at, last), lead = _holders(key, doc, *positions(place))
     other = lead != np.arange(len(lead))
-    place = at << 32 | last
+    place = places(at, last)
     links.append([doc[other], place[other], doc[lead][other], place[lead][other]])
     doc, place, to_doc, to_place = (np.concatenate(x) for x in zip(*links))
-    columns = [doc, (place >> 32).astype(np.int32), place.astype(np.int32),
-               to_doc, (to_place >> 32).astype(np.int32), to_place.astype(np.int32)]
+    columns = [doc, *(x.astype(np.int32) for x in positions(place)),
+               to_doc, *(x.astype(np.int32) for x in positions(to_place))]
     for i in range(0, len(doc), 200_000):
         yield pa.RecordBatch.from_arrays([pa.array(c[i:i + 200_000]) for c in columns],
                                          ["doc", "at", "last", "to_doc", "to_at", "to_last"])
@@ -238,9 +252,10 @@ def with_passages(docs: DataFrame) -> DataFrame:
     partners = (pairs.join(codes, "to_doc").groupBy("doc")
                 .agg(F.collect_list(partner).alias("partners")))
     # The caller's columns travel in a struct, where their names can't clash with any here.
-    return (docs.select(key.alias("doc"), text.alias("text"), F.struct(*docs.columns).alias("own"))
+    own_text = F.col("own")["text"].cast("string")
+    return (docs.select(key.alias("doc"), F.struct(*docs.columns).alias("own"))
             .join(partners, "doc", "left")
-            .select("own", F.when(F.col("partners").isNotNull(), F.arrow_udf(verified, PASSAGES)("text", "partners"))
+            .select("own", F.when(F.col("partners").isNotNull(), F.arrow_udf(verified, PASSAGES)(own_text, "partners"))
                     .alias("passages")))
 
 
