@@ -228,6 +228,15 @@ def test_repeated_passages_are_found_and_cut_once(spark):
     assert left[3] == " ".join(own[3]) and left[9] is None
 
 
+def test_positions_in_texts_of_any_length_come_back():
+    at = np.array([0, 7, 65_535, 65_536, 3_000_000_000, 0], np.int64)
+    last = at + np.array([0, 300, 1, 65_536, 70_000, 2_000_000_000])
+    place = passages.places(at, last)
+    assert [x.tolist() for x in passages.positions(place)] == [at.tolist(), last.tolist()]
+    # The first bytes of early positions are all zero, so that they take little room when compressed.
+    assert not place[:2].view(np.uint8).reshape(2, 8)[:, :4].any()
+
+
 def test_periodic_passages_are_cut_whole(spark):
     # Made-up texts: a line of ten words a hundred times over, in two documents.
     line = " ".join(f"w{i}" for i in range(10))
