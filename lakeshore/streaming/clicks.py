@@ -47,10 +47,10 @@ DIMENSIONS = {"browser": "browser", "os": "os", "country": "country", "store": "
 
 # Ids are looked up in the buckets that a batch touches.
 BUCKETS = 16
+STALE = "struct<timestamp: timestamp, partition: int, offset: bigint, day: date>"
 FACTS = ("event_id string, event_time timestamp, day date, hour int, collection string, "
          "product_id string, store_id string, country string, referrer_url string, browser string, "
-         "os string, click string, timestamp timestamp, partition int, offset bigint, "
-         "stale struct<timestamp: timestamp, partition: int, offset: bigint, day: date>")
+         f"os string, click string, timestamp timestamp, partition int, offset bigint, stale {STALE}")
 IDS = "click string, timestamp timestamp, partition int, offset bigint, day date"
 COUNTS = ("arrival_day date, change bigint, report string, day date, item string, "
           "views_before bigint, views_after bigint")
@@ -58,7 +58,7 @@ MESSAGE = ["click", *MESSAGE_ORDER]
 
 
 def enrich(events: DataFrame, *keep) -> DataFrame:
-    """Fact columns of deduplicated click events (UTC day and hour), and the columns ``keep``."""
+    """Fact columns of click events (UTC day and hour), and the columns ``keep``."""
     ts = F.col("time_stamp")
     return events.select(
         F.col("id").alias("event_id"), event_instant(ts).alias("event_time"),
@@ -79,23 +79,26 @@ def bucket(click: str = "click"):
     return F.pmod(F.xxhash64(click), F.lit(BUCKETS)).cast("int")
 
 
-def new_facts(clicks: DataFrame, table: VersionedTable, version: int) -> DataFrame:
-    """The facts that ``clicks`` add to the table: clicks not stored yet, and stored ones of
-    which they bring an earlier copy. Those tell in ``stale`` which message they replace."""
-    incoming = first_per_key(clicks.withColumn("click", click_key()), ["click"], MESSAGE_ORDER,
-                             [*MESSAGE_ORDER, "id", "time_stamp", *FACT_FIELDS])
-    stored = table.parts("ids", version=version)
-    if stored:
-        touched = {str(row[0]) for row in incoming.select(bucket()).distinct().collect()}
-        stored = [part for part in stored if part.key in touched]
+def first_copies(clicks: DataFrame) -> DataFrame:
+    """One row per click, from its earliest copy."""
+    return first_per_key(clicks, ["click"], MESSAGE_ORDER)
+
+
+def new_facts(clicks: DataFrame, table: VersionedTable, stored: list[Part]) -> DataFrame:
+    """The facts that ``clicks`` add to those whose ids are ``stored``: clicks not stored yet, and
+    stored ones of which they bring an earlier copy. Those tell in ``stale`` which message they replace."""
+    columns = [*FACT_COLUMNS, *MESSAGE]
+    if not stored:
+        return clicks.select(*columns, F.lit(None).cast(STALE).alias("stale"))
+    touched = {str(row[0]) for row in clicks.select(bucket()).distinct().collect()}
     # Only ids of the batch are grouped, so the stored ones aren't shuffled for that.
-    known = table.read(stored, IDS).join(incoming.select("click"), "click", "left_semi")
-    known = (first_per_key(known, ["click"], MESSAGE_ORDER)
-             .select("click", F.struct(*MESSAGE_ORDER, "day").alias("stale")))
+    known = table.read([part for part in stored if part.key in touched], IDS).join(
+        clicks.select("click"), "click", "left_semi")
+    known = first_copies(known).select("click", F.struct(*MESSAGE_ORDER, "day").alias("stale"))
     order = F.struct(*MESSAGE_ORDER)
     earlier = order < F.struct(*(F.col(f"stale.{name}").alias(name) for name in MESSAGE_ORDER))
-    found = incoming.join(known, "click", "left").where(F.col("stale").isNull() | earlier)
-    return enrich(found, *MESSAGE, "stale")
+    return (clicks.join(known, "click", "left").where(F.col("stale").isNull() | earlier)
+            .select(*columns, "stale"))
 
 
 def live(table: VersionedTable, facts: list[Part], removed: list[Part]) -> DataFrame:
@@ -134,17 +137,22 @@ def count_changes(added: DataFrame, gone: DataFrame | None, counts: DataFrame, a
 
 def add_clicks(clicks: DataFrame, table: VersionedTable, arrival_day, dims: str) -> None:
     """Bring facts, ids, counts and dimensions up to date with ``clicks``, in one commit. If
-    another loader was faster, what it stored is looked up and the work done again."""
+    another loader was faster, what it stored is looked up and the work done again.
+
+    Clicks given with the same ``table`` object must all differ, as :func:`load_batch` sees to: ids
+    that the object has stored itself are not looked up.
+    """
     while True:
         version = table.version()
-        facts = table.write(new_facts(clicks, table, version), "facts", F.col("day"))
+        stored = [part for part in table.parts("ids", version=version) if not table.wrote(part)]
+        facts = table.write(new_facts(clicks, table, stored), "facts", F.col("day"))
         added = table.read(facts, FACTS)
         # Members before the commit: they may wait for their facts, but no fact is without them.
         with ThreadPoolExecutor(2) as pool:
             ids = pool.submit(table.write, added.select(*MESSAGE, "day"), "ids", bucket())
             members = pool.submit(append_members, added, dims)
             removed = table.write(added.where(F.col("stale").isNotNull()).select("click", "stale.*"),
-                                  "removed", F.col("day")) if version else []
+                                  "removed", F.col("day")) if stored else []
             gone = None
             if removed:
                 days = {part.key for part in removed}
@@ -163,6 +171,12 @@ def add_clicks(clicks: DataFrame, table: VersionedTable, arrival_day, dims: str)
             continue
 
 
+def stage(df: DataFrame, path: str, *keys: str) -> DataFrame:
+    """``df`` from files at ``path``, in a folder for each value of ``keys``."""
+    df.write.option("compression", "zstd").partitionBy(*keys).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def load_batch(batch: DataFrame, batch_id: int, root: str, daily: bool = False) -> None:
     """Apply one micro-batch of click messages to the warehouse under ``root``.
 
@@ -171,23 +185,25 @@ def load_batch(batch: DataFrame, batch_id: int, root: str, daily: bool = False)
     """
     spark = batch.sparkSession
     path = f"{root}/staged/{uuid.uuid4().hex}"
-    arrived = local_day(F.unix_seconds("timestamp"))
     classified = classify(batch, FACT_FIELDS, with_value=True).withColumns({
-        "value": F.when(F.col("reason").isNotNull(), F.col("value")), "arrived": arrived})
+        "value": F.when(F.col("reason").isNotNull(), F.col("value")), "click": click_key(),
+        "arrived": local_day(F.unix_seconds("timestamp"))})
+    # Every message is parsed once. Families and countries take less room than the texts they come from.
+    classified = enrich(classified, *MESSAGE, "arrived", "reason", "value")
     try:
-        # Every message is parsed once, and a day's step reads that day's files only.
-        staged = classified.write.option("compression", "zstd")
-        (staged.partitionBy("arrived") if daily else staged).parquet(path)
-        classified = spark.read.schema(classified.schema).parquet(path)
+        classified = stage(classified, f"{path}/messages")
         (rejects(classified).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(f"{root}/quarantine"))
         clicks = classified.where(F.col("reason").isNull()).drop("reason", "value")
+        if daily:
+            # Copies are dropped for all days at once, and a day's step reads that day's files only.
+            clicks = stage(first_copies(clicks), f"{path}/clicks", "arrived")
         days = sorted(row[0] for row in clicks.select("arrived").distinct().collect())
         table = warehouse(spark, root)
         for day in days if daily else days[-1:]:
-            add_clicks(clicks.where(F.col("arrived") == F.lit(day)) if daily else clicks, table, day,
-                       f"{root}/dims")
+            add_clicks(clicks.where(F.col("arrived") == F.lit(day)) if daily else first_copies(clicks),
+                       table, day, f"{root}/dims")
     finally:
         remove_own(spark, path)
 

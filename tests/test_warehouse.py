@@ -60,6 +60,23 @@ def test_each_day_reads_its_own_messages(spark, work, monkeypatch):
     assert not os.listdir(f"{work}/staged")
 
 
+def test_days_of_one_batch_do_not_look_each_other_up(spark, work, monkeypatch):
+    kinds, read = set(), VersionedTable.read
+
+    def watched(table, parts, schema):
+        kinds.update(part.kind for part in parts)
+        return read(table, parts, schema)
+
+    monkeypatch.setattr(VersionedTable, "read", watched)
+    batch = message(spark, 0, "a", 1720000000, "A")
+    for late in (message(spark, 1440, "a", 1720000000, "B"), message(spark, 1441, "b", 1720000000, "B")):
+        batch = batch.unionByName(late)
+    W.load_batch(batch, 0, work, daily=True)
+    assert "facts" in kinds and "ids" not in kinds
+    assert {(r.event_id, r.product_id) for r in W.read_facts(spark, work).collect()} == {("a", "A"), ("b", "B")}
+    assert W.warehouse(spark, work).version() == 2  # each day still has a commit of its own
+
+
 def test_counts_follow_the_facts(spark, odd, work):
     log = streams.click_report_maintenance(spark, odd, work).collect()
     last = {}
