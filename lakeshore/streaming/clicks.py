@@ -23,8 +23,9 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -87,9 +88,9 @@ def first_copies(clicks: DataFrame) -> DataFrame:
 def new_facts(clicks: DataFrame, table: VersionedTable, stored: list[Part]) -> DataFrame:
     """The facts that ``clicks`` add to those whose ids are ``stored``: clicks not stored yet, and
     stored ones of which they bring an earlier copy. Those tell in ``stale`` which message they replace."""
-    columns = [*FACT_COLUMNS, *MESSAGE]
+    columns, first = [*FACT_COLUMNS, *MESSAGE, "arrived"], first_copies(clicks)
     if not stored:
-        return clicks.select(*columns, F.lit(None).cast(STALE).alias("stale"))
+        return first.select(*columns, F.lit(None).cast(STALE).alias("stale"))
     touched = {str(row[0]) for row in clicks.select(bucket()).distinct().collect()}
     # Only ids of the batch are grouped, so the stored ones aren't shuffled for that.
     known = table.read([part for part in stored if part.key in touched], IDS).join(
@@ -97,7 +98,7 @@ def new_facts(clicks: DataFrame, table: VersionedTable, stored: list[Part]) -> D
     known = first_copies(known).select("click", F.struct(*MESSAGE_ORDER, "day").alias("stale"))
     order = F.struct(*MESSAGE_ORDER)
     earlier = order < F.struct(*(F.col(f"stale.{name}").alias(name) for name in MESSAGE_ORDER))
-    return (clicks.join(known, "click", "left").where(F.col("stale").isNull() | earlier)
+    return (first.join(known, "click", "left").where(F.col("stale").isNull() | earlier)
             .select(*columns, "stale"))
 
 
@@ -108,67 +109,94 @@ def live(table: VersionedTable, facts: list[Part], removed: list[Part]) -> DataF
 
 
 def item_views(facts: DataFrame, sign: int) -> DataFrame:
-    """(report, day, item, views) that ``facts`` stand for, counted with ``sign``."""
+    """(arrived, report, day, item, views) that ``facts`` stand for, counted with ``sign``."""
     items = F.array(*(F.struct(F.lit(report).alias("report"), F.when(shown, F.col(item)).alias("item"))
                       for report, item, shown in (
                           ("top_products", "product_id", F.col("product_id") != ""),
                           ("top_countries", "country", F.lit(True)),
                           ("top_referrers", "referrer_url", F.col("referrer_url") != ""))))
-    return (facts.select("day", F.inline(items)).where(F.col("item").isNotNull())
-            .groupBy("report", "day", "item").agg((F.lit(sign) * F.count("*")).alias("views")))
+    return (facts.select("arrived", "day", F.inline(items)).where(F.col("item").isNotNull())
+            .groupBy("arrived", "report", "day", "item").agg((F.lit(sign) * F.count("*")).alias("views")))
 
 
-def count_changes(added: DataFrame, gone: DataFrame | None, counts: DataFrame, arrival_day,
-                  change: int) -> DataFrame:
-    """What the facts ``added`` and ``gone`` change in the stored ``counts``."""
+def count_changes(added: DataFrame, gone: DataFrame | None, counts: DataFrame, days: list[str],
+                  version: int) -> DataFrame:
+    """What the facts ``added`` and ``gone`` change in the stored ``counts`` on each of the arrival
+    ``days``, which make the versions after ``version`` in this order."""
     delta = item_views(added, 1)
     if gone is not None:
-        delta = (delta.unionByName(item_views(gone, -1)).groupBy("report", "day", "item")
+        delta = (delta.unionByName(item_views(gone, -1)).groupBy("arrived", "report", "day", "item")
                  .agg(F.sum("views").alias("views")).where(F.col("views") != 0))
     # Counts of no day meet under a day of their own.
     day = F.coalesce("day", F.lit("0001-01-01").cast("date")).alias("on")
-    now = current_counts(counts).select("report", day, "item", F.col("views").alias("views_before"))
-    before = F.coalesce("views_before", F.lit(0))
+    now = current_counts(counts).select("report", day, "item", F.col("views").alias("stored"))
+    so_far = F.sum("views").over(Window.partitionBy("report", "on", "item").orderBy("arrived"))
+    after = F.coalesce("stored", F.lit(0)) + so_far
+    change = version + F.array_position(F.lit(days), F.col("arrived").cast("string"))
     return (delta.withColumn("on", day).join(now, ["report", "on", "item"], "left")
-            .select(F.lit(arrival_day).cast("date").alias("arrival_day"),
-                    F.lit(change).cast("bigint").alias("change"), "report", "day", "item",
-                    before.alias("views_before"), (before + F.col("views")).alias("views_after")))
-
-
-def add_clicks(clicks: DataFrame, table: VersionedTable, arrival_day, dims: str) -> None:
-    """Bring facts, ids, counts and dimensions up to date with ``clicks``, in one commit. If
-    another loader was faster, what it stored is looked up and the work done again.
-
-    Clicks given with the same ``table`` object must all differ, as :func:`load_batch` sees to: ids
-    that the object has stored itself are not looked up.
-    """
-    while True:
-        version = table.version()
-        stored = [part for part in table.parts("ids", version=version) if not table.wrote(part)]
-        facts = table.write(new_facts(clicks, table, stored), "facts", F.col("day"))
-        added = table.read(facts, FACTS)
-        # Members before the commit: they may wait for their facts, but no fact is without them.
-        with ThreadPoolExecutor(2) as pool:
-            ids = pool.submit(table.write, added.select(*MESSAGE, "day"), "ids", bucket())
-            members = pool.submit(append_members, added, dims)
-            removed = table.write(added.where(F.col("stale").isNotNull()).select("click", "stale.*"),
-                                  "removed", F.col("day")) if stored else []
-            gone = None
-            if removed:
-                days = {part.key for part in removed}
-                gone = table.read(table.parts("facts", days, version), FACTS).join(
-                    table.read(removed, IDS), MESSAGE, "left_semi")
-            touched = {part.key for part in (*facts, *removed)}
-            counts = table.read(table.parts("counts", touched, version), COUNTS)
-            changes = table.write(count_changes(added, gone, counts, arrival_day, version + 1), "counts",
-                                  F.col("day"))
-            members.result()
+            .select("arrived", F.col("arrived").alias("arrival_day"), change.alias("change"), "report", "day",
+                    "item", (after - F.col("views")).alias("views_before"), after.alias("views_after")))
+
+
+@dataclass
+class Load:
+    """Files with what a batch adds to the warehouse, by the day on which its messages arrived.
+    They count once committed, and go on from ``version``."""
+
+    table: VersionedTable
+    version: int
+    days: dict[str, list[Part]] = field(default_factory=dict)
+
+    def write(self, rows: DataFrame, kind: str, key: Column) -> list[Part]:
+        """Store ``rows`` in files for each value of ``arrived`` and ``key``."""
+        parts = self.table.write(rows, kind, F.concat_ws(
+            "_", F.col("arrived").cast("string"), F.coalesce(key.cast("string"), F.lit("none"))))
+        found = []
+        for part in parts:
+            day, own = part.key.split("_")
+            found.append(replace(part, key=own))
+            self.days.setdefault(day, []).append(found[-1])
+        return found
+
+
+def prepare(clicks: DataFrame, table: VersionedTable, dims: str) -> Load:
+    """Write the facts, ids and counts that ``clicks`` bring, for all days of their column
+    ``arrived`` at once, so that many days cost no more steps than one."""
+    load = Load(table, table.version())
+    stored = table.parts("ids", version=load.version)
+    facts = load.write(new_facts(clicks, table, stored), "facts", F.col("day"))
+    if not facts:
+        return load
+    days = sorted(load.days)
+    added = table.read(facts, f"{FACTS}, arrived date")
+    # Members before the commit: they may wait for their facts, but no fact is without them.
+    with ThreadPoolExecutor(2) as pool:
+        ids = pool.submit(load.write, added.select(*MESSAGE, "day", "arrived"), "ids", bucket())
+        members = pool.submit(append_members, added, dims)
+        removed = load.write(added.where(F.col("stale").isNotNull()).select("click", "stale.*", "arrived"),
+                             "removed", F.col("day")) if stored else []
+        gone = None
+        if removed:
+            replaced = table.read(removed, f"{IDS}, arrived date").select(*MESSAGE, "arrived")
+            gone = table.read(table.parts("facts", {part.key for part in removed}, load.version), FACTS).join(
+                replaced, MESSAGE)
+        touched = {part.key for part in (*facts, *removed)}
+        counts = table.read(table.parts("counts", touched, load.version), COUNTS)
+        load.write(count_changes(added, gone, counts, days, load.version), "counts", F.col("day"))
+        ids.result()
+        members.result()
+    return load
+
+
+def add_clicks(clicks: DataFrame, load: Load, day, dims: str) -> None:
+    """Bring facts, ids and counts up to date with what ``load`` holds for one arrival day, in one
+    commit. If another loader was faster, the day's own ``clicks`` are looked up and counted again."""
+    while str(day) in load.days:
         try:
-            if facts:
-                table.commit([*facts, *ids.result(), *removed, *changes], read=("ids", version))
+            load.version = load.table.commit(load.days[str(day)], read=("ids", load.version))
             return
         except Conflict:
-            continue
+            load = prepare(clicks, load.table, dims)
 
 
 def stage(df: DataFrame, path: str, *keys: str) -> DataFrame:
@@ -180,8 +208,8 @@ def stage(df: DataFrame, path: str, *keys: str) -> DataFrame:
 def load_batch(batch: DataFrame, batch_id: int, root: str, daily: bool = False) -> None:
     """Apply one micro-batch of click messages to the warehouse under ``root``.
 
-    ``daily`` applies it in one step for each UTC day on which its messages were appended, in
-    order, so that the log of counts shows each day's changes even when a stream catches up.
+    ``daily`` commits it day by day, in the order of the UTC days on which its messages were
+    appended, so that the log of counts shows each day's changes even when a stream catches up.
     """
     spark = batch.sparkSession
     path = f"{root}/staged/{uuid.uuid4().hex}"
@@ -191,19 +219,16 @@ def load_batch(batch: DataFrame, batch_id: int, root: str, daily: bool = False)
     # Every message is parsed once. Families and countries take less room than the texts they come from.
     classified = enrich(classified, *MESSAGE, "arrived", "reason", "value")
     try:
-        classified = stage(classified, f"{path}/messages")
+        classified = stage(classified, path, *(["arrived"] if daily else []))
         (rejects(classified).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(f"{root}/quarantine"))
         clicks = classified.where(F.col("reason").isNull()).drop("reason", "value")
-        if daily:
-            # Copies are dropped for all days at once, and a day's step reads that day's files only.
-            clicks = stage(first_copies(clicks), f"{path}/clicks", "arrived")
-        days = sorted(row[0] for row in clicks.select("arrived").distinct().collect())
-        table = warehouse(spark, root)
-        for day in days if daily else days[-1:]:
-            add_clicks(clicks.where(F.col("arrived") == F.lit(day)) if daily else first_copies(clicks),
-                       table, day, f"{root}/dims")
+        if not daily:
+            clicks = clicks.withColumn("arrived", F.lit(clicks.agg(F.max("arrived")).first()[0]).cast("date"))
+        load = prepare(clicks, warehouse(spark, root), f"{root}/dims")
+        for day in sorted(load.days):
+            add_clicks(clicks.where(F.col("arrived") == F.lit(day).cast("date")), load, day, f"{root}/dims")
     finally:
         remove_own(spark, path)
 

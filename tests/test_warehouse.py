@@ -77,6 +77,48 @@ def test_days_of_one_batch_do_not_look_each_other_up(spark, work, monkeypatch):
     assert W.warehouse(spark, work).version() == 2  # each day still has a commit of its own
 
 
+def days_of_clicks(spark, offsets):
+    """Made-up clicks, one for each of ``offsets`` in minutes; all views of product A on one day."""
+    batch = message(spark, offsets[0], f"c{offsets[0]}", 1720000000, "A")
+    for offset in offsets[1:]:
+        batch = batch.unionByName(message(spark, offset, f"c{offset}", 1720000000, "A"))
+    return batch
+
+
+def product_changes(spark, root):
+    log = W.count_log(spark, root).where("report = 'top_products'").orderBy("batch_day").collect()
+    return [(str(row.batch_day), row.views_before, row.views_after) for row in log]
+
+
+def test_many_days_take_no_more_writes_than_one(spark, work, monkeypatch):
+    written, write = [], VersionedTable.write
+
+    def watched(table, rows, kind, *args):
+        written.append(kind)
+        return write(table, rows, kind, *args)
+
+    monkeypatch.setattr(VersionedTable, "write", watched)
+    W.load_batch(days_of_clicks(spark, [0, 1440, 1441, 2880]), 0, work, daily=True)
+    assert sorted(written) == ["counts", "facts", "ids"]
+    assert W.warehouse(spark, work).version() == 3
+    assert product_changes(spark, work) == [("2024-07-03", 0, 1), ("2024-07-04", 1, 3), ("2024-07-05", 3, 4)]
+
+
+def test_days_are_counted_again_after_a_faster_loader(spark, work, monkeypatch):
+    commit, calls = VersionedTable.commit, []
+
+    def slow(table, *args, **kwargs):
+        calls.append(table)
+        if len(calls) == 2:  # between the first day and the second
+            W.load_batch(days_of_clicks(spark, [1440, 1450]), 1, work)
+        return commit(table, *args, **kwargs)
+
+    monkeypatch.setattr(VersionedTable, "commit", slow)
+    W.load_batch(days_of_clicks(spark, [0, 1440, 1441, 2880]), 0, work, daily=True)
+    assert W.read_facts(spark, work).count() == 5
+    assert product_changes(spark, work) == [("2024-07-03", 0, 1), ("2024-07-04", 1, 4), ("2024-07-05", 4, 5)]
+
+
 def test_counts_follow_the_facts(spark, odd, work):
     log = streams.click_report_maintenance(spark, odd, work).collect()
     last = {}
