@@ -1,4 +1,5 @@
 import os
+import uuid
 
 import pytest
 
@@ -31,3 +32,20 @@ def odd(data_root):
 @pytest.fixture
 def work(tmp_path):
     return str(tmp_path)
+
+
+@pytest.fixture
+def most_tasks(spark):
+    """A function that runs an action and tells its result and the tasks of its largest stage."""
+    def run(action):
+        context, group = spark.sparkContext, uuid.uuid4().hex
+        context.setJobGroup(group, "count tasks")
+        try:
+            result = action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        status = context.statusTracker()
+        stages = [stage for job in status.getJobIdsForGroup(group) for stage in status.getJobInfo(job).stageIds]
+        return result, max(info.numTasks for info in map(status.getStageInfo, stages) if info)
+    return run

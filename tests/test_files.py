@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.plans import flights, sales, survey
 from lakeshore.sinks.files import write_staged
-from lakeshore.sources.files import from_rows, read_csv, read_json, read_staged, read_table
+from lakeshore.sources.files import LISTING_TASKS, from_rows, read_csv, read_json, read_staged, read_table
 
 
 def test_invoice_totals_from_csv_with_inferred_types(spark, odd, work):
@@ -48,3 +48,13 @@ def test_staged_text_that_reads_like_the_null_marker(spark, work):
     write_staged(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, t string"), f"{work}/staged")
     found = read_staged(spark, f"{work}/staged", "id int, t string").collect()
     assert [r.t for r in sorted(found)] == texts
+
+
+def test_many_staged_folders_are_listed_and_read_in_few_tasks(spark, work, most_tasks):
+    rows = [(i, None if i % 7 == 0 else f"t{i}", i) for i in range(40)]
+    df = spark.createDataFrame(rows, "id int, t string, page_no int")
+    write_staged(df, f"{work}/staged", by=["page_no"])
+    before = spark.conf.get(LISTING_TASKS, None)
+    found, tasks = most_tasks(lambda: read_staged(spark, f"{work}/staged", df.schema, tasks=3).collect())
+    assert sorted(map(tuple, found), key=lambda r: r[0]) == rows
+    assert tasks == 3 and spark.conf.get(LISTING_TASKS, None) == before

@@ -90,3 +90,28 @@ def test_products_load_keeps_latest_record_and_declared_columns(spark, work):
     loaded = U.load_products(fetched, work, f"{work}/products")
     assert loaded.columns == ["id", "title", "brand", "category", "price"]
     assert sorted(map(tuple, loaded.collect())) == [(1, "new", "b", "c", 1.5), (2, 'x,"y"\nz', None, "c", 1.5)]
+
+
+def test_load_of_many_pages_runs_in_few_tasks(spark, work, most_tasks):
+    def load(rows):
+        fetched = spark.createDataFrame([(n, at, 40 * 50, 0, 50, users) for n, at, users in rows], PAGE)
+        staged = U.load_users(fetched, work, f"{work}/users", "report_many_pages")
+        return sorted((r.id or 0, r.firstname) for r in staged.collect())
+
+    stored = [(n, t(0), [user(n)]) for n in range(1, 41)]
+    # a page fetched again, a user repeated on a later page, a page without users and one past the last
+    stored += [(3, t(9), [user(3, "again")]), (8, t(9), [user(7, "later"), user(8)]), (9, t(9), []),
+               (41, t(9), [user(41)])]
+    expected = sorted(({n: "A" for n in range(1, 41) if n != 9} | {3: "again", 7: "later"}).items())
+    found, tasks = most_tasks(lambda: load(stored))
+    assert found == expected and tasks <= max(8, spark.sparkContext.defaultParallelism)
+    assert sorted((r.id, r.firstname) for r in spark.read.parquet(f"{work}/users").collect()) == expected
+    # a user without id is staged, but rejects the load
+    assert load([(1, t(0), [user(None), user(5)])]) == [(0, "A"), (5, "A")]
+    assert spark.read.parquet(f"{work}/users").count() == len(expected)
+
+
+def test_tasks_grow_with_the_staged_pages(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert [U.page_tasks(spark, n) for n in (0, 1, 100_000)] == [cores, cores, 1000]
+    assert U.page_tasks(spark, 10**18) < 2**31
