Store the changes of word_parity_changes without shuffling them

Symptom: word_parity_changes shuffles many times the size of the lines it reads.
Evidence: Over 100,000 lines (10 times sf0.1) it shuffled 50.3 MB, 21.2 MB of them to gather the finished changes by their batch number, which is the same for all of them.
Fix: A versioned table takes a plain text as the key of all rows, and stores those rows from the tasks that made them. The changes of a batch are written so.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 328 -> 290 s, shuffle 0.52 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 118 -> 50 MB; at 6 GB of input CPU 863 -> 659 s, shuffle 2.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 271 -> 201 MB; with hot keys, at 1 GB of input CPU 316 -> 278 s, shuffle 0.52 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 118 -> 50 MB.

@@ -108,7 +108,7 @@ def apply_parity_changes(lines: DataFrame, batch_id: int, root: str, time_col: s
                .where(~F.col("count_before").eqNullSafe(F.col("count_after")))
                .select("batch_start", "result", "word", "count_before", "count_after"))
     new = totals.groupBy("word").agg(F.max("after").alias("total"), F.lit(batch_id).cast("bigint").alias("batch_id"))
-    table.commit([*table.write(changes, "changes", F.lit(batch_id)), *table.write(new, "totals")])
+    table.commit([*table.write(changes, "changes", str(batch_id)), *table.write(new, "totals")])
 
 
 def start_parity_changes(lines: DataFrame, root: str, time_col: str = "arrived_at",

@@ -216,3 +216,13 @@ def test_appends_list_only_what_came_since(spark, work):
     table.commit(remove=parts[:1])
     table.commit(parts[:1], read=("rows", 251))
     assert table.parts() == [*parts[1:], parts[0]]
+
+
+def test_rows_with_one_key_are_stored_without_moving(spark, work, most_tasks):
+    table = VersionedTable(spark, work)
+    rows = spark.range(0, 90, 1, 3)
+    parts, tasks = most_tasks(lambda: table.write(rows, "numbers", "a/7"))
+    table.commit([*parts, *table.write(rows.limit(0), "numbers", "none")])
+    assert tasks == len(parts) == 3 and {(p.kind, p.key) for p in parts} == {("numbers", "a/7")}
+    assert sorted(r.id for r in table.read(table.parts("numbers", ["a/7"]), "id bigint").collect()) == [*range(90)]
+    assert table.read(table.parts("numbers", ["none"]), "id bigint").count() == 0
