Count the new totals of word_parity_changes by word alone

Symptom: word_parity_changes shuffled the counts of every word and interval a second time, only to store one total for each word.
Evidence: Over 100,000 lines (10 times sf0.1) the totals cost 14.5 of 29.1 shuffled MB, and a window with 53 MB in its largest task.
Fix: The new totals are the stored ones plus a plain count of the batch by word. Only the changes are computed by interval.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 328 -> 290 s, shuffle 0.52 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 118 -> 50 MB; at 6 GB of input CPU 863 -> 659 s, shuffle 2.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 271 -> 201 MB; with hot keys, at 1 GB of input CPU 316 -> 278 s, shuffle 0.52 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 118 -> 50 MB.

@@ -107,7 +107,10 @@ def apply_parity_changes(lines: DataFrame, batch_id: int, root: str, time_col: s
     changes = (totals.select("batch_start", "word", results)
                .where(~F.col("count_before").eqNullSafe(F.col("count_after")))
                .select("batch_start", "result", "word", "count_before", "count_after"))
-    new = totals.groupBy("word").agg(F.max("after").alias("total"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+    # The new totals need no intervals, so they shuffle one row for each word, not one for each interval too.
+    new = (word_counts(lines.where(F.col(time_col).isNotNull())).join(stored, "word", "left")
+           .select("word", (F.coalesce("stored", F.lit(0)) + F.col("count")).alias("total"),
+                   F.lit(batch_id).cast("bigint").alias("batch_id")))
     table.commit([*table.write(changes, "changes", str(batch_id)), *table.write(new, "totals")])
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators.events import click_events
 from lakeshore.plans.documents import ARRIVAL_ORDER, latest_documents, validate_documents
+from lakeshore.sinks.versions import VersionedTable
 from lakeshore.sources.topics import read_lines, read_topic_files
 from lakeshore.streaming import clicks as W
 from lakeshore.streaming.documents import collection, read_documents, start_document_sync, upsert_batch
@@ -16,7 +17,7 @@ from lakeshore.streaming.runner import finish, latest_snapshot, snapshot_writer
 from lakeshore.streaming.topics import start_mirror
 from lakeshore.plans.words import running_even_word_counts, running_odd_long_word_counts, word_parity_changes
 from lakeshore.streaming.words import (
-    apply_parity_changes, even_counts, parity_changes, start_batch_word_counts, start_running_word_counts,
+    TOTALS, apply_parity_changes, even_counts, parity_changes, start_batch_word_counts, start_running_word_counts,
 )
 
 
@@ -277,3 +278,43 @@ def test_parity_changes_in_one_trigger_or_several(spark, odd, work):
     for name, job in (("even", running_even_word_counts), ("odd_long", running_odd_long_word_counts)):
         assert {word: n for (result, word), n in last.items() if result == name and n is not None} == {
             r.word: r["count"] for r in job(spark, odd).collect()}
+
+
+def test_parity_changes_of_odd_lines(spark, work):
+    def lines(*rows):
+        # made-up lines: seconds of arrival (None where unknown) and text
+        return spark.createDataFrame(rows, "s double, value string").select(
+            F.timestamp_seconds("s").alias("arrived_at"), "value")
+
+    def totals():
+        table = VersionedTable(spark, work)
+        found = table.read(table.parts("totals"), TOTALS).collect()
+        return sorted((r.batch_id, r.word, r.total) for r in found)
+
+    first = lines((1.0, "aa b aa"), (1.0, "aa b aa"), (2.0, None), (None, "aa aa aa"), (25.0, "aa"), (3.0, ""))
+    apply_parity_changes(first, 0, work)
+    assert totals() == [(0, "", 1), (0, "aa", 5), (0, "b", 2)]
+    apply_parity_changes(lines((45.0, "aa b"), (50.0, " ")), 1, work)
+    apply_parity_changes(lines((None, "aa")), 2, work)
+    assert totals()[3:] == [(1, "", 3), (1, "aa", 6), (1, "b", 3)]
+    changes = parity_changes(spark, work).select(F.unix_timestamp("batch_start"), "result", "word", "count_before",
+                                                 "count_after").collect()
+    assert sorted(map(tuple, changes), key=lambda r: r[:3]) == [
+        (0, "even", "aa", None, 4), (0, "even", "b", None, 2), (20, "even", "aa", 4, None),
+        (20, "odd_long", "aa", None, 5), (40, "even", "aa", None, 6), (40, "even", "b", 2, None),
+        (40, "odd_long", "aa", 5, None)]
+
+
+def test_parity_changes_shuffle_each_interval_once(spark, work, monkeypatch):
+    # made-up lines: ten words in each of 300 intervals
+    lines = spark.range(300).select(F.timestamp_seconds(F.col("id") * 20).alias("arrived_at"),
+                                    F.lit("a b c d e f g h i j").alias("value"))
+    plans, write = {}, VersionedTable.write
+
+    def watched(self, df, kind, *args):
+        plans[kind] = df._jdf.queryExecution().executedPlan().toString()
+        return write(self, df, kind, *args)
+
+    monkeypatch.setattr(VersionedTable, "write", watched)
+    apply_parity_changes(lines, 0, work)
+    assert "batch_start" in plans["changes"] and "batch_start" not in plans["totals"]
