@@ -4,7 +4,9 @@ from pyspark.sql import functions as F
 
 from lakeshore.plans import flights, sales, survey
 from lakeshore.sinks.files import write_staged
-from lakeshore.sources.files import LISTING_TASKS, from_rows, read_csv, read_json, read_staged, read_table
+from lakeshore.sources.files import (
+    LISTING_TASKS, SMALL_FILE_BUFFER, from_rows, read_csv, read_json, read_staged, read_table,
+)
 
 
 def test_invoice_totals_from_csv_with_inferred_types(spark, odd, work):
@@ -58,3 +60,12 @@ def test_many_staged_folders_are_listed_and_read_in_few_tasks(spark, work, most_
     found, tasks = most_tasks(lambda: read_staged(spark, f"{work}/staged", df.schema, tasks=3).collect())
     assert sorted(map(tuple, found), key=lambda r: r[0]) == rows
     assert tasks == 3 and spark.conf.get(LISTING_TASKS, None) == before
+
+
+def test_small_buffers_keep_long_texts_whole(spark, work):
+    # made-up texts whose quotes and line breaks come where one buffer ends and the next begins
+    texts = ["x" * (SMALL_FILE_BUFFER * (1 + i % 2) - i) + 'a"b",\r\n""\n\\N\r' * 3 for i in range(40)]
+    df = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "id int, t string, page_no int")
+    write_staged(df, f"{work}/staged", by=["page_no"])
+    staged = read_staged(spark, f"{work}/staged", df.schema, tasks=2)
+    assert [r.t for r in sorted(staged.collect())] == texts
